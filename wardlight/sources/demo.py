@@ -1,0 +1,108 @@
+"""Invented extracts of any size, for trying the jobs and sizing a cluster without patient data.
+
+Every draw is a hash of the seed, the column and the row number. So the rows are the same however the work is
+split or retried, which ``rand`` does not promise.
+"""
+
+from collections.abc import Mapping
+from itertools import accumulate
+from math import tau
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlight.operators.shape import conform
+from wardlight.schemas import CLAIMS, ENCOUNTERS, PATIENTS, Entity
+from wardlight.sources.files import write_table
+
+# Relative frequencies of the categories in the invented hospital.
+GENDERS = {"Male": 48, "Female": 49, "Other": 3}
+CONDITIONS = {"Diabetes": 20, "Hypertension": 25, "CHF": 10, "COPD": 10, "None": 35}
+PAYERS = {"Medicare": 35, "Medicaid": 20, "Commercial": 35, "Self-Pay": 10}
+CLAIM_TYPES = {"Inpatient": 15, "Outpatient": 40, "ER": 20, "Pharmacy": 15, "Lab": 10}
+DIAGNOSES = {"E11.9": 1, "I10": 1, "I50.9": 1, "J44.1": 1, "Z00.00": 1}
+STAY_DAYS = {1: 30, 2: 25, 3: 20, 4: 10, 5: 7, 7: 4, 10: 3, 14: 1}
+DISPOSITIONS = {"Home": 60, "SNF": 20, "Rehab": 10, "AMA": 5, "Expired": 5}
+DEPARTMENTS = {"Cardiology": 1, "General Medicine": 1, "Orthopedics": 1, "Oncology": 1, "Emergency": 1}
+
+CLAIMS_PER_PATIENT = 4
+ENCOUNTERS_PER_PATIENT = 3
+
+
+class _Dice:
+    """Independent random columns for the rows of one extract."""
+
+    def __init__(self, seed: int, entity: Entity):
+        self.stream = f"{seed}/{entity.extract}"
+        self.throws = 0
+
+    def uniform(self) -> Column:
+        """Strictly between 0 and 1."""
+        self.throws += 1
+        bits = F.shiftrightunsigned(F.xxhash64("ingest_seq", F.lit(f"{self.stream}/{self.throws}")), 12)
+        return (bits + 0.5) / 2**52
+
+    def between(self, lowest: int, highest: int) -> Column:
+        return lowest + F.floor(self.uniform() * (highest - lowest + 1))
+
+    def day(self, first: str, days_after: int) -> Column:
+        return F.date_add(F.lit(first), self.between(0, days_after).cast("int"))
+
+    def choice(self, frequencies: Mapping[object, int]) -> Column:
+        ticket = self.uniform() * sum(frequencies.values())
+        limits = zip(frequencies, accumulate(frequencies.values()))
+        return F.coalesce(*(F.when(ticket < limit, value) for value, limit in limits))
+
+    def lognormal(self, mean: float, deviation: float) -> Column:
+        normal = F.sqrt(-2 * F.log(self.uniform())) * F.cos(tau * self.uniform())
+        return F.round(F.exp(mean + deviation * normal), 2)
+
+
+def demo_extract(spark: SparkSession, entity: Entity, patients: int, seed: int) -> DataFrame:
+    """One raw extract for a hospital of ``patients``. It is clean: no resends, nulls or unknown patients."""
+    dice = _Dice(seed, entity)
+    if entity is PATIENTS:
+        size = patients
+        columns = {
+            "patient_id": F.format_string("P%05d", "ingest_seq"),
+            "age": dice.between(18, 89),
+            "gender": dice.choice(GENDERS),
+            "primary_condition": dice.choice(CONDITIONS),
+            "payer_type": dice.choice(PAYERS),
+            "enrollment_date": dice.day("2022-01-01", 700),
+        }
+    elif entity is CLAIMS:
+        size = patients * CLAIMS_PER_PATIENT
+        billed, approved = dice.lognormal(6.5, 1.2), dice.uniform() < 0.88
+        columns = {
+            "claim_id": F.format_string("CLM%06d", "ingest_seq"),
+            "patient_id": F.format_string("P%05d", dice.between(1, patients)),
+            "claim_type": dice.choice(CLAIM_TYPES),
+            "claim_amount": billed,
+            "approved_amount": F.when(approved, billed * (0.7 + 0.3 * dice.uniform())).otherwise(0),
+            "approved": approved,
+            "claim_date": dice.day("2023-01-01", 365),
+            "diagnosis_code": dice.choice(DIAGNOSES),
+        }
+    else:
+        size = patients * ENCOUNTERS_PER_PATIENT
+        columns = {
+            "encounter_id": F.format_string("ENC%06d", "ingest_seq"),
+            "patient_id": F.format_string("P%05d", dice.between(1, patients)),
+            "admit_date": dice.day("2023-01-01", 365),
+            "length_of_stay": dice.choice(STAY_DAYS),
+            "readmitted_30d": dice.uniform() < 0.18,
+            "discharge_disposition": dice.choice(DISPOSITIONS),
+            "department": dice.choice(DEPARTMENTS),
+            "cost_per_encounter": dice.lognormal(7.5, 1.0),
+        }
+    rows = spark.range(1, size + 1).toDF("ingest_seq").withColumns(columns)
+    return conform(rows, entity.extract_schema, {"received_at": F.date_add(entity.date, 1)})
+
+
+def write_demo_extracts(spark: SparkSession, data_dir: str, patients: int, seed: int) -> dict[str, DataFrame]:
+    """Store the three raw extracts in ``data_dir``, and return them by name."""
+    return {
+        entity.extract: write_table(demo_extract(spark, entity, patients, seed), f"{data_dir}/{entity.extract}.parquet")
+        for entity in (PATIENTS, CLAIMS, ENCOUNTERS)
+    }

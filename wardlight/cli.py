@@ -1,58 +1,81 @@
-"""The command line: ``python -m wardlight list | run | report | explore | demo-data``."""
+"""The command line. ``python -m wardlight --help`` lists its commands."""
 
 import argparse
-import importlib
-import inspect
 import logging
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight import jobs, models, plans, streaming
+from wardlight.catalog import Job, available_jobs, options, purpose
+from wardlight.jobs.incremental import apply_delivery
+from wardlight.jobs.ingest import load_claim_lines, read_file_lines
 from wardlight.jobs.publish import load_published
 from wardlight.jobs.reporting import explore_export, findings_index, save_report
+from wardlight.models.prediction import TARGETS, score_with_saved_model
 from wardlight.plans.quality import row_counts
 from wardlight.session import build_session
-from wardlight.sources.database import URL_SETTING, Database
+from wardlight.sources.database import Database
 from wardlight.sources.demo import write_demo_extracts
 from wardlight.sources.files import write_table
 
+# Job options that have flags of their own, and how the others are read from text, by the type of their default.
+_OPTIONS_WITH_FLAGS = ("output_dir", "run_time", "database")
+_OPTION_READERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``run_<job>`` function of the library, by job name."""
-    modules = (
-        importlib.import_module(module.name)
-        for package in (jobs, plans, models, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
+
+def _settable_options(job: Job) -> dict[str, object]:
     return {
-        name.removeprefix("run_"): function
-        for module in modules
-        for name, function in vars(module).items()
-        if name.startswith("run_")
+        name: default
+        for name, default in options(job).items()
+        if name not in _OPTIONS_WITH_FLAGS and type(default) in _OPTION_READERS
     }
 
 
+def _read_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    defaults, chosen = _settable_options(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"this job has no option {name!r}; it has: {', '.join(defaults) or 'none'}")
+        chosen[name] = _OPTION_READERS[type(defaults[name])](text)
+    return chosen
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
+    return Database.at(spark, args.database_url) if args.database_url else None
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = available_jobs()[args.job]
-    accepted = inspect.signature(job).parameters
-    offered = {"output_dir": args.output, "run_time": args.run_time}
-    result = job(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
-    if args.output and "output_dir" not in accepted:
+    offered = {"output_dir": args.output, "run_time": args.run_time, "database": _database(spark, args), **args.options}
+    result = job(spark, args.data, **{name: value for name, value in offered.items() if name in options(job)})
+    if args.output and "output_dir" not in options(job):
         return write_table(result, f"{args.output}/{args.job}")
     return result
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    star, _ = load_published(Database.configured(spark), args.csv)
+    star, _ = load_published(_database(spark, args) or Database.configured(spark), args.data)
     return save_report(star, args.output, args.run_time)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return findings_index(explore_export(spark, args.csv, args.output))
+    return findings_index(explore_export(spark, args.data, args.output))
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return apply_delivery(spark, args.data, args.output, args.number).orderBy("month")
+
+
+def _ingest_claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_claim_lines(read_file_lines(spark, args.data), args.output).groupBy("accepted").count()
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    scores = score_with_saved_model(spark, args.data, args.models, TARGETS[args.model])
+    return write_table(scores, f"{args.output}/{args.model}_scores")
 
 
 def _demo_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,34 +83,34 @@ def _demo_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument(
-        "--database-url", default=os.environ.get("DATABASE_URL"), help="JDBC address (default: $DATABASE_URL)"
-    )
-    common.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="time to stamp (default: now)"
-    )
-    common.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to print")
-
     parser = argparse.ArgumentParser(prog="wardlight", description="Patient, claim and encounter analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    def command(name: str, action: Callable[..., DataFrame], purpose: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=[common], help=purpose)
+    def command(name: str, action: Callable[..., DataFrame], does: str, data: str | None) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=does, description=does)
         subparser.set_defaults(action=action)
+        if data:
+            subparser.add_argument("--data", required=True, help=f"folder of {data}")
         subparser.add_argument("--output", required=name != "run", help="folder to store results in")
+        subparser.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to print")
         return subparser
 
-    run = command("run", _run, "run one job on the raw extracts")
-    run.add_argument("job", choices=available_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the raw extracts")
-    for reader in (
-        command("report", _report, "save the management report from the published tables"),
-        command("explore", _explore, "check and summarise a CSV export"),
-    ):
-        reader.add_argument("--csv", required=True, help="folder of the CSV export")
-    demo = command("demo-data", _demo_data, "write invented extracts to try the jobs on")
+    run = command("run", _run, "run one job on the raw extracts", "the raw extracts")
+    run.add_argument("job", choices=available_jobs(), metavar="JOB", help="a name from the list command")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set an option of the job")
+    report = command("report", _report, "save the management report from the published tables", "the CSV export")
+    for subparser in (run, report):
+        subparser.add_argument("--database-url", default=os.environ.get("DATABASE_URL"), help="default: $DATABASE_URL")
+        subparser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    command("explore", _explore, "check and summarise a CSV export", "the CSV export")
+    deliver = command("deliver", _deliver, "merge one delivery into the facts and summary", "the delivery's extracts")
+    deliver.add_argument("--number", type=int, required=True, help="the delivery's number, higher than the last")
+    command("ingest-claims", _ingest_claims, "load CSV claim files, quarantining bad lines", "the delivered files")
+    score = command("score", _score, "score extracts with a saved model", "the raw extracts")
+    score.add_argument("model", choices=TARGETS)
+    score.add_argument("--models", required=True, help="the output folder of the run that saved the model")
+    demo = command("demo-data", _demo_data, "write invented extracts to try the jobs on", None)
     demo.add_argument("--patients", type=int, default=500)
     demo.add_argument("--seed", type=int, default=42)
     return parser
@@ -95,12 +118,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the start of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in available_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+            settable = "".join(f" [{option}={default or ''}]" for option, default in _settable_options(job).items())
+            print(f"{name:30} {purpose(job)}{settable}")
         return
+    if args.command == "run":
+        try:
+            args.options = _read_options(available_jobs()[args.job], args.set)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
-    spark = build_session(settings={URL_SETTING: args.database_url} if args.database_url else {})
-    args.action(spark, args).show(args.show, truncate=100)
+    args.action(build_session(), args).show(args.show, truncate=100)

@@ -49,6 +49,12 @@ def is_denied() -> Column:
     return ~F.col("approved")
 
 
+def decision_status() -> Column:
+    """What an entry in the payers' change log says of its claim: voided, approved, denied or pending."""
+    decided = F.when(F.col("voided"), "voided").when(F.col("approved"), "approved").when(is_denied(), "denied")
+    return decided.otherwise("pending")
+
+
 def claim_type_tests() -> dict[str, Column]:
     """One condition per standard claim type, and ``other``. Exactly one holds for every claim."""
     claim_type = F.col("claim_type")

@@ -1,6 +1,6 @@
 """Keeping stored tables current from deliveries and change logs, writing only what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,24 +20,33 @@ from wardlight.schemas import (
     schema_of,
 )
 from wardlight.sources.files import read_extract
-from wardlight.sources.journal import JournalTable, put_if
-from wardlight.workspace import concurrently, new_folder
+from wardlight.sources.journal import JournalTable
+from wardlight.workspace import concurrently, output_path
 
 DELIVERY_CUTOFFS = (datetime(2024, 7, 1), datetime(2025, 1, 1))
 
 
 class LiveFacts(JournalTable):
-    """A stored fact table that holds, of each id, the row with the lowest ``ingest_seq`` delivered so far."""
+    """A stored fact table that holds, of each id, the row with the lowest ``ingest_seq`` delivered so far.
 
-    def __init__(self, spark: SparkSession, folder: str, entity: Entity):
-        schema = schema_of(**entity.fields, **entity.derived, ingest_seq=BIGINT)
+    It has all the columns of the published table, unless a job names the few ``columns`` that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, entity: Entity, columns: Sequence[str] | None = None):
+        types = {**entity.fields, **entity.derived}
+        schema = schema_of(**{name: types[name] for name in columns or types}, ingest_seq=BIGINT)
         super().__init__(spark, f"{folder}/{entity.table}", schema, [entity.key])
         self.entity = entity
 
-    def deliver(self, batch: int, raw: DataFrame) -> DataFrame:
-        """Merge raw rows, and return the signed changes that they caused."""
+    def deliver(self, batch: int, raw: DataFrame) -> None:
+        """Merge raw rows."""
         self.merge(batch, enrich(raw, self.entity), F.col("ingest_seq"))
-        return self.changes(batch)
+
+
+def deliver_together(batch: int, deliveries: Mapping[LiveFacts, DataFrame]) -> None:
+    """Merge raw rows into several fact tables at once."""
+    spark = next(iter(deliveries)).spark
+    concurrently(spark, lambda facts: facts.deliver(batch, deliveries[facts]), deliveries)
 
 
 class LiveSummary:
@@ -49,7 +58,6 @@ class LiveSummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.claims = LiveFacts(spark, folder, CLAIMS)
         self.encounters = LiveFacts(spark, folder, ENCOUNTERS)
         schema = schema_of(**(SUMMARY_FIELDS | MONTHLY_TOTALS))
@@ -57,11 +65,10 @@ class LiveSummary:
 
     def apply(self, batch: int, raw_claims: DataFrame, raw_encounters: DataFrame) -> None:
         """Merge one delivery of both extracts."""
-        deliveries = {self.claims: raw_claims, self.encounters: raw_encounters}
-        changes = concurrently(self.spark, lambda facts: facts.deliver(batch, deliveries[facts]), deliveries)
-        totals = self.months.totals_with(batch, monthly_totals(*changes))
+        deliver_together(batch, {self.claims: raw_claims, self.encounters: raw_encounters})
+        increments = monthly_totals(self.claims.changes(batch), self.encounters.changes(batch))
         has_records = F.col("total_claims") + F.col("total_encounters") > 0
-        self.months.commit(batch, with_monthly_rates(totals).withColumn("sign", put_if(has_records)))
+        self.months.replace(batch, with_monthly_rates(self.months.totals_with(batch, increments)), stands=has_records)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The summary now, or as it stood after an earlier delivery."""
@@ -75,9 +82,9 @@ class AdjudicatedClaims:
     it back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(**CLAIMS.fields, **CLAIMS.derived, last_change_id=BIGINT, voided=FLAG)
-        self.table = JournalTable(spark, f"{folder}/adjudicated_claims", schema, [CLAIMS.key])
+        self.table = JournalTable(spark, path, schema, [CLAIMS.key])
 
     def start_from(self, claims: DataFrame) -> None:
         """Store the starting table, unless there is one."""
@@ -86,13 +93,25 @@ class AdjudicatedClaims:
     def apply(self, changes: DataFrame) -> None:
         """Merge any part of the log, in any order: the highest ``change_id`` of a claim replaces it whole."""
         versions = enrich(changes, CLAIMS).withColumnRenamed("change_id", "last_change_id")
-        self.table.merge(self.table.next_batch(), versions, F.desc_nulls_last("last_change_id"))
+        latest_first = F.struct(F.isnull("last_change_id"), F.bitwise_not("last_change_id"))
+        self.table.merge(self.table.next_batch(), versions, latest_first)
 
     def read(self) -> DataFrame:
         """The claims that stand. ``last_change_id`` is null for those that no change has touched."""
         return self.table.read().where(~F.col("voided")).drop("voided")
 
 
+def apply_delivery(spark: SparkSession, delivery_dir: str, folder: str, number: int) -> DataFrame:
+    """Merge the claims and encounters in ``delivery_dir`` into the tables in ``folder``, and return the summary.
+
+    Numbers must rise from one delivery to the next. Repeating one finishes it if it was stopped, and otherwise
+    changes nothing.
+    """
+    summary = LiveSummary(spark, folder)
+    summary.apply(number, *(read_extract(spark, delivery_dir, entity.extract) for entity in (CLAIMS, ENCOUNTERS)))
+    return summary.read()
+
+
 def run_incremental_summary_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -100,7 +119,7 @@ def run_incremental_summary_refresh(
     cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
     """Load the extracts in deliveries cut by time of receipt, and return the summary as it stood after each."""
-    summary = LiveSummary(spark, output_dir or new_folder(spark, "incremental"))
+    summary = LiveSummary(spark, output_path(spark, output_dir, "incremental"))
     extracts = [read_extract(spark, data_dir, entity.extract) for entity in (CLAIMS, ENCOUNTERS)]
     received = F.col("received_at")
     stages = []
@@ -124,7 +143,7 @@ def run_incremental_summary_refresh(
 
 def run_claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the payers' change log into the stored claims: update, insert, and remove voided ones."""
-    claims = AdjudicatedClaims(spark, output_dir or new_folder(spark, "upsert"))
+    claims = AdjudicatedClaims(spark, output_path(spark, output_dir, "adjudicated_claims"))
     claims.start_from(read_claims(spark, data_dir))
     claims.apply(read_extract(spark, data_dir, "claim_changes"))
     return claims.read()

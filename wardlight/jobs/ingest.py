@@ -48,24 +48,21 @@ def _store_lines(parsed: DataFrame, kept: list[Column | str], table: str, output
     return concurrently(parsed.sparkSession, lambda name: write_table(outputs[name], f"{output_dir}/{name}"), outputs)
 
 
-def lay_out_files(lines: DataFrame, folder: str) -> None:
-    """Turn a table of ``file_name`` and ``line_text`` back into files. A large file is written in many parts."""
-    writer = lines.select("file_name", "line_text").write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy("file_name").text(folder, lineSep="\n")
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the files delivered to ``folder``. A large file is read by many tasks."""
+    lines = spark.read.schema(schema_of(line_text=TEXT)).text(folder, recursiveFileLookup=True)
+    return lines.select("_metadata.file_name", "line_text")
 
 
-def read_file_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """``file_name`` and ``line_text`` of delivered files, or of the parts that :func:`lay_out_files` wrote.
-
-    Without ``line_end``, any of the usual line endings ends a line.
-    """
-    lines = spark.read.schema(schema_of(line_text=TEXT)).text(folder, lineSep=line_end, recursiveFileLookup=True)
-    # A part's folder name is escaped once as a partition value and once more as part of a URI.
-    folder_name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    laid_out = F.url_decode(F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%252B"))))
-    return lines.select(
-        F.when(folder_name != "", laid_out).otherwise(F.col("_metadata.file_name")).alias("file_name"), "line_text"
-    )
+def lay_out_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Keep a table of delivered lines as text, one folder of parts per file, and return the lines as read from it."""
+    # The prefix and the encoding make a valid folder name of any file name, even an empty one.
+    placed = lines.select("line_text", F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"))
+    # Rebalancing gathers a small file in one part, and splits a large one over many tasks.
+    writer = placed.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file").text(folder, lineSep="\n")
+    stored = lines.sparkSession.read.schema(placed.schema).text(folder, lineSep="\n")
+    return stored.select(F.url_decode(F.substr("file", F.lit(2))).alias("file_name"), "line_text")
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:
@@ -102,7 +99,7 @@ def parse_encounter_lines(lines: DataFrame) -> DataFrame:
             F.struct(*named(places)).alias("places"),
         )
     )
-    records = lookup(lines.where(F.col("line_text") != ""), headers, ["file_name"], spread_by="line_id", how="inner")
+    records = lookup(lines.where(F.col("line_text") != ""), headers, ["file_name"], row_id="line_id", how="inner")
     return _with_typed_fields(
         records.where(F.col("line_text") != F.col("header")),
         ENCOUNTERS,
@@ -121,8 +118,8 @@ def load_encounter_lines(lines: DataFrame, output_dir: str, run_time: datetime)
 def run_ingest_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read delivered claim files, convert dates, amounts and flags, and quarantine unreadable lines."""
     output_dir = output_dir or new_folder(spark, "ingest")
-    lay_out_files(read_extract(spark, data_dir, "claim_file_lines"), f"{output_dir}/claim_files")
-    return load_claim_lines(read_file_lines(spark, f"{output_dir}/claim_files", line_end="\n"), output_dir)
+    lines = lay_out_files(read_extract(spark, data_dir, "claim_file_lines"), f"{output_dir}/claim_files")
+    return load_claim_lines(lines, output_dir)
 
 
 def run_ingest_encounter_files(

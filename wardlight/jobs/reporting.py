@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import wall_clock
@@ -17,7 +17,7 @@ from wardlight.plans.star import Star
 from wardlight.schemas import ENTITIES
 from wardlight.sources.database import Database
 from wardlight.sources.files import read_csv, write_csv, write_table
-from wardlight.workspace import concurrently, new_folder
+from wardlight.workspace import concurrently, new_folder, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +60,21 @@ def save_report(star: Star, reports_dir: str, run_time: datetime) -> DataFrame:
 
 
 def explore_export(spark: SparkSession, csv_dir: str, findings_dir: str) -> dict[str, DataFrame]:
-    """Check and summarise a CSV export from its files alone. Returns each finding as stored, by name."""
-    patients, claims, encounters, summary = read_csv_export(spark, csv_dir)
+    """Check and summarise a CSV export from its files alone. Returns each finding as stored, by name.
+
+    The text is parsed once, into scratch tables from which every finding reads only its own columns.
+    """
+    with scratch_tables(spark) as store:
+        findings = _findings(Star(*concurrently(spark, store, read_csv_export(spark, csv_dir))))
+        stored = concurrently(spark, lambda name: write_table(findings[name], f"{findings_dir}/{name}"), findings)
+    return dict(zip(findings, stored))
+
+
+def _findings(star: Star) -> dict[str, DataFrame]:
+    patients, claims, encounters, summary = star
     records = {"patients": patients, "claims": claims, "encounters": encounters}
     keys = {name: entity.key for name, entity in zip(records, ENTITIES)}
-    findings = {
+    return {
         "row_counts": quality.row_counts({**records, "months": summary}),
         "null_counts": quality.by_table({name: quality.null_profile(rows) for name, rows in records.items()}),
         "duplicates": quality.by_table({name: quality.duplicate_keys(records[name], keys[name]) for name in keys}),
@@ -74,16 +84,13 @@ def explore_export(spark: SparkSession, csv_dir: str, findings_dir: str) -> dict
         "payer_claims": exploration.payer_claims(patients, claims),
         "chronic_cohorts": exploration.chronic_cohorts(patients, encounters),
     }
-    stored = concurrently(spark, lambda name: write_table(findings[name], f"{findings_dir}/{name}"), findings)
-    return dict(zip(findings, stored))
 
 
 def findings_index(findings: dict[str, DataFrame]) -> DataFrame:
     """Every label in the findings of :func:`explore_export`, with the number of records behind it."""
 
     def section(title: str, finding: str, label: str, records: str) -> DataFrame:
-        columns: list[Column | str] = [F.lit(title), label, records]
-        return findings[finding].select(*columns).toDF("section", "label", "records")
+        return findings[finding].select(F.lit(title), label, records).toDF("section", "label", "records")
 
     return stack(
         [
@@ -98,12 +105,16 @@ def findings_index(findings: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_executive_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    database: Database | None = None,
 ) -> DataFrame:
     """Export the star schema, then save the management report from the database or else from that export."""
     output_dir = output_dir or new_folder(spark, "report")
     export_csv(refresh_star(spark, data_dir, output_dir), f"{output_dir}/csv")
-    star, _ = load_published(Database.configured(spark), f"{output_dir}/csv")
+    star, _ = load_published(database or Database.configured(spark), f"{output_dir}/csv")
     return save_report(star, f"{output_dir}/reports", run_time)
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.shape import stack
-from wardlight.operators.skew import lookup
+from wardlight.operators.skew import lookup, with_group_totals
 from wardlight.plans.quality import by_table, row_rules
 from wardlight.plans.star import enrich
 from wardlight.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Entity
 from wardlight.sources.files import read_extract, write_table
-from wardlight.workspace import concurrently, new_folder, scratch_tables
+from wardlight.workspace import concurrently, output_path
 
 LOADED = "loaded"
 _RULE_OUTCOMES = {"not_null": "missing_value", "range": "out_of_range", "length": "too_long"}
@@ -18,17 +18,15 @@ _RULE_OUTCOMES = {"not_null": "missing_value", "range": "out_of_range", "length"
 def with_outcome(raw: DataFrame, entity: Entity, patients: DataFrame | None = None) -> DataFrame:
     """Add the first ``outcome`` that applies: duplicate, a broken rule, not among ``patients``, or loaded.
 
-    Every row after the first of its id is a duplicate, even if the first is refused. First rows are
-    recognised by their position, which is unique, so that join has no busy key.
+    Every row after the first of its id is a duplicate, even if the first is refused.
     """
-    firsts = raw.groupBy(entity.key).agg(F.min("ingest_seq").alias("ingest_seq"), F.lit(True).alias("is_first"))
-    rows = raw.join(firsts.drop(entity.key), "ingest_seq", "left")
-    outcome = F.when(F.isnull("is_first"), "duplicate")
+    rows = with_group_totals(raw, [entity.key], row_id="ingest_seq", first_seq=F.min("ingest_seq"))
+    outcome = F.when(F.col("ingest_seq") > F.col("first_seq"), "duplicate")
     for rule in row_rules(entity):
         outcome = outcome.when(rule.broken, _RULE_OUTCOMES[rule.kind])
     if patients is not None:
         known = patients.select("patient_id", F.lit(True).alias("known"))
-        rows = lookup(rows, known, ["patient_id"], spread_by="ingest_seq")
+        rows = lookup(rows, known, ["patient_id"], row_id="ingest_seq")
         outcome = outcome.when(F.isnotnull("patient_id") & F.isnull("known"), "unknown_patient")
     return rows.select(*raw.columns, outcome.otherwise(LOADED).alias("outcome"))
 
@@ -38,18 +36,20 @@ def load_valid_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the entity's table and its quarantine, and return both as stored. Together they hold all rows."""
     passed = F.col("outcome") == LOADED
-    with scratch_tables(raw.sparkSession) as store:
-        judged = store(with_outcome(raw, entity, patients))
+    judged = with_outcome(raw, entity, patients).persist()
+    try:
         loaded = write_table(enrich(judged.where(passed).drop("outcome"), entity), f"{output_dir}/{entity.table}")
         return loaded, write_table(judged.where(~passed), f"{output_dir}/quarantine/{entity.extract}")
+    finally:
+        judged.unpersist()
 
 
 def run_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the rows that meet every declared rule, quarantine the others, and return each row's outcome."""
-    output_dir = output_dir or new_folder(spark, "validated")
+    folder = output_path(spark, output_dir, "validated")
 
     def load(entity: Entity, patients: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        return load_valid_rows(read_extract(spark, data_dir, entity.extract), entity, output_dir, patients)
+        return load_valid_rows(read_extract(spark, data_dir, entity.extract), entity, folder, patients)
 
     dimension = load(PATIENTS)
     facts = concurrently(spark, lambda entity: load(entity, patients=dimension[0]), [CLAIMS, ENCOUNTERS])

@@ -31,7 +31,7 @@ def trimmed_cost_baseline(encounters: DataFrame, deviations: float = 3.0) -> Dat
         no_limits = {"floor": F.lit(-np.inf), "ceiling": F.lit(np.inf), "centre": F.lit(0.0)}
         state = store(_trim_once(amounts.withColumns(no_limits), deviations))
         while not state.where(~F.col("settled")).isEmpty():
-            limited = lookup(amounts, state.select("department", *no_limits), ["department"], spread_by="cost")
+            limited = lookup(amounts, state.select("department", *no_limits), ["department"], row_id="cost")
             state = store(_trim_once(limited, deviations))
         return materialize(state.drop("settled", *no_limits))
 
@@ -92,7 +92,7 @@ def department_cost_index(encounters: DataFrame) -> DataFrame:
 
         centred = F.col("log_cost") - F.col("n") * float(log_totals.sum() / max(sizes.sum(), 1))
         patients = store(
-            lookup(cells, departments.select("department", "slot"), ["department"], spread_by="patient_id")
+            lookup(cells, departments.select("department", "slot"), ["department"], row_id="patient_id")
             .groupBy("patient_id")
             .agg(F.collect_list(F.struct("slot", "n", centred.alias("y"))).alias("cells"), F.sum("n").alias("visits"))
             .drop("patient_id")

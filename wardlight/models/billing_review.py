@@ -24,6 +24,7 @@ from wardlight.functions.measures import ratio, total
 from wardlight.operators.shape import named, stack
 from wardlight.operators.skew import lookup
 from wardlight.plans.star import read_records
+from wardlight.schemas import MONEY_TOTAL
 from wardlight.workspace import materialize
 
 REVIEW_SCORE = 4.5
@@ -138,20 +139,20 @@ def unusual_billing_patterns(
     profiles = materialize(_billing_profiles(claims, encounters).join(peers, "patient_id"))
     signals = _signals()
     raised = [F.greatest(f"{name}_signal", F.lit(0.0)) for name in signals]
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_signal").alias("z"), F.lit(name).alias("name")) for name in signals))
+    reasons = (F.struct(F.col(f"{name}_signal").alias("signal"), F.lit(name).alias("name")) for name in signals)
     return (
-        lookup(profiles, _peer_norms(profiles), ["peer_group"], spread_by="patient_id")
+        lookup(profiles, _peer_norms(profiles), ["peer_group"], row_id="patient_id")
         .select(
             "patient_id",
             "peer_group.*",
             "peers",
             "claims",
             "encounters",
-            F.col("billed").cast("decimal(22,2)").alias("total_billed"),
+            F.col("billed").cast(MONEY_TOTAL).alias("total_billed"),
             *(signal.alias(f"{name}_signal") for name, signal in signals.items()),
         )
         .withColumn("score", F.sqrt(reduce(add, (signal**2 for signal in raised))))
-        .withColumn("main_reason", F.when(F.col("score") > 0, strongest["name"]))
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
         .withColumn("needs_review", F.col("score") >= review_score)
     )
 

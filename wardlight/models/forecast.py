@@ -61,7 +61,8 @@ def forecast_admissions(daily: DataFrame, start: date, days: int = HORIZON_DAYS)
             total(F.col("admissions") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS)).alias("recent"),
         )
     )
-    department, weekday, hospital = Window.partitionBy("department"), Window.partitionBy("weekday"), Window.partitionBy()
+    department, weekday = Window.partitionBy("department"), Window.partitionBy("weekday")
+    hospital = Window.partitionBy()
     usual = (F.sum("n").over(weekday) + 1) / (F.sum("n").over(hospital) + 7)
     pattern = 7 * (F.col("n") + _WEEKDAY_PRIOR * usual) / (F.sum("n").over(department) + _WEEKDAY_PRIOR)
     share = F.zeroifnull(ratio(F.sum("recent").over(department), F.sum("recent").over(hospital)))
@@ -78,7 +79,8 @@ def backtest_admissions(encounters: DataFrame, days: int = HORIZON_DAYS) -> Data
     daily = materialize(daily_admissions(encounters))
     last_day = daily.agg(F.max("day")).first()[0] or date.max
     forecasts = forecast_admissions(daily, last_day - timedelta(days=days - 1), days)
-    return forecasts.join(daily.withColumnRenamed("day", "forecast_date"), ["department", "forecast_date"], "left").select(
+    actuals = daily.withColumnRenamed("day", "forecast_date")
+    return forecasts.join(actuals, ["department", "forecast_date"], "left").select(
         "department", "forecast_date", F.zeroifnull("admissions").alias("actual"), "forecast"
     )
 

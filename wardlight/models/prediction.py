@@ -23,7 +23,7 @@ from wardlight.functions.measures import total
 from wardlight.operators.shape import stack
 from wardlight.plans.star import read_curated, read_patients, with_patient
 from wardlight.schemas import CLAIMS, ENCOUNTERS, Entity
-from wardlight.workspace import materialize, new_folder, scratch_tables
+from wardlight.workspace import materialize, output_path, scratch_tables
 
 HOLDOUT_FROM = date(2024, 7, 1)
 PATIENT_INPUTS = ("age", "gender", "primary_condition", "payer_type")
@@ -78,6 +78,8 @@ COST = Target(
     derived={"age_decades": _AGE_DECADES, "log_stay": _LOG_STAY, "stay_kind": _STAY_KIND},
 )
 
+TARGETS = {target.name: target for target in (READMISSION, DENIAL, COST)}
+
 
 def train(history: DataFrame, target: Target) -> PipelineModel:
     """Fit ``target`` on facts that carry their patients' columns."""
@@ -92,42 +94,52 @@ def train(history: DataFrame, target: Target) -> PipelineModel:
         F.avg("outcome").alias("label"), F.count("*").cast("double").alias("weight")
     )
     # Two all but weightless rows without features give an empty or one-sided history a finite answer.
-    anchors = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1e-3).alias("weight"))
+    anchors = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1e-3 AS weight")
     with scratch_tables(spark) as store:
         cells = stack([store(cells), anchors])
         learner = LogisticRegression(family="binomial") if target.is_flag else LinearRegression(solver="l-bfgs")
         penalty = _PRIOR_PRECISION / cells.agg(total("weight")).first()[0]
-        learner.setParams(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
+        learner.setParams(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
         return PipelineModel([prepare, hasher, learner.fit(hasher.transform(cells))])
 
 
-def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``risk``, the probability that the model's flag is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+def score(model: PipelineModel, rows: DataFrame, target: Target) -> DataFrame:
+    """Add a flag's probability as ``risk``, or the ``expected_cost``.
+
+    That cost is the geometric mean of similar encounters, which a few huge bills barely move.
+    """
+    risk, cost = vector_to_array(F.col("probability"))[1].alias("risk"), F.exp("prediction").alias("expected_cost")
+    return model.transform(rows).select(*rows.columns, risk if target.is_flag else cost)
 
 
-def score_cost(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``expected_cost``: the geometric mean cost of such encounters, which a few huge bills barely move."""
-    return model.transform(rows).select(*rows.columns, F.exp("prediction").alias("expected_cost"))
+def model_inputs(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    """The claims or encounters that ``target`` is about, with their patients' columns."""
+    facts = with_patient(read_curated(spark, data_dir, target.entity), read_patients(spark, data_dir), *PATIENT_INPUTS)
+    return facts.select(*target.entity.fields, *PATIENT_INPUTS)
+
 
+def score_with_saved_model(spark: SparkSession, data_dir: str, models_dir: str, target: Target) -> DataFrame:
+    """Score new extracts with the model that an earlier run saved under ``models_dir``."""
+    model = PipelineModel.load(f"{models_dir}/{target.name}")
+    return score(model, model_inputs(spark, data_dir, target), target)
 
-def _train_and_save(
+
+def _train_save_and_score(
     spark: SparkSession, data_dir: str, target: Target, output_dir: str | None, holdout_from: date
-) -> tuple[PipelineModel, DataFrame]:
-    """Learn from the facts dated before ``holdout_from``. Returns the model, and all facts ready to score."""
-    facts = with_patient(read_curated(spark, data_dir, target.entity), read_patients(spark, data_dir), *PATIENT_INPUTS)
+) -> DataFrame:
+    """Learn from the facts dated before ``holdout_from``, and score all facts. Undated ones are held out."""
     holdout = F.coalesce(F.col(target.entity.date) >= holdout_from.isoformat(), F.lit(True))
-    facts = materialize(facts.select(*target.entity.fields, *PATIENT_INPUTS, holdout.alias("holdout")))
+    facts = materialize(model_inputs(spark, data_dir, target).withColumn("holdout", holdout))
     model = train(facts.where(~F.col("holdout")), target)
-    model.write().overwrite().save(f"{output_dir or new_folder(spark, 'models')}/{target.name}")
-    return model, facts
+    model.write().overwrite().save(output_path(spark, output_dir, target.name))
+    return score(model, facts, target)
 
 
 def run_readmission_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn which discharges lead to a 30-day readmission, save the model, and score every encounter."""
-    scored = score_risk(*_train_and_save(spark, data_dir, READMISSION, output_dir, holdout_from))
+    scored = _train_save_and_score(spark, data_dir, READMISSION, output_dir, holdout_from)
     return scored.select("encounter_id", "holdout", "readmitted_30d", "risk")
 
 
@@ -135,7 +147,7 @@ def run_denial_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn which claims get denied from what is known at submission, save the model, and score every claim."""
-    scored = score_risk(*_train_and_save(spark, data_dir, DENIAL, output_dir, holdout_from))
+    scored = _train_save_and_score(spark, data_dir, DENIAL, output_dir, holdout_from)
     return scored.select("claim_id", "holdout", is_denied().alias("denied"), "risk")
 
 
@@ -143,5 +155,5 @@ def run_encounter_cost_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn an encounter's typical cost, save the model, and set its estimate beside every recorded cost."""
-    scored = score_cost(*_train_and_save(spark, data_dir, COST, output_dir, holdout_from))
+    scored = _train_save_and_score(spark, data_dir, COST, output_dir, holdout_from)
     return scored.select("encounter_id", "holdout", "cost_per_encounter", "expected_cost")

@@ -28,11 +28,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         roots = merges.pop()
         for earlier in reversed(merges):
             onward = roots.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
-            followed = lookup(earlier, onward, ["parent"], spread_by="node")
+            followed = lookup(earlier, onward, ["parent"], row_id="node")
             roots = store(followed.select("node", F.coalesce("root", "parent").alias("parent")))
 
         components = roots.groupBy("parent").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-        return materialize(lookup(roots, components, ["parent"], spread_by="node").drop("parent"))
+        return materialize(lookup(roots, components, ["parent"], row_id="node").drop("parent"))
 
 
 def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -50,6 +50,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    edges = lookup(edges, parents.toDF("a", "parent_a"), ["a"], spread_by="b")
-    edges = lookup(edges, parents.toDF("b", "parent_b"), ["b"], spread_by="a")
+    edges = lookup(edges, parents.toDF("a", "parent_a"), ["a"], row_id="b")
+    edges = lookup(edges, parents.toDF("b", "parent_b"), ["b"], row_id="a")
     return _distinct_edges(edges, "parent_a", "parent_b")

@@ -34,11 +34,11 @@ def frequent_pairs(rows: DataFrame, owner: str, item: str, min_owners: int) -> D
             .where(F.col("owners") >= min_owners)
         )
         proposers = widths.where((F.col("width") > 1) & ~F.col("owner").isin(widest))
-        common = lookup(held, items.select("item"), ["item"], spread_by="owner", how="left_semi")
+        common = lookup(held, items.select("item"), ["item"], row_id="owner", how="left_semi")
         pairs = store(_count_pairs(common.join(proposers, "owner")).where(F.col("owners") + set_aside >= min_owners))
 
-        pairs = lookup(pairs, items.toDF("item_a", "owners_a", "widest_a"), ["item_a"], spread_by="item_b")
-        pairs = lookup(pairs, items.toDF("item_b", "owners_b", "widest_b"), ["item_b"], spread_by="item_a")
+        pairs = lookup(pairs, items.toDF("item_a", "owners_a", "widest_a"), ["item_a"], row_id="item_b")
+        pairs = lookup(pairs, items.toDF("item_b", "owners_b", "widest_b"), ["item_b"], row_id="item_a")
         both = F.col("owners") + F.bit_count(F.col("widest_a").bitwiseAND(F.col("widest_b")))
         return materialize(
             pairs.where(both >= min_owners).select(

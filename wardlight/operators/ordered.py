@@ -1,13 +1,15 @@
 """Running aggregates and as-of joins over histories that can be too long for one task."""
 
 from collections.abc import Callable, Sequence
+from math import inf
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlight.operators.shape import named, stack
-from wardlight.operators.skew import busy_hashes, lane_count
+from wardlight.operators.skew import LANE, in_lanes, lane_count, probe_keys
 
 
 class Fold(NamedTuple):
@@ -28,38 +30,43 @@ def how_many() -> Fold:
     return Fold(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
-def look_back(rows: DataFrame, key: str, order: Sequence[str], **folds: Fold) -> DataFrame:
+def look_back(rows: DataFrame, key: str, order: Sequence[str], *, row_id: str, **folds: Fold) -> DataFrame:
     """Add one column per fold, computed over the strictly earlier rows of the same non-null key.
 
-    The last column of ``order`` is a position, such as ``ingest_seq``. Those before it take few values, such
-    as dates. An ordinary key is one window partition. A busy key is cut into slices, one per leading value
-    and range of positions, and each slice is handed the totals of the slices before it. So the rows are
-    shuffled once, and only a busy key's slice totals ever meet in one task.
+    The last column of ``order`` is a number, such as ``ingest_seq``. Those before it take few values, such as
+    dates. An ordinary key is one window partition. A busy key is cut into slices, one per leading value and
+    range of that number, and each slice is handed the totals of the slices before it. So only a busy key's
+    slice totals ever meet in one task, even if all its rows fall on one day.
     """
     *leading, position = order
     lanes = lane_count(rows.sparkSession)
-    hashes, lowest, highest = rows.agg(busy_hashes([key], lanes), F.min(position), F.max(position)).first()
-    busy = F.xxhash64(key).isin(hashes)
-    block = F.width_bucket(F.col(position), F.lit(lowest), F.lit(highest), F.lit(lanes))
-    sliced = rows.withColumn("_slice", F.when(busy, F.struct(*leading, block.alias("block"))))
-
+    quantiles = F.percentile_approx(F.col(position).cast("double"), [lane / lanes for lane in range(lanes)])
+    busy, cuts = probe_keys(rows, [key], row_id, quantiles)
     aggregates = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
-    slice_totals = sliced.where(busy).groupBy(key, "_slice").agg(*named(aggregates))
+    if busy is None:
+        earlier_rows = _earlier([key], order)
+        return rows.withColumns(
+            {name: fold.combine(aggregates[name].over(earlier_rows), F.lit(None)) for name, fold in folds.items()}
+        )
+
+    ranged = Bucketizer(splits=sorted({-inf, *cuts, inf}), inputCol=position, outputCol="_range").transform(rows)
+    sliced = ranged.withColumn("_slice", F.when(busy, F.struct(*leading, F.col("_range").cast("int").alias("range"))))
     earlier_slices = _earlier([key], ["_slice"])
-    carried = slice_totals.select(
-        key,
-        "_slice",
-        F.struct(
-            *(fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items())
-        ).alias("_carried"),
+    carried = {name: fold.aggregate(F.col(name)).over(earlier_slices) for name, fold in folds.items()}
+    slice_starts = (
+        sliced.where(busy)
+        .groupBy(key, "_slice")
+        .agg(*named(aggregates))
+        .select(key, "_slice", F.struct(*named(carried)).alias("_carried"))
     )
-
     earlier_rows = _earlier([key, "_slice"], order)
     return (
         sliced.withColumns({name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()})
-        .join(carried, [key, "_slice"], "left")
-        .withColumns({name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
-        .drop("_slice", "_carried")
+        .join(slice_starts, [key, "_slice"], "left")
+        .select(
+            *rows.columns,
+            *(fold.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, fold in folds.items()),
+        )
     )
 
 
@@ -72,25 +79,33 @@ def as_of(
     events: DataFrame,
     key: str,
     *,
+    row_id: str,
     row_day: Column,
     event_day: str,
-    position: str = "ingest_seq",
     forward: bool = False,
 ) -> DataFrame:
     """Add to every row the columns of its key's latest event on or before ``row_day``, or nulls.
 
     With ``forward`` it is the earliest event on or after that day. ``events`` has at most one row per key and
     day. An undated event is the key's fallback: it matches any row, dated or not, that no dated event does.
-    Rows and events are merged into one timeline rather than joined, so no pairs are formed.
+
+    Rows and events are merged into one timeline rather than joined, so no pairs are formed. A busy key has
+    many timelines, each with a share of its rows and all its events, which the calendar bounds.
     """
     direction = -1 if forward else 1
     payload = [name for name in events.columns if name != key]
-    questions = rows.withColumns({"_day": direction * F.unix_date(row_day), "_is_row": F.lit(True)})
-    answers = (
-        events.where(F.col(key).isNotNull())
-        .withColumn("_day", direction * F.unix_date(event_day))
-        .select(key, "_day", F.lit(False).alias("_is_row"), F.struct("_day", *payload).alias("_event"))
+    questions, answers = in_lanes(rows, events.dropna(subset=key), [key], row_id)
+    timeline = stack(
+        [
+            questions.withColumn("_day", direction * F.unix_date(row_day)),
+            answers.select(
+                key, LANE, (direction * F.unix_date(event_day)).alias("_day"), F.struct(*payload).alias("_event")
+            ),
+        ]
+    ).withColumn("_is_row", F.isnull("_event"))
+    latest = F.last("_event", ignorenulls=True).over(_earlier([key, LANE], ["_day", "_is_row"]))
+    return (
+        timeline.withColumn("_match", latest)
+        .where("_is_row")
+        .select(*rows.columns, *(f"_match.{name}" for name in payload))
     )
-    timeline = stack([questions, answers])
-    matched = look_back(timeline, key, ["_day", "_is_row", position], _match=largest(F.col("_event")))
-    return matched.where("_is_row").select(*rows.columns, *(f"_match.{name}" for name in payload))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.measures import total
 from wardlight.operators.shape import named
+from wardlight.operators.skew import narrow_to, shuffle_width
 from wardlight.workspace import materialize
 
 
@@ -28,7 +29,7 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column | str], valu
     and shifted by the totals of the ranges before it. The ranges come from a sample, so they are
     checkpointed to give both uses the same ones. The broadcast has one row per shuffle partition.
     """
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_count = shuffle_width(rows.sparkSession)
     ranged = materialize(rows.repartitionByRange(range_count, *order).withColumn("_range", F.spark_partition_id()))
 
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +122,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     winning_buckets = _bucket_offsets(tickets, F.lit(1)).where(F.col("_before") < quota)
     in_bucket = Window.partitionBy("_group", "_bucket").orderBy("_ticket", row_id)
     return (
-        tickets.join(winning_buckets, ["_group", "_bucket"])
+        narrow_to(tickets, winning_buckets, ["_group", "_bucket"])
+        .join(winning_buckets, ["_group", "_bucket"])
         .withColumn("_rank", F.col("_before") + F.row_number().over(in_bucket))
         .where(F.col("_rank") <= quota)
         .select(

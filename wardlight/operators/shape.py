@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -35,9 +35,11 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]
     As in a SQL insert, a default fills a column that is absent, never a null in one that is present.
     """
     defaults = defaults or {}
-    return rows.select(
-        *(
-            column_or(rows, field.name, defaults.get(field.name)).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+    present = {field.name: field.dataType for field in rows.schema}
+
+    def declared(field: StructField) -> Column | str:
+        if present.get(field.name) == field.dataType:
+            return field.name
+        return column_or(rows, field.name, defaults.get(field.name)).cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(declared, schema))

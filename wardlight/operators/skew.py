@@ -1,18 +1,40 @@
-"""Finding busy keys, and joining without sending any of them to a single task."""
+"""Finding busy keys, and joining without sending any of them to a single task.
+
+Samples, sketches and size estimates here only steer where rows are sent. No result depends on them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MIN_LANES = 64
-MAX_LANES = 4096
-FILTER_WORDS = 1 << 21
+from wardlight.operators.shape import named
+
+LANE = "_lane"
+
+_MIN_LANES = 32
+_MAX_LANES = 4096
+_SAMPLE_ONE_IN = 32
+
+# Rows of the Bloom filter in ``narrow_to``: 16 MB of bits, which stay selective up to about 20 million keys.
+_FILTER_WORDS = 1 << 21
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lane_count(spark: SparkSession) -> int:
-    """Into how many parts a busy key is split. It follows the session's shuffle width."""
-    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_LANES), MAX_LANES)
+    """Into how many parts a busy key is split: a few for every shuffle partition."""
+    return min(max(4 * shuffle_width(spark), _MIN_LANES), _MAX_LANES)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def frequent_items(values: Column, at_most: int) -> Column:
@@ -23,55 +45,86 @@ def frequent_items(values: Column, at_most: int) -> Column:
     return F.call_function("approx_top_k", values, F.lit(at_most), F.lit(32 * at_most))
 
 
-def busy_hashes(keys: Sequence[str], lanes: int) -> Column:
-    """Aggregate: the ``xxhash64`` of every key with more than one lane's share of the rows.
+def probe_keys(rows: DataFrame, keys: Sequence[str], row_id: str, *also: Column) -> list:
+    """Estimate which keys would fill over half a shuffle partition.
 
-    There are at most ``lanes`` of them. They only steer where rows go, so an estimate is good enough.
+    Returns a condition that holds for those keys, or ``None`` if there are none, followed by the values of the
+    aggregates in ``also``. The probe picks its sample by ``row_id`` alone, which Spark pushes below a
+    deduplication on that id, so it costs little more than a scan of the key columns.
     """
-    candidates = frequent_items(F.xxhash64(*keys), lanes)
-    return F.filter(candidates, lambda key: key["count"] > F.count("*") / lanes)["item"]
+    at_most = lane_count(rows.sparkSession) // 2
+    sample = rows.where(F.xxhash64(row_id) < -(1 << 63) + (1 << 64) // _SAMPLE_ONE_IN)
+    busy = F.filter(frequent_items(F.xxhash64(*keys), at_most), lambda key: key["count"] > F.count("*") / at_most)
+    hashes, *values = sample.agg(busy["item"], *also).first()
+    return [F.xxhash64(*keys).isin(hashes) if hashes else None, *values]
 
 
-def will_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def in_lanes(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``LANE``: a busy key's rows are dealt out, and its table rows are copied to every lane.
+
+    Other keys stay in lane 0. A row's lane is a hash of ``row_id``, so a retried task sends it where the lost
+    one did.
+    """
+    (busy,) = probe_keys(rows, keys, row_id)
+    if busy is None:
+        return rows.withColumn(LANE, F.lit(0)), table.withColumn(LANE, F.lit(0))
+    lanes = F.when(busy, lane_count(rows.sparkSession)).otherwise(1)
+    return (
+        rows.withColumn(LANE, F.pmod(F.hash(row_id), lanes)),
+        table.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, row_id: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. ``how`` is left, inner, left_semi or left_anti.
 
-    A small table is left for Spark to broadcast. Otherwise one pass finds the busy keys; their rows are
-    salted by ``spread_by``, a row id, and only their table rows are copied to every lane. The salt is a
-    function of the data, so a retried task sends each row where the lost one did.
+    A small table is left for Spark to broadcast. Otherwise the join is shuffled with its busy keys salted by
+    ``row_id``, a column that tells apart the rows of one key.
     """
-    if will_broadcast(table):
+    if is_small(table):
         return rows.join(table, list(keys), how)
-    lanes = lane_count(rows.sparkSession)
-    hashes = rows.agg(busy_hashes(keys, lanes)).first()[0]
-    if not hashes:
-        return rows.join(table, list(keys), how)
-    key_lanes = F.when(F.xxhash64(*keys).isin(hashes), lanes).otherwise(1)
-    salted = rows.withColumn("_lane", F.pmod(F.hash(spread_by), key_lanes))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), key_lanes - 1)))
-    return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
+    salted, copied = in_lanes(rows, table, keys, row_id)
+    return salted.join(copied, [*keys, LANE], how).drop(LANE)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *, row_id: str, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over all rows with the same ``keys``, in which null equals null.
+
+    An ordinary group is one window partition. A busy group's rows are scattered instead, and take their totals
+    from a separate aggregation, which Spark computes in parts.
+    """
+    (busy,) = probe_keys(rows, keys, row_id)
+    if busy is None:
+        return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
+
+    group = Window.partitionBy(*keys, F.when(busy, F.col(row_id)))
+    totals = rows.where(busy).groupBy(F.struct(*keys).alias("_key")).agg(F.struct(*named(aggregates)).alias("_totals"))
+    either = {name: F.when(busy, F.col("_totals")[name]).otherwise(F.col(name)) for name in aggregates}
+    # The probe names at most half of ``_MAX_LANES`` keys, which bounds the broadcast.
+    return (
+        rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        .join(F.broadcast(totals), F.struct(*keys) == F.col("_key"), "left")
+        .withColumns(either)
+        .drop("_key", "_totals")
+    )
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep every row whose key is in ``wanted``, and those of a few other keys, without shuffling ``rows``.
+    """Keep every row whose key is in ``wanted``, and possibly others, without shuffling ``rows``.
 
-    This spares an exact join or aggregation most of a large table. The keys are folded into a blocked Bloom
-    filter of at most ``FILTER_WORDS`` rows however many they are, which bounds the broadcast.
+    This spares the exact join or aggregation that follows most of a large table. The keys are folded into a
+    blocked Bloom filter of at most ``_FILTER_WORDS`` rows however many they are, which bounds the broadcast.
     """
+    if is_small(rows):
+        return rows
     digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftrightunsigned(digest, at) % 64).cast("int"))
-        for at in (32, 40, 48)
-    )
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    first, second, third = (_bit_at(F.shiftrightunsigned(digest, shift) % 64) for shift in (32, 40, 48))
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), present, "left_semi")
+
+
+def _bit_at(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

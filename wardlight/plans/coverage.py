@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlight.functions.dates import month_key
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of
 from wardlight.operators.shape import stack
 from wardlight.plans.star import read_claims, read_patients
 from wardlight.sources.files import read_extract, write_table
-from wardlight.workspace import new_folder
+from wardlight.workspace import output_path
 
 _TRACKED = ("payer_type", "primary_condition")
 
@@ -62,18 +63,35 @@ def payer_at_service(patients: DataFrame, claims: DataFrame, changes: DataFrame)
     timeline = _coverage_timeline(patients, changes).select(
         "patient_id", "valid_from", "first_payer", F.col("payer_type").alias("payer_at_service"), "change_id"
     )
-    return as_of(claims, timeline, "patient_id", row_day=F.col("claim_date"), event_day="valid_from").select(
-        "claim_id", "patient_id", "claim_date", "first_payer", "payer_at_service", "change_id"
+    covered = as_of(
+        claims, timeline, "patient_id", row_id="claim_id", row_day=F.col("claim_date"), event_day="valid_from"
+    )
+    return covered.select("claim_id", "patient_id", "claim_date", "first_payer", "payer_at_service", "change_id")
+
+
+def payer_switches(patients: DataFrame, changes: DataFrame) -> DataFrame:
+    """How often patients went from one payer to another in each month. A missing payer counts as a payer."""
+    return (
+        _coverage_timeline(patients, changes)
+        .withColumn("from_payer", F.lag("payer_type").over(_by_validity()))
+        .where(F.isnotnull("valid_from") & ~F.col("from_payer").eqNullSafe(F.col("payer_type")))
+        .groupBy(month_key("valid_from").alias("month"), "from_payer", F.col("payer_type").alias("to_payer"))
+        .agg(F.count("*").alias("switches"))
     )
 
 
 def run_patient_coverage_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the coverage notices into the patient dimension, and store its history with validity dates."""
     history = coverage_history(read_patients(spark, data_dir), read_extract(spark, data_dir, "patient_changes"))
-    return write_table(history, f"{output_dir or new_folder(spark, 'coverage')}/patient_coverage_history")
+    return write_table(history, output_path(spark, output_dir, "patient_coverage_history"))
 
 
 def run_claims_payer_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim attributed to the payer who covered the patient on the day of service."""
     changes = read_extract(spark, data_dir, "patient_changes")
     return payer_at_service(read_patients(spark, data_dir), read_claims(spark, data_dir), changes)
+
+
+def run_payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flows of patients between payers, which explain shifts in the payer mix."""
+    return payer_switches(read_patients(spark, data_dir), read_extract(spark, data_dir, "patient_changes"))

@@ -9,7 +9,7 @@ from wardlight.operators.shape import side_by_side, stack
 from wardlight.plans.star import monthly_totals, read_claims, read_encounters, read_patients, with_patient
 from wardlight.schemas import MONEY_TOTAL
 from wardlight.sources.files import write_table
-from wardlight.workspace import new_folder
+from wardlight.workspace import output_path
 
 COST_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -168,4 +168,4 @@ def run_encounters_with_patient(spark: SparkSession, data_dir: str) -> DataFrame
 def run_encounter_kpi_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the encounter measures for every filter that the dashboard offers, so it never scans the facts."""
     cube = encounter_kpi_cube(read_patients(spark, data_dir), read_encounters(spark, data_dir))
-    return write_table(cube, f"{output_dir or new_folder(spark, 'dashboard')}/encounter_kpi_cube")
+    return write_table(cube, output_path(spark, output_dir, "encounter_kpi_cube"))

@@ -98,7 +98,7 @@ def patient_spend_ranking(patients: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_pairs(claims: DataFrame, min_patients: int = 5) -> DataFrame:
+def diagnosis_pairs(claims: DataFrame, min_patients: int) -> DataFrame:
     """Pairs of codes that at least ``min_patients`` share. A ``lift`` of 1 is what chance would give."""
     expected = F.col("owners_a").cast("double") * F.col("owners_b")
     return frequent_pairs(claims, "patient_id", "diagnosis_code", min_patients).select(
@@ -143,9 +143,9 @@ def run_patient_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_spend_ranking(read_patients(spark, data_dir), read_claims(spark, data_dir))
 
 
-def run_diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_diagnosis_pairs(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:
     """Diagnoses that occur in the same patients, and how much more often than by chance."""
-    return diagnosis_pairs(read_claims(spark, data_dir))
+    return diagnosis_pairs(read_claims(spark, data_dir), min_patients)
 
 
 def run_patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,30 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import claim_type_tests, is_denied
+from wardlight.functions.clinical import claim_type_tests, decision_status, is_denied
 from wardlight.functions.dates import month_number, month_number_key
 from wardlight.functions.measures import money_total, ratio, total
+from wardlight.operators.dedup import keep_first
 from wardlight.operators.ranking import stratified_sample
 from wardlight.operators.shape import stack
-from wardlight.operators.skew import lookup
+from wardlight.operators.skew import with_group_totals
 from wardlight.plans.star import read_claims, read_encounters, read_patients, with_patient
 from wardlight.schemas import MONEY_TOTAL
+from wardlight.sources.files import read_extract
+from wardlight.workspace import materialize
 
 
 def double_billed_claims(claims: DataFrame) -> DataFrame:
     """Claims that repeat an earlier claim's patient, day, amount, type and diagnosis under a new id."""
     essential = ["patient_id", "claim_date", "claim_amount"]
-    billed = claims.dropna(subset=essential).withColumn("detail", F.struct("claim_type", "diagnosis_code"))
-    service = [*essential, "detail"]
-    repeated = (
-        billed.groupBy(*service)
-        .agg(F.min_by("claim_id", "ingest_seq").alias("original_claim_id"), F.count("*").alias("times_billed"))
-        .where(F.col("times_billed") > 1)
+    services = with_group_totals(
+        claims.dropna(subset=essential),
+        [*essential, "claim_type", "diagnosis_code"],
+        row_id="claim_id",
+        original_claim_id=F.min_by("claim_id", "ingest_seq"),
+        times_billed=F.count("*"),
     )
-    return (
-        lookup(billed, repeated, service, spread_by="claim_id", how="inner")
-        .where(F.col("claim_id") != F.col("original_claim_id"))
-        .select("claim_id", "original_claim_id", *essential, "approved_amount", "times_billed")
+    return services.where(F.col("claim_id") != F.col("original_claim_id")).select(
+        "claim_id", "original_claim_id", *essential, "approved_amount", "times_billed"
     )
 
 
@@ -84,6 +85,26 @@ def top_denied_diagnoses(patients: DataFrame, claims: DataFrame, how_many: int =
     )
 
 
+def denial_recovery(patients: DataFrame, claims: DataFrame, changes: DataFrame) -> DataFrame:
+    """Claims that were denied as first delivered, per payer and ``outcome``: what the change log last says of them.
+
+    A claim that the log never mentions is ``unchallenged``. Money is ``recovered`` by those that end approved.
+    """
+    last_words = keep_first(changes, ["claim_id"], F.desc("change_id")).select(
+        "claim_id", decision_status().alias("status"), F.col("approved_amount").alias("allowed")
+    )
+    denied = claims.where(is_denied()).join(last_words, "claim_id", "left")
+    return (
+        with_patient(denied, patients, "payer_type")
+        .groupBy("payer_type", F.coalesce("status", F.lit("unchallenged")).alias("outcome"))
+        .agg(
+            F.count("*").alias("claims"),
+            money_total("claim_amount").alias("denied_amount"),
+            money_total(F.when(F.col("status") == "approved", F.col("allowed"))).alias("recovered"),
+        )
+    )
+
+
 def member_month_cost(patients: DataFrame, claims: DataFrame) -> DataFrame:
     """Members and their approved spend per payer, for every month from the first claim to the last.
 
@@ -148,7 +169,48 @@ def claims_lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def claims_audit_sample(claims: DataFrame, one_in: int = 50, seed: int = 42) -> DataFrame:
+def unreported_billing(claims: DataFrame) -> DataFrame:
+    """Each month's billed total so far, and a chain-ladder estimate of what is still to arrive.
+
+    A month's ``age_months`` runs to the month of the latest receipt. The growth from one lag to the next is
+    measured on all months old enough to have seen both, and a month has yet to grow by every step beyond its
+    age. All windows run over lags, of which there is at most one per calendar month.
+    """
+    serviced, received = month_number("claim_date"), month_number("received_at")
+    last_receipt = F.max("received").over(Window.partitionBy())
+    cells = materialize(
+        claims.dropna(subset="claim_date")
+        .groupBy(serviced.alias("serviced"), received.alias("received"))
+        .agg(money_total("claim_amount").alias("billed"))
+        .withColumn("lag", F.greatest(F.col("received") - F.col("serviced"), F.lit(0)))
+        .withColumn("age_months", F.greatest(last_receipt - F.col("serviced"), F.lit(0)))
+    )
+    # Money joins the base of comparison after its own lag, and leaves it after its month's age.
+    moves = stack(
+        [
+            cells.select("lag", F.col("billed").alias("arrived")),
+            cells.select(F.col("age_months").alias("lag"), F.col("billed").alias("left")),
+        ]
+    )
+    lags = Window.orderBy("lag")
+    base = F.sum(F.col("arrived") - F.col("left")).over(lags.rowsBetween(Window.unboundedPreceding, -1))
+    still_to_grow = F.sum("log_growth").over(lags.rowsBetween(1, Window.unboundedFollowing))
+    factors = (
+        moves.groupBy("lag")
+        .agg(money_total("arrived").alias("arrived"), money_total("left").alias("left"))
+        .withColumn("log_growth", F.when(base > 0, F.log1p(ratio(F.col("arrived"), base))))
+        .select(F.col("lag").alias("age_months"), F.exp(F.zeroifnull(still_to_grow)).alias("growth_factor"))
+    )
+    return (
+        cells.groupBy(month_number_key("serviced").alias("month"), "age_months")
+        .agg(money_total("billed").alias("billed"))
+        .join(factors, "age_months")
+        .select("month", "age_months", "billed", "growth_factor")
+        .withColumn("estimated_final", F.col("billed") * F.col("growth_factor"))
+    )
+
+
+def claims_audit_sample(claims: DataFrame, one_in: int, seed: int) -> DataFrame:
     """A sample stratified by claim type and decision. Its weights add up to the number of all claims."""
     drawn_from = claims.select("claim_id", "claim_type", "approved", "claim_date", "claim_amount")
     return stratified_sample(drawn_from, ["claim_type", "approved"], "claim_id", one_in, seed)
@@ -174,6 +236,12 @@ def run_top_denied_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_denied_diagnoses(read_patients(spark, data_dir), read_claims(spark, data_dir))
 
 
+def run_denial_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each payer's denials, and how much money was won back, to show where appeals pay."""
+    changes = read_extract(spark, data_dir, "claim_changes")
+    return denial_recovery(read_patients(spark, data_dir), read_claims(spark, data_dir), changes)
+
+
 def run_member_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved spend per enrolled member, for each payer and month."""
     return member_month_cost(read_patients(spark, data_dir), read_claims(spark, data_dir))
@@ -184,6 +252,11 @@ def run_claims_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_lag_triangle(read_claims(spark, data_dir))
 
 
-def run_claims_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unreported_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month will have billed once its late claims are in, so that recent months are not read as a dip."""
+    return unreported_billing(read_claims(spark, data_dir))
+
+
+def run_claims_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 42) -> DataFrame:
     """A repeatable 2% random sample of claims for audit, with weights."""
-    return claims_audit_sample(read_claims(spark, data_dir))
+    return claims_audit_sample(read_claims(spark, data_dir), one_in, seed)

@@ -8,7 +8,7 @@ from wardlight.plans.dashboard import COST_PERCENTILES
 from wardlight.plans.star import read_encounters, read_patients, with_patient
 from wardlight.schemas import CLAIMS
 from wardlight.sources.files import read_extract, write_table
-from wardlight.workspace import new_folder
+from wardlight.workspace import output_path
 
 # 2^15 registers: 16 KB per sketch, and a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -74,7 +74,7 @@ def heavy_hitters(rows: DataFrame, columns: list[str], min_share: float = 0.01)
 def run_approx_unique_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the patients seen per payer and month, and estimate longer periods from those."""
     sketches = patient_sketches(read_patients(spark, data_dir), read_encounters(spark, data_dir))
-    stored = write_table(sketches, f"{output_dir or new_folder(spark, 'sketches')}/patient_sketches")
+    stored = write_table(sketches, output_path(spark, output_dir, "patient_sketches"))
     return unique_patients_by_period(stored)
 
 

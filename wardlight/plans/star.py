@@ -100,7 +100,7 @@ def with_patient(facts: DataFrame, patients: DataFrame, *columns: Column | str,
     Analyses that end in totals aggregate per patient first instead, which leaves no busy key to spread.
     """
     record_id = CLAIMS.key if CLAIMS.key in facts.columns else ENCOUNTERS.key
-    return lookup(facts, patients.select("patient_id", *columns), ["patient_id"], spread_by=record_id, how=how)
+    return lookup(facts, patients.select("patient_id", *columns), ["patient_id"], row_id=record_id, how=how)
 
 
 def monthly_totals(claims: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Analyses that follow each patient through time.
 
 One shared account can hold a third of all rows, so no window here runs over all the rows of a patient. Rows
-are either reduced to one per patient and day first, which the calendar bounds, or go through ``look_back``.
+are either reduced to one per patient and day first, which the calendar bounds, or go through ``look_back``
+or ``as_of``, which split busy patients.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import READMISSION_DAYS, discharge_date
-from wardlight.functions.measures import mean, money_total, ratio
+from wardlight.functions.measures import fraction_true, mean, money_total, ratio
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of, how_many, largest, look_back
 from wardlight.operators.shape import stack
@@ -31,6 +32,7 @@ def overlapping_stays(encounters: DataFrame) -> DataFrame:
         stays(encounters),
         "patient_id",
         ["admit_date", "ingest_seq"],
+        row_id="encounter_id",
         occupied_until=largest(F.col("discharge_date")),
     )
     return history.where(F.col("admit_date") < F.col("occupied_until")).select(
@@ -49,7 +51,16 @@ def readmissions_from_dates(encounters: DataFrame) -> DataFrame:
     admissions = valid.select("patient_id", F.col("admit_date").alias("next_admit_date")).distinct()
     day_after = F.date_add("discharge_date", 1)
     returned = F.coalesce(F.datediff("next_admit_date", "discharge_date") <= READMISSION_DAYS, F.lit(False))
-    return as_of(valid, admissions, "patient_id", row_day=day_after, event_day="next_admit_date", forward=True).select(
+    followed = as_of(
+        valid,
+        admissions,
+        "patient_id",
+        row_id="encounter_id",
+        row_day=day_after,
+        event_day="next_admit_date",
+        forward=True,
+    )
+    return followed.select(
         "encounter_id",
         "patient_id",
         "discharge_date",
@@ -60,6 +71,31 @@ def readmissions_from_dates(encounters: DataFrame) -> DataFrame:
     )
 
 
+def post_discharge_follow_up(claims: DataFrame, encounters: DataFrame, within_days: int) -> DataFrame:
+    """Per department: live discharges, those followed by an outpatient visit, and each group's readmission rate.
+
+    A visit is an outpatient claim, whatever its decision, dated 1 to ``within_days`` days after the discharge.
+    """
+    discharged = stays(encounters).where(~F.col("discharge_disposition").eqNullSafe("Expired"))
+    visits = (
+        claims.where((F.col("claim_type") == "Outpatient") & F.isnotnull("claim_date"))
+        .select("patient_id", F.col("claim_date").alias("visit_date"))
+        .distinct()
+    )
+    day_after, wait = F.date_add("discharge_date", 1), F.datediff("visit_date", "discharge_date")
+    in_time = F.coalesce(wait <= within_days, F.lit(False))
+    followed = as_of(
+        discharged, visits, "patient_id", row_id="encounter_id", row_day=day_after, event_day="visit_date", forward=True
+    )
+    return followed.groupBy("department").agg(
+        F.count("*").alias("discharges"),
+        F.count_if(in_time).alias("followed_up"),
+        mean(F.when(in_time, wait)).alias("avg_days_to_visit"),
+        fraction_true(F.when(in_time, F.col("readmitted_30d"))).alias("readmit_rate_with_visit"),
+        fraction_true(F.when(~in_time, F.col("readmitted_30d"))).alias("readmit_rate_without_visit"),
+    )
+
+
 def care_episodes(encounters: DataFrame, gap_days: int = READMISSION_DAYS) -> DataFrame:
     """One row per episode. A new one starts more than ``gap_days`` after every earlier discharge."""
     days = (
@@ -99,16 +135,15 @@ def link_claims_to_stays(claims: DataFrame, encounters: DataFrame) -> DataFrame:
         {"since": F.greatest("admit_date", calendar["first"]), "until": F.least("discharge_date", calendar["last"])}
     )
     days = spans.where(F.col("since") <= F.col("until")).withColumn(
-        "claim_date", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until")))
+        "day", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until")))
     )
-    keys = ["patient_id", "claim_date"]
-    winners = keep_first(days, keys, F.desc("admit_date"), "ingest_seq").select(
-        "patient_id", F.date_from_unix_date("claim_date").alias("claim_date"), "encounter_id", "admit_date", "department"
+    winners = keep_first(days, ["patient_id", "day"], F.desc("admit_date"), "ingest_seq").select(
+        "patient_id", F.date_from_unix_date("day").alias("claim_date"), "encounter_id", "admit_date", "department"
     )
-    return lookup(claims, winners, keys, spread_by="claim_id")
+    return lookup(claims, winners, ["patient_id", "claim_date"], row_id="claim_id")
 
 
-def frequent_emergency_visitors(encounters: DataFrame, min_visits: int = 4, within_days: int = 90) -> DataFrame:
+def frequent_emergency_visitors(encounters: DataFrame, min_visits: int, within_days: int) -> DataFrame:
     """Patients who ever reach ``min_visits`` in ``within_days``: when they first did, and their peak."""
     days = (
         encounters.where(F.col("department") == "Emergency")
@@ -136,6 +171,7 @@ def department_transitions(encounters: DataFrame) -> DataFrame:
         encounters.dropna(subset=["patient_id", "admit_date", "department"]),
         "patient_id",
         ["admit_date", "ingest_seq"],
+        row_id="encounter_id",
         previous=largest(F.struct("admit_date", "ingest_seq", "department")),
     )
     flows = (
@@ -171,7 +207,8 @@ def patient_timeline(claims: DataFrame, encounters: DataFrame) -> DataFrame:
             events(claims, "claim", "claim_id", "claim_date", "claim_amount"),
         ]
     )
-    numbered = look_back(history, "patient_id", ["undated", "event_date", "is_claim", "ingest_seq"], earlier=how_many())
+    order = ["undated", "event_date", "is_claim", "ingest_seq"]
+    numbered = look_back(history, "patient_id", order, row_id="record_id", earlier=how_many())
     return numbered.select(
         "patient_id", (F.col("earlier") + 1).alias("event_no"), "kind", "record_id", "event_date", "amount"
     )
@@ -187,6 +224,11 @@ def run_readmissions_from_dates(spark: SparkSession, data_dir: str) -> DataFrame
     return readmissions_from_dates(read_encounters(spark, data_dir))
 
 
+def run_post_discharge_follow_up(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """How many discharged patients are seen as outpatients within two weeks, and whether they come back less."""
+    return post_discharge_follow_up(read_claims(spark, data_dir), read_encounters(spark, data_dir), within_days)
+
+
 def run_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and their 30-day returns bundled into episodes of care, with the total cost."""
     return care_episodes(read_encounters(spark, data_dir))
@@ -198,9 +240,11 @@ def run_claim_encounter_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("claim_id", "patient_id", "claim_date", "encounter_id", "admit_date", "department")
 
 
-def run_frequent_emergency_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_frequent_emergency_visitors(
+    spark: SparkSession, data_dir: str, min_visits: int = 4, within_days: int = 90
+) -> DataFrame:
     """Patients with four or more emergency visits within 90 days, for care management."""
-    return frequent_emergency_visitors(read_encounters(spark, data_dir))
+    return frequent_emergency_visitors(read_encounters(spark, data_dir), min_visits, within_days)
 
 
 def run_department_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

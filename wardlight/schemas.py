@@ -23,7 +23,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """One kind of record, from its raw extract to its curated table."""
+    """One kind of record, from its raw ``extract`` to its curated ``table``.
+
+    ``fields`` are delivered and ``derived`` are added in curation. ``required``, ``ranges`` and ``max_lengths``
+    are the rules that the audits and the validated load apply. ``defaults`` fill columns that a source lacks.
+    """
 
     extract: str
     table: str
@@ -31,6 +35,7 @@ class Entity:
     date: str
     fields: Mapping[str, T.DataType]
     derived: Mapping[str, T.DataType]
+    categories: tuple[str, ...]
     required: tuple[str, ...]
     ranges: Mapping[str, tuple[int, int | None]]
     max_lengths: Mapping[str, int]
@@ -59,6 +64,7 @@ PATIENTS = Entity(
         "enrollment_date": DATE,
     },
     derived={"age_group": TEXT, "is_chronic": FLAG},
+    categories=("gender", "primary_condition", "payer_type"),
     required=("patient_id", "age", "gender"),
     ranges={"age": (0, 130)},
     max_lengths={"patient_id": 10, "gender": 10, "primary_condition": 50, "payer_type": 30},
@@ -81,6 +87,7 @@ CLAIMS = Entity(
         "diagnosis_code": TEXT,
     },
     derived={"month": TEXT, "denial_rate": INTEGER, "net_amount": MONEY},
+    categories=("claim_type", "diagnosis_code"),
     required=("claim_id", "claim_type", "claim_amount", "claim_date"),
     ranges={},
     max_lengths={"claim_id": 12, "patient_id": 10, "claim_type": 20, "diagnosis_code": 10},
@@ -103,6 +110,7 @@ ENCOUNTERS = Entity(
         "cost_per_encounter": MONEY,
     },
     derived={"month": TEXT, "high_los": FLAG},
+    categories=("discharge_disposition", "department"),
     required=("encounter_id", "admit_date", "length_of_stay"),
     ranges={"length_of_stay": (0, None)},
     max_lengths={"encounter_id": 12, "patient_id": 10, "discharge_disposition": 20, "department": 50},

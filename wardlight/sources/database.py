@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.operators.shape import conform
-from wardlight.workspace import materialize
+from wardlight.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ URL_SETTING = "spark.wardlight.database.url"
 DEFAULT_URL = "jdbc:derby:memory:wardlight"
 
 _LOAD_ATTEMPTS = 3
+_ROWS_PER_ROUND_TRIP = "10000"
 _JVM_ERRORS = (Py4JJavaError, PySparkException)
 
 
@@ -34,52 +36,73 @@ class DatabaseError(Exception):
 class Database:
     """A database with transactional DDL and standard quoting, such as PostgreSQL or Derby.
 
-    ``properties`` holds connection properties such as ``user`` and ``password``. At most ``connections``
-    tasks read or write a table at once.
+    ``properties`` holds connection properties such as ``user`` and ``password``. At most ``readers`` tasks
+    read a table at once, and at most ``writers`` write it, so that a large cluster cannot swamp the database.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    readers: int = 8
+    writers: int = 8
+
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> "Database":
+        """The database at a JDBC address, or at one of the form ``postgresql://user:password@host/name``."""
+        if address.startswith("jdbc:"):
+            return cls(spark, address)
+        parts = urlsplit(address)
+        login = {"user": parts.username, "password": parts.password}
+        url = parts._replace(netloc=parts.netloc.rpartition("@")[2]).geturl()
+        return cls(spark, f"jdbc:{url}", {name: unquote(value) for name, value in login.items() if value})
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
         """The database named by the session's ``spark.wardlight.database.url``."""
-        return cls(spark, spark.conf.get(URL_SETTING, DEFAULT_URL))
+        return cls.at(spark, spark.conf.get(URL_SETTING, DEFAULT_URL))
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all of ``tables`` or none: they are loaded under other names, then swapped in together."""
+        """Replace all of ``tables`` or none: they are loaded under other names, then swapped in together.
+
+        Each is computed twice, to count it and to load it, so pass stored tables.
+        """
+        incoming = {f"{name}_incoming": rows for name, rows in tables.items()}
         with self._reporting_errors():
-            for name, rows in tables.items():
-                self._load(f"{name}_incoming", rows)
+            # Tables are created one at a time, because concurrent DDL can deadlock on the database's catalog.
+            for name, rows in incoming.items():
+                self._write(name, rows.limit(0), "overwrite")
+            concurrently(self.spark, lambda name: self._fill(name, incoming[name]), incoming)
             self.execute(
                 *(f"DROP TABLE {name}" for name in tables if self.has_table(name)),
-                *(self._rename(f"{name}_incoming", name) for name in tables),
+                *map(self._rename, incoming, tables),
             )
 
     def read(self, name: str, schema: StructType, split_on: str | None = None) -> DataFrame:
         """The declared columns that the table has, read in parallel ranges of the date ``split_on``."""
-        properties = {**self.properties, "fetchsize": "10000"}
+        properties = {**self.properties, "fetchsize": _ROWS_PER_ROUND_TRIP}
         with self._reporting_errors():
             ranges = self._date_ranges(name, split_on) if split_on else None
             rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
             return conform(rows, StructType([column for column in schema if column.name in rows.columns]))
 
-    def fetch(self, rows: DataFrame) -> DataFrame:
-        """Run a :meth:`read` now, into a checkpoint: errors surface here, and no task returns to the database."""
+    def fetch(self, name: str, schema: StructType, split_on: str | None = None) -> DataFrame:
+        """:meth:`read` a table now, into a checkpoint: errors surface here, and no task returns to the database."""
         with self._reporting_errors():
-            return materialize(rows)
+            return materialize(self.read(name, schema, split_on))
 
     def row_count(self, name: str) -> int:
         """The rows of a table, counted by the database."""
         with self._reporting_errors():
             return self._query(f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
 
+    def require_tables(self, *names: str) -> None:
+        """Raise ``DatabaseError`` unless all these tables can be queried."""
+        self.execute(*(f"SELECT 1 FROM {name} WHERE 1 = 0" for name in names))
+
     def has_table(self, name: str) -> bool:
         """Whether a table of this name can be queried."""
         try:
-            self.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            self.require_tables(name)
         except DatabaseError:
             return False
         return True
@@ -97,32 +120,39 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _load(self, name: str, rows: DataFrame) -> None:
+    def _fill(self, name: str, rows: DataFrame) -> None:
         """An executor lost just after its commit makes Spark insert that partition twice; the count shows it."""
         expected = rows.count()
-        properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
-        for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(self.url, name, mode="overwrite", properties=properties)
+        for attempt in range(_LOAD_ATTEMPTS):
+            self._write(name, rows, "overwrite" if attempt else "append")
             found = self.row_count(name)
             if found == expected:
                 return
             log.warning("%s holds %d rows instead of %d", name, found, expected)
         raise DatabaseError(f"{name} did not hold its {expected} rows after {_LOAD_ATTEMPTS} loads.")
 
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        properties = {**self.properties, "numPartitions": str(self.writers), "batchsize": _ROWS_PER_ROUND_TRIP}
+        rows.write.jdbc(self.url, name, mode=mode, properties=properties)
+
     def _date_ranges(self, name: str, column: str) -> list[str]:
-        """Conditions that share out the rows evenly, cut from the database's count per calendar day."""
+        """Conditions that share out the rows evenly, cut from the database's count per calendar day.
+
+        Equal strides between the first and last date would leave one reader with everything as soon as a
+        single date is mistyped. The last range also takes the undated rows.
+        """
         day = f'"{column}"'
         days = sorted(
             self._query(f"SELECT {day}, COUNT(*) AS n FROM {name} WHERE {day} IS NOT NULL GROUP BY {day}").collect()
         )
-        share = sum(rows for _, rows in days) / self.connections
-        ranges, since, filled = [f"{day} IS NULL"], f"{day} IS NOT NULL", 0
+        share = sum(rows for _, rows in days) / self.readers
+        ranges, since, filled = [], f"{day} IS NOT NULL", 0
         for cut, rows in days[:-1]:
             filled += rows
             if filled >= share:
                 ranges.append(f"{since} AND {day} <= {{d '{cut}'}}")
                 since, filled = f"{day} > {{d '{cut}'}}", 0
-        return [*ranges[1:], f"{since} OR {ranges[0]}"]
+        return [*ranges, f"{since} OR {day} IS NULL"]
 
     def _query(self, statement: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=statement, **self.properties).load()
@@ -152,12 +182,13 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database in this process's memory, for as long as the block runs.
 
-    It needs no server, but executors in other processes cannot see it: it serves local sessions only.
+    It needs no server, but executors in other processes cannot see it: it serves local sessions only. Many
+    writers to one Derby table only wait for each other's locks, so it gets few.
     """
     url = f"jdbc:derby:memory:wardlight-{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, readers=4, writers=2)
     finally:
         # Derby reports a successful drop as an error.
         with suppress(DatabaseError):

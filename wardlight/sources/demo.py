@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.shape import conform
 from wardlight.schemas import CLAIMS, ENCOUNTERS, PATIENTS, Entity
-from wardlight.sources.files import write_table
+from wardlight.sources.files import extract_path, write_table
 
 # Relative frequencies of the categories in the invented hospital.
 GENDERS = {"Male": 48, "Female": 49, "Other": 3}
@@ -103,6 +103,6 @@ def demo_extract(spark: SparkSession, entity: Entity, patients: int, seed: int)
 def write_demo_extracts(spark: SparkSession, data_dir: str, patients: int, seed: int) -> dict[str, DataFrame]:
     """Store the three raw extracts in ``data_dir``, and return them by name."""
     return {
-        entity.extract: write_table(demo_extract(spark, entity, patients, seed), f"{data_dir}/{entity.extract}.parquet")
+        entity.extract: write_table(demo_extract(spark, entity, patients, seed), extract_path(data_dir, entity.extract))
         for entity in (PATIENTS, CLAIMS, ENCOUNTERS)
     }

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructField, StructType
 
 from wardlight.schemas import EXTRACT_SCHEMAS, TEXT
 
+SUCCESS_MARKER = "_SUCCESS"
+
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,15 +29,26 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` that a Spark write has completed."""
-    file_system, markers = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob ``pattern``."""
+    file_system, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists and is a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.isDirectory(path)
+
+
+def extract_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies. It can be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A raw table with its declared schema."""
+    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

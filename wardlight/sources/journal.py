@@ -1,42 +1,41 @@
 """Keyed Parquet tables that take inserts, updates and removals batch by batch.
 
 Parquet files cannot be changed in place, and late rows reach nearly every month, so rewriting partitions would
-rewrite the table for each batch. Instead a batch adds one folder that holds only its changes, as in a ledger:
-``sign`` 1 puts a row, and -1 takes it back. A folder counts once Spark has marked it complete. So a stopped
-batch is invisible, a repeated batch is skipped, and nothing stored is ever rewritten.
+rewrite the table for each batch. Instead a batch adds one folder with only its changes, as in a ledger::
+
+    <table>/batch-7/sign=1/     rows that the batch puts
+    <table>/batch-7/sign=-1/    rows whose keys it takes back from earlier batches
+
+A folder counts once Spark has marked it complete. So a stopped batch is invisible, a repeated batch is
+skipped, and nothing stored is ever rewritten.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.measures import total
-from wardlight.operators.dedup import keep_first
 from wardlight.operators.shape import conform, stack
 from wardlight.operators.skew import narrow_to
 from wardlight.schemas import BIGINT, INTEGER, schema_of
-from wardlight.sources.files import finished_folders
+from wardlight.sources.files import SUCCESS_MARKER, matching_paths
 
 PUT = 1
 TAKE_BACK = -1
 
 
-def is_put() -> Column:
-    """Whether a journal entry puts its row rather than taking it back."""
-    return F.col("sign") == PUT
-
-
-def put_if(condition: Column) -> Column:
-    """The ``sign`` of a row that belongs in its table only while ``condition`` is true."""
-    return F.when(condition, PUT).otherwise(TAKE_BACK)
+def signed_entries(*entries: tuple[Column, Column | int]) -> Column:
+    """Generator of ``entry`` and ``sign``: one row for each given pair of a struct and its sign."""
+    return F.inline(F.array(*(F.struct(entry.alias("entry"), F.lit(sign).alias("sign")) for entry, sign in entries)))
 
 
 class JournalTable:
     """A table with one row per ``keys`` and one writer, who numbers the batches in rising order.
 
-    After every ``snapshot_every`` batches the current rows are written out whole, and readers start there.
+    After every ``snapshot_every`` batches the standing rows are written out whole, and readers start there.
     Folders from before the last snapshot but one only serve reads of the past, and may be expired.
     """
 
@@ -50,110 +49,110 @@ class JournalTable:
         self.snapshot_every = snapshot_every
 
     def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or those that stood after batch ``through``."""
+        """The rows that stand now, or stood after batch ``through``: those that no later batch took back."""
         folders = self._folders(through)
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            recent = self._scan(folders[1:])
-            restated = recent.select(F.struct(*self.keys).alias("_key"))
-            untouched = rows.join(restated, F.struct(*self.keys) == F.col("_key"), "left_anti")
-            rows = stack([untouched, self.latest(recent)])
-        return rows.where(is_put()).select(*self.schema.names)
+        key = F.struct(*self.keys)
+        taken_back = self._scan(folders, TAKE_BACK).select(key.alias("_key"), F.col("batch").alias("_until"))
+        withdrawn = (key == F.col("_key")) & (F.col("batch") < F.col("_until"))
+        return self._scan(folders, PUT).join(taken_back, withdrawn, "left_anti").drop("batch", "sign")
 
     def entries(self, through: int | None = None) -> DataFrame:
-        """All entries that make up the table, with their ``batch`` and ``sign``."""
-        return self._scan(self._folders(through))
+        """All entries that make up the table through a batch, with their ``batch`` and ``sign``."""
+        folders = self._folders(through)
+        return stack(self._scan(folders, sign) for sign in (PUT, TAKE_BACK))
 
     def changes(self, batch: int) -> DataFrame:
         """The entries of one committed batch."""
-        return self._scan([f"batch-{batch}"])
+        folders = self._committed("batch")[batch]
+        return stack(self._scan(folders, sign) for sign in (PUT, TAKE_BACK))
 
-    def latest(self, entries: DataFrame) -> DataFrame:
-        """The entry that decides each key."""
-        return keep_first(entries, self.keys, F.desc("batch"), F.desc("sign"))
+    def has_batch(self, batch: int) -> bool:
+        """Whether ``batch`` is committed."""
+        return batch in self._committed("batch")
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
-        return max(self._committed()["batch"], default=-1) + 1
+        return max(self._committed("batch"), default=-1) + 1
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the changes of ``batch``, unless that is done. Rows without a ``sign`` are puts."""
-        committed = self._committed()["batch"]
-        if batch in committed:
+        batches = self._committed("batch")
+        if batch in batches:
             return
-        if batch < max(committed, default=0):
+        if batch < max(batches, default=0):
             raise ValueError(f"Batch {batch} is out of order for {self.path}.")
-        if len(self._folders(batch)) > self.snapshot_every:
-            self._write(f"snapshot-{max(committed)}", max(committed), self.read())
-        self._write(f"batch-{batch}", batch, rows)
+        last_snapshot = max(self._committed("snapshot"), default=-1)
+        if sum(number > last_snapshot for number in batches) >= self.snapshot_every:
+            self._write("snapshot", max(batches), self.read())
+        self._write("batch", batch, rows)
 
-    def merge(self, batch: int, rows: DataFrame, precedence: Column) -> None:
-        """Put each key's first row by ``precedence``, if it comes before the stored one.
+    def replace(
+        self, batch: int, rows: DataFrame, *, may_exist: Column | bool = True, stands: Column | bool = True
+    ) -> None:
+        """Commit ``rows``, one per key, in place of the stored ones. Where ``stands`` is false the key is removed.
 
-        A displaced row is taken back with all its values, so that totals can be corrected from the changes
-        alone. Rows that were merged before change nothing.
+        A caller who knows that most keys are new says so in ``may_exist``, which spares readers their take-backs.
         """
-        incoming = keep_first(conform(rows, self.schema), self.keys, precedence)
-        if not self._folders(batch - 1):
-            self.commit(batch, incoming)
-            return
-        stored = narrow_to(self.entries(batch - 1).where(is_put()), rows, self.keys)
-        is_new = F.col("batch").isNull()
-        rivals = Window.partitionBy(F.hash(*self.keys), *self.keys).orderBy(precedence, is_new)
-        place = F.row_number().over(rivals)
-        sign = F.when((place == 1) & is_new, PUT).when((place == 2) & F.lag(is_new).over(rivals), TAKE_BACK)
-        self.commit(batch, stack([stored, incoming]).withColumn("sign", sign).dropna(subset="sign"))
+        signs = F.array(F.when(F.lit(may_exist), TAKE_BACK), F.when(F.lit(stands), PUT))
+        self.commit(batch, rows.withColumn("sign", F.explode(signs)).dropna(subset="sign"))
 
-    def restate(self, batch: int, rows: DataFrame, keys: DataFrame) -> None:
-        """Commit those of the signed ``rows``, one per key, that differ from what is stored.
+    def merge(self, batch: int, rows: DataFrame, rank: Column) -> None:
+        """Commit each key's row with the lowest ``rank``, which is never null, if it beats the stored one.
 
-        ``keys`` is a cheap source of the same keys, which spares computing ``rows`` twice.
+        A displaced row is taken back with all its values, so that totals can be corrected from the changes
+        alone. Rows that were merged before change nothing. Only stored rows of the batch's keys are shuffled.
         """
-        stored = self.latest(narrow_to(self.entries(batch - 1), keys, self.keys)).where(is_put())
-        before = stored.select(F.struct(*self.keys).alias("_key"), F.struct(*self.schema.names).alias("_before"))
-        after = F.when(is_put(), F.struct(*self.schema.names))
-        compared = rows.join(before, F.struct(*self.keys) == F.col("_key"), "left")
-        self.commit(batch, compared.where(~after.eqNullSafe(F.col("_before"))))
+        stored = narrow_to(self._scan(self._folders(batch - 1), PUT), rows, self.keys)
+        row, is_stored = F.struct(*self.schema.names), F.isnotnull("batch")
+        contests = (
+            stack([stored, conform(rows, self.schema)])
+            .groupBy(F.hash(*self.keys), *self.keys)
+            .agg(
+                F.min_by(row, rank).alias("winner"),
+                F.min_by(row, F.when(is_stored, rank)).alias("holder"),
+                F.min(rank).eqNullSafe(F.min(F.when(is_stored, rank))).alias("held"),
+            )
+        )
+        entries = signed_entries((F.col("winner"), PUT), (F.col("holder"), TAKE_BACK))
+        self.commit(batch, contests.where("NOT held").select(entries).dropna(subset="entry").select("entry.*", "sign"))
 
     def totals_with(self, batch: int, increments: DataFrame) -> DataFrame:
         """For the keys in ``increments``: their other columns, added to the values stored before ``batch``."""
         measures = [name for name in increments.columns if name not in self.keys]
-        stored = self.latest(self.entries(batch - 1)).where(is_put()).select(*increments.columns)
         return (
-            stack([stored, increments.withColumn("_touched", F.lit(True))])
+            stack([self.read(batch - 1).select(*increments.columns), increments.withColumn("_touched", F.lit(True))])
             .groupBy(*self.keys)
             .agg(F.bool_or("_touched").alias("_touched"), *(total(name).alias(name) for name in measures))
             .where("_touched")
             .drop("_touched")
         )
 
-    @property
-    def _entry_schema(self) -> StructType:
-        return StructType([*self.schema, *schema_of(batch=BIGINT, sign=INTEGER)])
-
-    def _committed(self) -> dict[str, list[int]]:
-        numbers = {"batch": [], "snapshot": []}
-        for name in finished_folders(self.spark, self.path):
-            kind, _, number = name.partition("-")
-            numbers[kind].append(int(number))
-        return numbers
+    def _committed(self, kind: str) -> dict[int, list[str]]:
+        """The contents of every completed batch or snapshot folder, by its number."""
+        contents = defaultdict(list)
+        for path in matching_paths(self.spark, f"{self.path}/{kind}-*/*"):
+            contents[int(path.split("/")[-2].removeprefix(f"{kind}-"))].append(path)
+        return {
+            number: paths for number, paths in contents.items() if any(path.endswith(SUCCESS_MARKER) for path in paths)
+        }
 
     def _folders(self, through: int | None) -> list[str]:
-        """The last snapshot up to batch ``through``, if any, and the batches since, oldest first."""
-        visible = {
-            kind: sorted(number for number in numbers if through is None or number <= through)
-            for kind, numbers in self._committed().items()
-        }
-        start = max(visible["snapshot"], default=-1)
-        snapshot = [f"snapshot-{start}"] if visible["snapshot"] else []
-        return snapshot + [f"batch-{number}" for number in visible["batch"] if number > start]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return conform(self.spark.range(1).limit(0), self._entry_schema)
-        return self.spark.read.schema(self._entry_schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, folder: str, batch: int, rows: DataFrame) -> None:
-        entries = conform(rows.withColumn("batch", F.lit(batch)), self._entry_schema, {"sign": PUT})
-        writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+        """The contents of the last snapshot up to batch ``through``, if any, and of the batches since."""
+        snapshots, batches = self._committed("snapshot"), self._committed("batch")
+        last = max([*snapshots, *batches], default=-1) if through is None else through
+        start = max((number for number in snapshots if number <= last), default=-1)
+        since = (path for number, paths in batches.items() if start < number <= last for path in paths)
+        return [*snapshots.get(start, []), *since]
+
+    def _scan(self, folders: Sequence[str], sign: int) -> DataFrame:
+        schema = StructType([*self.schema, *schema_of(batch=BIGINT)])
+        paths = [path for path in folders if path.endswith(f"/sign={sign}")]
+        rows = self.spark.read.schema(schema).parquet(*paths).withColumn("sign", F.lit(sign))
+        # The limit tells the optimizer that there is nothing to read, so it drops the joins with this side.
+        return rows if paths else rows.limit(0)
+
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+        schema = StructType([*self.schema, *schema_of(batch=BIGINT, sign=INTEGER)])
+        entries = conform(rows.drop("batch"), schema, {"batch": batch, "sign": PUT})
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        entries.write.options(**options).mode("overwrite").partitionBy("sign").parquet(f"{self.path}/{kind}-{batch}")

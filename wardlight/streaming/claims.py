@@ -3,45 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import BENCHMARK_DENIAL_PCT, is_denied
+from wardlight.functions.clinical import BENCHMARK_DENIAL_PCT, decision_status, is_denied
 from wardlight.functions.measures import ratio
-from wardlight.jobs.incremental import LiveFacts, LiveSummary
-from wardlight.operators.dedup import keep_first
+from wardlight.jobs.incremental import LiveSummary
 from wardlight.operators.ordered import largest, look_back
+from wardlight.operators.shape import stack
 from wardlight.operators.skew import narrow_to
 from wardlight.plans.star import enrich, read_patients
 from wardlight.schemas import BIGINT, CLAIMS, DATE, DOUBLE, ENCOUNTERS, FLAG, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable
-from wardlight.streaming.feeds import replay, start
-from wardlight.workspace import materialize, new_folder, scratch_tables
+from wardlight.streaming.feeds import extract_feed, start
+from wardlight.workspace import output_path, scratch_tables
 
 
 def first_submissions(raw_claims: DataFrame) -> DataFrame:
-    """A stream of each claim's lowest-``ingest_seq`` row so far, updated whenever its id is delivered.
+    """A stream of each claim's lowest-``ingest_seq`` row and number of ``copies`` so far, updated on every delivery.
 
     The state store remembers one row per claim, so a batch costs the same however large the table has grown.
     """
-    first = raw_claims.groupBy(CLAIMS.key).agg(F.min_by(F.struct(*raw_claims.columns), "ingest_seq").alias("row"))
-    return enrich(first.select("row.*"), CLAIMS)
+    first_row = F.min_by(F.struct(*CLAIMS.fields), "ingest_seq").alias("row")
+    firsts = raw_claims.groupBy(F.hash(CLAIMS.key), CLAIMS.key).agg(first_row, F.count("*").alias("copies"))
+    return enrich(firsts.select("row.*", "copies"), CLAIMS)
+
+
+class StreamedClaims:
+    """The claims fact table, as written from :func:`first_submissions`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = JournalTable(spark, f"{folder}/{CLAIMS.table}", CLAIMS.table_schema, [CLAIMS.key])
+
+    def apply(self, batch: int, firsts: DataFrame) -> None:
+        """Store one batch of updates."""
+        if self.table.has_batch(batch):
+            # The rows of a replayed batch are stored already, but Spark advances its state only if they are read.
+            firsts.write.format("noop").mode("append").save()
+        self.table.replace(batch, firsts, may_exist=F.col("copies") > 1)
 
 
 class DenialMonitor:
     """Submissions and denials per payer over sliding periods that start at every midnight. Resends count."""
 
+    SCHEMA = schema_of(
+        period_start=DATE,
+        payer_type=TEXT,
+        submissions=BIGINT,
+        decided=BIGINT,
+        denied=BIGINT,
+        denial_rate_pct=DOUBLE,
+        above_target=FLAG,
+    )
+
     def __init__(self, patients: DataFrame, folder: str, period_days: int = 7):
-        self.payers = materialize(patients.select("patient_id", "payer_type"))
+        self.payers = patients.select("patient_id", "payer_type")
         self.period_days = period_days
-        schema = schema_of(
-            period_start=DATE,
-            payer_type=TEXT,
-            submissions=BIGINT,
-            decided=BIGINT,
-            denied=BIGINT,
-            denial_rate_pct=DOUBLE,
-            above_target=FLAG,
-        )
         keys = ["period_start", "payer_type"]
-        self.periods = JournalTable(patients.sparkSession, f"{folder}/payer_denials", schema, keys)
+        self.periods = JournalTable(patients.sparkSession, f"{folder}/payer_denials", self.SCHEMA, keys)
 
     def apply(self, batch: int, raw_claims: DataFrame) -> None:
         """Add one batch. It is counted per patient before the join, and per day before the periods overlap."""
@@ -53,7 +69,7 @@ class DenialMonitor:
                 F.count("approved").alias("decided"),
                 F.count_if(is_denied()).alias("denied"),
             )
-            .join(self.payers, "patient_id", "left")
+            .join(narrow_to(self.payers, raw_claims, ["patient_id"]), "patient_id", "left")
             .groupBy("payer_type", "day")
             .agg(*sums)
         )
@@ -65,76 +81,91 @@ class DenialMonitor:
         )
         rate = ratio(100 * F.col("denied"), F.col("decided"))
         rated = {"denial_rate_pct": rate, "above_target": rate > BENCHMARK_DENIAL_PCT}
-        self.periods.commit(batch, self.periods.totals_with(batch, increments).withColumns(rated))
-
-
-def claim_statuses(decisions: DataFrame) -> DataFrame:
-    """Per claim, from its distinct decisions: the last one, and how often approval directly followed denial."""
-    history = look_back(decisions, "claim_id", ["change_id"], previous=largest(F.struct("change_id", "status")))
-    return history.groupBy("claim_id").agg(
-        F.count("*").alias("changes"),
-        F.max("change_id").alias("last_change_id"),
-        F.max_by("status", "change_id").alias("status"),
-        F.max_by("approved_amount", "change_id").alias("approved_amount"),
-        F.count_if((F.col("status") == "approved") & (F.col("previous.status") == "denied")).alias("overturns"),
-    )
+        self.periods.replace(batch, self.periods.totals_with(batch, increments).withColumns(rated))
 
 
 class ClaimStatusBoard:
     """Each claim's current decision, from changes that arrive out of order and more than once.
 
-    A late change can fall between any two earlier ones, so the decisions are kept in a table rather than in
-    per-claim state, which would have no bound. A batch restates only the claims that it mentions.
+    A late change can fall between any two earlier ones and make or undo an overturn. So the decisions are kept
+    in a table rather than in per-claim state, which would have no bound. A batch restates only the claims
+    that it mentions.
     """
 
+    DECISION = schema_of(change_id=BIGINT, claim_id=TEXT, status=TEXT, approved_amount=MONEY)
+    STATUS = schema_of(
+        claim_id=TEXT, changes=BIGINT, last_change_id=BIGINT, status=TEXT, approved_amount=MONEY, overturns=BIGINT
+    )
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        decision = schema_of(change_id=BIGINT, claim_id=TEXT, status=TEXT, approved_amount=MONEY)
-        self.decisions = JournalTable(spark, f"{folder}/claim_decisions", decision, ["change_id"])
-        status = schema_of(
-            claim_id=TEXT, changes=BIGINT, last_change_id=BIGINT, status=TEXT, approved_amount=MONEY, overturns=BIGINT
-        )
-        self.statuses = JournalTable(spark, f"{folder}/claim_status", status, ["claim_id"])
+        self.decisions = JournalTable(spark, f"{folder}/claim_decisions", self.DECISION, ["change_id"])
+        self.statuses = JournalTable(spark, f"{folder}/claim_status", self.STATUS, ["claim_id"])
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in one batch of the change log."""
-        status = F.when(F.col("voided"), "voided").when(F.col("approved"), "approved").when(is_denied(), "denied")
-        decisions = changes.withColumn("status", status.otherwise("pending"))
-        self.decisions.commit(batch, keep_first(decisions, ["change_id"], "changed_at"))
-        mentioned = narrow_to(self.decisions.entries(batch), self.decisions.changes(batch), ["claim_id"])
-        with scratch_tables(self.spark) as store:
-            self.statuses.commit(batch, claim_statuses(store(self.decisions.latest(mentioned))))
+        self.decisions.merge(batch, changes.withColumn("status", decision_status()), F.col("change_id"))
+        new = self.decisions.changes(batch)
+        decisions = stack([new, narrow_to(self.decisions.entries(batch - 1), new, ["claim_id"])])
+        previous = largest(F.struct("change_id", "status"))
+        overturned = (F.col("previous.status") == "denied") & (F.col("status") == "approved")
+        statuses = (
+            look_back(decisions, "claim_id", ["change_id"], row_id="change_id", previous=previous)
+            .groupBy("claim_id")
+            .agg(
+                F.count("*").alias("changes"),
+                F.max("change_id").alias("last_change_id"),
+                F.max_by("status", "change_id").alias("status"),
+                F.max_by("approved_amount", "change_id").alias("approved_amount"),
+                F.count_if(overturned).alias("overturns"),
+                F.min("batch").alias("first_batch"),
+                F.max("batch").alias("last_batch"),
+            )
+            .where(F.col("last_batch") == batch)
+        )
+        self.statuses.replace(batch, statuses, may_exist=F.col("first_batch") < batch)
 
 
-def run_stream_fact_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_fact_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load claims continuously into the fact table, one row per claim across resends and restarts."""
-    folder = output_dir or new_folder(spark, "stream")
-    facts = LiveFacts(spark, folder, CLAIMS)
-    claims = first_submissions(replay(spark, data_dir, CLAIMS.extract, folder))
-    start([claims], facts.commit, folder).awaitTermination()
-    return facts.read().drop("ingest_seq")
+    folder = output_path(spark, output_dir, "stream_fact_claims")
+    claims = StreamedClaims(spark, folder)
+    firsts = first_submissions(extract_feed(spark, data_dir, CLAIMS.extract, folder))
+    start([firsts], claims.apply, folder, every).awaitTermination()
+    return claims.table.read()
 
 
-def run_stream_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_monthly_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the monthly summary live from the claim and encounter feeds."""
-    folder = output_dir or new_folder(spark, "stream")
+    folder = output_path(spark, output_dir, "stream_monthly_summary")
     summary = LiveSummary(spark, folder)
-    feeds = [replay(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
-    start(feeds, summary.apply, folder).awaitTermination()
+    feeds = [extract_feed(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
+    start(feeds, summary.apply, folder, every).awaitTermination()
     return summary.read()
 
 
-def run_stream_payer_denials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the claim feed: each payer's denial rate over sliding seven-day periods, against the target."""
-    folder = output_dir or new_folder(spark, "stream")
-    monitor = DenialMonitor(read_patients(spark, data_dir), folder)
-    start([replay(spark, data_dir, CLAIMS.extract, folder)], monitor.apply, folder).awaitTermination()
+def run_stream_payer_denials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch the claim feed: each payer's denial rate over sliding seven-day periods, against the target.
+
+    Patients keep the payer that the extract gave them when the job started.
+    """
+    folder = output_path(spark, output_dir, "stream_payer_denials")
+    with scratch_tables(spark) as store:
+        monitor = DenialMonitor(store(read_patients(spark, data_dir).select("patient_id", "payer_type")), folder)
+        start([extract_feed(spark, data_dir, CLAIMS.extract, folder)], monitor.apply, folder, every).awaitTermination()
     return monitor.periods.read()
 
 
-def run_stream_claim_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_claim_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each claim's current decision and its overturned denials from the change feed."""
-    folder = output_dir or new_folder(spark, "stream")
+    folder = output_path(spark, output_dir, "stream_claim_status")
     board = ClaimStatusBoard(spark, folder)
-    start([replay(spark, data_dir, "claim_changes", folder)], board.apply, folder).awaitTermination()
+    start([extract_feed(spark, data_dir, "claim_changes", folder)], board.apply, folder, every).awaitTermination()
     return board.statuses.read()

@@ -1,6 +1,7 @@
 """File feeds in, micro-batches out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +10,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.operators.shape import stack
 from wardlight.schemas import EXTRACT_SCHEMAS
-from wardlight.sources.files import finished_folders, read_extract, write_table
+from wardlight.sources.files import SUCCESS_MARKER, extract_path, is_folder, matching_paths, read_extract, write_table
 
-REPLAY_BATCHES = 3
+# A backlog is worked off in about this many micro-batches, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
 
+_SPLIT_PARTS = 2 * BACKLOG_BATCHES
+_FOREVER = "36500d"
 
-def read_feed(spark: SparkSession, path: str, extract: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``path``, as a stream with the declared schema of ``extract``."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMAS[extract])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+# State that grows with the data must live on the executors' disks rather than on their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-def replay(spark: SparkSession, data_dir: str, extract: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored extract as a feed of about ``batches`` micro-batches, to backfill a streaming job.
+def extract_feed(
+    spark: SparkSession, data_dir: str, extract: str, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A raw extract as a stream with its declared schema.
 
-    A file is the smallest unit of a feed, so an extract of too few files is first split up under ``folder``.
+    An extract that is a folder is read in place, so a running or restarted job picks up the files added to it.
+    One that is a single file would be one endless batch; it is split up once, under the job's ``folder``.
     """
-    rows = read_extract(spark, data_dir, extract)
-    path = f"{data_dir}/{extract}.parquet"
-    if len(rows.inputFiles()) < max(batches, 2):
+    schema, path = EXTRACT_SCHEMAS[extract], extract_path(data_dir, extract)
+    if not is_folder(spark, path):
         path = f"{folder}/feeds/{extract}"
-        if extract not in finished_folders(spark, f"{folder}/feeds"):
-            write_table(rows.repartition(4 * batches, rows.columns[0]), path)
-    files = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    return read_feed(spark, path, extract, ceil(len(files) / batches))
+        if not matching_paths(spark, f"{path}/{SUCCESS_MARKER}"):
+            part = F.pmod(F.hash(schema.names[0]), F.lit(_SPLIT_PARTS))
+            write_table(read_extract(spark, data_dir, extract).withColumn("part", part), path, ["part"])
+    if files_per_batch is None:
+        backlog = spark.read.schema(schema).parquet(path, recursiveFileLookup=True).inputFiles()
+        files_per_batch = max(ceil(len(backlog) / BACKLOG_BATCHES), 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over a file whose timestamp is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", _FOREVER).parquet(path, recursiveFileLookup=True)
 
 
 def start(
@@ -48,11 +63,25 @@ def start(
         apply(batch, *(rows.where(F.col("_feed") == index).select(*feed.columns) for index, feed in enumerate(feeds)))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stack(feed.withColumn("_feed", F.lit(index)) for index, feed in enumerate(feeds))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )
+    with _state_on_disk(feeds[0].sparkSession):
+        return (
+            stack(feed.withColumn("_feed", F.lit(index)) for index, feed in enumerate(feeds))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{folder}/progress")
+            .trigger(**trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those state settings that it has not chosen itself. A query copies them when it starts."""
+    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

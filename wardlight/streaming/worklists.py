@@ -1,94 +1,126 @@
-"""Live lists of stays that need attention: readmissions, and stays that nobody has billed."""
+"""Live lists of stays that need attention: readmissions, and stays that nobody has billed.
+
+Both ask the same question of a stay: does its patient have a *marked* day within a span around it? For alerts
+the marks are discharges and the span is the 30 days before admission. For billing the marks are the days of
+claims and the span is the stay itself.
+"""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.clinical import READMISSION_DAYS
-from wardlight.functions.measures import total
-from wardlight.jobs.incremental import LiveFacts
+from wardlight.jobs.incremental import LiveFacts, deliver_together
 from wardlight.operators.ordered import as_of
 from wardlight.operators.shape import stack
 from wardlight.operators.skew import narrow_to
 from wardlight.plans.stays import stays
 from wardlight.schemas import CLAIMS, DATE, ENCOUNTERS, INTEGER, MONEY, TEXT, schema_of
-from wardlight.sources.journal import JournalTable, is_put, put_if
-from wardlight.streaming.feeds import replay, start
-from wardlight.workspace import concurrently, new_folder, scratch_tables
+from wardlight.sources.journal import JournalTable, signed_entries
+from wardlight.streaming.feeds import extract_feed, start
+from wardlight.workspace import output_path, scratch_tables
+
+_STAY_COLUMNS = {"encounter_id": TEXT, "patient_id": TEXT, "department": TEXT, "admit_date": DATE}
+_PERIOD_DAYS = 32
 
 
-def _period(day: Column) -> Column:
-    """The number of the 32-day period that holds ``day``."""
-    return F.shiftright(F.unix_date(day), 5)
+def _period(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
 
 
 class StayWatch(ABC):
-    """A stored list of stays, chosen by whether their patient has a *marked* day in a span around the stay.
+    """A stored list of stays that follows late, resent and corrected rows.
 
     A batch reconsiders the stays that it changed, and those near a day that gained its first mark or lost its
-    last. So late rows add, correct and withdraw entries, while one more row of a shared account, whose days
-    are all marked already, reconsiders nothing else. ``listed.changes(batch)`` holds only real changes and
-    can drive notifications.
+    last. So one more row of a shared account, whose days are all marked already, reconsiders nothing else.
+    ``listed.changes(batch)`` holds only real additions and withdrawals, and can drive notifications.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
-        self.spark = spark
-        self.encounters = LiveFacts(spark, folder, ENCOUNTERS)
-        self.listed = JournalTable(spark, f"{folder}/{name}", schema, [ENCOUNTERS.key])
+    def __init__(self, encounters: LiveFacts, path: str, schema: StructType):
+        self.encounters = encounters
+        self.listed = JournalTable(encounters.spark, path, schema, [ENCOUNTERS.key])
 
     @abstractmethod
     def _marks(self, batch: int) -> DataFrame:
-        """Journal entries through ``batch`` with a ``patient_id`` and a ``marked_day``."""
+        """Journal entries through ``batch``, each with a ``patient_id`` and the ``day`` that it marks."""
 
     @abstractmethod
     def _span(self) -> tuple[Column, Column]:
         """The first and last day on which a mark matters to a stay."""
 
     @abstractmethod
-    def _verdict(self, marked: Column) -> dict[str, Column]:
-        """``listed`` and any other columns of an entry, given whether ``marked_day`` lies in the span."""
+    def _entry(self, marked: Column) -> Column:
+        """A stay's row in the list as a struct, or null, given the last ``marked`` day in its span, or null."""
 
     def _reconsider(self, batch: int) -> None:
-        first, last = self._span()
-        is_new = F.col("batch") == batch
-        place = ["patient_id", "period"]
-        marks = self._marks(batch).withColumn("period", _period(F.col("marked_day")))
+        """Commit the difference between the list after ``batch`` and the list before it.
 
-        def in_periods(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("period", F.explode(F.sequence(_period(first), _period(last))))
-
-        def marked_days(near: DataFrame) -> DataFrame:
-            before = total(F.when(~is_new, F.col("sign")))
-            days = narrow_to(marks, near, place).groupBy(*place, "marked_day")
-            return days.agg((before > 0).alias("was_marked"), (total("sign") > 0).alias("is_marked"))
+        Every stay entry counts with its sign towards the new list, and an old one against the old list. What
+        is in both cancels out, so the stored list is never read.
+        """
+        first, last = self._span()
+        is_new, sign = F.col("batch") == batch, F.col("sign")
+        before, after = (self._entry(F.when(F.col(day) >= first, F.col(day))) for day in ("last_before", "last_after"))
+        changed = stays(self.encounters.changes(batch))
+        with scratch_tables(self.listed.spark) as store:
+            calendar = store(self._calendar(batch, changed))
+            candidates = stack([changed, self._stays_near(calendar.where("flipped"), batch - 1)])
+            differences = (
+                as_of(candidates, calendar, "patient_id", row_id=ENCOUNTERS.key, row_day=last, event_day="day")
+                .where(is_new | ~before.eqNullSafe(after))
+                .select(signed_entries((after, sign), (F.when(~is_new, before), -sign)))
+                .dropna(subset="entry")
+                .groupBy("entry")
+                .agg(F.sum("sign").alias("sign"))
+            )
+            self.listed.commit(batch, differences.where(sign != 0).select("entry.*", "sign"))
+
+    def _calendar(self, batch: int, changed_stays: DataFrame) -> DataFrame:
+        """For the patients that ``batch`` touches, one row per day that was ever marked.
+
+        ``flipped`` tells whether the batch marked or unmarked it. ``last_before`` and ``last_after`` are the
+        last marked day up to it, without and with the batch.
+        """
+        marks, is_old = self._marks(batch), F.col("batch") < batch
+        touched = stack(rows.select("patient_id") for rows in (changed_stays, marks.where(~is_old)))
+        was_marked, is_marked = F.sum(F.when(is_old, F.col("sign")).otherwise(0)) > 0, F.sum("sign") > 0
+        so_far = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            narrow_to(marks, touched, ["patient_id"])
+            .groupBy("patient_id", "day")
+            .agg(was_marked.alias("was_marked"), is_marked.alias("is_marked"))
+            .select(
+                "patient_id",
+                "day",
+                (F.col("was_marked") != F.col("is_marked")).alias("flipped"),
+                F.max(F.when(F.col("was_marked"), F.col("day"))).over(so_far).alias("last_before"),
+                F.max(F.when(F.col("is_marked"), F.col("day"))).over(so_far).alias("last_after"),
+            )
+        )
 
-        with scratch_tables(self.spark) as store:
-            entries = stays(self.encounters.entries(batch))
-            flipped = marked_days(near=marks.where(is_new)).where(F.col("was_marked") != F.col("is_marked"))
-            nearby = narrow_to(in_periods(entries.where(~is_new)), flipped, place).drop("period")
-            candidates = store(self.encounters.latest(stack([entries.where(is_new), nearby])).where(is_put() | is_new))
+    def _stays_near(self, days: DataFrame, through: int) -> DataFrame:
+        """Stay entries through a batch, including all whose span holds one of their patient's ``days``.
 
-            days = store(marked_days(near=in_periods(candidates)).where("is_marked").select("patient_id", "marked_day"))
-            latest = as_of(candidates, days, "patient_id", row_day=last, event_day="marked_day")
-            judged = latest.withColumns(self._verdict(F.coalesce(F.col("marked_day") >= first, F.lit(False))))
-            self.listed.restate(batch, judged.withColumn("sign", put_if(is_put() & F.col("listed"))), candidates)
+        A short span that holds a day starts in that day's period or the one before. Long spans are rare, and
+        are matched on the patient alone, under the null period.
+        """
+        first, last = self._span()
+        starts_in = F.when(F.datediff(last, first) <= _PERIOD_DAYS, _period(first))
+        could_start_in = F.explode(F.array(_period("day"), _period("day") - 1, F.lit(None)))
+        entries = stays(self.encounters.entries(through)).withColumn("period", starts_in)
+        return narrow_to(entries, days.withColumn("period", could_start_in), ["patient_id", "period"]).drop("period")
 
 
 class ReadmissionAlerts(StayWatch):
     """Stays admitted 1 to 30 days after a discharge of the same patient. The source's flag plays no role."""
 
+    SCHEMA = schema_of(**_STAY_COLUMNS, previous_discharge=DATE, days_since=INTEGER)
+
     def __init__(self, spark: SparkSession, folder: str):
-        schema = schema_of(
-            encounter_id=TEXT,
-            patient_id=TEXT,
-            department=TEXT,
-            admit_date=DATE,
-            previous_discharge=DATE,
-            days_since=INTEGER,
-        )
-        super().__init__(spark, folder, "readmission_alerts", schema)
+        encounters = LiveFacts(spark, folder, ENCOUNTERS, [*_STAY_COLUMNS, "length_of_stay"])
+        super().__init__(encounters, f"{folder}/readmission_alerts", self.SCHEMA)
 
     def apply(self, batch: int, raw_encounters: DataFrame) -> None:
         """Take in one batch of encounters."""
@@ -96,63 +128,59 @@ class ReadmissionAlerts(StayWatch):
         self._reconsider(batch)
 
     def _marks(self, batch: int) -> DataFrame:
-        return stays(self.encounters.entries(batch)).withColumnRenamed("discharge_date", "marked_day")
+        return stays(self.encounters.entries(batch)).withColumnRenamed("discharge_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
         return F.date_sub("admit_date", READMISSION_DAYS), F.date_sub("admit_date", 1)
 
-    def _verdict(self, marked: Column) -> dict[str, Column]:
-        return {
-            "listed": marked,
-            "previous_discharge": F.col("marked_day"),
-            "days_since": F.datediff("admit_date", "marked_day"),
-        }
+    def _entry(self, marked: Column) -> Column:
+        since = F.datediff("admit_date", marked)
+        alert = F.struct(*_STAY_COLUMNS, marked.alias("previous_discharge"), since.alias("days_since"))
+        return F.when(marked.isNotNull(), alert)
 
 
 class UnbilledStays(StayWatch):
     """Stays whose patient has no claim of any kind from the day of admission to the day of discharge."""
 
+    SCHEMA = schema_of(**_STAY_COLUMNS, discharge_date=DATE, cost_per_encounter=MONEY)
+
     def __init__(self, spark: SparkSession, folder: str):
-        schema = schema_of(
-            encounter_id=TEXT,
-            patient_id=TEXT,
-            department=TEXT,
-            admit_date=DATE,
-            discharge_date=DATE,
-            cost_per_encounter=MONEY,
-        )
-        super().__init__(spark, folder, "unbilled_stays", schema)
-        self.claims = LiveFacts(spark, folder, CLAIMS)
+        encounters = LiveFacts(spark, folder, ENCOUNTERS, [*_STAY_COLUMNS, "length_of_stay", "cost_per_encounter"])
+        super().__init__(encounters, f"{folder}/unbilled_stays", self.SCHEMA)
+        self.claims = LiveFacts(spark, folder, CLAIMS, ["claim_id", "patient_id", "claim_date"])
 
     def apply(self, batch: int, raw_claims: DataFrame, raw_encounters: DataFrame) -> None:
         """Take in one batch of both feeds."""
-        deliveries = {self.claims: raw_claims, self.encounters: raw_encounters}
-        concurrently(self.spark, lambda facts: facts.deliver(batch, deliveries[facts]), deliveries)
+        deliver_together(batch, {self.claims: raw_claims, self.encounters: raw_encounters})
         self._reconsider(batch)
 
     def _marks(self, batch: int) -> DataFrame:
         dated = self.claims.entries(batch).dropna(subset=["patient_id", "claim_date"])
-        return dated.withColumnRenamed("claim_date", "marked_day")
+        return dated.withColumnRenamed("claim_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
         return F.col("admit_date"), F.col("discharge_date")
 
-    def _verdict(self, marked: Column) -> dict[str, Column]:
-        return {"listed": ~marked}
+    def _entry(self, marked: Column) -> Column:
+        return F.when(marked.isNull(), F.struct(*self.SCHEMA.names))
 
 
-def run_stream_readmission_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_readmission_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert from the encounter feed whenever a patient is admitted within 30 days of a discharge."""
-    folder = output_dir or new_folder(spark, "stream")
+    folder = output_path(spark, output_dir, "stream_readmission_alerts")
     alerts = ReadmissionAlerts(spark, folder)
-    start([replay(spark, data_dir, ENCOUNTERS.extract, folder)], alerts.apply, folder).awaitTermination()
+    start([extract_feed(spark, data_dir, ENCOUNTERS.extract, folder)], alerts.apply, folder, every).awaitTermination()
     return alerts.listed.read()
 
 
-def run_stream_unbilled_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_unbilled_stays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match the encounter and claim feeds to keep a worklist of stays for which no claim has arrived."""
-    folder = output_dir or new_folder(spark, "stream")
+    folder = output_path(spark, output_dir, "stream_unbilled_stays")
     worklist = UnbilledStays(spark, folder)
-    feeds = [replay(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
-    start(feeds, worklist.apply, folder).awaitTermination()
+    feeds = [extract_feed(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
+    start(feeds, worklist.apply, folder, every).awaitTermination()
     return worklist.listed.read()

@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardlight-{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job stores ``name``: under ``output_dir``, or without one under a new folder."""
+    return f"{output_dir or new_folder(spark, 'output')}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -12,12 +12,14 @@ from wardlight.functions.dates import wall_clock
 from wardlight.functions.parsing import csv_fields, strict_cast
 from wardlight.jobs import DEFAULT_RUN_TIME
 from wardlight.operators.dedup import keep_first
-from wardlight.operators.shape import named, stack
+from wardlight.operators.shape import column_or, named, stack
 from wardlight.operators.skew import lookup
 from wardlight.schemas import CLAIMS, ENCOUNTERS, TEXT, Entity, schema_of
 from wardlight.sources.files import read_extract, write_table
 from wardlight.workspace import concurrently, new_folder
 
+_LINE = schema_of(line_text=TEXT)
+
 
 def _with_typed_fields(lines: DataFrame, entity: Entity, places: Mapping[str, Column], width: Column) -> DataFrame:
     """Add the entity's fields, read from their 1-based ``places`` in each line, and whether it is ``accepted``.
@@ -50,7 +52,7 @@ def _store_lines(parsed: DataFrame, kept: list[Column | str], table: str, output
 
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of the files delivered to ``folder``. A large file is read by many tasks."""
-    lines = spark.read.schema(schema_of(line_text=TEXT)).text(folder, recursiveFileLookup=True)
+    lines = spark.read.schema(_LINE).text(folder, recursiveFileLookup=True)
     return lines.select("_metadata.file_name", "line_text")
 
 
@@ -61,8 +63,9 @@ def lay_out_files(lines: DataFrame, folder: str) -> DataFrame:
     # Rebalancing gathers a small file in one part, and splits a large one over many tasks.
     writer = placed.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file").text(folder, lineSep="\n")
-    stored = lines.sparkSession.read.schema(placed.schema).text(folder, lineSep="\n")
-    return stored.select(F.url_decode(F.substr("file", F.lit(2))).alias("file_name"), "line_text")
+    stored = lines.sparkSession.read.schema(_LINE).text(folder, lineSep="\n")
+    file_name = F.url_decode(F.substr(column_or(stored, "file", "_"), F.lit(2)))
+    return stored.select(file_name.alias("file_name"), "line_text")
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:

@@ -18,16 +18,16 @@ def patient_segments(utilization: DataFrame, segments: int = 5, starts: int = 3,
     """Add a ``segment`` from 1, the lightest users, upwards: k-means on the standardised logs of the measures.
 
     The centres are fitted on the weighted means of a fine grid, whose size does not grow with the patients.
-    That makes several starts cheap, and the best is kept. Every patient then goes to the nearest centre.
+    That makes several starts cheap, and the best is kept. Every patient then goes to the nearest centre. A
+    measure that is the same for everyone plays no part.
     """
     patients = materialize(utilization.select("patient_id", *MEASURES))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    count, means, deviations = patients.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if count == 0:
+    spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs)
+    means, deviations = patients.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
+    if not any(deviations):
         return patients.withColumn("segment", F.lit(1))
-    point = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
+    point = [(log - mean) / deviation for log, mean, deviation in zip(logs, means, deviations) if deviation]
 
     grid = materialize(
         patients.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardlight.schemas import EXTRACT_SCHEMAS
+from wardlight.plans.star import curate
+from wardlight.schemas import EXTRACT_SCHEMAS, Entity
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -25,6 +26,12 @@ def extract(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_extract(name, numbered), EXTRACT_SCHEMAS[name])
 
 
+def curated(spark: SparkSession, entity: Entity, rows: list[dict]) -> DataFrame:
+    """Curated records. A row without an id gets its number, from 1, as one."""
+    keyed = [{entity.key: str(number), **row} for number, row in enumerate(rows, start=1)]
+    return curate(extract(spark, entity.extract, keyed), entity)
+
+
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store all raw extracts in ``folder``; those not in ``tables`` are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -36,9 +43,8 @@ def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:
 def sql_over(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows that DuckDB gives for ``statement`` over the extracts in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in EXTRACT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(statement)
         types = [str(data_type).lower() for data_type in result.types]
         return list(zip(result.columns, (_SPARK_TYPE_NAMES.get(name, name) for name in types))), result.fetchall()
@@ -67,6 +73,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result.collect(), rows)
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in delivered order, with all or the given columns."""
+    return [tuple(row[name] for name in columns or rows.columns) for row in rows.collect()]
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file under ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark will run, or has run."""
     return rows._jdf.queryExecution().executedPlan().toString()

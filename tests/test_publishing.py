@@ -6,17 +6,21 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_extracts import ODD_TEXTS
-from tests.support import assert_matches_sql, assert_same_rows, curated, tuples
+from tests.support import assert_matches_sql, assert_same_rows, curated, physical_plan, tuples
+from wardlight.catalog import available_jobs
 from wardlight.definitions import definition
-from wardlight.jobs.publish import CSV, DATABASE, export_csv, load_published, publish
+from wardlight.jobs.publish import CSV, DATABASE, export_csv, load_published, publish, read_csv_export
 from wardlight.jobs.refresh import refresh_star, run_etl_full_refresh
 from wardlight.jobs.warehouse import Warehouse, run_warehouse_setup
+from wardlight.plans.star import read_claims
 from wardlight.schemas import ENCOUNTERS, PATIENTS, STAR_SCHEMAS
 from wardlight.sources.database import URL_SETTING, Database, DatabaseError, embedded_database
 from wardlight.sources.files import read_csv, write_csv
+from wardlight.sources.folders import UnfinishedLoadError
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +43,31 @@ def test_a_refresh_replaces_the_last_one_and_logs_its_rows(spark, odd_dir, examp
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").schema for name in STAR_SCHEMAS} == STAR_SCHEMAS
 
 
+@pytest.mark.parametrize("job", ["denial_matrix", "vw_denial_trend"])
+def test_jobs_read_a_stored_star_without_deduplicating_again(spark, odd_dir, tmp_path, job):
+    refresh_star(spark, odd_dir, str(tmp_path))
+    result = available_jobs()[job](spark, str(tmp_path))
+    assert "Window" not in physical_plan(result)
+    assert_matches_sql(result, odd_dir, definition(job))
+
+
+def test_a_stopped_refresh_is_not_read_until_it_is_run_again(spark, example_dir, tmp_path):
+    refresh_star(spark, example_dir, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        refresh_star(spark, str(tmp_path / "no extracts"), str(tmp_path))
+    with pytest.raises(UnfinishedLoadError):
+        read_claims(spark, str(tmp_path))
+    refresh_star(spark, example_dir, str(tmp_path))
+    assert read_claims(spark, str(tmp_path)).count() == 4
+
+
+def test_a_stopped_export_is_not_read(spark, star, tmp_path):
+    with pytest.raises(AnalysisException):
+        export_csv(star._replace(fact_claims=spark.sql("SELECT array(1) AS unfit_for_csv")), str(tmp_path))
+    with pytest.raises(UnfinishedLoadError):
+        read_csv_export(spark, str(tmp_path))
+
+
 def test_csv_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_path):
     texts = [*filter(None, ODD_TEXTS), "\r", "\n", "\\\"", '"', "nul\0", "\0", "\ufeffmark", "long " * 50_000]
     patients = curated(spark, PATIENTS, [{"patient_id": text, "payer_type": text} for text in texts])

@@ -13,7 +13,7 @@ from tests.support import arrow_extract, assert_matches_sql, extract, tuples
 from wardlight.catalog import available_jobs
 from wardlight.definitions import definition
 from wardlight.sources.journal import PUT, TAKE_BACK, JournalTable
-from wardlight.streaming.feeds import extract_feed, start
+from wardlight.streaming.feeds import StreamJob
 from wardlight.streaming.worklists import ReadmissionAlerts, UnbilledStays
 
 STREAMS = {name: job for name, job in available_jobs().items() if name.startswith("stream_")}
@@ -55,17 +55,18 @@ def test_a_job_resumes_after_a_stop_between_its_writes(spark, tmp_path, monkeypa
 
 def test_a_single_file_arrives_whole_in_several_batches(spark, odd_dir, tmp_path):
     sizes, settings = [], spark.conf.getAll
-    feed = extract_feed(spark, odd_dir, "raw_claims", str(tmp_path))
-    start([feed], lambda _, rows: sizes.append(rows.count()), str(tmp_path)).awaitTermination()
+    job = StreamJob(spark, odd_dir, str(tmp_path))
+    job.start(lambda _, rows: sizes.append(rows.count()), job.feed("raw_claims")).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == len(odd_extracts()["raw_claims"])
     assert spark.conf.getAll == settings
 
 
-def test_a_running_feed_takes_a_file_with_an_old_timestamp(spark, tmp_path):
+def test_a_running_feed_takes_all_new_files_even_with_old_timestamps(spark, tmp_path):
     seen, claims = [], odd_extracts()["raw_claims"]
     deliver(tmp_path, "raw_claims", claims[:2])
-    feed = extract_feed(spark, str(tmp_path), "raw_claims", str(tmp_path / "job"))
-    query = start([feed], lambda _, rows: seen.append(rows.count()), str(tmp_path / "job"), every="100 milliseconds")
+    deliver(tmp_path, "raw_claims", claims[5:7])
+    job = StreamJob(spark, str(tmp_path), str(tmp_path / "job"), every="100 milliseconds")
+    query = job.start(lambda _, rows: seen.append(rows.count()), job.feed("raw_claims"))
     try:
         query.processAllAvailable()
         late = deliver(tmp_path / "archive", "raw_claims", claims[2:5])
@@ -74,7 +75,7 @@ def test_a_running_feed_takes_a_file_with_an_old_timestamp(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert seen == [2, 3]
+    assert seen == [4, 3]
 
 
 def day(number: int) -> date:

@@ -22,10 +22,13 @@ from wardlight.schemas import (
     ENCOUNTERS,
     MONEY_TOTAL,
     PATIENTS,
+    STAR_SCHEMAS,
     SUMMARY_FIELDS,
+    SUMMARY_TABLE,
     Entity,
 )
-from wardlight.sources.files import read_extract
+from wardlight.sources.files import extract_path, read_extract
+from wardlight.sources.folders import exists, require_finished_load
 
 # The summary's measures in a form that can be added across deliveries.
 MONTHLY_TOTALS = {
@@ -53,15 +56,17 @@ class Star(NamedTuple):
 
 def enrich(records: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's derived columns."""
-    definitions = {
-        "month": month_key(entity.date),
-        "age_group": age_group(F.col("age")),
-        "is_chronic": is_chronic(F.col("primary_condition")),
-        "denial_rate": is_denied().cast("int"),
-        "net_amount": F.col("approved_amount"),
-        "high_los": is_long_stay(F.col("length_of_stay")),
-    }
-    return records.withColumns({name: definitions[name] for name in entity.derived})
+    if entity is PATIENTS:
+        derived = {"age_group": age_group(F.col("age")), "is_chronic": is_chronic(F.col("primary_condition"))}
+    elif entity is CLAIMS:
+        derived = {
+            "month": month_key("claim_date"),
+            "denial_rate": is_denied().cast("int"),
+            "net_amount": F.col("approved_amount"),
+        }
+    else:
+        derived = {"month": month_key("admit_date"), "high_los": is_long_stay(F.col("length_of_stay"))}
+    return records.withColumns(derived)
 
 
 def curate(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -69,8 +74,20 @@ def curate(raw: DataFrame, entity: Entity) -> DataFrame:
     return enrich(keep_first(raw, [entity.key], "ingest_seq"), entity)
 
 
+def _holds_stored(spark: SparkSession, data_dir: str, entity: Entity) -> bool:
+    """Whether ``data_dir`` is the output of a refresh. A raw extract beside it may be newer, and is preferred."""
+    return not exists(spark, extract_path(data_dir, entity.extract)) and exists(spark, f"{data_dir}/{entity.table}")
+
+
+def _read_stored(spark: SparkSession, star_dir: str, table: str) -> DataFrame:
+    require_finished_load(spark, star_dir)
+    return spark.read.schema(STAR_SCHEMAS[table]).parquet(f"{star_dir}/{table}")
+
+
 def read_curated(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """The curated rows of one raw extract."""
+    """The curated rows of one entity, from a folder of raw extracts or, without a shuffle, from a stored star."""
+    if _holds_stored(spark, data_dir, entity):
+        return _read_stored(spark, data_dir, entity.table)
     return curate(read_extract(spark, data_dir, entity.extract), entity)
 
 
@@ -156,5 +173,7 @@ def monthly_summary(claims: DataFrame, encounters: DataFrame) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary, computed from the raw extracts."""
+    """The monthly summary, as stored or else computed from the raw extracts."""
+    if _holds_stored(spark, data_dir, CLAIMS):
+        return _read_stored(spark, data_dir, SUMMARY_TABLE)
     return monthly_summary(read_claims(spark, data_dir), read_encounters(spark, data_dir))

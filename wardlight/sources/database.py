@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.operators.shape import conform
-from wardlight.workspace import concurrently, materialize
+from wardlight.workspace import concurrently, is_local, materialize
 
 log = logging.getLogger(__name__)
 
@@ -182,9 +182,11 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database in this process's memory, for as long as the block runs.
 
-    It needs no server, but executors in other processes cannot see it: it serves local sessions only. Many
-    writers to one Derby table only wait for each other's locks, so it gets few.
+    It needs no server, and so serves local sessions only. Many writers to one Derby table only wait for each
+    other's locks, so it gets few.
     """
+    if not is_local(spark):
+        raise DatabaseError("Executors in other processes cannot see an embedded database; name a shared one.")
     url = f"jdbc:derby:memory:wardlight-{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute()
     try:

@@ -2,14 +2,11 @@
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wardlight.schemas import EXTRACT_SCHEMAS, TEXT
 
-SUCCESS_MARKER = "_SUCCESS"
-
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,24 +20,6 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop ``FileSystem`` that holds ``location``, and its ``Path``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob ``pattern``."""
-    file_system, path = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
-
-
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether ``location`` exists and is a folder."""
-    file_system, path = hadoop_path(spark, location)
-    return file_system.isDirectory(path)
-
-
 def extract_path(data_dir: str, name: str) -> str:
     """Where a raw table lies. It can be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"

@@ -10,8 +10,8 @@ A folder counts once Spark has marked it complete. So a stopped batch is invisib
 skipped, and nothing stored is ever rewritten.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from wardlight.functions.measures import total
 from wardlight.operators.shape import conform, stack
 from wardlight.operators.skew import narrow_to
 from wardlight.schemas import BIGINT, INTEGER, schema_of
-from wardlight.sources.files import SUCCESS_MARKER, matching_paths
+from wardlight.sources.folders import SUCCESS_MARKER, exists, names_in
+
+log = logging.getLogger(__name__)
 
 PUT = 1
 TAKE_BACK = -1
@@ -50,40 +52,41 @@ class JournalTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows that stand now, or stood after batch ``through``: those that no later batch took back."""
-        folders = self._folders(through)
+        parts = self._parts_through(through)
         key = F.struct(*self.keys)
-        taken_back = self._scan(folders, TAKE_BACK).select(key.alias("_key"), F.col("batch").alias("_until"))
+        taken_back = self._scan(parts, TAKE_BACK).select(key.alias("_key"), F.col("batch").alias("_until"))
         withdrawn = (key == F.col("_key")) & (F.col("batch") < F.col("_until"))
-        return self._scan(folders, PUT).join(taken_back, withdrawn, "left_anti").drop("batch", "sign")
+        return self._scan(parts, PUT).join(taken_back, withdrawn, "left_anti").drop("batch", "sign")
 
     def entries(self, through: int | None = None) -> DataFrame:
         """All entries that make up the table through a batch, with their ``batch`` and ``sign``."""
-        folders = self._folders(through)
-        return stack(self._scan(folders, sign) for sign in (PUT, TAKE_BACK))
+        parts = self._parts_through(through)
+        return stack(self._scan(parts, sign) for sign in (PUT, TAKE_BACK))
 
     def changes(self, batch: int) -> DataFrame:
         """The entries of one committed batch."""
-        folders = self._committed("batch")[batch]
-        return stack(self._scan(folders, sign) for sign in (PUT, TAKE_BACK))
+        parts = self._parts(f"batch-{batch}")
+        return stack(self._scan(parts, sign) for sign in (PUT, TAKE_BACK))
 
     def has_batch(self, batch: int) -> bool:
         """Whether ``batch`` is committed."""
-        return batch in self._committed("batch")
+        return self._is_complete(f"batch-{batch}")
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
-        return max(self._committed("batch"), default=-1) + 1
+        return next(self._complete("batch"), -1) + 1
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the changes of ``batch``, unless that is done. Rows without a ``sign`` are puts."""
-        batches = self._committed("batch")
-        if batch in batches:
+        if self.has_batch(batch):
+            log.info("%s already has batch %d", self.path, batch)
             return
-        if batch < max(batches, default=0):
+        snapshot = next(self._complete("snapshot"), -1)
+        since = list(self._complete("batch", after=snapshot))
+        if batch <= max(since, default=snapshot):
             raise ValueError(f"Batch {batch} is out of order for {self.path}.")
-        last_snapshot = max(self._committed("snapshot"), default=-1)
-        if sum(number > last_snapshot for number in batches) >= self.snapshot_every:
-            self._write("snapshot", max(batches), self.read())
+        if len(since) >= self.snapshot_every:
+            self._write("snapshot", max(since), self.read())
         self._write("batch", batch, rows)
 
     def replace(
@@ -102,7 +105,7 @@ class JournalTable:
         A displaced row is taken back with all its values, so that totals can be corrected from the changes
         alone. Rows that were merged before change nothing. Only stored rows of the batch's keys are shuffled.
         """
-        stored = narrow_to(self._scan(self._folders(batch - 1), PUT), rows, self.keys)
+        stored = narrow_to(self._scan(self._parts_through(batch - 1), PUT), rows, self.keys)
         row, is_stored = F.struct(*self.schema.names), F.isnotnull("batch")
         contests = (
             stack([stored, conform(rows, self.schema)])
@@ -127,26 +130,29 @@ class JournalTable:
             .drop("_touched")
         )
 
-    def _committed(self, kind: str) -> dict[int, list[str]]:
-        """The contents of every completed batch or snapshot folder, by its number."""
-        contents = defaultdict(list)
-        for path in matching_paths(self.spark, f"{self.path}/{kind}-*/*"):
-            contents[int(path.split("/")[-2].removeprefix(f"{kind}-"))].append(path)
-        return {
-            number: paths for number, paths in contents.items() if any(path.endswith(SUCCESS_MARKER) for path in paths)
-        }
+    def _is_complete(self, folder: str) -> bool:
+        return exists(self.spark, f"{self.path}/{folder}/{SUCCESS_MARKER}")
+
+    def _complete(self, kind: str, after: int = -1, through: int | None = None) -> Iterator[int]:
+        """The numbers of the complete batches or snapshots in a range, newest first."""
+        names = (name.partition("-") for name in names_in(self.spark, self.path))
+        for number in sorted((int(number) for prefix, _, number in names if prefix == kind), reverse=True):
+            if after < number and (through is None or number <= through) and self._is_complete(f"{kind}-{number}"):
+                yield number
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{self.path}/{folder}/{name}" for name in names_in(self.spark, f"{self.path}/{folder}")]
 
-    def _folders(self, through: int | None) -> list[str]:
+    def _parts_through(self, through: int | None) -> list[str]:
         """The contents of the last snapshot up to batch ``through``, if any, and of the batches since."""
-        snapshots, batches = self._committed("snapshot"), self._committed("batch")
-        last = max([*snapshots, *batches], default=-1) if through is None else through
-        start = max((number for number in snapshots if number <= last), default=-1)
-        since = (path for number, paths in batches.items() if start < number <= last for path in paths)
-        return [*snapshots.get(start, []), *since]
+        snapshot = next(self._complete("snapshot", through=through), -1)
+        folders = [f"snapshot-{snapshot}"] if snapshot >= 0 else []
+        folders += [f"batch-{number}" for number in self._complete("batch", snapshot, through)]
+        return [part for folder in folders for part in self._parts(folder)]
 
-    def _scan(self, folders: Sequence[str], sign: int) -> DataFrame:
+    def _scan(self, parts: Sequence[str], sign: int) -> DataFrame:
         schema = StructType([*self.schema, *schema_of(batch=BIGINT)])
-        paths = [path for path in folders if path.endswith(f"/sign={sign}")]
+        paths = [part for part in parts if part.endswith(f"/sign={sign}")]
         rows = self.spark.read.schema(schema).parquet(*paths).withColumn("sign", F.lit(sign))
         # The limit tells the optimizer that there is nothing to read, so it drops the joins with this side.
         return rows if paths else rows.limit(0)

@@ -4,5 +4,5 @@ Rows can be months late and still count, so no job sets a watermark. Each writes
 micro-batch number, which makes a batch that Spark replays after a stop take effect exactly once.
 
 A job keeps its tables and its stream checkpoint in a folder of its own name under ``output_dir``; they belong
-together. It stops when it has caught up, or with ``every``, such as ``"5 minutes"``, it keeps running.
+together.
 """

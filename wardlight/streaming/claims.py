@@ -12,7 +12,7 @@ from wardlight.operators.skew import narrow_to
 from wardlight.plans.star import enrich, read_patients
 from wardlight.schemas import BIGINT, CLAIMS, DATE, DOUBLE, ENCOUNTERS, FLAG, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable
-from wardlight.streaming.feeds import extract_feed, start
+from wardlight.streaming.feeds import StreamJob
 from wardlight.workspace import output_path, scratch_tables
 
 
@@ -129,10 +129,10 @@ def run_stream_fact_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load claims continuously into the fact table, one row per claim across resends and restarts."""
-    folder = output_path(spark, output_dir, "stream_fact_claims")
-    claims = StreamedClaims(spark, folder)
-    firsts = first_submissions(extract_feed(spark, data_dir, CLAIMS.extract, folder))
-    start([firsts], claims.apply, folder, every).awaitTermination()
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_fact_claims"), every)
+    claims = StreamedClaims(spark, job.folder)
+    firsts = first_submissions(job.feed(CLAIMS.extract))
+    job.start(claims.apply, firsts).awaitTermination()
     return claims.table.read()
 
 
@@ -140,10 +140,9 @@ def run_stream_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the monthly summary live from the claim and encounter feeds."""
-    folder = output_path(spark, output_dir, "stream_monthly_summary")
-    summary = LiveSummary(spark, folder)
-    feeds = [extract_feed(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
-    start(feeds, summary.apply, folder, every).awaitTermination()
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_monthly_summary"), every)
+    summary = LiveSummary(spark, job.folder)
+    job.start(summary.apply, job.feed(CLAIMS.extract), job.feed(ENCOUNTERS.extract)).awaitTermination()
     return summary.read()
 
 
@@ -154,10 +153,10 @@ def run_stream_payer_denials(
 
     Patients keep the payer that the extract gave them when the job started.
     """
-    folder = output_path(spark, output_dir, "stream_payer_denials")
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_payer_denials"), every)
     with scratch_tables(spark) as store:
-        monitor = DenialMonitor(store(read_patients(spark, data_dir).select("patient_id", "payer_type")), folder)
-        start([extract_feed(spark, data_dir, CLAIMS.extract, folder)], monitor.apply, folder, every).awaitTermination()
+        monitor = DenialMonitor(store(read_patients(spark, data_dir).select("patient_id", "payer_type")), job.folder)
+        job.start(monitor.apply, job.feed(CLAIMS.extract)).awaitTermination()
     return monitor.periods.read()
 
 
@@ -165,7 +164,7 @@ def run_stream_claim_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track each claim's current decision and its overturned denials from the change feed."""
-    folder = output_path(spark, output_dir, "stream_claim_status")
-    board = ClaimStatusBoard(spark, folder)
-    start([extract_feed(spark, data_dir, "claim_changes", folder)], board.apply, folder, every).awaitTermination()
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_claim_status"), every)
+    board = ClaimStatusBoard(spark, job.folder)
+    job.start(board.apply, job.feed("claim_changes")).awaitTermination()
     return board.statuses.read()

@@ -1,8 +1,9 @@
 """File feeds in, micro-batches out."""
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from math import ceil
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.operators.shape import stack
 from wardlight.schemas import EXTRACT_SCHEMAS
-from wardlight.sources.files import SUCCESS_MARKER, extract_path, is_folder, matching_paths, read_extract, write_table
+from wardlight.sources.files import extract_path, read_extract, write_table
+from wardlight.sources.folders import SUCCESS_MARKER, exists, is_folder, size_in_bytes
 
-# A backlog is worked off in about this many micro-batches, so that a stop loses only part of the work.
-BACKLOG_BATCHES = 3
+log = logging.getLogger(__name__)
 
-_SPLIT_PARTS = 2 * BACKLOG_BATCHES
-_FOREVER = "36500d"
+# While catching up, a batch takes at most this share of a feed, so that a stop loses only part of the work.
+_BATCH_SHARE = 0.4
+_SPLIT_PARTS = 6
+
+# Spark would pass over a file whose timestamp is a week older than the newest one that it has seen.
+_MAX_FILE_AGE = "36500d"
 
 # State that grows with the data must live on the executors' disks rather than on their heaps.
 _STATE_SETTINGS = {
@@ -28,50 +33,60 @@ _STATE_SETTINGS = {
 }
 
 
-def extract_feed(
-    spark: SparkSession, data_dir: str, extract: str, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A raw extract as a stream with its declared schema.
+@dataclass(frozen=True)
+class StreamJob:
+    """One streaming query over the extracts in ``data_dir``, with its progress kept in ``folder``.
 
-    An extract that is a folder is read in place, so a running or restarted job picks up the files added to it.
-    One that is a single file would be one endless batch; it is split up once, under the job's ``folder``.
-    """
-    schema, path = EXTRACT_SCHEMAS[extract], extract_path(data_dir, extract)
-    if not is_folder(spark, path):
-        path = f"{folder}/feeds/{extract}"
-        if not matching_paths(spark, f"{path}/{SUCCESS_MARKER}"):
-            part = F.pmod(F.hash(schema.names[0]), F.lit(_SPLIT_PARTS))
-            write_table(read_extract(spark, data_dir, extract).withColumn("part", part), path, ["part"])
-    if files_per_batch is None:
-        backlog = spark.read.schema(schema).parquet(path, recursiveFileLookup=True).inputFiles()
-        files_per_batch = max(ceil(len(backlog) / BACKLOG_BATCHES), 1)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark passes over a file whose timestamp is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", _FOREVER).parquet(path, recursiveFileLookup=True)
-
-
-def start(
-    feeds: Sequence[DataFrame], apply: Callable[..., None], folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Call ``apply(batch, rows of the first feed, rows of the second, ...)`` for each micro-batch.
-
-    The query runs at the interval ``every``, such as ``"1 minute"``, or without one until it has caught up.
-    Several feeds travel as one stream, so they share their batch numbers and resume from the same point.
+    It runs at the interval ``every``, such as ``"10 minutes"``, or without one until it has caught up.
     """
 
-    def on_batch(rows: DataFrame, batch: int) -> None:
-        apply(batch, *(rows.where(F.col("_feed") == index).select(*feed.columns) for index, feed in enumerate(feeds)))
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(feeds[0].sparkSession):
-        return (
-            stack(feed.withColumn("_feed", F.lit(index)) for index, feed in enumerate(feeds))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folder}/progress")
-            .trigger(**trigger)
-            .foreachBatch(on_batch)
-            .start()
-        )
+    spark: SparkSession
+    data_dir: str
+    folder: str
+    every: str | None = None
+
+    def feed(self, extract: str) -> DataFrame:
+        """A raw extract as a stream with its declared schema.
+
+        An extract that is a folder is read in place, so a running or restarted job picks up the files added to
+        it. One that is a single file would be one endless batch, and is split up first.
+        """
+        path = extract_path(self.data_dir, extract)
+        if not is_folder(self.spark, path):
+            path = self._split(extract)
+        reader = self.spark.readStream.schema(EXTRACT_SCHEMAS[extract]).option("maxFileAge", _MAX_FILE_AGE)
+        if not self.every:
+            reader = reader.option("maxBytesPerTrigger", 1 + int(_BATCH_SHARE * size_in_bytes(self.spark, path)))
+        return reader.parquet(path, recursiveFileLookup=True)
+
+    def start(self, apply: Callable[..., None], *feeds: DataFrame) -> StreamingQuery:
+        """Call ``apply(batch, rows of the first feed, rows of the second, ...)`` for each micro-batch.
+
+        Several feeds travel as one stream, so they share their batch numbers and resume from the same point.
+        """
+
+        def on_batch(rows: DataFrame, batch: int) -> None:
+            apply(batch, *(rows.where(F.col("_feed") == n).select(*feed.columns) for n, feed in enumerate(feeds)))
+            log.info("Applied batch %d in %s", batch, self.folder)
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        with _state_on_disk(self.spark):
+            return (
+                stack(feed.withColumn("_feed", F.lit(n)) for n, feed in enumerate(feeds))
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .trigger(**trigger)
+                .foreachBatch(on_batch)
+                .start()
+            )
+
+    def _split(self, extract: str) -> str:
+        """Copy an extract into several files. A restarted job must find the same files, so this happens once."""
+        path = f"{self.folder}/feeds/{extract}"
+        if not exists(self.spark, f"{path}/{SUCCESS_MARKER}"):
+            rows = read_extract(self.spark, self.data_dir, extract)
+            write_table(rows.withColumn("part", F.pmod(F.hash(rows.columns[0]), F.lit(_SPLIT_PARTS))), path, ["part"])
+        return path
 
 
 @contextmanager

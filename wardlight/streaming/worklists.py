@@ -19,7 +19,7 @@ from wardlight.operators.skew import narrow_to
 from wardlight.plans.stays import stays
 from wardlight.schemas import CLAIMS, DATE, ENCOUNTERS, INTEGER, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable, signed_entries
-from wardlight.streaming.feeds import extract_feed, start
+from wardlight.streaming.feeds import StreamJob
 from wardlight.workspace import output_path, scratch_tables
 
 _STAY_COLUMNS = {"encounter_id": TEXT, "patient_id": TEXT, "department": TEXT, "admit_date": DATE}
@@ -169,9 +169,9 @@ def run_stream_readmission_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise an alert from the encounter feed whenever a patient is admitted within 30 days of a discharge."""
-    folder = output_path(spark, output_dir, "stream_readmission_alerts")
-    alerts = ReadmissionAlerts(spark, folder)
-    start([extract_feed(spark, data_dir, ENCOUNTERS.extract, folder)], alerts.apply, folder, every).awaitTermination()
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_readmission_alerts"), every)
+    alerts = ReadmissionAlerts(spark, job.folder)
+    job.start(alerts.apply, job.feed(ENCOUNTERS.extract)).awaitTermination()
     return alerts.listed.read()
 
 
@@ -179,8 +179,7 @@ def run_stream_unbilled_stays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match the encounter and claim feeds to keep a worklist of stays for which no claim has arrived."""
-    folder = output_path(spark, output_dir, "stream_unbilled_stays")
-    worklist = UnbilledStays(spark, folder)
-    feeds = [extract_feed(spark, data_dir, entity.extract, folder) for entity in (CLAIMS, ENCOUNTERS)]
-    start(feeds, worklist.apply, folder, every).awaitTermination()
+    job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_unbilled_stays"), every)
+    worklist = UnbilledStays(spark, job.folder)
+    job.start(worklist.apply, job.feed(CLAIMS.extract), job.feed(ENCOUNTERS.extract)).awaitTermination()
     return worklist.listed.read()

@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+            # Turkish has its own capital I, month names and decimal mark, so it exposes any reliance on the locale.
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -40,7 +40,8 @@ class LiveFacts(JournalTable):
 
     def deliver(self, batch: int, raw: DataFrame) -> None:
         """Merge raw rows."""
-        self.merge(batch, enrich(raw, self.entity), F.col("ingest_seq"))
+        lacks_derived = not set(self.schema.names) <= set(raw.columns)
+        self.merge(batch, enrich(raw, self.entity) if lacks_derived else raw, F.col("ingest_seq"))
 
 
 def deliver_together(batch: int, deliveries: Mapping[LiveFacts, DataFrame]) -> None:

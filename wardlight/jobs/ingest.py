@@ -15,7 +15,7 @@ from wardlight.operators.dedup import keep_first
 from wardlight.operators.shape import column_or, named, stack
 from wardlight.operators.skew import lookup
 from wardlight.schemas import CLAIMS, ENCOUNTERS, TEXT, Entity, schema_of
-from wardlight.sources.files import read_extract, write_table
+from wardlight.sources.files import read_extract, replacing, write_table
 from wardlight.workspace import concurrently, new_folder
 
 _LINE = schema_of(line_text=TEXT)
@@ -61,8 +61,7 @@ def lay_out_files(lines: DataFrame, folder: str) -> DataFrame:
     # The prefix and the encoding make a valid folder name of any file name, even an empty one.
     placed = lines.select("line_text", F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"))
     # Rebalancing gathers a small file in one part, and splits a large one over many tasks.
-    writer = placed.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file").text(folder, lineSep="\n")
+    replacing(placed.hint("rebalance", "file")).partitionBy("file").text(folder, lineSep="\n")
     stored = lines.sparkSession.read.schema(_LINE).text(folder, lineSep="\n")
     file_name = F.url_decode(F.substr(column_or(stored, "file", "_"), F.lit(2)))
     return stored.select(file_name.alias("file_name"), "line_text")

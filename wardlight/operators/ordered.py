@@ -83,11 +83,13 @@ def as_of(
     row_day: Column,
     event_day: str,
     forward: bool = False,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Add to every row the columns of its key's latest event on or before ``row_day``, or nulls.
 
-    With ``forward`` it is the earliest event on or after that day. ``events`` has at most one row per key and
-    day. An undated event is the key's fallback: it matches any row, dated or not, that no dated event does.
+    With ``forward`` it is the earliest event on or after that day. With ``skip_nulls`` each column comes from
+    the nearest event that has a value for it. ``events`` has at most one row per key and day. An undated event
+    is the key's fallback: it matches any row, dated or not, that no dated event does.
 
     Rows and events are merged into one timeline rather than joined, so no pairs are formed. A busy key has
     many timelines, each with a share of its rows and all its events, which the calendar bounds.
@@ -103,9 +105,9 @@ def as_of(
             ),
         ]
     ).withColumn("_is_row", F.isnull("_event"))
-    latest = F.last("_event", ignorenulls=True).over(_earlier([key, LANE], ["_day", "_is_row"]))
-    return (
-        timeline.withColumn("_match", latest)
-        .where("_is_row")
-        .select(*rows.columns, *(f"_match.{name}" for name in payload))
-    )
+    earlier = _earlier([key, LANE], ["_day", "_is_row"])
+    if skip_nulls:
+        nearest = F.struct(*(F.last(f"_event.{name}", ignorenulls=True).over(earlier).alias(name) for name in payload))
+    else:
+        nearest = F.last("_event", ignorenulls=True).over(earlier)
+    return timeline.withColumn("_nearest", nearest).where("_is_row").select(*rows.columns, "_nearest.*")

@@ -75,18 +75,22 @@ def in_lanes(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, row_id: str, how: str = "left") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, row_id: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. ``how`` is left, inner, left_semi or left_anti.
 
-    A small table is left for Spark to broadcast. Otherwise the join is shuffled with its busy keys salted by
-    ``row_id``, a column that tells apart the rows of one key.
+    Busy keys are spread by ``row_id``, a column that tells apart the rows of one key.
     """
-    if is_small(table):
-        return rows.join(table, list(keys), how)
     salted, copied = in_lanes(rows, table, keys, row_id)
     return salted.join(copied, [*keys, LANE], how).drop(LANE)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, row_id: str, how: str = "left") -> DataFrame:
+    """A :func:`salted_join`, unless ``table`` is small enough for Spark to broadcast it."""
+    if is_small(table):
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, row_id=row_id, how=how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *, row_id: str, **aggregates: Column) -> DataFrame:
     """Add ``aggregates`` over all rows with the same ``keys``, in which null equals null.
 

@@ -13,7 +13,7 @@ from wardlight.functions.measures import fraction_true, mean, money_total, ratio
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of, how_many, largest, look_back
 from wardlight.operators.shape import stack
-from wardlight.operators.skew import lookup
+from wardlight.operators.skew import salted_join
 from wardlight.plans.star import read_claims, read_encounters
 
 
@@ -140,7 +140,8 @@ def link_claims_to_stays(claims: DataFrame, encounters: DataFrame) -> DataFrame:
     winners = keep_first(days, ["patient_id", "day"], F.desc("admit_date"), "ingest_seq").select(
         "patient_id", F.date_from_unix_date("day").alias("claim_date"), "encounter_id", "admit_date", "department"
     )
-    return lookup(claims, winners, ["patient_id", "claim_date"], row_id="claim_id")
+    # Spark's size estimate does not see that stays were multiplied into days, so it must not choose a broadcast.
+    return salted_join(claims, winners.hint("merge"), ["patient_id", "claim_date"], row_id="claim_id")
 
 
 def frequent_emergency_visitors(encounters: DataFrame, min_visits: int, within_days: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wardlight.schemas import EXTRACT_SCHEMAS, TEXT
@@ -30,16 +30,21 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table, stale partitions included, and marks it complete, in any session."""
+    options = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path``, stale partitions included, and return it as stored."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Replace the Parquet table at ``path``, and return it as stored."""
+    replacing(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at ``path``. Inner quotes are doubled; null and empty text are empty fields."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
-    writer.options(**_CSV_DIALECT, emptyValue="").csv(path)
+    replacing(rows).options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -21,6 +21,7 @@ from wardlight.functions.measures import total
 from wardlight.operators.shape import conform, stack
 from wardlight.operators.skew import narrow_to
 from wardlight.schemas import BIGINT, INTEGER, schema_of
+from wardlight.sources.files import replacing
 from wardlight.sources.folders import SUCCESS_MARKER, exists, names_in
 
 log = logging.getLogger(__name__)
@@ -160,5 +161,4 @@ class JournalTable:
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         schema = StructType([*self.schema, *schema_of(batch=BIGINT, sign=INTEGER)])
         entries = conform(rows.drop("batch"), schema, {"batch": batch, "sign": PUT})
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-        entries.write.options(**options).mode("overwrite").partitionBy("sign").parquet(f"{self.path}/{kind}-{batch}")
+        replacing(entries).partitionBy("sign").parquet(f"{self.path}/{kind}-{batch}")

@@ -156,7 +156,8 @@ def run_stream_payer_denials(
     job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_payer_denials"), every)
     with scratch_tables(spark) as store:
         monitor = DenialMonitor(store(read_patients(spark, data_dir).select("patient_id", "payer_type")), job.folder)
-        job.start(monitor.apply, job.feed(CLAIMS.extract)).awaitTermination()
+        claims = job.feed(CLAIMS.extract).select("patient_id", "approved", "received_at")
+        job.start(monitor.apply, claims).awaitTermination()
     return monitor.periods.read()
 
 
@@ -166,5 +167,6 @@ def run_stream_claim_status(
     """Track each claim's current decision and its overturned denials from the change feed."""
     job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_claim_status"), every)
     board = ClaimStatusBoard(spark, job.folder)
-    job.start(board.apply, job.feed("claim_changes")).awaitTermination()
+    changes = job.feed("claim_changes").select("change_id", "claim_id", "voided", "approved", "approved_amount")
+    job.start(board.apply, changes).awaitTermination()
     return board.statuses.read()

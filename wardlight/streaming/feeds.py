@@ -63,6 +63,7 @@ class StreamJob:
         """Call ``apply(batch, rows of the first feed, rows of the second, ...)`` for each micro-batch.
 
         Several feeds travel as one stream, so they share their batch numbers and resume from the same point.
+        Spark cannot prune columns across ``apply``, so a feed should hold only those that it needs.
         """
 
         def on_batch(rows: DataFrame, batch: int) -> None:

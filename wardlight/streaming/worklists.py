@@ -7,7 +7,7 @@ claims and the span is the stay itself.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,13 +38,14 @@ class StayWatch(ABC):
     ``listed.changes(batch)`` holds only real additions and withdrawals, and can drive notifications.
     """
 
-    def __init__(self, encounters: LiveFacts, path: str, schema: StructType):
+    def __init__(self, encounters: LiveFacts, markers: LiveFacts, path: str, schema: StructType):
         self.encounters = encounters
+        self.markers = markers
         self.listed = JournalTable(encounters.spark, path, schema, [ENCOUNTERS.key])
 
     @abstractmethod
-    def _marks(self, batch: int) -> DataFrame:
-        """Journal entries through ``batch``, each with a ``patient_id`` and the ``day`` that it marks."""
+    def _marks(self, entries: DataFrame) -> DataFrame:
+        """Those entries of the table ``markers`` that mark a ``day`` for their patient."""
 
     @abstractmethod
     def _span(self) -> tuple[Column, Column]:
@@ -62,14 +63,17 @@ class StayWatch(ABC):
         """
         first, last = self._span()
         is_new, sign = F.col("batch") == batch, F.col("sign")
-        before, after = (self._entry(F.when(F.col(day) >= first, F.col(day))) for day in ("last_before", "last_after"))
+        before, after = (self._entry(F.when(F.col(day) >= first, F.col(day))) for day in ("before", "after"))
         changed = stays(self.encounters.changes(batch))
         with scratch_tables(self.listed.spark) as store:
             calendar = store(self._calendar(batch, changed))
-            candidates = stack([changed, self._stays_near(calendar.where("flipped"), batch - 1)])
+            flipped = calendar.where(F.isnull("before") != F.isnull("after"))
+            affected = stack([changed, self._stays_near(flipped, batch - 1)])
+            judged = as_of(
+                affected, calendar, "patient_id", row_id="encounter_id", row_day=last, event_day="day", skip_nulls=True
+            )
             differences = (
-                as_of(candidates, calendar, "patient_id", row_id=ENCOUNTERS.key, row_day=last, event_day="day")
-                .where(is_new | ~before.eqNullSafe(after))
+                judged.where(is_new | ~before.eqNullSafe(after))
                 .select(signed_entries((after, sign), (F.when(~is_new, before), -sign)))
                 .dropna(subset="entry")
                 .groupBy("entry")
@@ -78,25 +82,18 @@ class StayWatch(ABC):
             self.listed.commit(batch, differences.where(sign != 0).select("entry.*", "sign"))
 
     def _calendar(self, batch: int, changed_stays: DataFrame) -> DataFrame:
-        """For the patients that ``batch`` touches, one row per day that was ever marked.
+        """For the patients that ``batch`` touches, one row per ``day`` that was ever marked.
 
-        ``flipped`` tells whether the batch marked or unmarked it. ``last_before`` and ``last_after`` are the
-        last marked day up to it, without and with the batch.
+        ``before`` and ``after`` repeat the day if it is marked without and with the batch, and are null if not.
         """
-        marks, is_old = self._marks(batch), F.col("batch") < batch
-        touched = stack(rows.select("patient_id") for rows in (changed_stays, marks.where(~is_old)))
-        was_marked, is_marked = F.sum(F.when(is_old, F.col("sign")).otherwise(0)) > 0, F.sum("sign") > 0
-        so_far = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        old, new = self._marks(self.markers.entries(batch - 1)), self._marks(self.markers.changes(batch))
+        touched = stack(rows.select("patient_id") for rows in (changed_stays, new))
         return (
-            narrow_to(marks, touched, ["patient_id"])
+            stack([narrow_to(old, touched, ["patient_id"]), new])
             .groupBy("patient_id", "day")
-            .agg(was_marked.alias("was_marked"), is_marked.alias("is_marked"))
-            .select(
-                "patient_id",
-                "day",
-                (F.col("was_marked") != F.col("is_marked")).alias("flipped"),
-                F.max(F.when(F.col("was_marked"), F.col("day"))).over(so_far).alias("last_before"),
-                F.max(F.when(F.col("is_marked"), F.col("day"))).over(so_far).alias("last_after"),
+            .agg(
+                F.when(F.sum(F.when(F.col("batch") < batch, F.col("sign"))) > 0, F.col("day")).alias("before"),
+                F.when(F.sum("sign") > 0, F.col("day")).alias("after"),
             )
         )
 
@@ -120,15 +117,15 @@ class ReadmissionAlerts(StayWatch):
 
     def __init__(self, spark: SparkSession, folder: str):
         encounters = LiveFacts(spark, folder, ENCOUNTERS, [*_STAY_COLUMNS, "length_of_stay"])
-        super().__init__(encounters, f"{folder}/readmission_alerts", self.SCHEMA)
+        super().__init__(encounters, encounters, f"{folder}/readmission_alerts", self.SCHEMA)
 
     def apply(self, batch: int, raw_encounters: DataFrame) -> None:
         """Take in one batch of encounters."""
         self.encounters.deliver(batch, raw_encounters)
         self._reconsider(batch)
 
-    def _marks(self, batch: int) -> DataFrame:
-        return stays(self.encounters.entries(batch)).withColumnRenamed("discharge_date", "day")
+    def _marks(self, entries: DataFrame) -> DataFrame:
+        return stays(entries).withColumnRenamed("discharge_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
         return F.date_sub("admit_date", READMISSION_DAYS), F.date_sub("admit_date", 1)
@@ -146,17 +143,16 @@ class UnbilledStays(StayWatch):
 
     def __init__(self, spark: SparkSession, folder: str):
         encounters = LiveFacts(spark, folder, ENCOUNTERS, [*_STAY_COLUMNS, "length_of_stay", "cost_per_encounter"])
-        super().__init__(encounters, f"{folder}/unbilled_stays", self.SCHEMA)
         self.claims = LiveFacts(spark, folder, CLAIMS, ["claim_id", "patient_id", "claim_date"])
+        super().__init__(encounters, self.claims, f"{folder}/unbilled_stays", self.SCHEMA)
 
     def apply(self, batch: int, raw_claims: DataFrame, raw_encounters: DataFrame) -> None:
         """Take in one batch of both feeds."""
         deliver_together(batch, {self.claims: raw_claims, self.encounters: raw_encounters})
         self._reconsider(batch)
 
-    def _marks(self, batch: int) -> DataFrame:
-        dated = self.claims.entries(batch).dropna(subset=["patient_id", "claim_date"])
-        return dated.withColumnRenamed("claim_date", "day")
+    def _marks(self, entries: DataFrame) -> DataFrame:
+        return entries.dropna(subset=["patient_id", "claim_date"]).withColumnRenamed("claim_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
         return F.col("admit_date"), F.col("discharge_date")
@@ -171,7 +167,7 @@ def run_stream_readmission_alerts(
     """Raise an alert from the encounter feed whenever a patient is admitted within 30 days of a discharge."""
     job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_readmission_alerts"), every)
     alerts = ReadmissionAlerts(spark, job.folder)
-    job.start(alerts.apply, job.feed(ENCOUNTERS.extract)).awaitTermination()
+    job.start(alerts.apply, job.feed(ENCOUNTERS.extract).select(*alerts.encounters.schema.names)).awaitTermination()
     return alerts.listed.read()
 
 
@@ -181,5 +177,7 @@ def run_stream_unbilled_stays(
     """Match the encounter and claim feeds to keep a worklist of stays for which no claim has arrived."""
     job = StreamJob(spark, data_dir, output_path(spark, output_dir, "stream_unbilled_stays"), every)
     worklist = UnbilledStays(spark, job.folder)
-    job.start(worklist.apply, job.feed(CLAIMS.extract), job.feed(ENCOUNTERS.extract)).awaitTermination()
+    tables = (worklist.claims, worklist.encounters)
+    feeds = (job.feed(facts.entity.extract).select(*facts.schema.names) for facts in tables)
+    job.start(worklist.apply, *feeds).awaitTermination()
     return worklist.listed.read()

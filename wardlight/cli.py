@@ -22,15 +22,27 @@ from wardlight.sources.files import write_table
 
 # Job options that have flags of their own, and how the others are read from text, by the type of their default.
 _OPTIONS_WITH_FLAGS = ("output_dir", "run_time", "database")
-_OPTION_READERS = {int: int, float: float, date: date.fromisoformat, type(None): str}
+_OPTION_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(datetime.fromisoformat, text.split(","))),
+    type(None): str,
+}
 
 
 def _settable_options(job: Job) -> dict[str, object]:
-    return {
-        name: default
-        for name, default in options(job).items()
-        if name not in _OPTIONS_WITH_FLAGS and type(default) in _OPTION_READERS
-    }
+    return {name: default for name, default in options(job).items() if name not in _OPTIONS_WITH_FLAGS}
+
+
+def _as_text(default: object) -> str:
+    return ",".join(map(datetime.isoformat, default)) if isinstance(default, tuple) else str(default or "")
+
+
+def _list_jobs() -> None:
+    for name, job in available_jobs().items():
+        settable = (f"[{option}={_as_text(default)}]" for option, default in _settable_options(job).items())
+        print(f"{name:30}", purpose(job), *settable)
 
 
 def _read_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
@@ -121,9 +133,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in available_jobs().items():
-            settable = "".join(f" [{option}={default or ''}]" for option, default in _settable_options(job).items())
-            print(f"{name:30} {purpose(job)}{settable}")
+        _list_jobs()
         return
     if args.command == "run":
         try:

@@ -13,6 +13,7 @@ CHRONIC_CONDITIONS = ("Diabetes", "Hypertension", "CHF", "COPD")
 
 # The standard claim types.
 CLAIM_TYPES = ("Inpatient", "Outpatient", "ER", "Pharmacy", "Lab")
+OTHER_CLAIM_TYPE = "Other"
 
 LONG_STAY_DAYS = 7
 READMISSION_DAYS = 30
@@ -55,11 +56,9 @@ def decision_status() -> Column:
     return decided.otherwise("pending")
 
 
-def claim_type_tests() -> dict[str, Column]:
-    """One condition per standard claim type, and ``other``. Exactly one holds for every claim."""
-    claim_type = F.col("claim_type")
-    standard = {name.lower(): claim_type.eqNullSafe(name) for name in CLAIM_TYPES}
-    return {**standard, "other": claim_type.isNull() | ~claim_type.isin(*CLAIM_TYPES)}
+def standard_claim_type() -> Column:
+    """A claim's type if it is a standard one, else ``Other``."""
+    return F.when(F.col("claim_type").isin(*CLAIM_TYPES), F.col("claim_type")).otherwise(OTHER_CLAIM_TYPE)
 
 
 def discharge_date(admitted: Column, days: Column) -> Column:

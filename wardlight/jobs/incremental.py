@@ -23,6 +23,7 @@ from wardlight.sources.files import read_extract
 from wardlight.sources.journal import JournalTable
 from wardlight.workspace import concurrently, output_path
 
+# Times of receipt at which one delivery ends and the next begins.
 DELIVERY_CUTOFFS = (datetime(2024, 7, 1), datetime(2025, 1, 1))
 
 

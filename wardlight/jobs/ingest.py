@@ -19,6 +19,7 @@ from wardlight.sources.files import read_extract, replacing, write_table
 from wardlight.workspace import concurrently, new_folder
 
 _LINE = schema_of(line_text=TEXT)
+_LINES_PER_RUN = 2500
 
 
 def _with_typed_fields(lines: DataFrame, entity: Entity, places: Mapping[str, Column], width: Column) -> DataFrame:
@@ -59,9 +60,10 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 def lay_out_files(lines: DataFrame, folder: str) -> DataFrame:
     """Keep a table of delivered lines as text, one folder of parts per file, and return the lines as read from it."""
     # The prefix and the encoding make a valid folder name of any file name, even an empty one.
-    placed = lines.select("line_text", F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"))
-    # Rebalancing gathers a small file in one part, and splits a large one over many tasks.
-    replacing(placed.hint("rebalance", "file")).partitionBy("file").text(folder, lineSep="\n")
+    placed = lines.withColumn("file", F.concat(F.lit("_"), F.url_encode("file_name")))
+    # Runs of lines travel together, so a small file stays in a part or two and a large one is shared out.
+    runs = placed.repartition("file", F.floor(F.col("line_id") / _LINES_PER_RUN)).select("line_text", "file")
+    replacing(runs).partitionBy("file").text(folder, lineSep="\n")
     stored = lines.sparkSession.read.schema(_LINE).text(folder, lineSep="\n")
     file_name = F.url_decode(F.substr(column_or(stored, "file", "_"), F.lit(2)))
     return stored.select(file_name.alias("file_name"), "line_text")

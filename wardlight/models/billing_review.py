@@ -13,13 +13,10 @@ A peer norm is a mean over patients, not over claims, so that one huge account c
 score is a reason to look, not a finding of fraud.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import claim_type_tests
+from wardlight.functions.clinical import CLAIM_TYPES, standard_claim_type
 from wardlight.functions.measures import ratio, total
 from wardlight.operators.shape import named, stack
 from wardlight.operators.skew import lookup
@@ -28,135 +25,165 @@ from wardlight.schemas import MONEY_TOTAL
 from wardlight.workspace import materialize
 
 REVIEW_SCORE = 4.5
+SIGNALS = ("volume", "mix", "amount", "off_stay", "weekend")
 
 # A peer group counts as this many patients plus its own, the extra ones being average for the hospital.
 _HOSPITAL_PATIENTS = 20
+
+# Floors that keep a signal finite where peers never do something, or all do the same.
 _MIN_SHARE = 0.005
 _MIN_VARIANCE = 0.01
 
 
-def _billing_profiles(claims: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Counts and sums per patient with claims. The window sees at most one row per calendar day."""
-    is_claim, log_amount = F.isnotnull("claim_id"), F.log("claim_amount")
-    counts = {"claims": F.count("claim_id"), "encounters": F.count("encounter_id"), "billed": total("claim_amount")}
-    for kind, is_kind in claim_type_tests().items():
-        counts[f"{kind}_claims"] = F.count_if(is_claim & is_kind)
-        counts[f"{kind}_priced"] = F.count(F.when(is_kind, log_amount))
-        counts[f"{kind}_log"] = total(F.when(is_kind, log_amount))
-        counts[f"{kind}_square"] = total(F.when(is_kind, log_amount**2))
-
+def _patient_days(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Totals per patient, day and type of claim, which the calendar bounds, and whether the day is ``in_stay``."""
+    claim_type, log_amount = standard_claim_type().alias("claim_type"), F.log("claim_amount")
     records = stack(
         [
-            claims.select("patient_id", F.col("claim_date").alias("day"), "claim_id", "claim_type", "claim_amount"),
-            encounters.select("patient_id", F.col("admit_date").alias("day"), "encounter_id", "length_of_stay"),
+            claims.select("patient_id", F.col("claim_date").alias("day"), claim_type, "claim_amount"),
+            encounters.select("patient_id", F.col("admit_date").alias("day"), "length_of_stay"),
         ]
     )
-    days = records.groupBy("patient_id", "day").agg(F.max("length_of_stay").alias("longest"), *named(counts))
     today = F.unix_date("day").cast("long")
-    admitted_until = F.max(today + F.col("longest")).over(Window.partitionBy("patient_id").orderBy("day"))
+    admitted_until = F.max(today + F.col("longest_stay")).over(Window.partitionBy("patient_id").orderBy("day"))
+    return (
+        records.groupBy("patient_id", "day", "claim_type")
+        .agg(
+            F.count("claim_type").alias("claims"),
+            F.count_if(F.isnull("claim_type")).alias("encounters"),
+            F.sum("claim_amount").alias("billed"),
+            F.count(log_amount).alias("priced"),
+            F.sum(log_amount).alias("logs"),
+            F.sum(log_amount**2).alias("log_squares"),
+            F.max("length_of_stay").alias("longest_stay"),
+        )
+        .withColumn("in_stay", F.coalesce(today <= admitted_until, F.lit(False)))
+    )
+
+
+def _profiles(days: DataFrame) -> DataFrame:
+    """One row per patient and type of claim that they have. Each repeats the patient's overall totals."""
+    patient = Window.partitionBy("patient_id")
     dated = F.when(F.isnotnull("day"), F.col("claims"))
+    overall = {
+        "claims": F.col("claims"),
+        "encounters": F.col("encounters"),
+        "total_billed": F.col("billed"),
+        "dated": dated,
+        "off_stay": F.when(~F.col("in_stay"), dated),
+        "weekend": F.when(F.weekday("day") >= 5, dated),
+    }
     return (
-        days.withColumn("in_stay", F.coalesce(today <= admitted_until, F.lit(False)))
-        .groupBy("patient_id")
+        days.groupBy("patient_id", "claim_type")
         .agg(
-            total(dated).alias("dated"),
-            total(F.when(~F.col("in_stay"), dated)).alias("off_stay"),
-            total(F.when(F.weekday("day") >= 5, dated)).alias("weekend"),
-            *(F.sum(name).alias(name) for name in counts),
+            F.sum("claims").alias("of_type"),
+            F.sum("priced").alias("priced"),
+            ratio(F.sum("logs"), F.sum("priced")).alias("log_mean"),
+            ratio(F.sum("log_squares"), F.sum("priced")).alias("log_square"),
+            *(total(value).alias(name) for name, value in overall.items()),
         )
-        .where(F.col("claims") > 0)
+        .withColumns({name: F.sum(name).over(patient) for name in overall})
+        .withColumn("is_first_type", F.col("claim_type") == F.min("claim_type").over(patient))
+        .where(F.col("of_type") > 0)
+        .withColumn("share", ratio(F.col("of_type"), F.col("claims")))
     )
 
 
-def _traits() -> dict[str, Column]:
-    """The per-patient values whose peer means are the norms."""
-    volume = F.log1p("claims") - F.log1p("encounters")
-    traits = {"volume": volume, "volume_square": volume**2}
-    traits |= {name: ratio(F.col(name), F.col("dated")) for name in ("off_stay", "weekend")}
-    for kind in claim_type_tests():
-        traits[f"{kind}_claims"] = ratio(F.col(f"{kind}_claims"), F.col("claims"))
-        traits[f"{kind}_log"] = ratio(F.col(f"{kind}_log"), F.col(f"{kind}_priced"))
-        traits[f"{kind}_square"] = ratio(F.col(f"{kind}_square"), F.col(f"{kind}_priced"))
-    return traits
+def _peer_mean(summed: Column, patients: Column, hospital_mean: Column) -> Column:
+    return F.zeroifnull((summed + _HOSPITAL_PATIENTS * hospital_mean) / (patients + _HOSPITAL_PATIENTS))
 
 
-def _peer_norms(profiles: DataFrame) -> DataFrame:
-    """One row per peer group, with its number of ``peers`` and a struct of ``norms``."""
-    traits = _traits()
-    groups = profiles.groupBy("peer_group").agg(
-        F.count("*").alias("peers"),
-        *(total(trait).alias(f"{name}_sum") for name, trait in traits.items()),
-        *(F.count(trait).alias(f"{name}_n") for name, trait in traits.items()),
-    )
+def _usual(trait: Column | str, *within: str) -> Column:
+    """Aggregate: a peer group's mean of a per-patient ``trait``, pulled towards the hospital's."""
+    summed, patients, hospital = total(trait), F.count(trait), Window.partitionBy(*within)
+    return _peer_mean(summed, patients, ratio(F.sum(summed).over(hospital), F.sum(patients).over(hospital)))
 
-    def norm(name: str) -> Column:
-        summed, patients = F.col(f"{name}_sum"), F.col(f"{name}_n")
-        hospital = ratio(F.sum(summed).over(Window.partitionBy()), F.sum(patients).over(Window.partitionBy()))
-        return F.zeroifnull((summed + _HOSPITAL_PATIENTS * hospital) / (patients + _HOSPITAL_PATIENTS))
 
-    return groups.select("peer_group", "peers", F.struct(*(norm(name).alias(name) for name in traits)).alias("norms"))
+def _usual_variance(trait: Column | str, square: Column | str, *within: str) -> Column:
+    return F.greatest(_usual(square, *within) - _usual(trait, *within) ** 2, F.lit(_MIN_VARIANCE))
 
 
-def _signals() -> dict[str, Column]:
-    norms, kinds = F.col("norms"), list(claim_type_tests())
+def _volume() -> Column:
+    return F.log1p("claims") - F.log1p("encounters")
+
+
+def _peer_norms(profiles: DataFrame) -> DataFrame:
+    """One row per peer group and type of claim. Peers without that type count towards its share with 0."""
+    by_group = (
+        profiles.where("is_first_type")
+        .groupBy("peer_group")
+        .agg(
+            F.count("*").alias("peers"),
+            F.sum(F.count("*")).over(Window.partitionBy()).alias("all_patients"),
+            _usual(_volume()).alias("usual_volume"),
+            _usual_variance(_volume(), _volume() ** 2).alias("volume_variance"),
+            *(_usual(ratio(F.col(name), F.col("dated"))).alias(f"usual_{name}") for name in ("off_stay", "weekend")),
+        )
+    )
+    by_type = profiles.groupBy("peer_group", "claim_type").agg(
+        F.sum("share").alias("shares"),
+        F.sum(F.sum("share")).over(Window.partitionBy("claim_type")).alias("all_shares"),
+        _usual("log_mean", "claim_type").alias("usual_log"),
+        _usual_variance("log_mean", "log_square", "claim_type").alias("log_variance"),
+    )
+    usual_share = _peer_mean(F.col("shares"), F.col("peers"), F.col("all_shares") / F.col("all_patients"))
+    return by_type.join(by_group, "peer_group").withColumn("usual_share", usual_share)
+
+
+def _deviance(count: Column, share: Column, usual_share: Column) -> Column:
+    """One count's part in a likelihood-ratio test of shares."""
+    return F.zeroifnull(2 * count * F.log(share / F.greatest(usual_share, F.lit(_MIN_SHARE))))
 
-    def variance(mean: str, square: str) -> Column:
-        return F.greatest(norms[square] - norms[mean] ** 2, F.lit(_MIN_VARIANCE))
 
-    def deviance(observed: Column, share: Column, out_of: str) -> Column:
-        """One cell's part in a likelihood-ratio test of counts."""
-        expected = F.greatest(share, F.lit(_MIN_SHARE)) * F.col(out_of)
-        return 2 * (F.zeroifnull(observed * F.log(ratio(observed, expected))) - observed + expected)
+def _excess(name: str) -> Column:
+    """How far the count ``name``, among a patient's dated claims, lies above what is usual."""
+    count, share, usual = F.col(name), ratio(F.col(name), F.col("dated")), F.col(f"usual_{name}")
+    deviance = _deviance(count, share, usual) + _deviance(F.col("dated") - count, 1 - share, 1 - usual)
+    return F.zeroifnull(F.signum(share - usual) * F.sqrt(F.greatest(deviance, F.lit(0.0))))
 
-    def excess(name: str) -> Column:
-        observed, share = F.col(name), norms[name]
-        both = deviance(observed, share, "dated") + deviance(F.col("dated") - observed, 1 - share, "dated")
-        return F.signum(observed - share * F.col("dated")) * F.sqrt(F.abs(both))
 
+def _signals() -> dict[str, Column]:
+    """Aggregates over a patient's profile rows, joined to their norms."""
+    deviance = F.greatest(F.sum(_deviance(F.col("of_type"), F.col("share"), F.col("usual_share"))), F.lit(0.0))
+    markup = F.sum(F.col("priced") * (F.col("log_mean") - F.col("usual_log")))
     # The cube root of a chi-squared value is close to normal (Wilson and Hilferty, 1931).
-    freedom = len(kinds) - 1
-    mix = reduce(add, (deviance(F.col(f"{kind}_claims"), norms[f"{kind}_claims"], "claims") for kind in kinds))
-    markup = reduce(add, (F.col(f"{kind}_log") - F.col(f"{kind}_priced") * norms[f"{kind}_log"] for kind in kinds))
-    spread = reduce(add, (F.col(f"{kind}_priced") * variance(f"{kind}_log", f"{kind}_square") for kind in kinds))
+    freedom = len(CLAIM_TYPES)
+    variance = 2 / (9 * freedom)
     return {
-        "volume": (_traits()["volume"] - norms["volume"]) / F.sqrt(variance("volume", "volume_square")),
-        "mix": (F.cbrt(mix / freedom) - 1 + 2 / (9 * freedom)) / (2 / (9 * freedom)) ** 0.5,
-        "amount": F.zeroifnull(ratio(markup, F.sqrt(spread))),
-        "off_stay": excess("off_stay"),
-        "weekend": excess("weekend"),
+        "volume_signal": F.max((_volume() - F.col("usual_volume")) / F.sqrt("volume_variance")),
+        "mix_signal": (F.cbrt(deviance / freedom) - 1 + variance) / variance**0.5,
+        "amount_signal": F.zeroifnull(ratio(markup, F.sqrt(F.sum(F.col("priced") * F.col("log_variance"))))),
+        "off_stay_signal": F.max(_excess("off_stay")),
+        "weekend_signal": F.max(_excess("weekend")),
     }
 
 
+def _with_score(signals: DataFrame, review_score: float) -> DataFrame:
+    """The score is the length of the vector of positive signals, since billing less needs no review."""
+    squares = (F.greatest(f"{name}_signal", F.lit(0.0)) ** 2 for name in SIGNALS)
+    reasons = (F.struct(F.col(f"{name}_signal").alias("signal"), F.lit(name).alias("name")) for name in SIGNALS)
+    return (
+        signals.withColumn("score", F.sqrt(sum(squares)))
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
+        .withColumn("needs_review", F.col("score") >= review_score)
+    )
+
+
 def unusual_billing_patterns(
     patients: DataFrame, claims: DataFrame, encounters: DataFrame, review_score: float = REVIEW_SCORE
 ) -> DataFrame:
-    """One row per known patient with claims: the signals, their ``score``, its ``main_reason`` and a flag.
-
-    The score is the length of the vector of positive signals, since billing less than one's peers needs no
-    review.
-    """
+    """One row per known patient with claims: the signals, their ``score``, its ``main_reason`` and a flag."""
     peers = patients.select("patient_id", F.struct("age_group", "is_chronic", "payer_type").alias("peer_group"))
-    profiles = materialize(_billing_profiles(claims, encounters).join(peers, "patient_id"))
-    signals = _signals()
-    raised = [F.greatest(f"{name}_signal", F.lit(0.0)) for name in signals]
-    reasons = (F.struct(F.col(f"{name}_signal").alias("signal"), F.lit(name).alias("name")) for name in signals)
-    return (
-        lookup(profiles, _peer_norms(profiles), ["peer_group"], row_id="patient_id")
-        .select(
-            "patient_id",
-            "peer_group.*",
-            "peers",
-            "claims",
-            "encounters",
-            F.col("billed").cast(MONEY_TOTAL).alias("total_billed"),
-            *(signal.alias(f"{name}_signal") for name, signal in signals.items()),
-        )
-        .withColumn("score", F.sqrt(reduce(add, (signal**2 for signal in raised))))
-        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
-        .withColumn("needs_review", F.col("score") >= review_score)
+    profiles = materialize(_profiles(_patient_days(claims, encounters)).join(peers, "patient_id"))
+    billed = F.col("total_billed").cast(MONEY_TOTAL).alias("total_billed")
+    signals = (
+        lookup(profiles, _peer_norms(profiles), ["peer_group", "claim_type"], row_id="patient_id")
+        .groupBy("patient_id", "peer_group", "peers", "claims", "encounters", billed)
+        .agg(*named(_signals()))
     )
+    return _with_score(signals.select("patient_id", "peer_group.*", *signals.columns[2:]), review_score)
 
 
-def run_unusual_billing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unusual_billing_patterns(spark: SparkSession, data_dir: str, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Patients scored by how far the mix, timing and amounts of their claims depart from their peers'."""
-    return unusual_billing_patterns(*read_records(spark, data_dir))
+    return unusual_billing_patterns(*read_records(spark, data_dir), review_score)

@@ -25,7 +25,9 @@ from wardlight.plans.star import read_curated, read_patients, with_patient
 from wardlight.schemas import CLAIMS, ENCOUNTERS, Entity
 from wardlight.workspace import materialize, output_path, scratch_tables
 
+# Facts from this day on teach nothing, so that they can show how a model does on new records.
 HOLDOUT_FROM = date(2024, 7, 1)
+
 PATIENT_INPUTS = ("age", "gender", "primary_condition", "payer_type")
 
 _HASHED_FEATURES = 1 << 14

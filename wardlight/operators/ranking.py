@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.measures import total
 from wardlight.operators.shape import named
-from wardlight.operators.skew import narrow_to, shuffle_width
+from wardlight.operators.skew import lane_count, narrow_to, shuffle_width
 from wardlight.workspace import materialize
 
 
@@ -113,10 +113,12 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     """Draw exactly ``ceil(n / one_in)`` of each stratum's n rows; add ``stratum_size`` and ``weight``.
 
     Each row draws a ticket by hashing its id with the seed, and the lowest tickets win, so the sample does
-    not depend on how the input is ordered or split. Tickets are ranked within 16,384 buckets per stratum.
+    not depend on how the input is ordered or split. A count per range of tickets tells which ranges hold
+    winners, and only those are put in order.
     """
+    bucket_bits = (4 * lane_count(rows.sparkSession)).bit_length()
     tickets = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id)).withColumns(
-        {"_group": _group_key(strata), "_bucket": F.shiftright("_ticket", 50)}
+        {"_group": _group_key(strata), "_bucket": F.shiftright("_ticket", 64 - bucket_bits)}
     )
     quota = F.call_function("div", F.col("_group_size") + one_in - 1, F.lit(one_in))
     winning_buckets = _bucket_offsets(tickets, F.lit(1)).where(F.col("_before") < quota)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import claim_type_tests, decision_status, is_denied
+from wardlight.functions.clinical import CLAIM_TYPES, OTHER_CLAIM_TYPE, decision_status, is_denied, standard_claim_type
 from wardlight.functions.dates import month_number, month_number_key
 from wardlight.functions.measures import money_total, ratio, total
 from wardlight.operators.dedup import keep_first
@@ -60,13 +60,15 @@ def denial_matrix(patients: DataFrame, claims: DataFrame) -> DataFrame:
     def percent_denied(among: Column) -> Column:
         return ratio(100 * F.count_if(among & is_denied()), F.count_if(among))
 
-    cells = {**claim_type_tests(), "overall": F.lit(True)}
+    cells = {name.lower(): F.col("claim_type") == name for name in (*CLAIM_TYPES, OTHER_CLAIM_TYPE)}
     return (
         with_patient(claims.dropna(subset="approved"), patients, "payer_type")
+        .withColumn("claim_type", standard_claim_type())
         .groupBy("payer_type")
         .agg(
             F.count("*").alias("decided_claims"),
             *(percent_denied(among).alias(f"{name}_pct") for name, among in cells.items()),
+            percent_denied(F.lit(True)).alias("overall_pct"),
         )
     )
 

@@ -28,11 +28,14 @@ def test_a_late_row_moves_a_claim_and_restates_only_those_months(spark, tmp_path
     assert summary.claims.changes(3).isEmpty() and summary.months.changes(3).isEmpty()
 
 
-def test_the_change_log_can_be_applied_backwards_and_twice(shuffling_spark, odd_dir, tmp_path):
+def test_the_change_log_can_be_applied_backwards_twice_and_before_its_claims(shuffling_spark, odd_dir, tmp_path):
     log = read_extract(shuffling_spark, odd_dir, "claim_changes")
     claims = AdjudicatedClaims(shuffling_spark, str(tmp_path))
-    for part in (log.where("change_id > 500"), log.where("change_id <= 500"), log):
-        claims.start_from(read_claims(shuffling_spark, odd_dir))
-        claims.apply(part)
-    assert claims.table.changes(3).isEmpty()
+    submitted = read_claims(shuffling_spark, odd_dir)
+    claims.add(submitted.where("approved"))
+    claims.apply(log.where("change_id > 500"))
+    claims.add(submitted)
+    claims.apply(log.where("change_id <= 500"))
+    claims.apply(log)
+    assert claims.table.has_batch(4) and claims.table.changes(4).isEmpty()
     assert_matches_sql(claims.read(), odd_dir, definition("claims_upsert"))

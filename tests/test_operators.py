@@ -77,6 +77,14 @@ def test_lookup_broadcasts_only_a_small_table(spark):
         assert ("BroadcastHashJoin" in physical_plan(lookup(rows, table, ["key"], row_id="id"))) == broadcast
 
 
+def test_keys_that_would_hash_differently_are_refused(cluster, skewed):
+    table = cluster.range(9).selectExpr("int(id) AS key")
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        lookup(skewed, table, ["key"], row_id="id")
+    with pytest.raises(TypeError):
+        narrow_to(skewed, table, ["key"])
+
+
 def test_group_totals_of_a_busy_null_group(skewed):
     rows = skewed.select("id", F.nullifzero("key").alias("key"))
     groups = defaultdict(list)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import wall_clock
-from wardlight.operators.shape import stack
+from wardlight.operators.shape import conform, stack
 from wardlight.plans.star import MONTHLY_TOTALS, enrich, monthly_totals, read_claims, with_monthly_rates
 from wardlight.schemas import (
     BIGINT,
@@ -88,20 +88,26 @@ class AdjudicatedClaims:
         schema = schema_of(**CLAIMS.fields, **CLAIMS.derived, last_change_id=BIGINT, voided=FLAG)
         self.table = JournalTable(spark, path, schema, [CLAIMS.key])
 
-    def start_from(self, claims: DataFrame) -> None:
-        """Store the starting table, unless there is one."""
-        self.table.commit(0, claims.withColumn("voided", F.lit(False)))
+    def add(self, claims: DataFrame) -> None:
+        """Store those of the curated ``claims`` that the table does not know yet."""
+        untouched = conform(claims, self.table.schema, {"voided": False})
+        if self.table.next_batch() == 0:
+            self.table.commit(0, untouched)
+        else:
+            self._merge(untouched)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge any part of the log, in any order: the highest ``change_id`` of a claim replaces it whole."""
-        versions = enrich(changes, CLAIMS).withColumnRenamed("change_id", "last_change_id")
-        latest_first = F.struct(F.isnull("last_change_id"), F.bitwise_not("last_change_id"))
-        self.table.merge(self.table.next_batch(), versions, latest_first)
+        self._merge(enrich(changes, CLAIMS).withColumnRenamed("change_id", "last_change_id"))
 
     def read(self) -> DataFrame:
         """The claims that stand. ``last_change_id`` is null for those that no change has touched."""
         return self.table.read().where(~F.col("voided")).drop("voided")
 
+    def _merge(self, versions: DataFrame) -> None:
+        latest_first = F.struct(F.isnull("last_change_id"), F.bitwise_not("last_change_id"))
+        self.table.merge(self.table.next_batch(), versions, latest_first)
+
 
 def apply_delivery(spark: SparkSession, delivery_dir: str, folder: str, number: int) -> DataFrame:
     """Merge the claims and encounters in ``delivery_dir`` into the tables in ``folder``, and return the summary.
@@ -120,7 +126,10 @@ def run_incremental_summary_refresh(
     output_dir: str | None = None,
     cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Load the extracts in deliveries cut by time of receipt, and return the summary as it stood after each."""
+    """Load the extracts in deliveries cut by time of receipt, and return the summary as it stood after each.
+
+    A rerun into the same ``output_dir`` only finishes these deliveries. Use :func:`apply_delivery` for later ones.
+    """
     summary = LiveSummary(spark, output_path(spark, output_dir, "incremental"))
     extracts = [read_extract(spark, data_dir, entity.extract) for entity in (CLAIMS, ENCOUNTERS)]
     received = F.col("received_at")
@@ -146,6 +155,6 @@ def run_incremental_summary_refresh(
 def run_claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the payers' change log into the stored claims: update, insert, and remove voided ones."""
     claims = AdjudicatedClaims(spark, output_path(spark, output_dir, "adjudicated_claims"))
-    claims.start_from(read_claims(spark, data_dir))
+    claims.add(read_claims(spark, data_dir))
     claims.apply(read_extract(spark, data_dir, "claim_changes"))
     return claims.read()

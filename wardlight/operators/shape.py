@@ -19,6 +19,17 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def fill_calendar(totals: DataFrame, group: str, step: str, spanning: Column) -> DataFrame:
+    """Add an empty row, flagged ``in_calendar``, for every group and step, so that quiet steps are reported too.
+
+    ``step`` numbers days or months. The calendar runs from the first to the last step of the rows for which
+    ``spanning`` holds. ``totals`` is read three times, so it should be materialized.
+    """
+    steps = totals.where(spanning).agg(F.sequence(F.min(step), F.max(step))).scalar()
+    groups = totals.select(group).distinct().withColumn(step, steps)
+    return stack([totals, groups.select(group, F.explode(step).alias(step), F.lit(True).alias("in_calendar"))])
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their keys as names."""
     return [column.alias(name) for name, column in columns.items()]

@@ -65,6 +65,7 @@ def in_lanes(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
     Other keys stay in lane 0. A row's lane is a hash of ``row_id``, so a retried task sends it where the lost
     one did.
     """
+    _require_same_key_types(rows, table, keys)
     (busy,) = probe_keys(rows, keys, row_id)
     if busy is None:
         return rows.withColumn(LANE, F.lit(0)), table.withColumn(LANE, F.lit(0))
@@ -119,6 +120,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     This spares the exact join or aggregation that follows most of a large table. The keys are folded into a
     blocked Bloom filter of at most ``_FILTER_WORDS`` rows however many they are, which bounds the broadcast.
     """
+    _require_same_key_types(rows, wanted, keys)
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     first, second, third = (_bit_at(F.shiftrightunsigned(digest, shift) % 64) for shift in (32, 40, 48))
@@ -128,5 +130,13 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(words), present, "left_semi")
 
 
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their rows would miss each other without a word."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"The key {key} is {left_types[key]} on one side and {right_types[key]} on the other.")
+
+
 def _bit_at(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

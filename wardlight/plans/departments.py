@@ -14,7 +14,7 @@ from wardlight.functions.measures import (
     ratio,
     total,
 )
-from wardlight.operators.shape import stack
+from wardlight.operators.shape import fill_calendar
 from wardlight.plans.star import read_encounters, read_patients, with_patient
 from wardlight.workspace import materialize
 
@@ -32,23 +32,16 @@ def daily_bed_census(encounters: DataFrame) -> DataFrame:
         .groupBy("department", "day")
         .agg(total(1 - F.col("leaving")).alias("admissions"), total("leaving").alias("discharges"))
     )
-    days = moves.where(F.col("admissions") > 0).agg(F.sequence(F.min("day"), F.max("day"))).scalar()
-    calendar = (
-        moves.select("department")
-        .distinct()
-        .withColumn("days", days)
-        .select("department", F.explode("days").alias("day"), F.lit(True).alias("reported"))
-    )
     so_far = Window.partitionBy("department").orderBy("day")
     return (
-        stack([calendar, moves])
+        fill_calendar(moves, "department", "day", spanning=F.col("admissions") > 0)
         .groupBy("department", "day")
         .agg(
-            F.bool_or("reported").alias("reported"),
+            F.bool_or("in_calendar").alias("in_calendar"),
             total("admissions").alias("admissions"),
             total("discharges").alias("discharges"),
         )
-        .where("reported")
+        .where("in_calendar")
         .select(
             "department",
             F.date_from_unix_date(F.col("day").cast("int")).alias("census_date"),

@@ -8,7 +8,7 @@ from wardlight.functions.dates import month_number, month_number_key
 from wardlight.functions.measures import money_total, ratio, total
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.ranking import stratified_sample
-from wardlight.operators.shape import stack
+from wardlight.operators.shape import fill_calendar, stack
 from wardlight.operators.skew import with_group_totals
 from wardlight.plans.star import read_claims, read_encounters, read_patients, with_patient
 from wardlight.schemas import MONEY_TOTAL
@@ -129,24 +129,18 @@ def member_month_cost(patients: DataFrame, claims: DataFrame) -> DataFrame:
         .dropna(subset="number")
     )
     enrollments = members.groupBy("payer_type", F.col("joined").alias("number")).agg(F.count("*").alias("enrolled"))
-    months = spending.agg(F.sequence(F.min("number"), F.max("number"))).scalar()
-    calendar = (
-        enrollments.select("payer_type")
-        .distinct()
-        .withColumn("months", months)
-        .select("payer_type", F.explode("months").alias("number"), F.lit(True).alias("reported"))
-    )
+    totals = materialize(stack([enrollments, spending.withColumn("has_claims", F.lit(True))]))
     return (
-        stack([calendar, enrollments, spending])
+        fill_calendar(totals, "payer_type", "number", spanning=F.col("has_claims"))
         .groupBy("payer_type", "number")
         .agg(
-            F.bool_or("reported").alias("reported"),
+            F.bool_or("in_calendar").alias("in_calendar"),
             total("enrolled").alias("enrolled"),
             total("claims").alias("claims"),
             money_total("approved").alias("total_approved"),
         )
         .withColumn("members", F.sum("enrolled").over(Window.partitionBy("payer_type").orderBy("number")))
-        .where(F.col("reported") & (F.col("members") > 0))
+        .where(F.col("in_calendar") & (F.col("members") > 0))
         .select(
             month_number_key("number").alias("month"),
             "payer_type",

@@ -106,10 +106,11 @@ class JournalTable:
         A displaced row is taken back with all its values, so that totals can be corrected from the changes
         alone. Rows that were merged before change nothing. Only stored rows of the batch's keys are shuffled.
         """
-        stored = narrow_to(self._scan(self._parts_through(batch - 1), PUT), rows, self.keys)
+        incoming = conform(rows, self.schema)
+        stored = narrow_to(self._scan(self._parts_through(batch - 1), PUT), incoming, self.keys)
         row, is_stored = F.struct(*self.schema.names), F.isnotnull("batch")
         contests = (
-            stack([stored, conform(rows, self.schema)])
+            stack([stored, incoming])
             .groupBy(F.hash(*self.keys), *self.keys)
             .agg(
                 F.min_by(row, rank).alias("winner"),

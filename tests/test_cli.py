@@ -61,6 +61,12 @@ def test_an_unknown_option_is_refused(demo_dir, tmp_path, capsys):
     assert "it has: min_patients" in capsys.readouterr().err
 
 
+def test_a_missing_extract_ends_with_one_line_and_a_failing_status(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("run top_diagnoses", tmp_path, tmp_path)
+    assert "raw_claims.parquet" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_publish_then_report_and_explore_without_a_database(demo_dir, tmp_path, capsys):
     run("run etl_publish --database-url jdbc:derby:memory:absent", demo_dir, tmp_path)
     run("report --run-time 2025-06-01T07:00 --database-url jdbc:derby:memory:absent", tmp_path / "csv", tmp_path)

@@ -58,6 +58,13 @@ def test_heavy_hitters_miss_no_common_value_and_list_no_rare_one(spark, data_dir
         assert estimate == (pytest.approx(truth[value], abs=0.005 * len(rows)), len(rows))
 
 
+def test_heavy_hitters_survive_merging_many_overflowing_sketches(spark):
+    value = "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 20300 THEN 'bunched' WHEN id % 201 = 1 THEN 'rare' END"
+    rows = spark.range(2_000_000, numPartitions=40).selectExpr(f"coalesce({value}, string(id)) AS code")
+    found = dict(tuples(sketches.heavy_hitters(rows, ["code"]), "value", "approx_rows"))
+    assert found == pytest.approx({"spread": 20_000, "bunched": 20_097}, abs=1250)
+
+
 def test_the_audit_sample_takes_its_share_of_real_claims_from_every_stratum(shuffling_spark, data_dir):
     claims = exact(data_dir, "SELECT claim_id, claim_type, approved, claim_date, claim_amount FROM claims")
     sizes = Counter(claim[1:3] for claim in claims)

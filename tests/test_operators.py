@@ -18,7 +18,7 @@ from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of, how_many, largest, look_back
 from wardlight.operators.ranking import exact_percentiles, rank_with_running_total, stratified_sample
 from wardlight.operators.shape import conform
-from wardlight.operators.skew import lookup, narrow_to, with_group_totals
+from wardlight.operators.skew import lookup, narrow_to, probe_keys, with_group_totals
 from wardlight.schemas import BIGINT, FLAG, TEXT, schema_of
 
 ROWS = 30_000
@@ -64,6 +64,14 @@ def test_lookup_spreads_a_busy_key_and_equals_a_plain_join(cluster, skewed, how)
     )
 
 
+def test_a_wide_session_finds_the_busy_key_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+    rows = session.range(3_000_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    (busy,) = probe_keys(rows, ["key"], "id")
+    assert rows.where(busy).count() == 1_000_000
+
+
 def test_lookup_spreads_null_keys(cluster, skewed):
     rows = skewed.withColumn("key", F.nullifzero("key"))
     table = cluster.range(998).selectExpr("id AS key", "-id AS value")
@@ -124,6 +132,14 @@ def test_as_of_finds_the_nearest_event_or_the_fallback(cluster, skewed, forward)
     assert_same_rows(balanced_rows(result.select("id", "label")), expected)
 
 
+def test_as_of_takes_a_null_from_the_latest_event_unless_told_to_skip_it(spark):
+    rows = spark.sql("SELECT 1 AS id, 'a' AS key, DATE '2024-01-09' AS day")
+    events = spark.sql("VALUES ('a', DATE '2024-01-01', 5), ('a', DATE '2024-01-02', NULL) AS t(key, since, value)")
+    for skip_nulls, value in ((False, None), (True, 5)):
+        result = as_of(rows, events, "key", row_id="id", row_day=F.col("day"), event_day="since", skip_nulls=skip_nulls)
+        assert tuples(result, "since", "value") == [(date(2024, 1, 2), value)]
+
+
 def test_narrowing_keeps_all_wanted_rows_and_few_others(cluster, skewed):
     kept = {row_id for (row_id,) in tuples(narrow_to(skewed, cluster.range(0, 9000, 3), ["id"]), "id")}
     assert kept >= set(range(0, 9000, 3))

@@ -69,7 +69,8 @@ def test_a_stopped_export_is_not_read(spark, star, tmp_path):
 
 
 def test_csv_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_path):
-    texts = [*filter(None, ODD_TEXTS), "\r", "\n", "\\\"", '"', "nul\0", "\0", "\ufeffmark", "long " * 50_000]
+    # The values are made up to trouble a CSV parser.
+    texts = [*filter(None, ODD_TEXTS), "\r", "\n", '\\"', '"', "nul\0", "\0", "\ufeffmark", "long " * 50_000]
     patients = curated(spark, PATIENTS, [{"patient_id": text, "payer_type": text} for text in texts])
     write_csv(patients.select("patient_id", "payer_type").coalesce(1), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), PATIENTS.table_schema).collect(), zip(texts, texts))
@@ -82,6 +83,7 @@ def test_csv_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_path):
 
 
 def test_csv_columns_are_matched_by_name_and_bad_values_are_errors(spark, tmp_path):
+    # Both files are made up for this test; the second is damaged on purpose.
     (tmp_path / "older.csv").write_text("note,age,patient_id\nx,007,2023-01\n")
     assert tuples(read_csv(spark, str(tmp_path / "older.csv"), PATIENTS.table_schema)) == [("2023-01", 7)]
     (tmp_path / "bad.csv").write_text("patient_id,age\nP1,seven\n")

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.catalog import Job, available_jobs, options, purpose
@@ -16,9 +17,10 @@ from wardlight.jobs.reporting import explore_export, findings_index, save_report
 from wardlight.models.prediction import TARGETS, score_with_saved_model
 from wardlight.plans.quality import row_counts
 from wardlight.session import build_session
-from wardlight.sources.database import Database
+from wardlight.sources.database import Database, DatabaseError
 from wardlight.sources.demo import write_demo_extracts
 from wardlight.sources.files import write_table
+from wardlight.sources.folders import UnfinishedLoadError
 
 # Job options that have flags of their own, and how the others are read from text, by the type of their default.
 _OPTIONS_WITH_FLAGS = ("output_dir", "run_time", "database")
@@ -142,4 +144,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
-    args.action(build_session(), args).show(args.show, truncate=100)
+    try:
+        args.action(build_session(), args).show(args.show, truncate=100)
+    except (AnalysisException, DatabaseError, UnfinishedLoadError) as error:
+        parser.exit(1, f"wardlight: {str(error).splitlines()[0]}\n")

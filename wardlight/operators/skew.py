@@ -14,7 +14,9 @@ LANE = "_lane"
 
 _MIN_LANES = 32
 _MAX_LANES = 4096
-_SAMPLE_ONE_IN = 32
+
+# Any key may turn up this often in a sample without being busy.
+_CHANCE_SIGHTINGS = 2
 
 # Rows of the Bloom filter in ``narrow_to``: 16 MB of bits, which stay selective up to about 20 million keys.
 _FILTER_WORDS = 1 << 21
@@ -37,24 +39,20 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def frequent_items(values: Column, at_most: int) -> Column:
-    """Aggregate: the most frequent values as ``(item, count)``, from a mergeable sketch of fixed size.
-
-    A count is off by less than ``rows / (8 * at_most)``.
-    """
-    return F.call_function("approx_top_k", values, F.lit(at_most), F.lit(32 * at_most))
-
-
 def probe_keys(rows: DataFrame, keys: Sequence[str], row_id: str, *also: Column) -> list:
     """Estimate which keys would fill over half a shuffle partition.
 
     Returns a condition that holds for those keys, or ``None`` if there are none, followed by the values of the
     aggregates in ``also``. The probe picks its sample by ``row_id`` alone, which Spark pushes below a
-    deduplication on that id, so it costs little more than a scan of the key columns.
+    deduplication on that id, so it costs little more than a scan of the key columns. The sample is sketched by
+    at most 128 tasks, so the last merge stays small however many tasks scan the rows.
     """
-    at_most = lane_count(rows.sparkSession) // 2
-    sample = rows.where(F.xxhash64(row_id) < -(1 << 63) + (1 << 64) // _SAMPLE_ONE_IN)
-    busy = F.filter(frequent_items(F.xxhash64(*keys), at_most), lambda key: key["count"] > F.count("*") / at_most)
+    lanes = lane_count(rows.sparkSession)
+    at_most = lanes // 2
+    one_lanes_share = F.xxhash64(row_id) < -(1 << 63) + (1 << 64) // lanes
+    sample = rows.where(one_lanes_share).repartition(lanes // _MIN_LANES, row_id)
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(at_most), F.lit(16 * at_most))
+    busy = F.filter(commonest, lambda key: key["count"] > F.greatest(F.count("*") / at_most, F.lit(_CHANCE_SIGHTINGS)))
     hashes, *values = sample.agg(busy["item"], *also).first()
     return [F.xxhash64(*keys).isin(hashes) if hashes else None, *values]
 

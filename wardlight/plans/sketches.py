@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.skew import frequent_items
 from wardlight.plans.dashboard import COST_PERCENTILES
 from wardlight.plans.star import read_encounters, read_patients, with_patient
 from wardlight.schemas import CLAIMS
 from wardlight.sources.files import read_extract, write_table
 from wardlight.workspace import output_path
 
-# 2^15 registers: 16 KB per sketch, and a standard error of 0.6%.
+# 2^15 registers: 32 KB per sketch at most, and a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 # The rank of an estimated percentile is off by at most the group's size divided by this.
 _PERCENTILE_ACCURACY = 2000
 
+_MERGING_TASKS = 512
+
 
 def patient_sketches(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per payer and month: the exact number of encounters, and a HyperLogLog sketch of their patients."""
@@ -59,13 +60,23 @@ def approx_cost_percentiles(encounters: DataFrame) -> DataFrame:
 def heavy_hitters(rows: DataFrame, columns: list[str], min_share: float = 0.01) -> DataFrame:
     """Every value of the text ``columns`` in at least ``min_share`` of the rows, and none in under half that.
 
-    One pass, and only sketches are shuffled. Their error is a sixteenth of ``min_share``, so a cut halfway
-    between the two shares keeps both promises.
+    One pass, and only sketches are shuffled. They are merged in two steps, so that no task receives one from
+    every scanning task. Their error is under a sixteenth of ``min_share``, so a cut halfway between the two
+    shares keeps both promises.
     """
-    sketches = (frequent_items(F.col(name), round(2 / min_share)).alias(name) for name in columns)
+    listed = round(2 / min_share)
+    tracked = F.lit(32 * listed)
+    sketches = (F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        rows.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", columns, "column_name", "candidates")
+        rows.groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", columns, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(listed)).alias("candidates"),
+        )
         .select("column_name", F.inline("candidates").alias("value", "approx_rows"), "total_rows")
         .where(F.isnotnull("value") & (F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows")))
     )

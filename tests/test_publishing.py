@@ -110,6 +110,12 @@ def test_one_failing_table_sends_all_to_csv_and_leaves_the_database_alone(star,
     assert [database.row_count(name) for name in STAR_SCHEMAS] == [1, 1, 1, 1]
 
 
+def test_a_fallback_replaces_the_files_of_an_earlier_one(spark, star, odd_dir, tmp_path):
+    for load in (refresh_star(spark, odd_dir), star):
+        assert publish(load, Database.configured(spark), str(tmp_path / "new" / "csv")) == CSV
+    assert [table.count() for table in read_csv_export(spark, str(tmp_path / "new" / "csv"))] == [6, 4, 6, 4]
+
+
 def test_readers_never_mix_the_two_sources(star, database, tmp_path, caplog):
     export_csv(star, str(tmp_path))
     database.replace_tables({PATIENTS.table: star.dim_patients.limit(1)})
@@ -164,3 +170,11 @@ def test_declaring_the_warehouse_again_keeps_its_rows_and_views_follow_the_table
     warehouse.fill("fact_encounters", spark.sql("SELECT 'E1' AS encounter_id, 'Oncology' AS department"), later)
     assert tuples(warehouse.table("fact_encounters"), "readmitted_30d", "created_at") == [(False, later)]
     assert tuples(warehouse.table("vw_readmission_by_dept"), "department", "readmissions") == [("Oncology", 0)]
+
+
+def test_sql_inserts_take_the_declared_defaults(spark, tmp_path):
+    Warehouse(spark, "defaults").declare(str(tmp_path / "St Mary's"))
+    spark.sql("INSERT INTO defaults.fact_claims (claim_id) VALUES ('C1')")
+    claims = spark.sql("SELECT approved, denial_rate, claim_type, created_at IS NOT NULL FROM defaults.fact_claims")
+    assert tuples(claims) == [(True, 0, None, True)]
+    assert list((tmp_path / "St Mary's" / "fact_claims").glob("*.parquet"))

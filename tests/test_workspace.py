@@ -1,10 +1,11 @@
-"""Intermediate data goes to the session's shared folder, and only the library's own scratch is removed."""
+"""How jobs use their session: the shared folder, scratch tables, shuffle sizes and concurrent actions."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from wardlight.session import fit_shuffles_to
 from wardlight.workspace import concurrently, materialize, output_path, scratch_tables, shared_folder
 
 
@@ -35,6 +36,19 @@ def test_scratch_tables_go_even_after_an_error_and_nothing_else_does(spark):
         assert set(shared.iterdir()) == before and theirs.count() == 3
 
 
+@pytest.mark.parametrize(
+    ("chosen", "size", "partitions"), [(None, 1 << 40, "4096"), (None, 100 << 40, "50000"), ("7", 1 << 40, "7")]
+)
+def test_shuffles_grow_with_the_input_unless_chosen(spark, tmp_path, monkeypatch, chosen, size, partitions):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    if chosen:
+        session.conf.set("spark.sql.shuffle.partitions", chosen)
+    monkeypatch.setattr("wardlight.session.size_in_bytes", lambda *_: size)
+    fit_shuffles_to(session, str(tmp_path))
+    assert session.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -16,7 +16,7 @@ from wardlight.jobs.publish import load_published
 from wardlight.jobs.reporting import explore_export, findings_index, save_report
 from wardlight.models.prediction import TARGETS, score_with_saved_model
 from wardlight.plans.quality import row_counts
-from wardlight.session import build_session
+from wardlight.session import build_session, fit_shuffles_to
 from wardlight.sources.database import Database, DatabaseError
 from wardlight.sources.demo import write_demo_extracts
 from wardlight.sources.files import write_table
@@ -144,7 +144,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
+    spark = build_session()
+    if "data" in args:
+        fit_shuffles_to(spark, args.data)
     try:
-        args.action(build_session(), args).show(args.show, truncate=100)
+        args.action(spark, args).show(args.show, truncate=100)
     except (AnalysisException, DatabaseError, UnfinishedLoadError) as error:
         parser.exit(1, f"wardlight: {str(error).splitlines()[0]}\n")

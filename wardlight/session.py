@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from wardlight.sources.folders import exists, size_in_bytes
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Parquet grows about fivefold in memory, so a task sorts around a gigabyte. Beyond the limit, tracking more
+# partitions costs more than letting tasks spill.
+_BYTES_PER_PARTITION = 256 << 20
+_MAX_PARTITIONS = 50_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,3 +29,10 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "wardlight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fit_shuffles_to(spark: SparkSession, data_dir: str) -> None:
+    """Choose the number of shuffle partitions from the size of the input, unless the session has chosen one."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and exists(spark, data_dir):
+        by_size = min(size_in_bytes(spark, data_dir) // _BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))

@@ -1,5 +1,6 @@
 """What the loading jobs leave in storage: tables, quarantines and layouts."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import duckdb
@@ -84,8 +85,11 @@ def test_one_patients_history_lies_in_a_small_part_of_the_timeline(spark, sample
     patient = timeline.where("event_no = 5").agg(F.max("patient_id")).first()[0]
     history = read_patient_history(spark, str(tmp_path / "patient_timeline"), patient)
     assert_same_rows(history.collect(), timeline.where(F.col("patient_id") == patient).collect())
-    assert "patient_folder" in physical_plan(history).partition("PartitionFilters")[2].partition("PushedFilters")[0]
-
-    folders = (tmp_path / "patient_timeline").glob("patient_folder=*")
-    sizes = [sum(pq.read_metadata(path).num_rows for path in folder.glob("*.parquet")) for folder in folders]
-    assert max(sizes) < sum(sizes) / 5
+    assert "folder" in physical_plan(history).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+    sizes = Counter()
+    for path in (tmp_path / "patient_timeline").rglob("*.parquet"):
+        records = [(row["patient_id"], row["event_no"]) for row in pq.read_table(path).to_pylist()]
+        assert records == sorted(records)
+        sizes[path.parent] += len(records)
+    assert max(sizes.values()) < sizes.total() / 5

@@ -128,6 +128,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(words), present, "left_semi")
 
 
+def narrow_if_large(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`narrow_to` for keys that many rows share. Of a small table it would spare less than it costs."""
+    return rows if is_small(rows) else narrow_to(rows, wanted, keys)
+
+
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so their rows would miss each other without a word."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

@@ -8,7 +8,7 @@ from wardlight.functions.measures import ratio
 from wardlight.jobs.incremental import LiveSummary
 from wardlight.operators.ordered import largest, look_back
 from wardlight.operators.shape import stack
-from wardlight.operators.skew import narrow_to
+from wardlight.operators.skew import narrow_if_large
 from wardlight.plans.star import enrich, read_patients
 from wardlight.schemas import BIGINT, CLAIMS, DATE, DOUBLE, ENCOUNTERS, FLAG, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable
@@ -69,7 +69,7 @@ class DenialMonitor:
                 F.count("approved").alias("decided"),
                 F.count_if(is_denied()).alias("denied"),
             )
-            .join(narrow_to(self.payers, raw_claims, ["patient_id"]), "patient_id", "left")
+            .join(narrow_if_large(self.payers, raw_claims, ["patient_id"]), "patient_id", "left")
             .groupBy("payer_type", "day")
             .agg(*sums)
         )
@@ -105,7 +105,7 @@ class ClaimStatusBoard:
         """Take in one batch of the change log."""
         self.decisions.merge(batch, changes.withColumn("status", decision_status()), F.col("change_id"))
         new = self.decisions.changes(batch)
-        decisions = stack([new, narrow_to(self.decisions.entries(batch - 1), new, ["claim_id"])])
+        decisions = stack([new, narrow_if_large(self.decisions.entries(batch - 1), new, ["claim_id"])])
         previous = largest(F.struct("change_id", "status"))
         overturned = (F.col("previous.status") == "denied") & (F.col("status") == "approved")
         statuses = (

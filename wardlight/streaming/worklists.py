@@ -15,7 +15,7 @@ from wardlight.functions.clinical import READMISSION_DAYS
 from wardlight.jobs.incremental import LiveFacts, deliver_together
 from wardlight.operators.ordered import as_of
 from wardlight.operators.shape import stack
-from wardlight.operators.skew import narrow_to
+from wardlight.operators.skew import narrow_if_large
 from wardlight.plans.stays import stays
 from wardlight.schemas import CLAIMS, DATE, ENCOUNTERS, INTEGER, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable, signed_entries
@@ -89,7 +89,7 @@ class StayWatch(ABC):
         old, new = self._marks(self.markers.entries(batch - 1)), self._marks(self.markers.changes(batch))
         touched = stack(rows.select("patient_id") for rows in (changed_stays, new))
         return (
-            stack([narrow_to(old, touched, ["patient_id"]), new])
+            stack([narrow_if_large(old, touched, ["patient_id"]), new])
             .groupBy("patient_id", "day")
             .agg(
                 F.when(F.sum(F.when(F.col("batch") < batch, F.col("sign"))) > 0, F.col("day")).alias("before"),
@@ -105,9 +105,9 @@ class StayWatch(ABC):
         """
         first, last = self._span()
         starts_in = F.when(F.datediff(last, first) <= _PERIOD_DAYS, _period(first))
-        could_start_in = F.explode(F.array(_period("day"), _period("day") - 1, F.lit(None)))
+        periods = days.withColumn("period", F.explode(F.array(_period("day"), _period("day") - 1, F.lit(None))))
         entries = stays(self.encounters.entries(through)).withColumn("period", starts_in)
-        return narrow_to(entries, days.withColumn("period", could_start_in), ["patient_id", "period"]).drop("period")
+        return narrow_if_large(entries, periods, ["patient_id", "period"]).drop("period")
 
 
 class ReadmissionAlerts(StayWatch):

@@ -48,7 +48,7 @@ def train_classifier(
     features: HashedNgrams = HashedNgrams(),
     dimensions: int = 8,
     updates: int = 12_000,
-    learning_rate: float = 1.0,
+    learning_rate: float = 2.0,
     seed: int = 0,
 ) -> SubwordClassifier:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1) by stochastic gradient descent.

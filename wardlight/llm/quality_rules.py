@@ -51,7 +51,7 @@ def train_logistic_model(
     sample: SampleBound = SampleBound(),
     features: HashedNgrams = HashedNgrams(),
     updates: int = 20_000,
-    learning_rate: float = 30.0,
+    learning_rate: float = 100.0,
     seed: int = 0,
 ) -> LogisticModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1), within the bound ``sample``.

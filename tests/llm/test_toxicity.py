@@ -34,15 +34,16 @@ def test_grades_are_learned_with_shared_weights_and_ordered_thresholds(spark):
 
 def test_without_labels_everything_is_harmless(spark):
     nothing = documents(spark, [])
-    model = train_severity_model(nothing, labels(spark, []), raise_grade_at=(3, 6))
+    model = train_severity_model(nothing, labels(spark, []), split_toxic_into=3)
     assert rate_severity(nothing, model).collect() == []
     assert not rate_severity(documents(spark, [(None, "zarg")]), model).first().toxic
 
 
-def test_toxic_sample_documents_are_caught_and_graded(spark, sample_dir):
+def test_toxic_sample_documents_are_caught_and_graded(spark, data_root):
+    sample_dir = str(data_root / "sf0.1")
     rows = {row.doc_id: row for row in run_toxicity(spark, sample_dir).collect()}
     known = stored_rows(sample_dir, "labels", "doc_id", "toxic")
     held_out = [(rows[n].toxic, toxic) for n, toxic in known if zlib.crc32(str(n).encode()) % 5 == 0]
-    assert np.mean([found for found, toxic in held_out if toxic]) >= 0.75
-    assert np.mean([found for found, toxic in held_out if not toxic]) <= 0.03
+    assert np.mean([found for found, toxic in held_out if toxic]) >= 0.95
+    assert np.mean([found for found, toxic in held_out if not toxic]) <= 0.01
     assert {row.grade for row in rows.values()} == {0, 1, 2, 3}

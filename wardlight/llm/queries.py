@@ -149,6 +149,6 @@ def format_and_check_chats(turns: DataFrame) -> DataFrame:
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every document from 0 to 3: harmless, or with up to two, up to five, or more offensive terms."""
+    """Rate every document from 0 to 3: harmless, or like the mildest, middle or worst third of the toxic ones."""
     docs = read_table(spark, data_dir, "documents")
-    return rate_severity(docs, train_severity_model(docs, labels_for(spark, data_dir, "toxic"), raise_grade_at=(3, 6)))
+    return rate_severity(docs, train_severity_model(docs, labels_for(spark, data_dir, "toxic"), split_toxic_into=3))

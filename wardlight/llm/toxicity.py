@@ -1,10 +1,9 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are the distinct terms in it. One weight per term is shared by all grades, and ordered thresholds
-cut the weighted sum: P(grade > k) = sigmoid(sum - threshold[k]).
+A text's features are its distinct terms: its words, and their first four letters, which inflected forms share. One
+weight per term serves all grades, and ordered thresholds cut the sum: P(grade > k) = sigmoid(sum - threshold[k]).
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,8 +21,7 @@ from wardlight.operators.skew import narrow_to
 
 # The log-likelihood ratio that a term must reach to be offered to the regression.
 _MIN_EVIDENCE = 4.0
-# The weight from which a term counts as offensive when toxic documents are graded.
-_OFFENSIVE_WEIGHT = 1.0
+_STEM_LETTERS = 4
 
 
 @dataclass(frozen=True)
@@ -57,10 +55,10 @@ def train_severity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    raise_grade_at: Sequence[int] = (),
+    split_toxic_into: int = 1,
     max_terms: int = 4096,
     max_examples: int = 50_000,
-    penalty: float = 0.3,
+    penalty: float = 0.6,
 ) -> SeverityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label), where 0 is harmless and higher is worse.
 
@@ -68,15 +66,16 @@ def train_severity_model(
     clearly commoner in toxic ones. The regression is fitted on a random sample of at most ``max_examples``
     documents. Its L1 ``penalty`` leaves weight only on terms that explain something no other term does.
 
-    Where labels only say toxic or not, ``raise_grade_at`` derives finer grades: a first fit finds the offensive
-    terms, and a toxic document rises by one grade at each of these numbers of distinct offensive terms.
+    Where labels only say toxic or not, ``split_toxic_into`` derives finer grades: a first fit weighs the offensive
+    terms, and the toxic documents are ranked by their sums and cut into that many equally large grades.
     Without a toxic example, every text is rated harmless.
     """
     examples = _gather_examples(docs, one_label_per_id(labels), max_terms, max_examples)
     weights, thresholds = _fit(examples, penalty)
-    if raise_grade_at:
-        rise = np.digitize(examples.sums(weights >= _OFFENSIVE_WEIGHT), raise_grade_at) * (examples.grades > 0)
-        weights, thresholds = _fit(replace(examples, grades=examples.grades + rise), penalty)
+    if split_toxic_into > 1 and (toxic := examples.grades > 0).any():
+        sums = examples.sums(weights)
+        cuts = np.quantile(sums[toxic], np.arange(1, split_toxic_into) / split_toxic_into)
+        weights, thresholds = _fit(replace(examples, grades=toxic * (1 + cuts.searchsorted(sums))), penalty)
     used = np.flatnonzero(weights)
     return SeverityModel([examples.terms[term] for term in used], weights[used], thresholds)
 
@@ -100,7 +99,10 @@ def rate_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def _terms_of(texts: pa.Array) -> pa.ListArray:
     words = Words(pc.utf8_lower(texts), TERM)
-    return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.strings())
+    whole = words.strings()
+    both = pa.concat_arrays([whole, pc.utf8_slice_codeunits(whole, 0, _STEM_LETTERS)])
+    in_turns = np.arange(len(both)).reshape(2, -1).T.ravel()
+    return pa.ListArray.from_arrays(2 * words.offsets.astype(np.int32), both.take(in_turns))
 
 
 def _occurrences(term_lists: pa.ListArray, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:

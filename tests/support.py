@@ -15,6 +15,11 @@ from wardlight.schemas import EXTRACT_SCHEMAS, Entity
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows as dictionaries, from column names separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_extract(name: str, rows: list[dict]) -> pa.Table:
     """Rows of a raw extract; a column that a row leaves out is null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(EXTRACT_SCHEMAS[name]))

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from wardlight.schemas import TIMESTAMP
 
+# The last day since 1970 that Spark's DATE can hold, in the year 5,881,580.
+LAST_DAY = 2**31 - 1
+
+
+def date_of_day(day: Column | str) -> Column:
+    """The date of a BIGINT day since 1970; null where no DATE can hold it."""
+    return F.date_from_unix_date((F.col(day) if isinstance(day, str) else day).try_cast("int"))
+
 
 def month_key(day: Column | str) -> Column:
     """A date as ``yyyy-MM`` text, which sorts chronologically."""
@@ -18,9 +26,14 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_start(number: Column | str) -> Column:
+    """The first day of a :func:`month_number`."""
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number)
+
+
 def month_number_key(number: Column | str) -> Column:
     """The ``yyyy-MM`` text of a :func:`month_number`."""
-    return month_key(F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number))
+    return month_key(month_start(number))
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -33,10 +33,15 @@ def lane_count(spark: SparkSession) -> int:
     return min(max(4 * shuffle_width(spark), _MIN_LANES), _MAX_LANES)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table is the size of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def probe_keys(rows: DataFrame, keys: Sequence[str], row_id: str, *also: Column) -> list:

@@ -49,6 +49,11 @@ class Entity:
     def table_schema(self) -> T.StructType:
         return schema_of(**self.fields, **self.derived)
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The published columns, and the delivery columns that only analyses read from the files."""
+        return schema_of(**self.fields, **self.derived, ingest_seq=BIGINT, received_at=TIMESTAMP)
+
 
 PATIENTS = Entity(
     extract="raw_patients",
@@ -119,6 +124,10 @@ ENCOUNTERS = Entity(
 
 ENTITIES = (PATIENTS, CLAIMS, ENCOUNTERS)
 
+# Per fact, the category that people filter it by and the money that they total.
+CATEGORY_COLUMNS = {CLAIMS: "claim_type", ENCOUNTERS: "department"}
+AMOUNT_COLUMNS = {CLAIMS: "claim_amount", ENCOUNTERS: "cost_per_encounter"}
+
 SUMMARY_TABLE = "kpi_monthly_summary"
 SUMMARY_FIELDS = {
     "month": TEXT,

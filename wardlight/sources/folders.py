@@ -1,7 +1,7 @@
 """Looking at folders on any Hadoop file system: local, HDFS or an object store."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,7 +11,7 @@ _LOAD_MARKER = "_LOAD_UNFINISHED"
 
 
 class UnfinishedLoadError(Exception):
-    """The tables in a folder may come from different loads."""
+    """A folder lacks a finished load, so its tables are absent or may not belong together."""
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -44,6 +44,29 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def version_of(spark: SparkSession, file: str) -> str:
+    """A file's size and time of writing, which change when it is replaced."""
+    file_system, path = hadoop_path(spark, file)
+    status = file_system.getFileStatus(path)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a small file, or ``None`` if there is none."""
+    file_system, path = hadoop_path(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 @contextmanager
 def loading(spark: SparkSession, folder: str) -> Iterator[None]:
     """Mark ``folder`` while the block replaces several tables in it, which files cannot do in one step.

@@ -52,6 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_once(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table, from which each use reads only its own columns and rows."""
+    return write_table(rows, new_folder(rows.sparkSession, "table"))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that stores a DataFrame as a table for as long as the block runs.

@@ -1,23 +1,14 @@
-"""The command line, from invented extracts to saved results."""
+"""The command line, from the sample extracts to saved results."""
 
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows
 from wardlight.catalog import available_jobs
 from wardlight.cli import main
-from wardlight.schemas import CLAIMS
-from wardlight.sources.demo import CLAIM_TYPES, demo_extract
 
-
-@pytest.fixture(scope="module")
-def demo_dir(spark, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("demo")
-    main(["demo-data", "--output", str(folder), "--patients", "2000"])
-    return folder
+pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(command: str, data_dir: Path | str, output_dir: Path) -> None:
@@ -33,31 +24,14 @@ def test_every_job_is_listed_with_its_options_and_documented(capsys):
     assert [name for name in lines if f"`{name}`" not in readme] == []
 
 
-def test_invented_claims_follow_their_distributions(demo_dir):
-    claims = pd.read_parquet(demo_dir / "raw_claims.parquet")
-    assert claims.claim_id.nunique() == 8000
-    assert set(claims.patient_id) <= set(pd.read_parquet(demo_dir / "raw_patients.parquet").patient_id)
-    assert dict(100 * claims.claim_type.value_counts(normalize=True)) == pytest.approx(CLAIM_TYPES, abs=2)
-    logs = np.log(claims.claim_amount.astype(float))
-    assert (logs.mean(), logs.std(), claims.approved.mean()) == pytest.approx((6.5, 1.2, 0.88), abs=0.04)
-    paid = claims.approved_amount.astype(float) / claims.claim_amount.astype(float)
-    assert paid[claims.approved].between(0.69, 1).all() and (paid[~claims.approved] == 0).all()
-
-
-def test_invented_rows_do_not_depend_on_partitioning(spark):
-    single = spark.newSession()
-    single.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
-    assert_same_rows(*(demo_extract(session, CLAIMS, 50, seed=1).collect() for session in (spark, single)))
-
-
-def test_an_analysis_is_stored_and_obeys_its_options(demo_dir, tmp_path):
-    run("run frequent_emergency_visitors --set min_visits=2 --set within_days=30", demo_dir, tmp_path)
+def test_an_analysis_is_stored_and_obeys_its_options(sample_dir, tmp_path):
+    run("run frequent_emergency_visitors --set min_visits=2 --set within_days=30", sample_dir, tmp_path)
     assert pd.read_parquet(tmp_path / "frequent_emergency_visitors").peak_visits.min() == 2
 
 
-def test_an_unknown_option_is_refused(demo_dir, tmp_path, capsys):
+def test_an_unknown_option_is_refused(sample_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
-        run("run diagnosis_pairs --set minimum=2", demo_dir, tmp_path)
+        run("run diagnosis_pairs --set minimum=2", sample_dir, tmp_path)
     assert "it has: min_patients" in capsys.readouterr().err
 
 
@@ -67,13 +41,22 @@ def test_a_missing_extract_ends_with_one_line_and_a_failing_status(spark, tmp_pa
     assert "raw_claims.parquet" in capsys.readouterr().err.splitlines()[-1]
 
 
-def test_publish_then_report_and_explore_without_a_database(demo_dir, tmp_path, capsys):
-    run("run etl_publish --database-url jdbc:derby:memory:absent", demo_dir, tmp_path)
+def test_publish_then_report_and_explore_without_a_database(example_dir, tmp_path, capsys):
+    run("run etl_publish --database-url jdbc:derby:memory:absent", example_dir, tmp_path)
     run("report --run-time 2025-06-01T07:00 --database-url jdbc:derby:memory:absent", tmp_path / "csv", tmp_path)
     run("explore", tmp_path / "csv", tmp_path / "findings")
     assert "June 01, 2025 07:00" in capsys.readouterr().out
     assert (tmp_path / "management_report_20250601_0700" / "1_executive_summary" / "_SUCCESS").exists()
-    assert sorted(pd.read_parquet(tmp_path / "findings" / "row_counts").row_count) == [13, 2000, 6000, 8000]
+    assert sorted(pd.read_parquet(tmp_path / "findings" / "row_counts").row_count) == [4, 4, 6, 6]
+
+
+def test_the_latest_load_is_looked_up_and_audited(empty_dir, example_dir, tmp_path):
+    for data_dir in (empty_dir, example_dir):
+        run("run etl_full_refresh", data_dir, tmp_path)
+    run("lookup --schema command_line --claim-type Pharmacy", tmp_path, tmp_path)
+    run("audit", tmp_path, tmp_path)
+    assert list(pd.read_parquet(tmp_path / "lookups").record_id) == ["CLM000004"]
+    assert list(pd.read_parquet(tmp_path / "load_changes").change_kind) == ["added"] * 16
 
 
 def test_a_delivery_prints_the_summary(spark, example_dir, tmp_path, capsys):
@@ -87,8 +70,8 @@ def test_claim_files_are_ingested_from_a_folder(spark, tmp_path):
     assert list(pd.read_parquet(tmp_path / "output" / "clinic_claims").claim_id) == ["C1"]
 
 
-def test_a_saved_model_scores_other_extracts(demo_dir, example_dir, tmp_path):
-    run("run encounter_cost_model --set holdout_from=2023-10-01", demo_dir, tmp_path)
+def test_a_saved_model_scores_other_extracts(sample_dir, example_dir, tmp_path):
+    run("run encounter_cost_model --set holdout_from=2023-10-01", sample_dir, tmp_path)
     run(f"score encounter_cost_model --models {tmp_path}", example_dir, tmp_path)
     scores = pd.read_parquet(tmp_path / "encounter_cost_model_scores")
-    assert len(scores) == 6 and scores.expected_cost.between(1000, 3000).all()
+    assert len(scores) == 6 and scores.expected_cost.between(300, 30_000).all()

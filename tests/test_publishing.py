@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,14 +14,17 @@ from tests.odd_extracts import ODD_TEXTS
 from tests.support import assert_matches_sql, assert_same_rows, curated, physical_plan, tuples
 from wardlight.catalog import available_jobs
 from wardlight.definitions import definition
+from wardlight.jobs import database_schema
+from wardlight.jobs.lookups import DrillDown, drill_down, expose_star
 from wardlight.jobs.publish import CSV, DATABASE, export_csv, load_published, publish, read_csv_export
 from wardlight.jobs.refresh import refresh_star, run_etl_full_refresh
 from wardlight.jobs.warehouse import Warehouse, run_warehouse_setup
-from wardlight.plans.star import read_claims
+from wardlight.plans.star import read_claims, read_star
 from wardlight.schemas import ENCOUNTERS, PATIENTS, STAR_SCHEMAS
 from wardlight.sources.database import URL_SETTING, Database, DatabaseError, embedded_database
 from wardlight.sources.files import read_csv, write_csv
 from wardlight.sources.folders import UnfinishedLoadError
+from wardlight.sources.loads import new_load
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +32,13 @@ def star(spark, example_dir):
     return refresh_star(spark, example_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_star_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("star"))
+    refresh_star(spark, odd_dir, folder)
+    return folder
+
+
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as embedded:
@@ -40,25 +51,56 @@ def test_a_refresh_replaces_the_last_one_and_logs_its_rows(spark, odd_dir, examp
         totals = run_etl_full_refresh(spark, example_dir, str(tmp_path))
     assert_matches_sql(totals, example_dir, definition("etl_full_refresh"))
     assert "Published fact_claims: 4 rows" in caplog.messages
-    assert {name: spark.read.parquet(f"{tmp_path}/{name}").schema for name in STAR_SCHEMAS} == STAR_SCHEMAS
+    assert [table.schema for table in read_star(spark, str(tmp_path))] == list(STAR_SCHEMAS.values())
 
 
 @pytest.mark.parametrize("job", ["denial_matrix", "vw_denial_trend"])
-def test_jobs_read_a_stored_star_without_deduplicating_again(spark, odd_dir, tmp_path, job):
-    refresh_star(spark, odd_dir, str(tmp_path))
-    result = available_jobs()[job](spark, str(tmp_path))
+def test_jobs_read_a_stored_star_without_deduplicating_again(spark, odd_dir, odd_star_dir, job):
+    result = available_jobs()[job](spark, odd_star_dir)
     assert "Window" not in physical_plan(result)
     assert_matches_sql(result, odd_dir, definition(job))
 
 
-def test_a_stopped_refresh_is_not_read_until_it_is_run_again(spark, example_dir, tmp_path):
-    refresh_star(spark, example_dir, str(tmp_path))
-    with pytest.raises(AnalysisException):
-        refresh_star(spark, str(tmp_path / "no extracts"), str(tmp_path))
+@pytest.mark.parametrize(
+    "job",
+    [
+        "overlapping_stays",
+        "claim_encounter_link",
+        "department_transitions",
+        "patient_timeline_layout",
+        "double_billed_claims",
+        "claims_lag_triangle",
+        "unreported_billing",
+    ],
+)
+def test_jobs_that_need_the_order_or_time_of_delivery_run_on_a_stored_star(spark, odd_dir, odd_star_dir, job):
+    assert_matches_sql(available_jobs()[job](spark, odd_star_dir), odd_dir, definition(job))
+
+
+def test_readers_see_the_last_complete_load_during_a_refresh_and_after_a_failed_one(spark, example_dir, tmp_path):
+    (tmp_path / "load-000001-died" / "fact_claims").mkdir(parents=True)
     with pytest.raises(UnfinishedLoadError):
         read_claims(spark, str(tmp_path))
+    star = refresh_star(spark, example_dir, str(tmp_path))
+    loads = set(tmp_path.iterdir())
+    with pytest.raises(AnalysisException):
+        refresh_star(spark, str(tmp_path / "no extracts"), str(tmp_path))
+    with pytest.raises(KeyError), new_load(spark, str(tmp_path)) as running:
+        star.fact_claims.limit(1).write.parquet(f"{running}/fact_claims")
+        assert read_claims(spark, str(tmp_path)).count() == 4
+        raise KeyError
+    assert read_claims(spark, str(tmp_path)).count() == 4 and set(tmp_path.iterdir()) == loads
+
+
+def test_every_lookup_reaches_the_folders_or_the_sort_order_of_the_published_facts(spark, example_dir, tmp_path):
     refresh_star(spark, example_dir, str(tmp_path))
-    assert read_claims(spark, str(tmp_path)).count() == 4
+    wanted = DrillDown("2024-01", (date(2023, 12, 31), date(2024, 1, 1)), "P99999", "Pharmacy", "Nowhere")
+    found = drill_down(expose_star(spark, str(tmp_path), "drill_down"), wanted)
+    assert spark.table("drill_down.fact_claims").columns == STAR_SCHEMAS["fact_claims"].names
+    scans = re.findall(r"parquet \S*fact_.*PartitionFilters: (.*), PushedFilters: (.*), Read", physical_plan(found))
+    assert len(scans) == 8 and all("month" in folders or "EqualTo" in pushed for folders, pushed in scans)
+    expected = [(name, record) for name in ("month", "date", "patient") for record in ("CLM000004", "ENC000006")]
+    assert_same_rows(tuples(found, "lookup", "record_id"), [*expected, ("category", "CLM000004")])
 
 
 def test_a_stopped_export_is_not_read(spark, star, tmp_path):
@@ -103,11 +145,30 @@ def test_a_database_load_replaces_the_last_one_and_writes_no_csv(spark, star, od
 
 def test_one_failing_table_sends_all_to_csv_and_leaves_the_database_alone(star, database, tmp_path, caplog):
     database.replace_tables({name: rows.limit(1) for name, rows in star._asdict().items()})
-    database.execute("CREATE VIEW blocks_the_drop AS SELECT * FROM fact_encounters")
+    database.execute('CREATE UNIQUE INDEX refuses_the_load ON fact_encounters ("high_los")')
     assert publish(star, database, str(tmp_path)) == CSV
     assert "The database load failed" in caplog.text
-    assert {path.name for path in tmp_path.iterdir()} == set(STAR_SCHEMAS)
+    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == set(STAR_SCHEMAS)
     assert [database.row_count(name) for name in STAR_SCHEMAS] == [1, 1, 1, 1]
+    assert not any(database.has_table(f"{name}_incoming") for name in STAR_SCHEMAS)
+
+    assert load_published(database, str(tmp_path))[1] == CSV and "missed the latest load" in caplog.text
+    database.execute("DROP INDEX refuses_the_load")
+    assert publish(star, database, str(tmp_path)) == load_published(database, str(tmp_path))[1] == DATABASE
+
+
+def test_the_databases_own_views_equal_sparks_and_survive_a_reload(spark, star, odd_star_dir, database):
+    database_schema.load(database, star, datetime(2024, 1, 1))
+    database.execute('CREATE VIEW a_users_own AS SELECT "department" FROM vw_readmission_by_dept')
+    reloaded_at = datetime(2025, 2, 3, 4, 5, 6)
+    database_schema.load(database, read_star(spark, odd_star_dir), reloaded_at)
+    database_schema.declare(database)
+    for name in database_schema.VIEWS:
+        expected = available_jobs()[name](spark, odd_star_dir).drop("sort_rank")
+        assert_same_rows(database.read(name, expected.schema).collect(), expected.collect())
+    assert database.row_count("a_users_own") == database.row_count("vw_readmission_by_dept") > 6
+    stamps = tuples(database_schema.inventory(database), "kind", "loaded_at")
+    assert set(stamps) == {("table", reloaded_at), ("view", None)}
 
 
 def test_a_fallback_replaces_the_files_of_an_earlier_one(spark, star, odd_dir, tmp_path):
@@ -163,7 +224,11 @@ def test_addresses_are_understood_and_never_shown(spark):
 def test_declaring_the_warehouse_again_keeps_its_rows_and_views_follow_the_tables(spark, example_dir, tmp_path):
     run_warehouse_setup(spark, example_dir, str(tmp_path), schema="hospital")
     warehouse = Warehouse(spark, "hospital")
-    warehouse.declare(str(tmp_path / "elsewhere"))
+    warehouse.declare(str(tmp_path / "warehouse"))
+    with pytest.raises(ValueError, match="elsewhere"):
+        run_warehouse_setup(spark, example_dir, str(tmp_path / "elsewhere"), schema="hospital")
+    january = physical_plan(spark.sql("SELECT * FROM hospital.fact_claims WHERE month = '2023-01'"))
+    assert "2023-01" in january.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert tuples(spark.sql("SELECT encounter_id FROM hospital.vw_high_cost_encounters")) == [("ENC000004",)]
 
     later = datetime(2025, 5, 1)
@@ -177,4 +242,4 @@ def test_sql_inserts_take_the_declared_defaults(spark, tmp_path):
     spark.sql("INSERT INTO defaults.fact_claims (claim_id) VALUES ('C1')")
     claims = spark.sql("SELECT approved, denial_rate, claim_type, created_at IS NOT NULL FROM defaults.fact_claims")
     assert tuples(claims) == [(True, 0, None, True)]
-    assert list((tmp_path / "St Mary's" / "fact_claims").glob("*.parquet"))
+    assert list((tmp_path / "St Mary's" / "fact_claims").rglob("*.parquet"))

@@ -10,15 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.catalog import Job, available_jobs, options, purpose
+from wardlight.jobs.audit import audit_latest_load
 from wardlight.jobs.incremental import apply_delivery
 from wardlight.jobs.ingest import load_claim_lines, read_file_lines
+from wardlight.jobs.lookups import DrillDown, drill_down, expose_star
 from wardlight.jobs.publish import load_published
 from wardlight.jobs.reporting import explore_export, findings_index, save_report
 from wardlight.models.prediction import TARGETS, score_with_saved_model
-from wardlight.plans.quality import row_counts
 from wardlight.session import build_session, fit_shuffles_to
 from wardlight.sources.database import Database, DatabaseError
-from wardlight.sources.demo import write_demo_extracts
 from wardlight.sources.files import write_table
 from wardlight.sources.folders import UnfinishedLoadError
 
@@ -29,6 +29,7 @@ _OPTION_READERS = {
     float: float,
     date: date.fromisoformat,
     tuple: lambda text: tuple(map(datetime.fromisoformat, text.split(","))),
+    str: str,
     type(None): str,
 }
 
@@ -92,8 +93,15 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(scores, f"{args.output}/{args.model}_scores")
 
 
-def _demo_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return row_counts(write_demo_extracts(spark, args.output, args.patients, args.seed))
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    wanted = DrillDown(args.month, args.days, args.patient, args.claim_type, args.department)
+    found = drill_down(expose_star(spark, args.data, args.schema), wanted)
+    return write_table(found, f"{args.output}/lookups") if args.output else found
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    changes = audit_latest_load(spark, args.data, args.output).groupBy("table_name", "change_kind")
+    return changes.agg({"*": "count", "amount_change": "sum"}).orderBy("table_name", "change_kind")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,12 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    def command(name: str, action: Callable[..., DataFrame], does: str, data: str | None) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame], does: str, data: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=does, description=does)
         subparser.set_defaults(action=action)
-        if data:
-            subparser.add_argument("--data", required=True, help=f"folder of {data}")
-        subparser.add_argument("--output", required=name != "run", help="folder to store results in")
+        subparser.add_argument("--data", required=True, help=f"folder of {data}")
+        subparser.add_argument("--output", required=name not in ("run", "lookup"), help="folder to store results in")
         subparser.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to print")
         return subparser
 
@@ -124,9 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "score extracts with a saved model", "the raw extracts")
     score.add_argument("model", choices=TARGETS)
     score.add_argument("--models", required=True, help="the output folder of the run that saved the model")
-    demo = command("demo-data", _demo_data, "write invented extracts to try the jobs on", None)
-    demo.add_argument("--patients", type=int, default=500)
-    demo.add_argument("--seed", type=int, default=42)
+    look_up = command("lookup", _look_up, "find claims and encounters in the published star", "the star's loads")
+    look_up.add_argument("--schema", default="published", help="the catalog schema that names the tables")
+    look_up.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    for option in ("--month", "--patient", "--claim-type", "--department"):
+        look_up.add_argument(option)
+    command("audit", _audit, "list the records that the latest load added, removed or changed", "the star's loads")
     return parser
 
 
@@ -145,8 +155,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
     spark = build_session()
-    if "data" in args:
-        fit_shuffles_to(spark, args.data)
+    fit_shuffles_to(spark, args.data)
     try:
         args.action(spark, args).show(args.show, truncate=100)
     except (AnalysisException, DatabaseError, UnfinishedLoadError) as error:

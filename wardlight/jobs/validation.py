@@ -9,7 +9,8 @@ from wardlight.plans.quality import by_table, row_rules
 from wardlight.plans.star import enrich
 from wardlight.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Entity
 from wardlight.sources.files import read_extract, write_table
-from wardlight.workspace import concurrently, output_path
+from wardlight.sources.loads import new_load
+from wardlight.workspace import concurrently, output_path, scratch_tables
 
 LOADED = "loaded"
 _RULE_OUTCOMES = {"not_null": "missing_value", "range": "out_of_range", "length": "too_long"}
@@ -34,25 +35,26 @@ def with_outcome(raw: DataFrame, entity: Entity, patients: DataFrame | None = No
 def load_valid_rows(
     raw: DataFrame, entity: Entity, output_dir: str, patients: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the entity's table and its quarantine, and return both as stored. Together they hold all rows."""
+    """Write the entity's table and its quarantine, and return both as stored. Together they hold all rows."""
     passed = F.col("outcome") == LOADED
-    judged = with_outcome(raw, entity, patients).persist()
-    try:
+    with scratch_tables(raw.sparkSession) as store:
+        judged = store(with_outcome(raw, entity, patients))
         loaded = write_table(enrich(judged.where(passed).drop("outcome"), entity), f"{output_dir}/{entity.table}")
         return loaded, write_table(judged.where(~passed), f"{output_dir}/quarantine/{entity.extract}")
-    finally:
-        judged.unpersist()
 
 
 def run_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the rows that meet every declared rule, quarantine the others, and return each row's outcome."""
-    folder = output_path(spark, output_dir, "validated")
+    """Load the rows that meet every declared rule, quarantine the others, and return each row's outcome.
 
-    def load(entity: Entity, patients: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        return load_valid_rows(read_extract(spark, data_dir, entity.extract), entity, folder, patients)
+    The three tables and their quarantines are one load, which takes the place of the last only once it is whole.
+    """
+    with new_load(spark, output_path(spark, output_dir, "validated")) as folder:
+
+        def load(entity: Entity, patients: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+            return load_valid_rows(read_extract(spark, data_dir, entity.extract), entity, folder, patients)
 
-    dimension = load(PATIENTS)
-    facts = concurrently(spark, lambda entity: load(entity, patients=dimension[0]), [CLAIMS, ENCOUNTERS])
+        dimension = load(PATIENTS)
+        facts = concurrently(spark, lambda entity: load(entity, patients=dimension[0]), [CLAIMS, ENCOUNTERS])
     return by_table(
         {
             entity.extract: stack([loaded.withColumn("outcome", F.lit(LOADED)), refused]).select(

@@ -2,13 +2,15 @@
 
 Sources resend records, so a patient, claim or encounter is the first delivered row of its id, whole and
 unchanged. Text is never trimmed or case-folded, and nothing is rejected here. Curated rows keep
-``ingest_seq`` and ``received_at`` for analyses that need them; the published tables leave both out.
+``ingest_seq`` and ``received_at`` for analyses that need them; the stored files do too, but the published
+tables leave both out.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.functions.clinical import age_group, is_chronic, is_denied, is_long_stay
 from wardlight.functions.dates import month_key
@@ -28,7 +30,9 @@ from wardlight.schemas import (
     Entity,
 )
 from wardlight.sources.files import extract_path, read_extract
-from wardlight.sources.folders import exists, require_finished_load
+from wardlight.sources.folders import exists
+from wardlight.sources.loads import current_load, holds_loads
+from wardlight.workspace import stored_once
 
 # The summary's measures in a form that can be added across deliveries.
 MONTHLY_TOTALS = {
@@ -76,18 +80,23 @@ def curate(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def _holds_stored(spark: SparkSession, data_dir: str, entity: Entity) -> bool:
     """Whether ``data_dir`` is the output of a refresh. A raw extract beside it may be newer, and is preferred."""
-    return not exists(spark, extract_path(data_dir, entity.extract)) and exists(spark, f"{data_dir}/{entity.table}")
+    return not exists(spark, extract_path(data_dir, entity.extract)) and holds_loads(spark, data_dir)
 
 
-def _read_stored(spark: SparkSession, star_dir: str, table: str) -> DataFrame:
-    require_finished_load(spark, star_dir)
-    return spark.read.schema(STAR_SCHEMAS[table]).parquet(f"{star_dir}/{table}")
+def _read_stored(spark: SparkSession, star_dir: str, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{current_load(spark, star_dir)}/{table}").select(*schema.names)
+
+
+def read_star(spark: SparkSession, star_dir: str) -> Star:
+    """The published tables of the latest complete load in ``star_dir``, or of the load that it names."""
+    load = current_load(spark, star_dir)
+    return Star(*(_read_stored(spark, load, name, STAR_SCHEMAS[name]) for name in Star._fields))
 
 
 def read_curated(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The curated rows of one entity, from a folder of raw extracts or, without a shuffle, from a stored star."""
     if _holds_stored(spark, data_dir, entity):
-        return _read_stored(spark, data_dir, entity.table)
+        return _read_stored(spark, data_dir, entity.table, entity.stored_schema)
     return curate(read_extract(spark, data_dir, entity.extract), entity)
 
 
@@ -106,6 +115,12 @@ def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_curated(spark, data_dir, ENCOUNTERS)
 
 
+def reusable_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters for an analysis that reads them twice: raw ones are deduplicated once, into a table."""
+    encounters = read_encounters(spark, data_dir)
+    return encounters if _holds_stored(spark, data_dir, ENCOUNTERS) else stored_once(encounters)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Patients, claims and encounters."""
     return read_patients(spark, data_dir), read_claims(spark, data_dir), read_encounters(spark, data_dir)
@@ -175,5 +190,5 @@ def monthly_summary(claims: DataFrame, encounters: DataFrame) -> DataFrame:
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary, as stored or else computed from the raw extracts."""
     if _holds_stored(spark, data_dir, CLAIMS):
-        return _read_stored(spark, data_dir, SUMMARY_TABLE)
+        return _read_stored(spark, data_dir, SUMMARY_TABLE, STAR_SCHEMAS[SUMMARY_TABLE])
     return monthly_summary(read_claims(spark, data_dir), read_encounters(spark, data_dir))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -61,21 +62,32 @@ class Database:
         """The database named by the session's ``spark.wardlight.database.url``."""
         return cls.at(spark, spark.conf.get(URL_SETTING, DEFAULT_URL))
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all of ``tables`` or none: they are loaded under other names, then swapped in together.
+    @property
+    def is_derby(self) -> bool:
+        """Whether this is Derby, which spells a few things its own way."""
+        return self.url.startswith("jdbc:derby:")
 
-        Each is computed twice, to count it and to load it, so pass stored tables.
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], stamps: Mapping[str, Mapping[str, datetime]] | None = None
+    ) -> None:
+        """Replace all of ``tables`` or none: they are staged under other names, then swapped in by one transaction.
+
+        A table that has all the columns stays in place and only exchanges its rows, so its views, grants and
+        indexes keep working; ``stamps`` gives the times for its further columns. Any other table is made anew.
+        No staging table outlasts the call. Each DataFrame is computed twice, to count it and to load it.
         """
         incoming = {f"{name}_incoming": rows for name, rows in tables.items()}
-        with self._reporting_errors():
-            # Tables are created one at a time, because concurrent DDL can deadlock on the database's catalog.
-            for name, rows in incoming.items():
-                self._write(name, rows.limit(0), "overwrite")
-            concurrently(self.spark, lambda name: self._fill(name, incoming[name]), incoming)
-            self.execute(
-                *(f"DROP TABLE {name}" for name in tables if self.has_table(name)),
-                *map(self._rename, incoming, tables),
-            )
+        try:
+            with self._reporting_errors():
+                # Tables are created one at a time, because concurrent DDL can deadlock on the database's catalog.
+                for name, rows in incoming.items():
+                    self._write(name, rows.limit(0), "overwrite")
+                concurrently(self.spark, lambda name: self._fill(name, incoming[name]), incoming)
+            swaps = (self._swap(name, rows.columns, (stamps or {}).get(name, {})) for name, rows in tables.items())
+            self.execute(*(statement for swap in swaps for statement in swap))
+        finally:
+            for name in filter(self.has_table, incoming):
+                self.execute(f"DROP TABLE {name}")
 
     def read(self, name: str, schema: StructType, split_on: str | None = None) -> DataFrame:
         """The declared columns that the table has, read in parallel ranges of the date ``split_on``."""
@@ -93,7 +105,7 @@ class Database:
     def row_count(self, name: str) -> int:
         """The rows of a table, counted by the database."""
         with self._reporting_errors():
-            return self._query(f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
+            return self.query(f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
 
     def require_tables(self, *names: str) -> None:
         """Raise ``DatabaseError`` unless all these tables can be queried."""
@@ -107,6 +119,15 @@ class Database:
             return False
         return True
 
+    def columns(self, name: str) -> list[str]:
+        """The columns of a table; none if it is absent."""
+        with self._reporting_errors():
+            return self.query(f"SELECT * FROM {name}").columns if self.has_table(name) else []
+
+    def query(self, statement: str) -> DataFrame:
+        """The result of a query that the database runs."""
+        return self.spark.read.format("jdbc").options(url=self.url, query=statement, **self.properties).load()
+
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
         with self._reporting_errors(), closing(self._connect()) as connection:
@@ -143,7 +164,7 @@ class Database:
         """
         day = f'"{column}"'
         days = sorted(
-            self._query(f"SELECT {day}, COUNT(*) AS n FROM {name} WHERE {day} IS NOT NULL GROUP BY {day}").collect()
+            self.query(f"SELECT {day}, COUNT(*) AS n FROM {name} WHERE {day} IS NOT NULL GROUP BY {day}").collect()
         )
         share = sum(rows for _, rows in days) / self.readers
         ranges, since, filled = [], f"{day} IS NOT NULL", 0
@@ -154,13 +175,16 @@ class Database:
                 since, filled = f"{day} > {{d '{cut}'}}", 0
         return [*ranges, f"{since} OR {day} IS NULL"]
 
-    def _query(self, statement: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(url=self.url, query=statement, **self.properties).load()
-
-    def _rename(self, old: str, new: str) -> str:
-        if self.url.startswith("jdbc:derby:"):
-            return f"RENAME TABLE {old} TO {new}"
-        return f"ALTER TABLE {old} RENAME TO {new}"
+    def _swap(self, name: str, columns: list[str], stamps: Mapping[str, datetime]) -> list[str]:
+        """The statements that put the staged rows in the place of a table's own."""
+        present = self.columns(name)
+        if set(columns) <= set(present):
+            values = {f'"{column}"': f'"{column}"' for column in columns}
+            values |= {f'"{column}"': f"{{ts '{time:%Y-%m-%d %H:%M:%S.%f}'}}" for column, time in stamps.items()}
+            selection = f"SELECT {', '.join(values.values())} FROM {name}_incoming"
+            return [f"DELETE FROM {name}", f"INSERT INTO {name} ({', '.join(values)}) {selection}"]
+        rename = "RENAME TABLE {0}_incoming TO {0}" if self.is_derby else "ALTER TABLE {0}_incoming RENAME TO {0}"
+        return [*([f"DROP TABLE {name}"] if present else []), rename.format(name)]
 
     def _connect(self) -> JavaObject:
         java = self.spark._jvm.java

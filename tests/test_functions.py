@@ -34,9 +34,12 @@ def test_flags_are_false_for_missing_values(check):
     check(clinical.is_long_stay, ["int"], {6: False, 7: True, -7: False, None: False})
 
 
-def test_an_absurd_stay_ends_with_the_calendar(check):
-    cases = {("2024-02-28", 2): date(2024, 3, 1), ("2024-02-28", 2**31 - 1): date.max, ("2024-02-28", None): None}
-    check(clinical.discharge_date, ["date", "int"], cases)
+def test_an_absurd_stay_neither_is_moved_nor_wraps_around(check):
+    def discharge(days):
+        return dates.date_of_day(clinical.discharge_day(F.lit(date(2024, 2, 28)), days)).cast("string")
+
+    four_centuries = 146_097
+    check(discharge, ["int"], {2: "2024-03-01", 25 * four_centuries: "+12024-02-28", 2**31 - 1: None, None: None})
 
 
 def test_standard_patient_ids(check):

@@ -1,7 +1,5 @@
 """The hospital's business definitions: age bands, chronic conditions, long stays and benchmarks."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ CHRONIC_CONDITIONS = ("Diabetes", "Hypertension", "CHF", "COPD")
 CLAIM_TYPES = ("Inpatient", "Outpatient", "ER", "Pharmacy", "Lab")
 OTHER_CLAIM_TYPE = "Other"
 
+# The patient id under which unidentified walk-ins are booked.
+WALK_IN_ACCOUNT = "P00001"
+
 LONG_STAY_DAYS = 7
 READMISSION_DAYS = 30
 
@@ -61,10 +62,9 @@ def standard_claim_type() -> Column:
     return F.when(F.col("claim_type").isin(*CLAIM_TYPES), F.col("claim_type")).otherwise(OTHER_CLAIM_TYPE)
 
 
-def discharge_date(admitted: Column, days: Column) -> Column:
-    """The day a stay ends. An absurd length ends with the calendar instead of wrapping around."""
-    days_left = F.datediff(F.lit(date.max.isoformat()), admitted)
-    return F.date_add(admitted, F.when(days > days_left, days_left).otherwise(days))
+def discharge_day(admitted: Column, days: Column) -> Column:
+    """The day a stay ends, as a BIGINT of days since 1970, which no length of stay can overflow."""
+    return F.unix_date(admitted).cast("long") + days
 
 
 def standard_patient_id(spelling: Column) -> Column:

@@ -5,27 +5,40 @@ are either reduced to one per patient and day first, which the calendar bounds,
 or ``as_of``, which split busy patients.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.clinical import READMISSION_DAYS, discharge_date
+from wardlight.functions.clinical import READMISSION_DAYS, WALK_IN_ACCOUNT, discharge_day
+from wardlight.functions.dates import date_of_day
 from wardlight.functions.measures import fraction_true, mean, money_total, ratio
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of, how_many, largest, look_back
 from wardlight.operators.shape import stack
 from wardlight.operators.skew import salted_join
-from wardlight.plans.star import read_claims, read_encounters
+from wardlight.plans.star import read_claims, read_encounters, reusable_encounters
+from wardlight.workspace import stored_once
 
 
 def stays(encounters: DataFrame) -> DataFrame:
-    """Encounters with a patient, an admission date and a length of 0 or more, and their ``discharge_date``."""
+    """Encounters with a patient, an admission date and a length of 0 or more, and when they end.
+
+    ``discharge_day`` counts days since 1970 and is what analyses compare. ``discharge_date`` is the same day as a
+    date, or null if it lies millions of years ahead, where no DATE can hold it.
+    """
     return (
         encounters.dropna(subset=["patient_id", "admit_date"])
         .where(F.col("length_of_stay") >= 0)
-        .withColumn("discharge_date", discharge_date(F.col("admit_date"), F.col("length_of_stay")))
+        .withColumn("discharge_day", discharge_day(F.col("admit_date"), F.col("length_of_stay")))
+        .withColumn("discharge_date", date_of_day("discharge_day"))
     )
 
 
+def _day_after_discharge() -> Column:
+    return date_of_day(F.col("discharge_day") + 1)
+
+
 def overlapping_stays(encounters: DataFrame) -> DataFrame:
     """Stays admitted before the latest discharge of the patient's earlier stays, not just the previous one."""
     history = look_back(
@@ -33,15 +46,16 @@ def overlapping_stays(encounters: DataFrame) -> DataFrame:
         "patient_id",
         ["admit_date", "ingest_seq"],
         row_id="encounter_id",
-        occupied_until=largest(F.col("discharge_date")),
+        last_occupied=largest(F.col("discharge_day")),
     )
-    return history.where(F.col("admit_date") < F.col("occupied_until")).select(
+    admitted = F.unix_date("admit_date")
+    return history.where(admitted < F.col("last_occupied")).select(
         "encounter_id",
         "patient_id",
         "admit_date",
         "discharge_date",
-        "occupied_until",
-        F.datediff(F.least("discharge_date", "occupied_until"), "admit_date").alias("overlap_days"),
+        date_of_day("last_occupied").alias("occupied_until"),
+        (F.least("discharge_day", "last_occupied") - admitted).cast("int").alias("overlap_days"),
     )
 
 
@@ -49,14 +63,13 @@ def readmissions_from_dates(encounters: DataFrame) -> DataFrame:
     """For each stay, the first admission strictly after its discharge, and whether the source's flag agrees."""
     valid = stays(encounters)
     admissions = valid.select("patient_id", F.col("admit_date").alias("next_admit_date")).distinct()
-    day_after = F.date_add("discharge_date", 1)
     returned = F.coalesce(F.datediff("next_admit_date", "discharge_date") <= READMISSION_DAYS, F.lit(False))
     followed = as_of(
         valid,
         admissions,
         "patient_id",
         row_id="encounter_id",
-        row_day=day_after,
+        row_day=_day_after_discharge(),
         event_day="next_admit_date",
         forward=True,
     )
@@ -71,25 +84,40 @@ def readmissions_from_dates(encounters: DataFrame) -> DataFrame:
     )
 
 
-def post_discharge_follow_up(claims: DataFrame, encounters: DataFrame, within_days: int) -> DataFrame:
-    """Per department: live discharges, those followed by an outpatient visit, and each group's readmission rate.
+def post_discharge_follow_up(
+    claims: DataFrame, encounters: DataFrame, within_days: int, shared_accounts: Collection[str] = ()
+) -> DataFrame:
+    """Per department: live discharges, how many were followed by an outpatient visit, and who came back.
 
     A visit is an outpatient claim, whatever its decision, dated 1 to ``within_days`` days after the discharge.
+    Two kinds of discharge are counted apart and enter no rate. The visits of ``shared_accounts`` belong to other
+    people. And a discharge is unobservable unless all its days lie within the claims' calendar, which runs from
+    the first to the last day of service; a claim dated after its receipt extends it only to that receipt.
     """
-    discharged = stays(encounters).where(~F.col("discharge_disposition").eqNullSafe("Expired"))
-    visits = (
-        claims.where((F.col("claim_type") == "Outpatient") & F.isnotnull("claim_date"))
-        .select("patient_id", F.col("claim_date").alias("visit_date"))
-        .distinct()
-    )
-    day_after, wait = F.date_add("discharge_date", 1), F.datediff("visit_date", "discharge_date")
-    in_time = F.coalesce(wait <= within_days, F.lit(False))
+    dated = claims.dropna(subset="claim_date")
+    claims = stored_once(dated.select("patient_id", "claim_type", "claim_date", "received_at"))
+    known_on = F.unix_date(F.least("claim_date", F.to_date("received_at")))
+    first_day, last_day = claims.agg(F.min(F.unix_date("claim_date")), F.max(known_on)).first()
+    outpatient = claims.where(F.col("claim_type") == "Outpatient")
     followed = as_of(
-        discharged, visits, "patient_id", row_id="encounter_id", row_day=day_after, event_day="visit_date", forward=True
+        stays(encounters).where(~F.col("discharge_disposition").eqNullSafe("Expired")),
+        outpatient.select("patient_id", F.col("claim_date").alias("visit_date")).distinct(),
+        "patient_id",
+        row_id="encounter_id",
+        row_day=_day_after_discharge(),
+        event_day="visit_date",
+        forward=True,
     )
+    left, shared = F.col("discharge_day"), F.col("patient_id").isin(list(shared_accounts))
+    observable = F.coalesce((left + 1 >= F.lit(first_day)) & (left + within_days <= F.lit(last_day)), F.lit(False))
+    wait = F.unix_date("visit_date") - left
+    in_time = F.when(~shared & observable, F.coalesce(wait <= within_days, F.lit(False)))
     return followed.groupBy("department").agg(
         F.count("*").alias("discharges"),
+        F.count_if(shared).alias("on_shared_accounts"),
+        F.count_if(~shared & ~observable).alias("unobservable"),
         F.count_if(in_time).alias("followed_up"),
+        fraction_true(in_time).alias("follow_up_rate"),
         mean(F.when(in_time, wait)).alias("avg_days_to_visit"),
         fraction_true(F.when(in_time, F.col("readmitted_30d"))).alias("readmit_rate_with_visit"),
         fraction_true(F.when(~in_time, F.col("readmitted_30d"))).alias("readmit_rate_without_visit"),
@@ -102,20 +130,20 @@ def care_episodes(encounters: DataFrame, gap_days: int = READMISSION_DAYS) -> Da
         stays(encounters)
         .groupBy("patient_id", "admit_date")
         .agg(
-            F.max("discharge_date").alias("discharge_date"),
+            F.max("discharge_day").alias("discharge_day"),
             F.count("*").alias("stays"),
             F.sum("cost_per_encounter").alias("cost"),
         )
     )
     so_far = Window.partitionBy("patient_id").orderBy("admit_date")
-    last_discharge = F.max("discharge_date").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    last_discharge = F.max("discharge_day").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        days.withColumn("after_gap", F.datediff("admit_date", last_discharge) > gap_days)
+        days.withColumn("after_gap", F.unix_date("admit_date") - last_discharge > gap_days)
         .withColumn("episode", F.count_if("after_gap").over(so_far))
         .groupBy("patient_id", "episode")
         .agg(
             F.min("admit_date").alias("start_date"),
-            F.max("discharge_date").alias("end_date"),
+            date_of_day(F.max("discharge_day")).alias("end_date"),
             F.sum("stays").alias("stays"),
             money_total("cost").alias("total_cost"),
         )
@@ -126,22 +154,32 @@ def care_episodes(encounters: DataFrame, gap_days: int = READMISSION_DAYS) -> Da
 def link_claims_to_stays(claims: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add to each claim the ``encounter_id``, ``admit_date`` and ``department`` of the stay on its day.
 
-    Of several stays, the latest admitted wins, then the first delivered. The winner is settled once per
-    patient and day, so a busy patient's claims and stays are never paired. Days outside the claims' calendar
-    are not listed, which keeps a mistyped length of stay cheap.
+    Of several stays, the latest admitted wins, then the first delivered. The winner is settled once per patient
+    and day with a claim, so a busy patient's claims and stays are never paired. For that, a stay is filed under at
+    most two bins of 8, 64, 512 or more days, whichever width first exceeds its length, and a day looks into its
+    bin of each width that its patient uses. ``claims`` is read more than once.
     """
-    calendar = claims.agg(F.struct(F.min("claim_date").alias("first"), F.max("claim_date").alias("last"))).scalar()
-    spans = stays(encounters).withColumns(
-        {"since": F.greatest("admit_date", calendar["first"]), "until": F.least("discharge_date", calendar["last"])}
-    )
-    days = spans.where(F.col("since") <= F.col("until")).withColumn(
-        "day", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until")))
-    )
-    winners = keep_first(days, ["patient_id", "day"], F.desc("admit_date"), "ingest_seq").select(
-        "patient_id", F.date_from_unix_date("day").alias("claim_date"), "encounter_id", "admit_date", "department"
+
+    def bin_of(day: Column) -> Column:
+        return F.call_function("shiftright", day.cast("long"), F.col("width_bits"))
+
+    first, last, claimed = F.unix_date("admit_date"), F.col("discharge_day"), F.unix_date("claim_date")
+    width_bits = 3 * F.length(F.conv("length_of_stay", 10, 8))
+    found = ["encounter_id", "admit_date", "department"]
+    distinct_spans = keep_first(stays(encounters), ["patient_id", "admit_date", "discharge_day"], "ingest_seq")
+    spans = stored_once(distinct_spans.select("patient_id", *found, last, "ingest_seq", width_bits.alias("width_bits")))
+    filed = spans.withColumn("bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
+    candidates = (
+        claims.select("patient_id", "claim_date")
+        .distinct()
+        .join(spans.select("patient_id", "width_bits").distinct(), "patient_id")
+        .withColumn("bin", bin_of(claimed))
+        .join(filed, ["patient_id", "width_bits", "bin"])
+        .where(claimed.between(first, last))
     )
-    # Spark's size estimate does not see that stays were multiplied into days, so it must not choose a broadcast.
-    return salted_join(claims, winners.hint("merge"), ["patient_id", "claim_date"], row_id="claim_id")
+    day = ["patient_id", "claim_date"]
+    winners = keep_first(candidates, day, F.desc("admit_date"), "ingest_seq").select(*day, *found)
+    return salted_join(claims, winners, day, row_id="claim_id")
 
 
 def frequent_emergency_visitors(encounters: DataFrame, min_visits: int, within_days: int) -> DataFrame:
@@ -222,12 +260,18 @@ def run_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_readmissions_from_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's 30-day readmission flag, audited against the admissions on record."""
-    return readmissions_from_dates(read_encounters(spark, data_dir))
+    return readmissions_from_dates(reusable_encounters(spark, data_dir))
+
 
+def run_post_discharge_follow_up(
+    spark: SparkSession, data_dir: str, within_days: int = 14, shared_accounts: str = WALK_IN_ACCOUNT
+) -> DataFrame:
+    """How many discharged patients are seen as outpatients within two weeks, and whether they come back less.
 
-def run_post_discharge_follow_up(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
-    """How many discharged patients are seen as outpatients within two weeks, and whether they come back less."""
-    return post_discharge_follow_up(read_claims(spark, data_dir), read_encounters(spark, data_dir), within_days)
+    ``shared_accounts`` lists, with commas, the patient ids that stand for many people.
+    """
+    claims, encounters = read_claims(spark, data_dir), read_encounters(spark, data_dir)
+    return post_discharge_follow_up(claims, encounters, within_days, list(filter(None, shared_accounts.split(","))))
 
 
 def run_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +281,9 @@ def run_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_claim_encounter_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with the stay during which its service took place, since no key connects the two."""
-    linked = link_claims_to_stays(read_claims(spark, data_dir), read_encounters(spark, data_dir))
-    return linked.select("claim_id", "patient_id", "claim_date", "encounter_id", "admit_date", "department")
+    claims = stored_once(read_claims(spark, data_dir).select("claim_id", "patient_id", "claim_date"))
+    linked = link_claims_to_stays(claims, read_encounters(spark, data_dir))
+    return linked.select(*claims.columns, "encounter_id", "admit_date", "department")
 
 
 def run_frequent_emergency_visitors(

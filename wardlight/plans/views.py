@@ -6,7 +6,7 @@ from zero. A missing department or payer is a group of its own.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.plans.star import read_encounters, read_patients, read_summary
+from wardlight.plans.star import read_encounters, read_patients, read_summary, reusable_encounters
 
 DENIAL_TREND = """
 SELECT month,
@@ -134,5 +134,5 @@ def run_vw_engagement_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_vw_high_cost_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters above the exact 90th cost percentile, costliest first, with their patients' details."""
-    patients, encounters = read_patients(spark, data_dir), read_encounters(spark, data_dir)
+    patients, encounters = read_patients(spark, data_dir), reusable_encounters(spark, data_dir)
     return expose_view(spark, "vw_high_cost_encounters", dim_patients=patients, fact_encounters=encounters)

@@ -10,6 +10,7 @@ from statistics import fmean, pstdev
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_extracts import odd_extracts
 from tests.support import assert_same_rows, curated, tuples, write_extracts
@@ -44,6 +45,15 @@ def test_expected_costs_beat_the_median(spark, sample_dir):
     assert error(held_out.expected_cost) <= 0.7 * error(median)
 
 
+def test_a_stay_of_months_is_priced_well_above_one_of_a_month(spark, sample_dir):
+    history = prediction.model_inputs(spark, sample_dir, prediction.COST)
+    lengths = F.explode(F.lit([31, 150, 2**31 - 1]))
+    alike = history.orderBy("encounter_id").limit(1).withColumn("length_of_stay", lengths)
+    scored = prediction.score(prediction.train(history, prediction.COST), alike, prediction.COST)
+    cost = dict(tuples(scored, "length_of_stay", "expected_cost"))
+    assert 2 * cost[31] < cost[150] < cost[2**31 - 1] < np.inf
+
+
 def test_held_out_labels_change_no_risk_and_the_saved_model_repeats_it(spark, odd_dir, tmp_path):
     def risks(scored):
         return dict(tuples(scored, "claim_id", "risk"))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.measures import ratio, total
-from wardlight.operators.ranking import number_report_lines
 from wardlight.operators.skew import lookup
 from wardlight.plans.star import read_encounters
 from wardlight.workspace import materialize, scratch_tables
@@ -13,8 +12,6 @@ from wardlight.workspace import materialize, scratch_tables
 # A cost exactly on the limit stays; this keeps rounding noise from pushing it over.
 _LIMIT_SLACK = 1 + 1e-10
 
-# The solver holds a few vectors with one number per department, like any linear model's coefficients.
-MAX_DEPARTMENTS = 1_000_000
 _EFFECT_TOLERANCE = 1e-5
 
 
@@ -74,67 +71,38 @@ def department_cost_index(encounters: DataFrame) -> DataFrame:
     Centred log cost is fitted by one effect per patient and one per department, with a unit ridge penalty on
     all of them. Given the department effects, a patient's is their summed residual over ``encounters + 1``.
     Substituting that leaves a linear system in the departments alone, solved by conjugate gradients. Each
-    step is one scan of per-patient totals, and patient effects never leave the executors.
+    step is a pass over totals per patient and department. All vectors stay in tables; only their dot products
+    are collected.
     """
     priced = encounters.dropna(subset=["patient_id", "department"]).where(F.col("cost_per_encounter") > 0)
     with scratch_tables(encounters.sparkSession) as store:
-        cells = store(
-            priced.groupBy("patient_id", "department").agg(
-                F.count("*").alias("n"), F.sum(F.log("cost_per_encounter")).alias("log_cost")
-            )
-        )
-        totals = cells.groupBy("department").agg(F.sum("n").alias("encounters"), F.sum("log_cost").alias("log_total"))
-        departments = store(number_report_lines(totals, "department", name="slot"))
-        known = departments.orderBy("slot").select("encounters", "log_total").take(MAX_DEPARTMENTS + 1)
-        if len(known) > MAX_DEPARTMENTS:
-            raise ValueError(f"The department column holds over {MAX_DEPARTMENTS:,} values; it is not a category.")
-        sizes, log_totals = np.array(known, dtype=float).reshape(-1, 2).T
-
-        centred = F.col("log_cost") - F.col("n") * float(log_totals.sum() / max(sizes.sum(), 1))
-        patients = store(
-            lookup(cells, departments.select("department", "slot"), ["department"], row_id="patient_id")
-            .groupBy("patient_id")
-            .agg(F.collect_list(F.struct("slot", "n", centred.alias("y"))).alias("cells"), F.sum("n").alias("visits"))
-            .drop("patient_id")
-        )
-        effects = _solve_department_effects(patients, sizes)
-        index = F.exp(F.element_at(F.lit(effects), F.col("slot")))
-        return materialize(departments.select("department", "encounters", index.alias("cost_index")))
-
-
-def _solve_department_effects(patients: DataFrame, sizes: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, scaled by department size.
-
-    No eigenvalue of the system is below 1, so the length of the residual bounds the error of every effect.
-    """
-    effects = np.zeros_like(sizes)
-    residual = _unexplained_by_patients(patients, None, len(sizes))
-    direction, previous = np.zeros_like(sizes), 1.0
-    while np.linalg.norm(residual) > _EFFECT_TOLERANCE:
-        scaled = residual / (sizes + 1)
-        progress = residual @ scaled
-        direction = scaled + progress / previous * direction
-        response = direction + _unexplained_by_patients(patients, direction, len(sizes))
-        step = progress / (direction @ response)
-        effects, residual, previous = effects + step * direction, residual - step * response, progress
-    return effects
-
-
-def _unexplained_by_patients(patients: DataFrame, levels: np.ndarray | None, slots: int) -> np.ndarray:
-    """Per department, what patient effects leave of the log costs, or of costs at the given ``levels``."""
-    cells = F.col("cells")
-    if levels is not None:
-        cells = F.transform(cells, lambda cell: cell.withField("y", cell.n * F.element_at(F.lit(levels), cell.slot)))
-    patient_effect = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell.y) / (F.col("visits") + 1)
-    leftovers = (
-        patients.withColumn("cells", cells)
-        .withColumn("patient_effect", patient_effect)
-        .select("patient_effect", F.inline("cells"))
-        .groupBy("slot")
-        .agg(F.sum(F.col("y") - F.col("n") * F.col("patient_effect")))
-    )
-    by_slot = dict(leftovers.collect())
-    return np.array([by_slot[slot] for slot in range(1, slots + 1)])
+        log_cost = F.sum(F.log("cost_per_encounter")).alias("log_cost")
+        cells = store(priced.groupBy("patient_id", "department").agg(F.count("*").alias("n"), log_cost))
+        centre = cells.agg(F.zeroifnull(ratio(F.sum("log_cost"), F.sum("n")))).first()[0]
+        start = _unexplained_by_patients(cells.withColumn("y", F.col("log_cost") - centre * F.col("n")), "residual")
+        state = store(start).withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+
+        residual, direction, response = F.col("residual"), F.col("direction"), F.col("direction") + F.col("left")
+        scaled, previous = residual / (F.col("encounters") + 1), 1.0
+        while True:
+            error, progress = state.agg(F.sqrt(total(residual * residual)), F.sum(residual * scaled)).first()
+            # No eigenvalue of the system is below 1, so the length of the residual bounds every effect's error.
+            if error <= _EFFECT_TOLERANCE:
+                return materialize(state.select("department", "encounters", F.exp("effect").alias("cost_index")))
+            state = state.withColumn("direction", scaled + progress / previous * direction)
+            levels = lookup(cells, state.select("department", "direction"), ["department"], row_id="patient_id")
+            left = _unexplained_by_patients(levels.withColumn("y", F.col("n") * direction), "left").drop("encounters")
+            state = store(state.join(left, "department"))
+            step = progress / state.agg(F.sum(direction * response)).first()[0]
+            moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+            state, previous = state.withColumns(moved).drop("left"), progress
+
+
+def _unexplained_by_patients(cells: DataFrame, name: str) -> DataFrame:
+    """Per department, its ``encounters`` and, as ``name``, what the best patient effects leave of the cells' ``y``."""
+    effects = cells.groupBy("patient_id").agg((F.sum("y") / (F.sum("n") + 1)).alias("patient_effect"))
+    left = F.sum(F.col("y") - F.col("n") * F.col("patient_effect"))
+    return cells.join(effects, "patient_id").groupBy("department").agg(F.sum("n").alias("encounters"), left.alias(name))
 
 
 def run_trimmed_cost_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

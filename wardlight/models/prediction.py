@@ -23,7 +23,7 @@ from wardlight.functions.measures import total
 from wardlight.operators.shape import stack
 from wardlight.plans.star import read_curated, read_patients, with_patient
 from wardlight.schemas import CLAIMS, ENCOUNTERS, Entity
-from wardlight.workspace import materialize, output_path, scratch_tables
+from wardlight.workspace import output_path, scratch_tables, stored_once
 
 # Facts from this day on teach nothing, so that they can show how a model does on new records.
 HOLDOUT_FROM = date(2024, 7, 1)
@@ -36,7 +36,7 @@ _HASHED_FEATURES = 1 << 14
 _PRIOR_PRECISION = 4.0
 
 _AGE_DECADES = "CASE WHEN age BETWEEN 0 AND 120 THEN round(age / 10D) - 5 END"
-_LOG_STAY = "CASE WHEN length_of_stay >= 0 THEN round(ln(1 + least(length_of_stay, 30)), 1) - 1.2D END"
+_LOG_STAY = "CASE WHEN length_of_stay >= 0 THEN round(ln(1D + length_of_stay), 1) - 1.2D END"
 _STAY_KIND = "CASE WHEN length_of_stay = 0 THEN 'same day' WHEN length_of_stay > 30 THEN 'over a month' END"
 _LOG_AMOUNT = "CASE WHEN claim_amount > 0 THEN round(2 * ln(claim_amount)) / 2 - 6 END"
 
@@ -131,7 +131,7 @@ def _train_save_and_score(
 ) -> DataFrame:
     """Learn from the facts dated before ``holdout_from``, and score all facts. Undated ones are held out."""
     holdout = F.coalesce(F.col(target.entity.date) >= holdout_from.isoformat(), F.lit(True))
-    facts = materialize(model_inputs(spark, data_dir, target).withColumn("holdout", holdout))
+    facts = stored_once(model_inputs(spark, data_dir, target).withColumn("holdout", holdout))
     model = train(facts.where(~F.col("holdout")), target)
     model.write().overwrite().save(output_path(spark, output_dir, target.name))
     return score(model, facts, target)

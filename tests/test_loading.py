@@ -2,18 +2,21 @@
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 from wardlight.definitions import definition
-from wardlight.jobs.ingest import load_claim_lines, load_encounter_lines, read_file_lines
+from wardlight.jobs.ingest import lay_out_files, load_claim_lines, load_encounter_lines, read_file_lines
 from wardlight.jobs.layout import read_patient_history, run_facts_monthly_layout, run_patient_timeline_layout
 from wardlight.jobs.validation import run_validated_load
 from wardlight.schemas import ENTITIES
 from wardlight.sources.files import read_extract
+from wardlight.sources.loads import current_load
 
 
 def stored(folder, columns: str = "*") -> list[tuple]:
@@ -23,10 +26,13 @@ def stored(folder, columns: str = "*") -> list[tuple]:
 def test_loaded_and_quarantined_rows_together_are_the_latest_input(spark, example_dir, odd_dir, tmp_path):
     for data_dir in (example_dir, odd_dir):
         run_validated_load(spark, data_dir, str(tmp_path))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_validated_load(spark, str(tmp_path / "no extracts"), str(tmp_path))
+    load = Path(current_load(spark, str(tmp_path / "validated")))
     for entity in ENTITIES:
         columns = ", ".join(entity.extract_schema.names)
-        loaded = stored(tmp_path / "validated" / entity.table, columns)
-        refused = stored(tmp_path / "validated" / "quarantine" / entity.extract, columns)
+        loaded = stored(load / entity.table, columns)
+        refused = stored(load / "quarantine" / entity.extract, columns)
         assert loaded and refused
         assert_same_rows(loaded + refused, read_extract(spark, odd_dir, entity.extract).collect())
 
@@ -46,6 +52,19 @@ def test_damaged_claim_lines_are_quarantined_with_their_file(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 200])
+def test_any_file_name_and_a_leading_byte_order_mark_survive_the_layout(spark, tmp_path, partitions):
+    # The names and lines are made up to trouble a file system and a text reader.
+    names = ["выгрузка_счетов_поликлиники_январь.csv", "n" * 600, "", "a b+c/../%41", "_hidden"]
+    lines = [(name, text) for name in names for text in ("\ufeffC2,P1", "\ufeffclaim_id,x", " lead", "", "a\rb")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = [(3000 * number, *line) for number, line in enumerate(lines)]
+    table = session.createDataFrame(numbered, "line_id long, file_name string, line_text string")
+    assert_same_rows(lay_out_files(table, str(tmp_path)).collect(), lines)
+
+
 def test_encounter_files_follow_their_own_headers(spark, tmp_path):
     # The lines are made up, and damaged on purpose.
     lines = [

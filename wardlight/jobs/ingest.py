@@ -12,7 +12,7 @@ from wardlight.functions.dates import wall_clock
 from wardlight.functions.parsing import csv_fields, strict_cast
 from wardlight.jobs import DEFAULT_RUN_TIME
 from wardlight.operators.dedup import keep_first
-from wardlight.operators.shape import column_or, named, stack
+from wardlight.operators.shape import named, stack
 from wardlight.operators.skew import lookup
 from wardlight.schemas import CLAIMS, ENCOUNTERS, TEXT, Entity, schema_of
 from wardlight.sources.files import read_extract, replacing, write_table
@@ -58,15 +58,19 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lay_out_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Keep a table of delivered lines as text, one folder of parts per file, and return the lines as read from it."""
-    # The prefix and the encoding make a valid folder name of any file name, even an empty one.
-    placed = lines.withColumn("file", F.concat(F.lit("_"), F.url_encode("file_name")))
+    """Keep a table of delivered lines as text, one folder of parts per file, and return the lines as read from it.
+
+    A folder is named by a digest, which is valid and short for any file name. Each line is stored behind its
+    encoded file name and a space. So no line opens a part, where a reader would strip its byte-order mark.
+    """
+    placed = lines.withColumn("file", F.concat(F.lit("x"), F.md5("file_name")))
     # Runs of lines travel together, so a small file stays in a part or two and a large one is shared out.
-    runs = placed.repartition("file", F.floor(F.col("line_id") / _LINES_PER_RUN)).select("line_text", "file")
-    replacing(runs).partitionBy("file").text(folder, lineSep="\n")
-    stored = lines.sparkSession.read.schema(_LINE).text(folder, lineSep="\n")
-    file_name = F.url_decode(F.substr(column_or(stored, "file", "_"), F.lit(2)))
-    return stored.select(file_name.alias("file_name"), "line_text")
+    runs = placed.repartition("file", F.floor(F.col("line_id") / _LINES_PER_RUN))
+    labelled = runs.select(F.concat_ws(" ", F.url_encode("file_name"), "line_text"), "file")
+    replacing(labelled).partitionBy("file").text(folder, lineSep="\n")
+    stored = lines.sparkSession.read.schema(_LINE).text(folder, lineSep="\n", recursiveFileLookup=True)
+    parts = F.split("line_text", " ", 2)
+    return stored.select(F.url_decode(parts[0]).alias("file_name"), parts[1].alias("line_text"))
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Billing and denials: where money is claimed twice, refused, late or missing."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,27 +167,32 @@ def claims_lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def unreported_billing(claims: DataFrame) -> DataFrame:
-    """Each month's billed total so far, and a chain-ladder estimate of what is still to arrive.
+def unreported_billing(claims: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each month's billed total so far, and a chain-ladder estimate of its total once all claims are in.
 
-    A month's ``age_months`` runs to the month of the latest receipt. The growth from one lag to the next is
-    measured on all months old enough to have seen both, and a month has yet to grow by every step beyond its
-    age. All windows run over lags, of which there is at most one per calendar month.
+    Only claims received by the end of ``as_of`` count, by default all. A claim's lag and a month's ``age_days``
+    both run in days from the first of the month of service, so a month in progress is compared with the same part
+    of earlier months. The growth from one lag to the next is measured on all months old enough to have seen both,
+    and a month has yet to grow by every step beyond its age. The windows hold at most one row per calendar day.
     """
-    serviced, received = month_number("claim_date"), month_number("received_at")
-    last_receipt = F.max("received").over(Window.partitionBy())
-    cells = materialize(
-        claims.dropna(subset="claim_date")
-        .groupBy(serviced.alias("serviced"), received.alias("received"))
+    received = F.unix_date(F.to_date("received_at"))
+    last_day = F.unix_date(F.lit(as_of.isoformat()).cast("date")) if as_of else None
+    daily = materialize(
+        claims.where(received <= last_day if as_of else F.lit(True))
+        .groupBy("month", F.unix_date(F.trunc("claim_date", "month")).alias("opened"), received.alias("received"))
         .agg(money_total("claim_amount").alias("billed"))
-        .withColumn("lag", F.greatest(F.col("received") - F.col("serviced"), F.lit(0)))
-        .withColumn("age_months", F.greatest(last_receipt - F.col("serviced"), F.lit(0)))
+    )
+    last_day = last_day if as_of else F.lit(daily.agg(F.max("received")).first()[0]).cast("int")
+    cells = (
+        daily.dropna(subset="month")
+        .withColumn("lag", F.greatest(F.col("received") - F.col("opened"), F.lit(0)))
+        .withColumn("age_days", F.greatest(last_day - F.col("opened"), F.lit(0)))
     )
     # Money joins the base of comparison after its own lag, and leaves it after its month's age.
     moves = stack(
         [
             cells.select("lag", F.col("billed").alias("arrived")),
-            cells.select(F.col("age_months").alias("lag"), F.col("billed").alias("left")),
+            cells.select(F.col("age_days").alias("lag"), F.col("billed").alias("left")),
         ]
     )
     lags = Window.orderBy("lag")
@@ -195,13 +202,13 @@ def unreported_billing(claims: DataFrame) -> DataFrame:
         moves.groupBy("lag")
         .agg(money_total("arrived").alias("arrived"), money_total("left").alias("left"))
         .withColumn("log_growth", F.when(base > 0, F.log1p(ratio(F.col("arrived"), base))))
-        .select(F.col("lag").alias("age_months"), F.exp(F.zeroifnull(still_to_grow)).alias("growth_factor"))
+        .select(F.col("lag").alias("age_days"), F.exp(F.zeroifnull(still_to_grow)).alias("growth_factor"))
     )
     return (
-        cells.groupBy(month_number_key("serviced").alias("month"), "age_months")
+        cells.groupBy("month", "age_days")
         .agg(money_total("billed").alias("billed"))
-        .join(factors, "age_months")
-        .select("month", "age_months", "billed", "growth_factor")
+        .join(factors, "age_days")
+        .select("month", "age_days", "billed", "growth_factor")
         .withColumn("estimated_final", F.col("billed") * F.col("growth_factor"))
     )
 
@@ -248,9 +255,12 @@ def run_claims_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_lag_triangle(read_claims(spark, data_dir))
 
 
-def run_unreported_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month will have billed once its late claims are in, so that recent months are not read as a dip."""
-    return unreported_billing(read_claims(spark, data_dir))
+def run_unreported_billing(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """What each month will have billed once its late claims are in, so that recent months are not read as a dip.
+
+    ``as_of`` is the last day of receipt that counts, as yyyy-MM-dd.
+    """
+    return unreported_billing(read_claims(spark, data_dir), as_of and date.fromisoformat(as_of))
 
 
 def run_claims_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 42) -> DataFrame:

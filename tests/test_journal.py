@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import file_states, tuples
+from tests.support import file_states, physical_plan, tuples
 from wardlight.schemas import BIGINT, TEXT, schema_of
 from wardlight.sources.journal import PUT, TAKE_BACK, JournalTable
 
@@ -54,6 +54,27 @@ def test_the_past_can_be_read_on_both_sides_of_a_snapshot(table, rows, tmp_path)
     assert all("/snapshot-3/" in path or "/batch-4/" in path for path in table.read().inputFiles())
 
 
+def test_small_batches_are_bundled_without_rewriting_a_large_table(table, rows, tmp_path):
+    history = {f"K{number}": number for number in range(20_000)}
+    table.commit(0, rows(*history.items()))
+    for batch in range(1, 7):
+        table.replace(batch, rows(("K7", -batch), (f"K{batch}", None)), stands=F.isnotnull("value"))
+    folders = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert folders == {"snapshot-1", "bundle-3", "bundle-5", "batch-6"}
+    assert standing(table) == {key: value for key, value in history.items() if not 0 < value < 7} | {"K7": -6}
+    assert standing(table, through=4)["K7"] == -4
+
+
+def test_only_the_stretches_around_wanted_keys_are_read(table, rows):
+    table.commit(0, rows(*((f"K{number}", number) for number in range(20_000)), ("no number", 0), (None, 0)))
+    wanted = ["K99", "K100", "K15000", "K99999", "no number", None]
+    near = table.entries_near(0, rows(*((key, 0) for key in wanted)))
+    assert {key for (key,) in tuples(near, "key")} == {*wanted, "K0"} - {"K99999"}
+    assert "_issued" in physical_plan(near).partition("PushedFilters")[2]
+    scattered = [(f"K{number}", number) for number in range(0, 20_000, 37)]
+    assert set(scattered) <= set(tuples(table.entries_near(0, rows(*scattered)), "key", "value"))
+
+
 def test_a_repeated_batch_is_skipped_and_an_earlier_one_refused(table, rows, tmp_path):
     table.commit(3, rows(("a", 1)))
     before = file_states(tmp_path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_extracts import odd_extracts
-from tests.support import arrow_extract, assert_matches_sql, extract, tuples
+from tests.support import arrow_extract, assert_matches_sql, extract, tuples, write_extracts
 from wardlight.catalog import available_jobs
 from wardlight.definitions import definition
 from wardlight.sources.journal import PUT, TAKE_BACK, JournalTable
@@ -61,6 +61,15 @@ def test_a_single_file_arrives_whole_in_several_batches(spark, odd_dir, tmp_path
     assert spark.conf.getAll == settings
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    claims = odd_extracts()["raw_claims"]
+    job = StreamJob(spark, write_extracts(tmp_path, {"raw_claims": claims[:2]}), str(tmp_path / "job"))
+    assert job.feed("raw_claims").isStreaming and job.feed("raw_claims").isStreaming
+    write_extracts(tmp_path, {"raw_claims": claims[:5]})
+    with pytest.raises(ValueError, match="has changed"):
+        job.feed("raw_claims")
+
+
 def test_a_running_feed_takes_all_new_files_even_with_old_timestamps(spark, tmp_path):
     seen, claims = [], odd_extracts()["raw_claims"]
     deliver(tmp_path, "raw_claims", claims[:2])
@@ -103,7 +112,8 @@ def test_alerts_are_added_corrected_and_withdrawn(shuffling_spark, tmp_path):
 
 def test_a_stay_leaves_the_worklist_with_its_claim_and_returns_without_it(shuffling_spark, tmp_path):
     worklist = UnbilledStays(shuffling_spark, str(tmp_path))
-    worklist.claims.snapshot_every = worklist.encounters.snapshot_every = 1
+    for table in (worklist.claims, worklist.encounters, worklist.marks, worklist.stays):
+        table.snapshot_every = 1
 
     def unbilled(batch, claimed_on, *stays):
         claim = {"claim_id": "C1", "patient_id": "P1", "claim_date": day(claimed_on), "ingest_seq": -batch}
@@ -113,4 +123,5 @@ def test_a_stay_leaves_the_worklist_with_its_claim_and_returns_without_it(shuffl
 
     assert unbilled(0, 201, stay("long", 0, 200), stay("short", 300, 32)) == ["long", "short"]
     assert unbilled(1, 200) == ["short"]
-    assert unbilled(2, 332) == ["long"]
+    assert unbilled(2, 332, stay("endless", 333, 2**31 - 1)) == ["endless", "long"]
+    assert unbilled(3, 900_000) == ["long", "short"]

@@ -63,7 +63,7 @@ class LiveSummary:
         self.claims = LiveFacts(spark, folder, CLAIMS)
         self.encounters = LiveFacts(spark, folder, ENCOUNTERS)
         schema = schema_of(**(SUMMARY_FIELDS | MONTHLY_TOTALS))
-        self.months = JournalTable(spark, f"{folder}/{SUMMARY_TABLE}", schema, ["month"])
+        self.months = JournalTable(spark, f"{folder}/{SUMMARY_TABLE}", schema, ["month"], order={})
 
     def apply(self, batch: int, raw_claims: DataFrame, raw_encounters: DataFrame) -> None:
         """Merge one delivery of both extracts."""

@@ -8,21 +8,26 @@ rewrite the table for each batch. Instead a batch adds one folder with only its
 
 A folder counts once Spark has marked it complete. So a stopped batch is invisible, a repeated batch is
 skipped, and nothing stored is ever rewritten.
+
+Files are sorted, by default in the order in which ids are issued, and a batch pushes the ranges of its own keys into
+the scan. So new records cost the same however long the history is, and late ones cost the stretches they fall into.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.measures import total
+from wardlight.operators.pruning import covering, issue_number
 from wardlight.operators.shape import conform, stack
-from wardlight.operators.skew import narrow_to
+from wardlight.operators.skew import is_small, narrow_to
 from wardlight.schemas import BIGINT, INTEGER, schema_of
 from wardlight.sources.files import replacing
-from wardlight.sources.folders import SUCCESS_MARKER, exists, names_in
+from wardlight.sources.folders import SUCCESS_MARKER, exists, names_in, size_in_bytes
+from wardlight.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +43,28 @@ def signed_entries(*entries: tuple[Column, Column | int]) -> Column:
 class JournalTable:
     """A table with one row per ``keys`` and one writer, who numbers the batches in rising order.
 
-    After every ``snapshot_every`` batches the standing rows are written out whole, and readers start there.
-    Folders from before the last snapshot but one only serve reads of the past, and may be expired.
+    Entries are sorted by the whole numbers that the expressions in ``order`` compute from them.
+
+    Every ``snapshot_every`` batches are gathered into one folder. Once they add up to half of the last snapshot,
+    that is a new snapshot of the standing rows; until then it is a *bundle* of just these batches. So rewriting
+    stays in proportion to what arrives. Folders from before the last snapshot but one may be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 64
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 64,
+        order: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self.order = {"_issued": issue_number(keys[0])} if order is None else order
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows that stand now, or stood after batch ``through``: those that no later batch took back."""
@@ -57,13 +72,20 @@ class JournalTable:
         key = F.struct(*self.keys)
         taken_back = self._scan(parts, TAKE_BACK).select(key.alias("_key"), F.col("batch").alias("_until"))
         withdrawn = (key == F.col("_key")) & (F.col("batch") < F.col("_until"))
-        return self._scan(parts, PUT).join(taken_back, withdrawn, "left_anti").drop("batch", "sign")
+        return self._scan(parts, PUT).join(taken_back, withdrawn, "left_anti").select(*self.schema.names)
 
     def entries(self, through: int | None = None) -> DataFrame:
         """All entries that make up the table through a batch, with their ``batch`` and ``sign``."""
         parts = self._parts_through(through)
         return stack(self._scan(parts, sign) for sign in (PUT, TAKE_BACK))
 
+    def entries_near(self, through: int, wanted: DataFrame, **spans: tuple[Column, Column]) -> DataFrame:
+        """Those :meth:`entries` that sort like a row of ``wanted``, and some others, without reading the rest.
+
+        For an expression in ``order``, ``spans`` may give the lowest and highest value that a wanted row asks for.
+        """
+        return self._near(self.entries(through), wanted, spans)
+
     def changes(self, batch: int) -> DataFrame:
         """The entries of one committed batch."""
         parts = self._parts(f"batch-{batch}")
@@ -82,12 +104,12 @@ class JournalTable:
         if self.has_batch(batch):
             log.info("%s already has batch %d", self.path, batch)
             return
-        snapshot = next(self._complete("snapshot"), -1)
-        since = list(self._complete("batch", after=snapshot))
-        if batch <= max(since, default=snapshot):
+        folders = self._folders_through(None)
+        latest = int(folders[-1].partition("-")[2]) if folders else -1
+        if batch <= latest:
             raise ValueError(f"Batch {batch} is out of order for {self.path}.")
-        if len(since) >= self.snapshot_every:
-            self._write("snapshot", max(since), self.read())
+        if sum(folder.startswith("batch") for folder in folders) >= self.snapshot_every:
+            self._gather(folders, latest)
         self._write("batch", batch, rows)
 
     def replace(
@@ -104,22 +126,20 @@ class JournalTable:
         """Commit each key's row with the lowest ``rank``, which is never null, if it beats the stored one.
 
         A displaced row is taken back with all its values, so that totals can be corrected from the changes
-        alone. Rows that were merged before change nothing. Only stored rows of the batch's keys are shuffled.
+        alone. Rows that were merged before change nothing. In a large table the contests are decided from keys and
+        ranks, and whole rows are read only where one is displaced.
         """
-        incoming = conform(rows, self.schema)
-        stored = narrow_to(self._scan(self._parts_through(batch - 1), PUT), incoming, self.keys)
-        row, is_stored = F.struct(*self.schema.names), F.isnotnull("batch")
-        contests = (
-            stack([stored, incoming])
-            .groupBy(F.hash(*self.keys), *self.keys)
-            .agg(
-                F.min_by(row, rank).alias("winner"),
-                F.min_by(row, F.when(is_stored, rank)).alias("holder"),
-                F.min(rank).eqNullSafe(F.min(F.when(is_stored, rank))).alias("held"),
-            )
-        )
-        entries = signed_entries((F.col("winner"), PUT), (F.col("holder"), TAKE_BACK))
-        self.commit(batch, contests.where("NOT held").select(entries).dropna(subset="entry").select("entry.*", "sign"))
+        incoming, stored = conform(rows, self.schema), self._scan(self._parts_through(batch - 1), PUT)
+        if is_small(stored) or self.has_batch(batch):
+            self.commit(batch, self._displacements(stored, incoming, rank))
+            return
+        key = F.struct(*self.keys)
+        with scratch_tables(self.spark) as store:
+            ranks = store(self._of_keys(stored, incoming).groupBy(key.alias("_key")).agg(F.min(rank).alias("_held")))
+            winners = incoming.join(ranks, key == F.col("_key"), "left")
+            winners = store(winners.where(F.isnull("_held") | (rank < F.col("_held"))))
+            displaced = self._of_keys(stored, winners.dropna(subset="_held"))
+            self.commit(batch, self._displacements(displaced, winners, rank))
 
     def totals_with(self, batch: int, increments: DataFrame) -> DataFrame:
         """For the keys in ``increments``: their other columns, added to the values stored before ``batch``."""
@@ -132,11 +152,44 @@ class JournalTable:
             .drop("_touched")
         )
 
+    def _displacements(self, stored: DataFrame, incoming: DataFrame, rank: Column) -> DataFrame:
+        row, is_stored = F.struct(*self.schema.names), F.isnotnull("batch")
+        contests = (
+            stack([stored, incoming])
+            .groupBy(F.hash(*self.keys), *self.keys)
+            .agg(
+                F.min_by(row, rank).alias("winner"),
+                F.min_by(row, F.when(is_stored, rank)).alias("holder"),
+                F.min(rank).eqNullSafe(F.min(F.when(is_stored, rank))).alias("held"),
+            )
+        )
+        entries = signed_entries((F.col("winner"), PUT), (F.col("holder"), TAKE_BACK))
+        return contests.where("NOT held").select(entries).dropna(subset="entry").select("entry.*", "sign")
+
+    def _near(self, stored: DataFrame, wanted: DataFrame, spans: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+        """Of a small table, finding the ranges would cost more than it spares."""
+        if not is_small(stored):
+            for name, value in self.order.items():
+                stored = stored.where(covering(name, wanted, *spans.get(name, (value, value))))
+        return stored
+
+    def _of_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        return narrow_to(self._near(stored, wanted, {}), wanted, self.keys)
+
+    def _gather(self, folders: Sequence[str], latest: int) -> None:
+        sizes = {folder: size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders}
+        in_snapshot = sum(size for folder, size in sizes.items() if folder.startswith("snapshot"))
+        if 2 * (sum(sizes.values()) - in_snapshot) >= in_snapshot:
+            self._write("snapshot", latest, self.read())
+        else:
+            parts = [part for folder in folders if folder.startswith("batch") for part in self._parts(folder)]
+            self._write("bundle", latest, stack(self._scan(parts, sign) for sign in (PUT, TAKE_BACK)))
+
     def _is_complete(self, folder: str) -> bool:
         return exists(self.spark, f"{self.path}/{folder}/{SUCCESS_MARKER}")
 
     def _complete(self, kind: str, after: int = -1, through: int | None = None) -> Iterator[int]:
-        """The numbers of the complete batches or snapshots in a range, newest first."""
+        """The numbers of the complete folders of one kind in a range, newest first."""
         names = (name.partition("-") for name in names_in(self.spark, self.path))
         for number in sorted((int(number) for prefix, _, number in names if prefix == kind), reverse=True):
             if after < number and (through is None or number <= through) and self._is_complete(f"{kind}-{number}"):
@@ -145,15 +198,21 @@ class JournalTable:
     def _parts(self, folder: str) -> list[str]:
         return [f"{self.path}/{folder}/{name}" for name in names_in(self.spark, f"{self.path}/{folder}")]
 
+    def _folders_through(self, through: int | None) -> list[str]:
+        """Up to batch ``through``, in order: the last snapshot if any, the bundles since, and the batches since."""
+        reached = next(self._complete("snapshot", through=through), -1)
+        folders = [f"snapshot-{reached}"] if reached >= 0 else []
+        for kind in ("bundle", "batch"):
+            numbers = sorted(self._complete(kind, reached, through))
+            folders += [f"{kind}-{number}" for number in numbers]
+            reached = max(numbers, default=reached)
+        return folders
+
     def _parts_through(self, through: int | None) -> list[str]:
-        """The contents of the last snapshot up to batch ``through``, if any, and of the batches since."""
-        snapshot = next(self._complete("snapshot", through=through), -1)
-        folders = [f"snapshot-{snapshot}"] if snapshot >= 0 else []
-        folders += [f"batch-{number}" for number in self._complete("batch", snapshot, through)]
-        return [part for folder in folders for part in self._parts(folder)]
+        return [part for folder in self._folders_through(through) for part in self._parts(folder)]
 
     def _scan(self, parts: Sequence[str], sign: int) -> DataFrame:
-        schema = StructType([*self.schema, *schema_of(batch=BIGINT)])
+        schema = StructType([*self.schema, *schema_of(batch=BIGINT, **dict.fromkeys(self.order, BIGINT))])
         paths = [part for part in parts if part.endswith(f"/sign={sign}")]
         rows = self.spark.read.schema(schema).parquet(*paths).withColumn("sign", F.lit(sign))
         # The limit tells the optimizer that there is nothing to read, so it drops the joins with this side.
@@ -161,5 +220,7 @@ class JournalTable:
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         schema = StructType([*self.schema, *schema_of(batch=BIGINT, sign=INTEGER)])
-        entries = conform(rows.drop("batch"), schema, {"batch": batch, "sign": PUT})
-        replacing(entries).partitionBy("sign").parquet(f"{self.path}/{kind}-{batch}")
+        entries = conform(rows if kind == "bundle" else rows.drop("batch"), schema, {"batch": batch, "sign": PUT})
+        placed = entries.withColumns({name: value.cast(BIGINT) for name, value in self.order.items()})
+        in_order = placed.sortWithinPartitions("sign", *self.order)
+        replacing(in_order).partitionBy("sign").parquet(f"{self.path}/{kind}-{batch}")

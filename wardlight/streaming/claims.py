@@ -30,7 +30,7 @@ class StreamedClaims:
     """The claims fact table, as written from :func:`first_submissions`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = JournalTable(spark, f"{folder}/{CLAIMS.table}", CLAIMS.table_schema, [CLAIMS.key])
+        self.table = JournalTable(spark, f"{folder}/{CLAIMS.table}", CLAIMS.table_schema, [CLAIMS.key], order={})
 
     def apply(self, batch: int, firsts: DataFrame) -> None:
         """Store one batch of updates."""
@@ -57,7 +57,7 @@ class DenialMonitor:
         self.payers = patients.select("patient_id", "payer_type")
         self.period_days = period_days
         keys = ["period_start", "payer_type"]
-        self.periods = JournalTable(patients.sparkSession, f"{folder}/payer_denials", self.SCHEMA, keys)
+        self.periods = JournalTable(patients.sparkSession, f"{folder}/payer_denials", self.SCHEMA, keys, order={})
 
     def apply(self, batch: int, raw_claims: DataFrame) -> None:
         """Add one batch. It is counted per patient before the join, and per day before the periods overlap."""
@@ -98,14 +98,14 @@ class ClaimStatusBoard:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.decisions = JournalTable(spark, f"{folder}/claim_decisions", self.DECISION, ["change_id"])
-        self.statuses = JournalTable(spark, f"{folder}/claim_status", self.STATUS, ["claim_id"])
+        self.decisions = JournalTable(spark, f"{folder}/claim_decisions", self.DECISION, ["claim_id", "change_id"])
+        self.statuses = JournalTable(spark, f"{folder}/claim_status", self.STATUS, ["claim_id"], order={})
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in one batch of the change log."""
         self.decisions.merge(batch, changes.withColumn("status", decision_status()), F.col("change_id"))
         new = self.decisions.changes(batch)
-        decisions = stack([new, narrow_if_large(self.decisions.entries(batch - 1), new, ["claim_id"])])
+        decisions = stack([new, narrow_if_large(self.decisions.entries_near(batch - 1, new), new, ["claim_id"])])
         previous = largest(F.struct("change_id", "status"))
         overturned = (F.col("previous.status") == "denied") & (F.col("status") == "approved")
         statuses = (

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlight.operators.shape import stack
 from wardlight.schemas import EXTRACT_SCHEMAS
 from wardlight.sources.files import extract_path, read_extract, write_table
-from wardlight.sources.folders import SUCCESS_MARKER, exists, is_folder, size_in_bytes
+from wardlight.sources.folders import is_folder, read_text, size_in_bytes, version_of, write_text
 
 log = logging.getLogger(__name__)
 
 # While catching up, a batch takes at most this share of a feed, so that a stop loses only part of the work.
 _BATCH_SHARE = 0.4
 _SPLIT_PARTS = 6
+_COPIED_FROM = "_COPIED_FROM"
 
 # Spark would pass over a file whose timestamp is a week older than the newest one that it has seen.
 _MAX_FILE_AGE = "36500d"
@@ -82,11 +83,18 @@ class StreamJob:
             )
 
     def _split(self, extract: str) -> str:
-        """Copy an extract into several files. A restarted job must find the same files, so this happens once."""
-        path = f"{self.folder}/feeds/{extract}"
-        if not exists(self.spark, f"{path}/{SUCCESS_MARKER}"):
+        """Copy an extract into several files. A restarted job must find the same files, so this happens once.
+
+        A file that has changed since then is refused, because its new rows would never be read.
+        """
+        source, path = extract_path(self.data_dir, extract), f"{self.folder}/feeds/{extract}"
+        version, copied = version_of(self.spark, source), read_text(self.spark, f"{path}/{_COPIED_FROM}")
+        if copied is None:
             rows = read_extract(self.spark, self.data_dir, extract)
             write_table(rows.withColumn("part", F.pmod(F.hash(rows.columns[0]), F.lit(_SPLIT_PARTS))), path, ["part"])
+            write_text(self.spark, f"{path}/{_COPIED_FROM}", version)
+        elif copied != version:
+            raise ValueError(f"{source} has changed since this stream began. Deliver new rows as files in a folder.")
         return path
 
 

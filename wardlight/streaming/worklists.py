@@ -11,19 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.functions.clinical import READMISSION_DAYS
+from wardlight.functions.clinical import READMISSION_DAYS, discharge_day
+from wardlight.functions.dates import LAST_DAY, date_of_day
 from wardlight.jobs.incremental import LiveFacts, deliver_together
 from wardlight.operators.ordered import as_of
+from wardlight.operators.pruning import issue_number
 from wardlight.operators.shape import stack
 from wardlight.operators.skew import narrow_if_large
 from wardlight.plans.stays import stays
 from wardlight.schemas import CLAIMS, DATE, ENCOUNTERS, INTEGER, MONEY, TEXT, schema_of
 from wardlight.sources.journal import JournalTable, signed_entries
 from wardlight.streaming.feeds import StreamJob
-from wardlight.workspace import output_path, scratch_tables
+from wardlight.workspace import concurrently, output_path, scratch_tables
 
 _STAY_COLUMNS = {"encounter_id": TEXT, "patient_id": TEXT, "department": TEXT, "admit_date": DATE}
 _PERIOD_DAYS = 32
+# Spans longer than a period are rare, and are all filed under this period, which no date has.
+_LONG_SPANS = -(1 << 40)
 
 
 def _period(day: Column | str) -> Column:
@@ -36,12 +40,23 @@ class StayWatch(ABC):
     A batch reconsiders the stays that it changed, and those near a day that gained its first mark or lost its
     last. So one more row of a shared account, whose days are all marked already, reconsiders nothing else.
     ``listed.changes(batch)`` holds only real additions and withdrawals, and can drive notifications.
+
+    The facts are sorted by id. So the marks and the stays are also stored by period and patient, where a batch
+    reads only around its own days.
     """
 
     def __init__(self, encounters: LiveFacts, markers: LiveFacts, path: str, schema: StructType):
+        def by_period(name: str, columns: StructType, key: str, period: Column) -> JournalTable:
+            order = {"_period": period, "_patient": issue_number("patient_id")}
+            return JournalTable(encounters.spark, f"{path}_{name}", columns, [key], order=order)
+
         self.encounters = encounters
         self.markers = markers
-        self.listed = JournalTable(encounters.spark, path, schema, [ENCOUNTERS.key])
+        self.listed = JournalTable(encounters.spark, path, schema, [ENCOUNTERS.key], order={})
+        (first, last), marker = self._span(), markers.entity.key
+        starts_in = F.when(F.datediff(last, first) <= _PERIOD_DAYS, _period(first)).otherwise(_LONG_SPANS)
+        self.marks = by_period("marks", schema_of(**{marker: TEXT}, patient_id=TEXT, day=DATE), marker, _period("day"))
+        self.stays = by_period("stays", encounters.schema, ENCOUNTERS.key, starts_in)
 
     @abstractmethod
     def _marks(self, entries: DataFrame) -> DataFrame:
@@ -64,11 +79,13 @@ class StayWatch(ABC):
         first, last = self._span()
         is_new, sign = F.col("batch") == batch, F.col("sign")
         before, after = (self._entry(F.when(F.col(day) >= first, F.col(day))) for day in ("before", "after"))
-        changed = stays(self.encounters.changes(batch))
+        changed, marks = stays(self.encounters.changes(batch)), self._marks(self.markers.changes(batch))
+        additions = {self.stays: changed, self.marks: marks}
+        concurrently(self.listed.spark, lambda table: table.commit(batch, additions[table]), additions)
         with scratch_tables(self.listed.spark) as store:
-            calendar = store(self._calendar(batch, changed))
+            calendar = store(self._calendar(batch, changed, marks))
             flipped = calendar.where(F.isnull("before") != F.isnull("after"))
-            affected = stack([changed, self._stays_near(flipped, batch - 1)])
+            affected = stack([changed, self._stays_around(flipped, batch - 1)])
             judged = as_of(
                 affected, calendar, "patient_id", row_id="encounter_id", row_day=last, event_day="day", skip_nulls=True
             )
@@ -81,15 +98,17 @@ class StayWatch(ABC):
             )
             self.listed.commit(batch, differences.where(sign != 0).select("entry.*", "sign"))
 
-    def _calendar(self, batch: int, changed_stays: DataFrame) -> DataFrame:
-        """For the patients that ``batch`` touches, one row per ``day`` that was ever marked.
+    def _calendar(self, batch: int, changed_stays: DataFrame, new_marks: DataFrame) -> DataFrame:
+        """One row per patient and ``day`` that was ever marked, for all spans whose stays ``batch`` may affect.
 
         ``before`` and ``after`` repeat the day if it is marked without and with the batch, and are null if not.
         """
-        old, new = self._marks(self.markers.entries(batch - 1)), self._marks(self.markers.changes(batch))
-        touched = stack(rows.select("patient_id") for rows in (changed_stays, new))
+        spans = stack([changed_stays, self._stays_around(new_marks, batch - 1)]).select("patient_id", *self._span())
+        wanted = spans.union(new_marks.select("patient_id", "day", "day")).toDF("patient_id", "first", "last")
+        old_marks = self.marks.entries_near(batch - 1, wanted, _period=(_period("first"), _period("last")))
+        touched = stack(rows.select("patient_id") for rows in (changed_stays, new_marks))
         return (
-            stack([narrow_if_large(old, touched, ["patient_id"]), new])
+            stack([narrow_if_large(old_marks, touched, ["patient_id"]), new_marks])
             .groupBy("patient_id", "day")
             .agg(
                 F.when(F.sum(F.when(F.col("batch") < batch, F.col("sign"))) > 0, F.col("day")).alias("before"),
@@ -97,17 +116,15 @@ class StayWatch(ABC):
             )
         )
 
-    def _stays_near(self, days: DataFrame, through: int) -> DataFrame:
+    def _stays_around(self, days: DataFrame, through: int) -> DataFrame:
         """Stay entries through a batch, including all whose span holds one of their patient's ``days``.
 
-        A short span that holds a day starts in that day's period or the one before. Long spans are rare, and
-        are matched on the patient alone, under the null period.
+        Such a span is long, or starts in that day's period or the one before.
         """
-        first, last = self._span()
-        starts_in = F.when(F.datediff(last, first) <= _PERIOD_DAYS, _period(first))
-        periods = days.withColumn("period", F.explode(F.array(_period("day"), _period("day") - 1, F.lit(None))))
-        entries = stays(self.encounters.entries(through)).withColumn("period", starts_in)
-        return narrow_if_large(entries, periods, ["patient_id", "period"]).drop("period")
+        period = F.col("_period")
+        wanted = days.withColumn("_period", F.explode(F.array(_period("day"), _period("day") - 1, F.lit(_LONG_SPANS))))
+        entries = self.stays.entries_near(through, wanted, _period=(period, period))
+        return stays(narrow_if_large(entries, wanted, ["patient_id", "_period"]))
 
 
 class ReadmissionAlerts(StayWatch):
@@ -125,7 +142,7 @@ class ReadmissionAlerts(StayWatch):
         self._reconsider(batch)
 
     def _marks(self, entries: DataFrame) -> DataFrame:
-        return stays(entries).withColumnRenamed("discharge_date", "day")
+        return stays(entries).dropna(subset="discharge_date").withColumnRenamed("discharge_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
         return F.date_sub("admit_date", READMISSION_DAYS), F.date_sub("admit_date", 1)
@@ -155,7 +172,8 @@ class UnbilledStays(StayWatch):
         return entries.dropna(subset=["patient_id", "claim_date"]).withColumnRenamed("claim_date", "day")
 
     def _span(self) -> tuple[Column, Column]:
-        return F.col("admit_date"), F.col("discharge_date")
+        admitted = F.col("admit_date")
+        return admitted, date_of_day(F.least(discharge_day(admitted, F.col("length_of_stay")), F.lit(LAST_DAY)))
 
     def _entry(self, marked: Column) -> Column:
         return F.when(marked.isNull(), F.struct(*self.SCHEMA.names))

@@ -16,6 +16,8 @@ JOBS = available_jobs()
 # The odd extracts run with broadcasts off, so that salted joins and Bloom filters meet awkward rows.
 SESSIONS = {"sample_dir": "spark", "odd_dir": "shuffling_spark", "empty_dir": "spark"}
 
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
 
 class Outcome(NamedTuple):
     columns: list[tuple[str, str]]
@@ -24,7 +26,25 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request):
+def checked_writes(spark):
+    """Fails any job that writes or checkpoints an unscalable plan, which its result's plan would no longer show."""
+    frame = type(spark.range(0))
+
+    def checking(action):
+        def checked(rows, *args):
+            assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *args)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checking(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", checking(frame.checkpoint))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, checked_writes):
     """The selected jobs' results. Small jobs mostly wait for the planner, so several run at once."""
 
     def run(session, job, data_dir, data):
@@ -46,7 +66,7 @@ def outcomes(request):
 @pytest.mark.parametrize("job", JOBS)
 def test_job(request, outcomes, job, data):
     outcome = outcomes[job, data].result()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", outcome.plan)
+    assert not UNSCALABLE.search(outcome.plan)
     assert outcome.rows or data == "empty_dir"
     if job in defined_jobs():
         columns, rows = sql_over(request.getfixturevalue(data), definition(job))

@@ -12,7 +12,9 @@ from wardlight.llm.batches import Words, offsets_of
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 250
+_WORDS_PER_CALL = 500
+# Latin letters with at most a full stop or a comma: one piece for the letters, and one for the mark.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _SPACING_PROBE = " To get her\tto gether,\n\nit 's 1 2  of the e ́ ΟΔΟΣ \r\x0b\x0c. . "
 
 
@@ -28,6 +30,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_piece[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         by_word = self._encode_words(pa.array(_SPACING_PROBE.split())).flatten().to_pylist()
         self._drops_spaces = by_word == self._tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
 
@@ -56,13 +61,26 @@ class Encoder:
         return ids.take(places[:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._ends_piece.any()
         parts = [pa.array([], _IDS)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-            parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.uint32)))
-        return pa.concat_arrays(parts)
+        for kind, encode in ((words.filter(~plain), self._encode_apart), (words.filter(plain), self._encode_together)):
+            parts += [encode(kind[start : start + _WORDS_PER_CALL]) for start in range(0, len(kind), _WORDS_PER_CALL)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))
+
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        bounds = offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.uint32))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words as one text, which takes half as long, and cut the ids at their end-of-word suffixes."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        piece_bounds = np.concatenate([[0], np.flatnonzero(self._ends_piece[ids]) + 1])
+        pieces = offsets_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        if pieces[-1] != len(piece_bounds) - 1:
+            return self._encode_apart(words)
+        return pa.ListArray.from_arrays(piece_bounds[pieces].astype(np.int32), ids)
 
 
 @lru_cache(maxsize=1)

@@ -82,7 +82,8 @@ def test_coverage_follows_the_last_notice_of_each_day(spark, patients):
 
     payers = {date(2024, 2, 29): "Medicare", date(2024, 3, 1): "Medicaid", None: "Medicare"}
     claims = curated(spark, CLAIMS, [{"patient_id": "A", "claim_date": day} for day in payers])
-    assert dict(tuples(coverage.payer_at_service(patients, claims, changes), "claim_date", "payer_at_service")) == payers
+    attributed = coverage.payer_at_service(patients, claims, changes)
+    assert dict(tuples(attributed, "claim_date", "payer_at_service")) == payers
 
 
 def test_a_feed_that_stops_raises_alerts_for_as_long_as_it_is_silent(spark):

@@ -145,7 +145,8 @@ def test_a_late_change_between_denial_and_approval_undoes_the_overturn(shuffling
 
 def test_a_submission_counts_in_the_seven_periods_that_hold_its_day(spark, patients, tmp_path):
     monitor = DenialMonitor(patients, str(tmp_path))
-    for batch, (received, approved) in enumerate([(datetime(2024, 1, 7, 23, 59), False), (datetime(2024, 1, 13), True)]):
+    submissions = [(datetime(2024, 1, 7, 23, 59), False), (datetime(2024, 1, 13), True)]
+    for batch, (received, approved) in enumerate(submissions):
         claim = {"patient_id": "A", "received_at": received, "approved": approved}
         monitor.apply(batch, extract(spark, "raw_claims", [claim]))
     rates = {start.day: rate for start, rate in tuples(monitor.periods.read(), "period_start", "denial_rate_pct")}

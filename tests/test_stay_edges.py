@@ -86,7 +86,8 @@ def test_the_ninetieth_day_completes_a_run_of_emergency_visits_and_the_next_does
 def test_transitions_on_one_day_follow_delivery(encounters):
     path = [("z", 0, "ER"), ("a", 0, "ICU"), ("b", 4, "ER"), ("c", 6, None), ("d", 10, "Ward")]
     found = stays.department_transitions(encounters(*(stay(name, "A", on, 0, department=to) for name, on, to in path)))
-    assert_same_rows(found.collect(), [("ER", "ICU", 1, 0.5, 0.0), ("ICU", "ER", 1, 1.0, 4.0), ("ER", "Ward", 1, 0.5, 6.0)])
+    flows = [("ER", "ICU", 1, 0.5, 0.0), ("ICU", "ER", 1, 1.0, 4.0), ("ER", "Ward", 1, 0.5, 6.0)]
+    assert_same_rows(found.collect(), flows)
 
 
 def test_shared_accounts_and_unobservable_discharges_do_not_move_the_follow_up_rate(spark, encounters):

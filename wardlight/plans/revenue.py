@@ -182,7 +182,7 @@ def unreported_billing(claims: DataFrame, as_of: date | None = None) -> DataFram
         .groupBy("month", F.unix_date(F.trunc("claim_date", "month")).alias("opened"), received.alias("received"))
         .agg(money_total("claim_amount").alias("billed"))
     )
-    last_day = last_day if as_of else F.lit(daily.agg(F.max("received")).first()[0]).cast("int")
+    last_day = last_day if as_of else F.lit(daily.agg(F.max("received")).first()[0] or 0)
     cells = (
         daily.dropna(subset="month")
         .withColumn("lag", F.greatest(F.col("received") - F.col("opened"), F.lit(0)))

@@ -30,7 +30,8 @@ def plain_digests(rows):
 
 
 def test_adjacent_turns_merge_and_marks_are_escaped(spark):
-    rows = [(1, 2, "assistant", "a < b </turn>"), (1, 0, "user", "Hi"), (1, 1, "user", r"<\text>"), (1, 3, "assistant", "é")]
+    rows = [(1, 3, "assistant", "é"), (1, 2, "assistant", "a < b </turn>")]
+    rows += [(1, 0, "user", "Hi"), (1, 1, "user", r"<\text>")]
     formatted = format_conversations(turns(spark, rows))
     (row,) = formatted.collect()
     assert row.text.splitlines() == [

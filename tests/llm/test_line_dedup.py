@@ -28,7 +28,8 @@ def test_groups_chains_and_odd_rows_equal_brute_force(shuffling_spark, percent,
     draw, chain = random.Random(percent), [prose(0, 20)]
     for step in range(40):
         chain.append(edited(chain[-1], step, 3))
-    groups = [edited(prose(size, size), seed, seed % (2 + size // 3)) for size in (1, 4, 9, 40, 110, 400) for seed in range(150)]
+    bases = [prose(size, size) for size in (1, 4, 9, 40, 110, 400)]
+    groups = [edited(base, seed, seed % (2 + len(base) // 3)) for base in bases for seed in range(150)]
     lines = [" ".join(words) for words in [*chain, *groups, *[["a", "shared", "footer"]] * 400, *[[]] * 20]]
     draw.shuffle(lines)
     edges = ["p q r s t\nt\ts r q q\np q r", " ".join(prose(7, 50_000)), "\n".join(map(str, [*range(5000), 7]))]

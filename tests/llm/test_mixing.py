@@ -43,7 +43,8 @@ def assert_meets_targets(result, rows):
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     drawn = hypergeometric(*(F.lit(n).cast("long") for n in (population, marked, draws)), F.col("id"))
     seen = dict(spark.range(5000).groupBy(drawn.alias("outcome")).count().collect())
-    law = [math.comb(marked, k) * math.comb(population - marked, draws - k) / math.comb(population, draws) for k in range(draws + 1)]
+    ways = [math.comb(marked, k) * math.comb(population - marked, draws - k) for k in range(draws + 1)]
+    law = [count / math.comb(population, draws) for count in ways]
     assert all(law[outcome] > 0 for outcome in seen)
     assert np.abs(np.cumsum([seen.get(k, 0) / 5000 - chance for k, chance in enumerate(law)])).max() < 0.025
 
@@ -62,8 +63,9 @@ def test_odd_rows_meet_their_targets_and_reruns_agree(spark, shuffling_spark):
     sources = ["hot", "hot", "hot", None, "", "Z", "\U0001f600", "￮"]
     texts = [*ODD_TEXTS, *("word " * (n % 50) for n in range(400)), "long " * 3000]
     rows = [*((n, text, sources[n % 8]) for n, text in enumerate(texts)), (None, "no id", "Z"), (-1, None, "silent")]
+    settings = {"total_ratio": 1.5, "max_epochs": 2, "block_words": 64, "shard_blocks": 40}
     mixes = [
-        mix_sources(docs, cyclic_weights(docs, (5, 2, 1)), total_ratio=1.5, max_epochs=2, block_words=64, shard_blocks=40)
+        mix_sources(docs, cyclic_weights(docs, (5, 2, 1)), **settings)
         for docs in (documents(spark, rows), documents(shuffling_spark, [*reversed(rows), rows[30]]))
     ]
     assert_meets_targets(mixes[1].documents.collect(), rows)

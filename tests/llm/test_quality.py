@@ -21,7 +21,8 @@ def is_held_out(doc_id):
 
 
 def held_out_labels(data_dir):
-    return {doc_id: good for doc_id, good in stored_rows(data_dir, "labels", "doc_id", "quality") if is_held_out(doc_id)}
+    known = stored_rows(data_dir, "labels", "doc_id", "quality")
+    return {doc_id: good for doc_id, good in known if is_held_out(doc_id)}
 
 
 def plain_measures(text):

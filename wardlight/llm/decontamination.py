@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.positional_index import PositionalIndex, terms_of
-from wardlight.llm.runtime import keep, steps
+from wardlight.llm.runtime import steps
 from wardlight.operators.skew import lookup
+from wardlight.workspace import stored_once
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -29,7 +30,7 @@ def find_contamination(
     place = ["segment", "row"]
     with steps(benchmark.sparkSession) as store:
         windows = store(benchmark_windows(benchmark, window_words))
-        matches = store(index.search(windows, slop))
+        matches = index.search(windows, slop)
         covered = (
             matches.select(*place, "exact", F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
             .groupBy(*place, "word")
@@ -56,4 +57,4 @@ def find_contamination(
                 F.zeroifnull("n_near").alias("n_near"),
             )
         )
-        return keep(report, "contamination")
+        return stored_once(report)

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Words, map_texts, ngrams, offsets_of
 from wardlight.llm.corpus import one_row_per_id
-from wardlight.llm.runtime import Store, keep, steps
+from wardlight.llm.runtime import Store, steps
 from wardlight.llm.size_aware import merge_similar
 from wardlight.operators.components import connected_components
 from wardlight.operators.skew import lookup, narrow_to
+from wardlight.workspace import stored_once
 
 _SET = pa.struct([("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
@@ -61,7 +62,7 @@ def jaccard_components(
         components = distinct.join(groups, "doc_id", "left").select("fingerprint", label.alias("label"))
         labelled = lookup(screened.drop("shingles"), components, ["fingerprint"], row_id="doc_id")
         component = F.when(F.col("doc_id").isNotNull(), label)
-        return keep(labelled.select("doc_id", "n_shingles", component.alias("component_id")), "components")
+        return stored_once(labelled.select("doc_id", "n_shingles", component.alias("component_id")))
 
 
 def _shingle(docs: DataFrame, shingle_words: int, hash_percent: int) -> DataFrame:

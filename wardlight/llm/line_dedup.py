@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import one_row_per_id
-from wardlight.llm.runtime import Store, keep, steps
+from wardlight.llm.runtime import Store, steps
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.skew import lookup, narrow_to
+from wardlight.workspace import stored_once
 
 _LINE = ["doc_id", "line_no"]
 _OTHER_LINE = ["other_doc_id", "other_line_no"]
@@ -49,7 +50,7 @@ def remove_repeated_lines(
         firsts = store(_first_copies(_lines(docs), _rarity_table(_lines(docs), rarity_bits), percent))
         suspects = store(_suspects(firsts, percent, lane_lines, store))
         kept = firsts.join(_later_matches(suspects, docs, percent, lane_lines, store), _LINE, "left_anti")
-        kept = keep(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")), "lines")
+        kept = stored_once(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
 
     remaining = F.transform(F.coalesce("kept", F.array()), lambda line_no: F.col("lines")[line_no])
     return (

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import WORD, one_row_per_id, text_or_empty
-from wardlight.llm.runtime import keep
 from wardlight.operators.ranking import rank_with_running_total
 from wardlight.operators.skew import lane_count, shuffle_width
+from wardlight.workspace import stored_once
 
 # A tree node carries its sources in one array. More sources than this are shared among several trees.
 _SOURCES_PER_TREE = 1024
@@ -66,7 +66,7 @@ def mix_sources(
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     docs = one_row_per_id(docs.select("doc_id", "text", "source"))
-    sized = keep(docs.select("doc_id", "source", _source_key(), size), "sizes")
+    sized = stored_once(docs.select("doc_id", "source", _source_key(), size))
     sources = _targets(sized, weights, total_ratio, max_epochs)
     sources = sources.withColumn("words", F.round("target").cast("long"))
     sources = sources.withColumn("quota", _div(F.col("words") + block_words - 1, block_words))
@@ -84,7 +84,7 @@ def mix_sources(
         .join(deal_blocks(sources, shard_blocks, seed), ["key", "slot"])
         .select("shard", (F.row_number().over(local_order) - 1).alias("position"), "doc_id", "size", "epoch", "taken")
     )
-    draws = keep(draws, "mix")
+    draws = stored_once(draws)
     totals = draws.groupBy(F.col("doc_id").alias("drawn_id")).agg(F.sum("taken").alias("taken"))
     documents = placed.join(totals, F.col("doc_id").eqNullSafe(F.col("drawn_id")), "left").select(
         "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
@@ -106,7 +106,7 @@ def _targets(sized: DataFrame, weights: DataFrame, total_ratio: float, max_epoch
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sizes = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     given = weights.select(_source_key(), "weight").groupBy("key").agg(F.max("weight").alias("weight"))
-    sources = keep(sizes.join(given, "key", "left"), "sources")
+    sources = stored_once(sizes.join(given, "key", "left"))
     most, level = max_epochs * F.col("source_size"), 0.0
     while True:
         exhausted = most <= level * weight

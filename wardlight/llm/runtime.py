@@ -9,7 +9,6 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.sources.files import write_table
 from wardlight.sources.folders import hadoop_path
 from wardlight.workspace import new_folder, scratch_tables
 
@@ -50,8 +49,3 @@ def steps(spark: SparkSession) -> Iterator[Store]:
             yield store
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a result in the shared folder, where it outlives the scratch tables that it was made from."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, stored_rows, table
 from tests.support import assert_same_rows, tuples
 from wardlight.llm.decontamination import find_contamination
-from wardlight.llm.positional_index import PositionalIndex, intersect
+from wardlight.llm.positional_index import PositionalIndex, Postings
 from wardlight.llm.queries import run_decontamination
 
 
@@ -45,16 +45,18 @@ def test_intersection_equals_a_pattern_search(text, phrase, slop):
     text += "abc"
     shortest = (re.compile(".*?".join(phrase)).match(text, start) for start in range(len(text)))
     expected = [match.span() for match in shortest if match and len(match[0]) <= len(phrase) + slop]
-    lists = [np.flatnonzero(np.array(list(text)) == letter) for letter in phrase]
-    assert list(zip(*intersect(lists, slop))) == expected
+    letters, wanted = (np.array(["abc".index(letter) for letter in word]) for word in (text, phrase))
+    postings = Postings(np.sort(letters << 32 | np.arange(len(text))), np.bincount(letters))
+    assert list(zip(*postings.intersect(wanted[None], slop)[1:])) == expected
 
 
 def test_a_reopened_index_gives_exact_and_proximity_matches_within_documents(spark, tmp_path):
-    rows = [(1, "Red, green: BLUE"), (2, "a red and green blue"), (3, "red a b c green blue"), (4, "red"), (5, "green blue")]
+    rows = list(enumerate(["Red, green: BLUE", "a red and green blue", "red a b c green blue", "red", "green blue"], 1))
     PositionalIndex.build(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), f"{tmp_path}/index")
     phrases = table(spark, [("red green blue",), ("absent red",), ("a b",), (None,), ("",)], phrase=pa.string())
     found = PositionalIndex.open(spark, f"{tmp_path}/index").search(phrases, slop=2, block_phrases=1)
-    assert sorted(tuples(found, "doc_id", "start", "end", "exact")) == [(1, 0, 3, True), (2, 1, 5, False), (3, 1, 3, True)]
+    expected = [(1, 0, 3, True), (2, 1, 5, False), (3, 1, 3, True)]
+    assert sorted(tuples(found, "doc_id", "start", "end", "exact")) == expected
 
 
 def test_odd_rows_in_many_segments_equal_a_plain_scan(shuffling_spark, tmp_path):
@@ -74,7 +76,8 @@ def test_odd_rows_in_many_segments_equal_a_plain_scan(shuffling_spark, tmp_path)
 def test_an_empty_or_wordless_corpus_is_clean(spark, tmp_path):
     for rows in ([], [(1, None)]):
         index = PositionalIndex.build(documents(spark, rows), f"{tmp_path}/{len(rows)}")
-        assert tuples(find_contamination(index, benchmark(spark, [(1, "word")]))) == [(1, 0, 0, False, [], 0)] * len(rows)
+        found = find_contamination(index, benchmark(spark, [(1, "word")]))
+        assert tuples(found) == [(1, 0, 0, False, [], 0)] * len(rows)
 
 
 def test_sample_documents_equal_a_plain_scan(spark, sample_dir):

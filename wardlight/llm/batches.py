@@ -21,11 +21,15 @@ _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into runs that weigh about ``limit``, which bounds the memory of whatever is derived from one."""
+    cuts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)]) if start < stop)
+
+
 def slices(texts: pa.Array, size: int = 1 << 18) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, which bound the memory of whatever is derived from them."""
-    lengths = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if start < stop)
+    """Runs of whole texts of about ``size`` bytes."""
+    return runs(pc.binary_length(texts).to_numpy(), size)
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result: pa.DataType) -> Column:

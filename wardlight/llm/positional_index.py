@@ -7,9 +7,9 @@ index needs no shuffle, and a search moves only the lists of the terms that it a
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlight.llm.batches import Words, offsets_of, slices
+from wardlight.llm.batches import Words, offsets_of, runs, slices
 from wardlight.llm.corpus import TERM, readable
-from wardlight.llm.runtime import ship_package
+from wardlight.llm.runtime import ship_package, steps
 from wardlight.operators.skew import narrow_to
+from wardlight.workspace import stored_once
 
 # No term is empty, so each segment lists its documents in a row under the empty term.
 _DIRECTORY = ""
@@ -36,6 +37,7 @@ _INDEX = pa.schema(
         ("lengths", pa.list_(pa.int64())),
     ]
 )
+_CANDIDATES_AT_ONCE = 1 << 18
 _MATCHES = pa.schema(
     [*((name, pa.int64()) for name in ("segment", "row", "doc_id", "start", "end")), ("phrase", pa.string())]
 )
@@ -92,25 +94,29 @@ class PositionalIndex:
         block = F.pmod(F.xxhash64("phrase"), F.lit(math.ceil(phrases.count() / block_phrases) or 1))
         uses = phrases.select(block.alias("block"), "phrase", F.explode(F.split("phrase", " ")).alias("term"))
         needed = uses.select("block", F.explode(F.array("term", F.lit(_DIRECTORY))).alias("term")).distinct()
-        lists = narrow_to(self.postings, needed, ["term"]).join(needed, "term")
-
-        frequencies = lists.groupBy("block", "term").agg(F.sum("occurrences").alias("frequency"))
-        rarest = (
-            uses.join(frequencies, ["block", "term"], "left")
-            .groupBy("block", "phrase")
-            .agg(F.min(F.struct(F.zeroifnull("frequency"), "term")).term.alias("term"))
-        )
-        probes = lists.join(rarest, ["block", "term"]).select("segment", "block", "phrase")
-        probes = probes.toDF("probed_segment", "probed_block", "phrase")
-
-        def search_segment(segment_lists: pa.Table, segment_probes: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_search(segment_lists, segment_probes["phrase"].to_pylist(), slop), _MATCHES)
-
-        together = lists.groupBy("segment", "block").cogroup(probes.groupBy("probed_segment", "probed_block"))
-        matches = together.applyInArrow(search_segment, from_arrow_schema(_MATCHES))
+
+        def search_segment(lists: pa.Table, probes: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_search(lists, probes["phrase"].combine_chunks(), slop), _MATCHES)
+
+        with steps(phrases.sparkSession) as store:
+            lists = store(narrow_to(self.postings, needed, ["term"]).join(needed, "term"))
+            probes = _probes(uses, lists).toDF("probed_segment", "probed_block", "phrase")
+            together = lists.groupBy("segment", "block").cogroup(probes.groupBy("probed_segment", "probed_block"))
+            matches = stored_once(together.applyInArrow(search_segment, from_arrow_schema(_MATCHES)))
         return matches.withColumn("exact", F.col("end") - F.col("start") == F.size(F.split("phrase", " ")))
 
 
+def _probes(uses: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pair each phrase with the segments that have the one of its terms which is rarest in the corpus."""
+    frequencies = lists.groupBy("block", "term").agg(F.sum("occurrences").alias("frequency"))
+    rarest = (
+        uses.join(frequencies, ["block", "term"], "left")
+        .groupBy("block", "phrase")
+        .agg(F.min(F.struct(F.zeroifnull("frequency"), "term")).term.alias("term"))
+    )
+    return lists.join(rarest, ["block", "term"]).select("segment", "block", "phrase")
+
+
 def _invert(segment: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The directory and the postings of one segment. Positions are stored as 32-bit gaps, which compress well."""
     words = Words(pc.ascii_lower(rows["text"]), TERM)
@@ -130,49 +136,70 @@ def _invert(segment: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([np.full(count, segment), coded.dictionary, occurrences, packed, unlisted, unlisted], _INDEX)
 
 
-def _search(lists: pa.Table, phrases: list[str], slop: int) -> Iterator[pa.RecordBatch]:
-    place_of = {term: place for place, term in enumerate(lists["term"].to_pylist())}
-    segment, doc_ids, lengths = (lists[name][place_of[_DIRECTORY]] for name in ("segment", "doc_ids", "lengths"))
-    doc_starts, gaps = offsets_of(lengths.values.to_numpy()), lists["gaps"]
+class Postings(NamedTuple):
+    """Lists in memory. ``keys`` is sorted, with a term's number in the upper half and a position in the lower."""
 
-    @cache
-    def positions_of(term: str) -> np.ndarray:
-        return np.frombuffer(gaps[place_of[term]].as_buffer(), "<u4").cumsum(dtype=np.int64)
+    keys: np.ndarray
+    counts: np.ndarray
 
-    for phrase in phrases:
-        terms = phrase.split(" ")
-        if not all(term and term in place_of for term in terms):
-            continue
-        starts, ends = intersect([positions_of(term) for term in terms], slop)
-        if len(starts):
+    @classmethod
+    def decode(cls, lists: pa.Table) -> "Postings":
+        """The stored lists of one segment. A term's number is that of its row."""
+        counts = lists["occurrences"].fill_null(0).to_numpy()
+        sums = offsets_of(np.frombuffer(b"".join(lists["gaps"].drop_null().to_pylist()), "<u4"))
+        return cls(sums[1:] + np.repeat((np.arange(len(counts)) << 32) - sums[offsets_of(counts)[:-1]], counts), counts)
+
+    def next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+        """Each term's first position at or after ``earliest``, or else one beyond any segment."""
+        wanted = terms << 32 | np.maximum(earliest, 0)
+        found = self.keys.take(self.keys.searchsorted(wanted), mode="clip")
+        return np.where((found >= wanted) & (found >> 32 == terms), found & 0xFFFFFFFF, 1 << 31)
+
+    def intersect(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row in ``phrases``, the start and the end of every occurrence of these rows of term numbers.
+
+        Subtracting a term's offset in its phrase turns its positions into possible starts. The rarest term proposes
+        them, and the others, from the next rarest on, strike out those that they cannot support.
+        """
+        rarest, *others = np.argsort(self.counts[phrases], axis=1).T
+        anchors = phrases[np.arange(len(phrases)), rarest]
+        phrase = np.repeat(np.arange(len(phrases)), self.counts[anchors])
+        skipped = offsets_of(self.counts)[anchors] - offsets_of(self.counts[anchors])[:-1]
+        starts = (self.keys[np.arange(len(phrase)) + skipped[phrase]] & 0xFFFFFFFF) - rarest[phrase]
+        for offsets in others:
+            expected = starts + offsets[phrase]
+            supported = self.next_position(phrases[phrase, offsets[phrase]], expected - slop) <= expected + slop
+            phrase, starts = phrase[supported], starts[supported]
+
+        # Words slipped in before the rarest term move the start back. From each start, follow the terms in order.
+        moved = np.maximum(starts[:, None] - np.arange(slop + 1), 0)
+        phrase, starts = np.divmod(np.unique(phrase[:, None] << 32 | moved), 1 << 32)
+        opens, ends = self.next_position(phrases[phrase, 0], starts) == starts, starts
+        for terms in phrases.T:
+            ends = self.next_position(terms[phrase], ends) + 1
+        found = opens & (ends - starts <= phrases.shape[1] + slop)
+        return phrase[found], starts[found], ends[found]
+
+
+def _search(lists: pa.Table, phrases: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
+    listing = lists.filter(pc.field("term") == _DIRECTORY)
+    segment, doc_ids, lengths = (listing[name][0] for name in ("segment", "doc_ids", "lengths"))
+    postings, doc_starts = Postings.decode(lists), offsets_of(lengths.values.to_numpy())
+    for texts, terms in _numbered(phrases, lists["term"].combine_chunks()):
+        for some in runs(postings.counts[terms].min(axis=1), _CANDIDATES_AT_ONCE):
+            phrase, starts, ends = postings.intersect(terms[some], slop)
             rows = doc_starts.searchsorted(starts, "right") - 1
-            inside = ends <= doc_starts[rows + 1]
-            rows, spans = rows[inside], np.array([starts, ends])[:, inside] - doc_starts[rows[inside]]
-            columns = [pa.repeat(segment, len(rows)), rows, doc_ids.values.take(rows), *spans, [phrase] * len(rows)]
-            yield pa.record_batch(columns, _MATCHES)
-
-
-def intersect(lists: Sequence[np.ndarray], slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of a phrase, from the sorted positions of each of its terms.
-
-    Subtracting a term's offset in the phrase turns its positions into possible starts. The shortest list proposes
-    them, and the others, from the rarest on, strike out those that they cannot support.
-    """
-    rarest, *others = sorted(range(len(lists)), key=lambda offset: len(lists[offset]))
-    starts = np.add.outer(lists[rarest] - rarest, np.arange(-slop if rarest else 0, 1)).ravel()
-    for offset in others:
-        late_by = _next_position(lists[offset], starts + offset) - starts - offset
-        starts = starts[late_by <= (slop if offset else 0)]
-        if not len(starts):
-            return starts, starts
-    last = starts = np.unique(starts)
-    for positions in lists[1:]:
-        last = _next_position(positions, last + 1)
-    in_order = last - starts < len(lists) + slop
-    return starts[in_order], last[in_order] + 1
-
-
-def _next_position(positions: np.ndarray, earliest: np.ndarray) -> np.ndarray:
-    """The first of ``positions`` at or after each of ``earliest``, or a position beyond any segment."""
-    found = positions.take(positions.searchsorted(earliest), mode="clip")
-    return np.where(found >= earliest, found, 1 << 40)
+            spans = starts - doc_starts[rows], ends - doc_starts[rows]
+            columns = [pa.repeat(segment, len(rows)), rows, doc_ids.values.take(rows), *spans, texts[some].take(phrase)]
+            yield pa.record_batch(columns, _MATCHES).filter(pa.array(ends <= doc_starts[rows + 1]))
+
+
+def _numbered(phrases: pa.Array, vocabulary: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For each length, the phrases whose terms are all in ``vocabulary``, and the matrix of their numbers there."""
+    words = pc.split_pattern(phrases, " ")
+    for length in pc.unique(words.value_lengths()):
+        alike = pc.equal(words.value_lengths(), length)
+        numbers = pc.index_in(words.filter(alike).flatten(), vocabulary).fill_null(-1)
+        terms = numbers.to_numpy().astype(np.int64).reshape(-1, length.as_py())
+        present = (terms >= 0).all(axis=1)
+        yield phrases.filter(alike).filter(present), terms[present]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from wardlight.llm.batches import offsets_of, slices
+from wardlight.llm.batches import runs, slices
 from wardlight.llm.corpus import readable
 from wardlight.llm.runtime import ship_package, steps
 from wardlight.llm.seekable import ShardReader, ShardWriter
@@ -120,8 +120,7 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
 def _decode(reader: ShardReader, tokens_before: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     lengths = np.diff(reader.starts)
     numbers = np.arange(len(lengths)) if wanted is None else np.flatnonzero(pc.is_in(reader.doc_ids, pa.array(wanted)))
-    cuts = np.flatnonzero(np.diff(offsets_of(lengths[numbers])[:-1] // _TOKENS_AT_ONCE)) + 1
-    for some in np.split(numbers, cuts):
+    for some in (numbers[run] for run in runs(lengths[numbers], _TOKENS_AT_ONCE)):
         ids = [reader.document(number).astype("<u4").tobytes() for number in some]
         columns = [reader.doc_ids.take(some), tokens_before + reader.starts[some], lengths[some], ids]
         yield pa.record_batch(columns, _DOCUMENTS)

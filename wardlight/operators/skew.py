@@ -18,7 +18,8 @@ _MAX_LANES = 4096
 # Any key may turn up this often in a sample without being busy.
 _CHANCE_SIGHTINGS = 2
 
-# Rows of the Bloom filter in ``narrow_to``: 16 MB of bits, which stay selective up to about 20 million keys.
+# The most rows of the Bloom filter in ``narrow_to``. Their 16 MB of bits stay selective up to about 20 million keys,
+# and take about 100 MB as a broadcast hash table.
 _FILTER_WORDS = 1 << 21
 
 

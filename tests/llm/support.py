@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "İSTANBUL ıslak ΟΔΟΣ straße no break wide\x1cfile\x85next",
-    "emoji \U0001f600 and\x00nul and é <|endoftext|> it's #*$%&|<>",
+    "İSTANBUL ıslak ΟΔΟΣ straße no\u00a0break\u2003wide\x1cfile\x85next",
+    "emoji \U0001f600 and\x00nul and e\u0301 <|endoftext|> it's #*$%&|<>",
     "again\n\nagain\n \n \nagain\r\nagain",
     "x" * 70_000,
 ]

@@ -15,7 +15,7 @@ _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 500
 # Latin letters with at most a full stop or a comma: one piece for the letters, and one for the mark.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_SPACING_PROBE = " To get her\tto gether,\n\nit 's 1 2  of the e ́ ΟΔΟΣ \r\x0b\x0c. . "
+_SPACING_PROBE = " To get her\tto gether,\n\nit 's 1 2  of the e \u0301 ΟΔΟΣ \r\x0b\x0c. . "
 
 
 class Encoder:

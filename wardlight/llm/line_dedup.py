@@ -9,16 +9,17 @@ filter (Sandes et al., 2020). A line only needs *one* earlier match, so the pair
 4. The lines that are still unmatched are verified against every earlier line that passes the filters.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.corpus import one_row_per_id
+from wardlight.llm.corpus import WORD, one_row_per_id
 from wardlight.llm.runtime import Store, steps
 from wardlight.operators.dedup import keep_first
-from wardlight.operators.skew import lookup, narrow_to
+from wardlight.operators.skew import estimated_bytes, lookup, narrow_to
 from wardlight.workspace import stored_once
 
 _LINE = ["doc_id", "line_no"]
@@ -29,7 +30,7 @@ _QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, percent: int = 80, rarity_bits: int = 20, lane_lines: int = 1024
+    docs: DataFrame, percent: int = 80, rarity_bits: int | None = None, lane_lines: int = 1024
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed`` for each document in ``docs`` (doc_id, text).
 
@@ -37,17 +38,18 @@ def remove_repeated_lines(
     by ``doc_id`` and then by position, whether or not that one stays. Lines end at a line feed, case counts, and
     lines without a word always stay. Copies are recognised by a 128-bit hash, and all other matches by their words.
 
-    Word counts are kept in ``2 ** rarity_bits`` buckets, and the lines under one word are split into lanes of about
-    ``lane_lines``. Both affect only the cost; raise the first for a vocabulary of many millions.
+    Words are counted in ``2 ** rarity_bits`` buckets, by default one per 8 KB of the corpus and at most a million.
+    The lines under one word are split into lanes of about ``lane_lines``. Both affect only the cost.
 
     A null text stays null and has no lines. A row without an id is left as it is, and removes nothing. Rows that
     share an id count once, with the text that sorts first.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 percent, and at most 100.")
+    rarity_bits = rarity_bits or min(max((estimated_bytes(docs) >> 13).bit_length(), 12), 20)
     docs = one_row_per_id(docs.select("doc_id", "text"))
     with steps(docs.sparkSession) as store:
-        firsts = store(_first_copies(_lines(docs), _rarity_table(_lines(docs), rarity_bits), percent))
+        firsts = store(_first_copies(_lines(docs), _ranking(docs, rarity_bits), percent))
         suspects = store(_suspects(firsts, percent, lane_lines, store))
         kept = firsts.join(_later_matches(suspects, docs, percent, lane_lines, store), _LINE, "left_anti")
         kept = stored_once(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
@@ -71,46 +73,54 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", lines)
 
 
-def _words() -> Column:
+def _words(line: str = "line") -> Column:
     """A line's words. Splitting at a single character is much faster than at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.col(line))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _rarity_table(lines: DataFrame, bits: int) -> bytes:
-    """One byte per bucket of word hashes: twice the binary logarithm of the bucket's words in the whole corpus."""
-    bucket = F.xxhash64("word").bitwiseAND((1 << bits) - 1)
-    counts = lines.select(F.explode(_words()).alias("word")).groupBy(bucket.alias("bucket")).count()
-    entry = 128 * F.col("bucket") + F.floor(2 * F.log2("count"))
-    table = bytearray(1 << bits)
-    for _, entries in counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(entry)).collect():
-        for packed in entries:
-            table[packed >> 7] = packed & 127
-    return bytes(table)
+def _commonness(count: Column | str) -> Column:
+    return F.least(F.floor(3 * F.log2(count)), F.lit(127))
 
 
-def _first_copies(lines: DataFrame, rarity: bytes, percent: int) -> DataFrame:
-    """The first copy of each line, with the ``size``, the bitmaps and the ``prefix`` of its set of tokens.
+def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
+    """Count all words in buckets, and return the function that turns a word's hash into its token.
 
-    A token is a word's byte in ``rarity`` followed by 56 bits of its hash, so tokens sort from rare to common.
+    A token is the commonness of the word's bucket followed by 56 bits of its hash, so tokens sort from rare to common.
+    Any order gives the same matches, so counting parts words only at spaces and line ends, which is much faster.
     """
+    last = (1 << bits) - 1
+    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(last).alias("bucket")).count()
+    pages = counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(128 * F.col("bucket") + _commonness("count")))
+    known = dict(divmod(entry, 128) for _, entries in pages.collect() for entry in entries)
+    # Spark folds this into one array constant, which it could take from Python only element by element.
+    table = F.split(F.lit(",".join(str(known.get(bucket, 0)) for bucket in range(last + 1))), ",").cast("array<long>")
 
     def token(word_hash: Column) -> Column:
-        place = word_hash.bitwiseAND(len(rarity) - 1).cast("int") + 1
-        commonness = F.ascii(F.substring(F.lit(rarity), place, 1).cast("string")).cast("long")
+        commonness = F.get(table, word_hash.bitwiseAND(last).cast("int"))
         return F.coalesce(F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
-    tokens = F.sort_array(F.transform(F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word))), token))
+    return token
+
+
+def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
+    """The first copy of each line, with the ``size``, the bitmaps and the ``prefix`` of its set of tokens."""
     size = F.size("tokens").cast("long")
-    content = F.when(size > 0, F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
-    described = lines.withColumn("tokens", tokens).select(
-        *_LINE,
-        *(F.xxhash64(F.lit(half), content).alias(f"digest_{half}") for half in (1, 2)),
-        size.alias("size"),
-        _parity().alias("bits"),
-        *(F.when(size > _LONG_LINE, _parity(number)).alias(name) for number, name in enumerate(_QUARTERS, start=1)),
-        F.slice("tokens", 1, (size * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
+    content = F.when(F.col("line").rlike(WORD), F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
+    digests = {f"digest_{half}": F.xxhash64(F.lit(half), content) for half in (1, 2)}
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
+    return (
+        keep_first(lines.withColumns(digests), list(digests), *_LINE)
+        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(hashes, token))))
+        .select(
+            *_LINE,
+            size.alias("size"),
+            _parity().alias("bits"),
+            *(F.when(size > _LONG_LINE, _parity(place)).alias(name) for place, name in enumerate(_QUARTERS, start=1)),
+            F.slice("tokens", 1, (size * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
+        )
     )
-    return keep_first(described, ["digest_1", "digest_2"], *_LINE).drop("digest_1", "digest_2")
 
 
 def _parity(quarter: int | None = None) -> Column:
@@ -123,23 +133,19 @@ def _parity(quarter: int | None = None) -> Column:
     return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
 
-def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-
-
 def _may_match(percent: int) -> Column:
-    """Whether two postings of a token pass all filters. Those of the rarest token that two matching lines share do."""
-    size, other_size = F.col("size"), F.col("other_size")
+    """Whether the postings ``own`` and ``other`` pass all filters, as those of a match's rarest shared token do."""
+    size, other_size = F.col("own.size"), F.col("other.size")
 
     def few_enough(differing_words: Column) -> Column:
         return (100 + percent) * differing_words <= (100 - percent) * (size + other_size)
 
-    folded, *quarters = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in ("bits", *_QUARTERS))
+    folded, *quarters = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in ("bits", *_QUARTERS))
     remaining_quarter = reduce(lambda bits, quarter: bits.bitwiseXOR(quarter), quarters, folded)
     by_bitmap = few_enough(F.bit_count(folded))
     by_wide_bitmap = few_enough(F.zeroifnull(reduce(add, map(F.bit_count, [remaining_quarter, *quarters]))))
     by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    most_shared = F.least(size - F.col("position"), other_size - F.col("other_position"))
+    most_shared = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
     by_position = few_enough(size + other_size - 2 * most_shared)
     return by_bitmap & by_length & by_position & by_wide_bitmap
 
@@ -147,36 +153,38 @@ def _may_match(percent: int) -> Column:
 def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
     """The postings that may match another. Those of long lists skip the join, so no task gets such a list whole."""
     postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    common = postings.where(F.shiftright("token", 56) >= 2 * (lane_lines.bit_length() - 1))
+    common = postings.where(F.shiftright("token", 56) >= _commonness(F.lit(lane_lines)))
     long_lists = store(common.groupBy("token").count().where(F.col("count") > lane_lines).select("token"))
-    short = lookup(postings, long_lists, ["token"], row_id="doc_id", how="left_anti")
-    elsewhere = (F.col("doc_id") != F.col("other_doc_id")) | (F.col("line_no") != F.col("other_line_no"))
-    meet = (F.col("token") == F.col("other_token")) & _may_match(percent) & elsewhere
-    screened = short.join(_as_other(short).hint("merge"), meet, "left_semi")
+    short = lookup(postings, long_lists, ["token"], row_id="doc_id", how="left_anti").select(*postings.columns)
+    elsewhere = F.expr("own.token = other.token AND (own.doc_id <> other.doc_id OR own.line_no <> other.line_no)")
+    # The two sides are the same plan, so they share one shuffle.
+    screened = short.alias("own").join(short.alias("other").hint("merge"), _may_match(percent) & elsewhere, "left_semi")
     return screened.unionByName(lookup(common, long_lists, ["token"], row_id="doc_id", how="left_semi"))
 
 
 def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
     """The lines among ``suspects`` that match an earlier one."""
-    wanted = suspects.select(*_LINE).distinct()
-    lines = narrow_to(_lines(narrow_to(docs, wanted, ["doc_id"])), wanted, _LINE).join(wanted, _LINE)
-    words = store(lines.select(*_LINE, F.array_distinct(_words()).alias("words")))
+    lines = store(narrow_to(_lines(narrow_to(docs, suspects, ["doc_id"])), suspects, _LINE))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(_may_match(percent) & (F.array(*_OTHER_LINE) < F.array(*_LINE)))
-        pairs = store(pairs.select(*_LINE, *_OTHER_LINE).distinct()).withColumn("pair", F.xxhash64("*"))
-        pairs = lookup(pairs, _as_other(words), _OTHER_LINE, row_id="pair", how="inner").join(words, _LINE)
-        shared = F.size(F.array_intersect("words", "other_words")).cast("long")
-        both = F.size("words").cast("long") + F.size("other_words")
-        return pairs.where((100 + percent) * shared >= percent * both).select(*_LINE).distinct()
-
-    first = F.min(F.struct(*_LINE, *suspects.drop("token", *_LINE).columns))
-    lists = store(suspects.groupBy("token").agg(first.alias("first"), F.ceil(F.count("*") / lane_lines).alias("lanes")))
-    listed = lookup(suspects, lists, ["token"], row_id="doc_id", how="inner")
-    leader = [F.col("first")[name].alias(f"other_{name}") for name in suspects.drop("token").columns]
-    settled = store(verified(listed.select(*suspects.columns, *leader)))
-
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    probes = listed.join(settled, _LINE, "left_anti").select(*suspects.columns, every_lane.alias("lane"))
-    indexed = listed.select(*suspects.columns, F.pmod(F.xxhash64(*_LINE), F.col("lanes")).alias("lane"))
-    return settled.union(verified(probes.join(_as_other(indexed, "token", "lane"), ["token", "lane"])))
+        earlier = F.expr("array(other.doc_id, other.line_no) < array(own.doc_id, own.line_no)")
+        ends = (f"{side}.{name}" for side in ("own", "other") for name in _LINE)
+        pairs = store(pairs.where(_may_match(percent) & earlier).select(*ends).toDF(*_LINE, *_OTHER_LINE).distinct())
+        others = lines.toDF(*_OTHER_LINE, "other_line")
+        pairs = lookup(pairs, others, _OTHER_LINE, row_id="doc_id", how="inner").join(lines, _LINE)
+        words, other_words = _words(), _words("other_line")
+        shared = F.size(F.array_intersect(words, other_words)).cast("long")
+        either = F.size(F.array_union(words, other_words)).cast("long")
+        return pairs.where(100 * shared >= percent * either).select(*_LINE).distinct()
+
+    postings = suspects.select("token", *_LINE, F.struct(*_LINE, *suspects.drop("token", *_LINE).columns).alias("own"))
+    lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")
+    lists = store(postings.groupBy("token").agg(F.min("own").alias("other"), lanes))
+    listed = lookup(postings, lists, ["token"], row_id="doc_id", how="inner")
+    settled = store(verified(listed))
+
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    own_lane = F.pmod(F.xxhash64(*_LINE), F.col("lanes")).alias("lane")
+    probes = listed.join(settled, _LINE, "left_anti").select("token", every_lane, "own")
+    indexed = listed.select("token", own_lane, F.col("own").alias("other"))
+    return settled.union(verified(probes.join(indexed, ["token", "lane"])))

@@ -18,7 +18,7 @@ from wardlight.operators.dedup import keep_first
 from wardlight.operators.ordered import as_of, how_many, largest, look_back
 from wardlight.operators.ranking import exact_percentiles, rank_with_running_total, stratified_sample
 from wardlight.operators.shape import conform
-from wardlight.operators.skew import lookup, narrow_to, probe_keys, with_group_totals
+from wardlight.operators.skew import lookup, narrow_to, probe_keys, with_group_totals, without
 from wardlight.schemas import BIGINT, FLAG, TEXT, schema_of
 
 ROWS = 30_000
@@ -218,3 +218,10 @@ def test_a_default_fills_an_absent_column_but_not_a_null(spark):
     rows = spark.sql("SELECT '7' AS id, CAST(NULL AS BOOLEAN) AS present, 1 AS surplus")
     schema = schema_of(id=BIGINT, absent=FLAG, present=FLAG, undeclared=TEXT)
     assert tuples(conform(rows, schema, {"absent": True, "present": True})) == [(7, True, None, None)]
+
+
+def test_unwanted_keys_go_exactly_even_when_the_bloom_filter_is_full(shuffling_spark, monkeypatch):
+    monkeypatch.setattr("wardlight.operators.skew._FILTER_WORDS", 8)
+    rows = shuffling_spark.range(1000).selectExpr("nullif(id % 500, 3) AS key")
+    kept = without(rows, rows.where("key IS NULL OR key % 2 = 0"), ["key"])
+    assert sorted(key for (key,) in kept.collect()) == sorted([key for key in range(1, 500, 2) if key != 3] * 2)

@@ -124,6 +124,20 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     This spares the exact join or aggregation that follows most of a large table. The keys are folded into a
     blocked Bloom filter of at most ``_FILTER_WORDS`` rows however many they are, which bounds the broadcast.
     """
+    return _through_bloom_filter(rows, wanted, keys, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop exactly the rows whose key is in ``unwanted``, where null equals null. Both sides are read twice.
+
+    Rows that a Bloom filter rules out pass straight through, and only the others are shuffled into a join.
+    """
+    listed = unwanted.select(F.struct(*keys).alias("_key"))
+    spared = narrow_to(rows, unwanted, keys).join(listed, F.struct(*keys) == F.col("_key"), "left_anti")
+    return _through_bloom_filter(rows, unwanted, keys, "left_anti").union(spared)
+
+
+def _through_bloom_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     _require_same_key_types(rows, wanted, keys)
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
@@ -131,7 +145,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), present, "left_semi")
+    return rows.join(F.broadcast(words), present, how)
 
 
 def narrow_if_large(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,6 +57,17 @@ def stored_once(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in the shared folder, which is given back when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that stores a DataFrame as a table for as long as the block runs.
@@ -64,12 +75,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Loops and micro-batches use these instead of checkpoints: the optimizer learns the true size of a table,
     and the folder made here is given back at the end.
     """
-    folder = new_folder(spark, "scratch")
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -43,8 +43,9 @@ def test_adjacent_turns_merge_and_marks_are_escaped(spark):
 
 
 def test_a_long_conversation_continues_in_parts(spark):
-    formatted = format_conversations(turns(spark, [(1, n, "user", "x") for n in range(25)]), turns_per_part=10)
-    assert {row.part: row.text.count("<text>") for row in formatted.collect()} == {0: 10, 1: 10, 2: 5}
+    rows = [(1, number, "user", "x") for number in [*range(25), *[3] * 12]]
+    formatted = format_conversations(turns(spark, rows), turns_per_part=10).orderBy("part")
+    assert [row.text.count("<text>") for row in formatted.collect()] == [10, 10, 2, 10, 5]
 
 
 def test_hostile_and_odd_turns_come_back_unchanged(spark, sample_dir):

@@ -10,7 +10,7 @@ A mark inside a text or a role gets a backslash after its ``<``, and so does one
 it is, and the escape can be undone.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import text_or_empty
@@ -33,24 +33,27 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
     """``conv_id``, ``part``, ``text`` and ``loss_mask`` from ``turns`` (conv_id, turn, role, text).
 
-    A conversation continues in a further part every ``turns_per_part`` turn numbers, so an endless one is never
-    gathered in one task. The mask has a span (``start``, exclusive ``end``, in code points) for each text of
-    ``trained_role``, without any mark.
+    A conversation continues in a further part every ``turns_per_part`` turn numbers, so an endless one is spread
+    over many tasks. Where rows share numbers, a part overflows into further ones, so none has more turns than that.
+    Sorting by ``part`` puts them in order. The mask has a span (``start``, exclusive ``end``, in code points) for
+    each text of ``trained_role``, without any mark.
 
     Every row is a turn, repeated rows too. A null role or text is empty, turns without a number come last, and
     ties are ordered by role, then text. Rows without a ``conv_id`` form one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    part = F.call_function("div", number, F.lit(turns_per_part))
+    stretch = F.call_function("div", number, F.lit(turns_per_part))
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn")) - 1
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
+        turns.select("conv_id", stretch.alias("stretch"), turn.alias("turn"))
+        .withColumn("overflow", F.floor(place / turns_per_part))
+        .groupBy("conv_id", "stretch", "overflow")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("pieces", _pieces(_merge_adjacent(F.col("turns")), trained_role))
         .select(
             "conv_id",
-            "part",
+            F.struct("stretch", "overflow").alias("part"),
             F.array_join("pieces.text", "").alias("text"),
             _loss_mask(F.col("pieces")).alias("loss_mask"),
         )

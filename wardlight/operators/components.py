@@ -5,9 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.skew import lookup
+from wardlight.operators.skew import estimated_bytes, lookup
 from wardlight.workspace import materialize, scratch_tables
 
+_BYTES_PER_TASK = 4 << 20
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """One row per linked ``node``, with the ``smallest`` node and the ``size`` of its component.
@@ -20,8 +22,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = store(_distinct_edges(links, left, right))
         merges = []
         for seed in count():
-            merges.append(store(_lowest_neighbours(edges, seed)))
-            edges = store(_contract(edges, merges[-1]))
+            merges.append(store(_lowest_neighbours(edges, seed).coalesce(_tasks_for(edges))))
+            edges = store(_contract(edges, merges[-1]).coalesce(_tasks_for(edges)))
             if edges.isEmpty():
                 break
 
@@ -29,12 +31,18 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         for earlier in reversed(merges):
             onward = roots.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
             followed = lookup(earlier, onward, ["parent"], row_id="node")
-            roots = store(followed.select("node", F.coalesce("root", "parent").alias("parent")))
+            roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
+            roots = store(roots.coalesce(_tasks_for(earlier)))
 
         components = roots.groupBy("parent").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
         return materialize(lookup(roots, components, ["parent"], row_id="node").drop("parent"))
 
 
+def _tasks_for(stored: DataFrame) -> int:
+    """The graph shrinks with every pass, and so does the number of tasks and files that a pass is worth."""
+    return estimated_bytes(stored) // _BYTES_PER_TASK + 1
+
+
 def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
     return (
         links.where(F.col(left) != F.col(right))

@@ -12,6 +12,7 @@ from wardlight.llm.corpus import one_row_per_id, read_table
 from wardlight.llm.jaccard_join import jaccard_components
 from wardlight.llm.quality_classifier import ACCEPT_FROM, train_classifier
 from wardlight.llm.queries import benchmark_contamination, labels_for, production_mix, store_and_check_tokens
+from wardlight.operators.skew import without
 from wardlight.sources.files import write_table
 from wardlight.workspace import new_folder
 
@@ -26,12 +27,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of documents linked by sharing 80% of their five-word shingles, keep one row of the smallest id."""
     docs = one_row_per_id(docs)
     components = jaccard_components(docs, shingle_words=5, percent=80)
-    return _matched(docs, components.where(F.col("doc_id") != F.col("component_id")), "left_anti").select("row.*")
+    return _except(docs, components.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words of a benchmark item, together with all rows of the same id."""
-    return _matched(docs, benchmark_contamination(docs, sf_dir).where("contaminated"), "left_anti").select("row.*")
+    return _except(docs, benchmark_contamination(docs, sf_dir).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     docs = one_row_per_id(docs)
     draws = production_mix(docs).draws.where(2 * F.col("taken") >= F.col("size"))
-    return _matched(docs, draws, "inner").repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    drawn = _packed(docs).toDF("row_id", "row").join(draws, F.col("row_id").eqNullSafe(F.col("doc_id")))
+    return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,10 +51,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str |
     return store_and_check_tokens(docs, output_dir)
 
 
-def _matched(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join by ``doc_id``, with each document packed into the column ``row`` so that no names clash."""
-    packed = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("row"))
-    return packed.join(decisions, F.col("row_id").eqNullSafe(F.col("doc_id")), how)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, and each whole document in the column ``row``, where its names cannot clash in a join."""
+    return docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+
+
+def _except(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return without(_packed(docs), unwanted, ["doc_id"]).select("row.*")
 
 
 STAGES = [

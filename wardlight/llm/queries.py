@@ -18,7 +18,7 @@ from wardlight.llm.quality_rules import apply_rules, train_logistic_model
 from wardlight.llm.secret_scan import scan_secrets, span_list
 from wardlight.llm.token_store import read_tokens, write_tokens
 from wardlight.llm.toxicity import rate_severity, train_severity_model
-from wardlight.workspace import output_path
+from wardlight.workspace import output_path, scratch_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
@@ -97,9 +97,13 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Index ``docs``, and search them for the ten-word windows of the folder's benchmark."""
-    index = PositionalIndex.build(docs, output_path(docs.sparkSession, output_dir, "positional_index"))
-    return find_contamination(index, read_table(docs.sparkSession, data_dir, "benchmark"))
+    """Index ``docs``, and search them for the ten-word windows of the folder's benchmark.
+
+    The index is kept only if there is an ``output_dir``.
+    """
+    with scratch_folder(docs.sparkSession) as scratch:
+        index = PositionalIndex.build(docs, f"{output_dir or scratch}/positional_index")
+        return find_contamination(index, read_table(docs.sparkSession, data_dir, "benchmark"))
 
 
 def run_decontamination(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardlight.llm.batches import Words, offsets_of, runs, slices
 from wardlight.llm.corpus import TERM, readable
 from wardlight.llm.runtime import ship_package, steps
-from wardlight.operators.skew import narrow_to
+from wardlight.operators.skew import lookup, narrow_to
 from wardlight.workspace import stored_once
 
 # No term is empty, so each segment lists its documents in a row under the empty term.
@@ -66,8 +66,9 @@ class PositionalIndex:
                 yield from _invert(segment, rows)
 
         texts = docs.select(F.col("doc_id").cast("long"), readable().alias("text"))
-        writer = texts.mapInArrow(index, from_arrow_schema(_INDEX)).write
-        writer.option("parquet.enable.dictionary", False).parquet(folder)
+        with steps(docs.sparkSession):
+            postings = texts.mapInArrow(index, from_arrow_schema(_INDEX))
+            postings.write.option("parquet.enable.dictionary", False).parquet(folder)
         return cls.open(docs.sparkSession, folder)
 
     @classmethod
@@ -110,7 +111,7 @@ def _probes(uses: DataFrame, lists: DataFrame) -> DataFrame:
     """Pair each phrase with the segments that have the one of its terms which is rarest in the corpus."""
     frequencies = lists.groupBy("block", "term").agg(F.sum("occurrences").alias("frequency"))
     rarest = (
-        uses.join(frequencies, ["block", "term"], "left")
+        lookup(uses, frequencies, ["block", "term"], row_id="phrase")
         .groupBy("block", "phrase")
         .agg(F.min(F.struct(F.zeroifnull("frequency"), "term")).term.alias("term"))
     )

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
@@ -15,7 +15,10 @@ from wardlight.workspace import new_folder, scratch_tables
 Store = Callable[[DataFrame], DataFrame]
 
 _PACKAGE = Path(__file__).parents[1]
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _supplied_contexts = WeakSet()
 
 
@@ -40,12 +43,18 @@ def steps(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores one step of an operator as a scratch table in the shared folder.
 
     Nothing needs a step's shuffle files once its table is written, so they are released at that moment. An
-    operator then takes as much disk as its largest step, not as all of them together.
+    operator then takes as much disk as its largest step, not as all of them together. Python workers get small
+    batches meanwhile, because they keep the memory of the largest that they ever saw.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        _configure(spark, _STEP_SETTINGS)
         with scratch_tables(spark) as store:
             yield store
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

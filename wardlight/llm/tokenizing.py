@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from wardlight.llm.batches import Words, offsets_of
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 36 << 20
 _WORDS_PER_CALL = 500
 # Latin letters with at most a full stop or a comma: one piece for the letters, and one for the mark.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
@@ -52,13 +52,14 @@ class Encoder:
         wanted_as = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1)
         places[wanted_as] = np.arange(len(wanted_as))
-        unknown = np.flatnonzero(places[:-1] < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
+        known, unknown = np.flatnonzero(places[:-1] >= 0), np.flatnonzero(places[:-1] < 0)
         new_words = words.take(unknown)
-        ids = pa.concat_arrays([self._word_ids, self._encode_words(new_words)])
-        if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places[:-1])
+        ids = [self._word_ids.take(places[known]), self._encode_words(new_words)]
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, ids[1]])
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._ends_piece.any()

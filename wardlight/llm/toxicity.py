@@ -105,20 +105,32 @@ def _terms_of(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(2 * words.offsets.astype(np.int32), both.take(in_turns))
 
 
-def _occurrences(term_lists: pa.ListArray, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_terms_of(texts: pa.Array) -> pa.ListArray:
+    term_lists = _terms_of(texts)
+    vocabulary = pc.unique(term_lists.flatten())
+    text, term = _occurrences(term_lists, vocabulary)
+    return pa.ListArray.from_arrays(text.searchsorted(range(len(texts) + 1)).astype(np.int32), vocabulary.take(term))
+
+
+def _occurrences(term_lists: pa.ListArray, vocabulary: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a list's number and the number in ``vocabulary`` of a term in it."""
     places = pc.index_in(term_lists.flatten(), pa.array(vocabulary, pa.string()))
     owners = pc.list_parent_indices(term_lists).filter(places.is_valid()).to_numpy()
-    return np.divmod(np.unique(owners << 32 | places.drop_null().to_numpy()), 1 << 32)
+    pairs = np.sort(owners << 32 | places.drop_null().to_numpy())
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
 
 
 def _gather_examples(docs: DataFrame, labels: DataFrame, max_terms: int, max_examples: int) -> _Examples:
     with steps(docs.sparkSession) as store:
         labels = store(labels.withColumn("doc_id", F.col("doc_id").cast("long")))
         texts = narrow_to(docs.select(F.col("doc_id").cast("long"), "text"), labels, ["doc_id"])
-        texts = texts.join(labels, "doc_id").withColumn("digest", F.xxhash64("text", "label"))
-        terms = F.array_distinct(map_texts(_terms_of, "text", pa.list_(pa.string())))
-        labelled = store(keep_first(texts, ["digest"], "doc_id").select("digest", "label", terms.alias("terms")))
+        texts = texts.withColumn("digest", F.xxhash64("text"))
+        firsts = keep_first(texts.drop("text").join(labels, "doc_id"), ["digest"], F.desc("label"), "doc_id")
+        # Labels grow with the corpus, so the texts meet them in a shuffle, which also removes repeated rows.
+        keys = ["doc_id", "digest"]
+        chosen = keep_first(texts.join(firsts.hint("merge"), keys), keys, "label")
+        terms = map_texts(_distinct_terms_of, "text", pa.list_(pa.string()))
+        labelled = store(chosen.select("digest", "label", terms.alias("terms")))
 
         vocabulary = _telling_terms(labelled, max_terms)
         sample = labelled.select("digest", "label").orderBy("digest").limit(max_examples)

@@ -58,7 +58,7 @@ def train_severity_model(
     split_toxic_into: int = 1,
     max_terms: int = 4096,
     max_examples: int = 50_000,
-    penalty: float = 0.6,
+    penalty: float = 0.15,
 ) -> SeverityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label), where 0 is harmless and higher is worse.
 

@@ -1,32 +1,35 @@
-"""Removing lines that repeat or nearly repeat an earlier line anywhere in the corpus, in Spark expressions only.
+"""Removing lines that repeat or nearly repeat an earlier line anywhere in the corpus.
 
 This is an exact set-similarity join with prefix, positional and length filters (Xiao et al., WWW 2008) and a bitmap
 filter (Sandes et al., 2020). A line only needs *one* earlier match, so the pairs of a group are never listed:
 
 1. Copies of a line collapse into the first. Its distinct words are sorted by rarity, and the rarest are its prefix.
-2. A semi-join keeps the prefix words in which some other line passes all filters. Few do.
+2. A screen keeps the prefix words under which some other line passes all filters. Few do.
 3. Those lines are verified against the first line under each such word, which settles groups of near copies.
 4. The lines that are still unmatched are verified against every earlier line that passes the filters.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from operator import add
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.corpus import WORD, one_row_per_id
-from wardlight.llm.runtime import Store, steps
+from wardlight.llm.batches import Words, map_texts, slices
+from wardlight.llm.corpus import WORD, one_row_per_id, readable
+from wardlight.llm.line_filters import BITMAP, POSTING, SIGNATURE, postings_of, screen, signatures, unpack
+from wardlight.llm.runtime import Store, ship_package, steps
 from wardlight.operators.dedup import keep_first
-from wardlight.operators.skew import estimated_bytes, lookup, narrow_to
+from wardlight.operators.skew import estimated_bytes, lookup, narrow_to, shuffle_width
 from wardlight.workspace import stored_once
 
 _LINE = ["doc_id", "line_no"]
 _OTHER_LINE = ["other_doc_id", "other_line_no"]
-# A line with more distinct words than this gets a bitmap of 256 bits rather than 64.
-_LONG_LINE = 70
-_QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
+# Tokens are screened in blocks, one for so many bytes of described lines. That is about 100,000 postings.
+_BYTES_PER_BLOCK = 1 << 20
+_LONG_LIST_FLAGS = 1 << 22
 
 
 def remove_repeated_lines(
@@ -48,9 +51,10 @@ def remove_repeated_lines(
         raise ValueError("The similarity must be above 0 percent, and at most 100.")
     rarity_bits = rarity_bits or min(max((estimated_bytes(docs) >> 13).bit_length(), 12), 20)
     docs = one_row_per_id(docs.select("doc_id", "text"))
+    ship_package(docs.sparkSession)
     with steps(docs.sparkSession) as store:
-        firsts = store(_first_copies(_lines(docs), _ranking(docs, rarity_bits), percent))
-        suspects = store(_suspects(firsts, percent, lane_lines, store))
+        firsts = store(_first_copies(_lines(docs), _commonness(docs, rarity_bits), percent))
+        suspects = store(_suspects(firsts, _long_lists(firsts, lane_lines), percent))
         kept = firsts.join(_later_matches(suspects, docs, percent, lane_lines, store), _LINE, "left_anti")
         kept = stored_once(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
 
@@ -73,93 +77,81 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", lines)
 
 
-def _words(line: str = "line") -> Column:
-    """A line's words. Splitting at a single character is much faster than at a pattern."""
-    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.col(line))
-    return F.array_remove(F.split(spaced, " "), "")
+def _level(count: np.ndarray | int) -> np.ndarray:
+    return np.minimum(3 * np.log2(count), 127).astype(np.int8)
 
 
-def _commonness(count: Column | str) -> Column:
-    return F.least(F.floor(3 * F.log2(count)), F.lit(127))
+def _commonness(docs: DataFrame, bits: int) -> np.ndarray:
+    """Per bucket of word hashes, a level that grows with the logarithm of its words in the whole corpus."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.int64)
+        for texts in (batch[0][part] for batch in batches for part in slices(batch[0])):
+            np.add.at(counts, Words(texts).hashes().view(np.int64) & len(counts) - 1, 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "words": counts[counts > 0]})
 
-def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
-    """Count all words in buckets, and return the function that turns a word's hash into its token.
+    counted = docs.select(readable().alias("text")).mapInArrow(count, "bucket long, words long")
+    buckets, counts = counted.groupBy("bucket").sum("words").toArrow().columns
+    levels = np.zeros(1 << bits, np.int8)
+    levels[buckets.to_numpy()] = _level(counts.to_numpy())
+    return levels
 
-    A token is the commonness of the word's bucket followed by 56 bits of its hash, so tokens sort from rare to common.
-    Any order gives the same matches, so counting parts words only at spaces and line ends, which is much faster.
-    """
-    last = (1 << bits) - 1
-    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(last).alias("bucket")).count()
-    pages = counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(128 * F.col("bucket") + _commonness("count")))
-    known = dict(divmod(entry, 128) for _, entries in pages.collect() for entry in entries)
-    # Spark folds this into one array constant, which it could take from Python only element by element.
-    table = F.split(F.lit(",".join(str(known.get(bucket, 0)) for bucket in range(last + 1))), ",").cast("array<long>")
-
-    def token(word_hash: Column) -> Column:
-        commonness = F.get(table, word_hash.bitwiseAND(last).cast("int"))
-        return F.coalesce(F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
-
-    return token
-
-
-def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
-    """The first copy of each line, with the ``size``, the bitmaps and the ``prefix`` of its set of tokens."""
-    size = F.size("tokens").cast("long")
-    content = F.when(F.col("line").rlike(WORD), F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
-    digests = {f"digest_{half}": F.xxhash64(F.lit(half), content) for half in (1, 2)}
-    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
-    return (
-        keep_first(lines.withColumns(digests), list(digests), *_LINE)
-        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(hashes, token))))
-        .select(
-            *_LINE,
-            size.alias("size"),
-            _parity().alias("bits"),
-            *(F.when(size > _LONG_LINE, _parity(place)).alias(name) for place, name in enumerate(_QUARTERS, start=1)),
-            F.slice("tokens", 1, (size * (100 - percent) / 100).cast("int") + 1).alias("prefix"),
-        )
-    )
 
+def _first_copies(lines: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
+    """The first copy of each line, with its signature. Every line without a word is a first copy."""
+    signature = map_texts(lambda texts: signatures(texts, commonness, percent), "line", SIGNATURE)
+    described = lines.withColumn("signature", signature).select(*_LINE, "signature.*")
+    identity = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.concat_ws(" ", *_LINE).cast("binary"))
+    return keep_first(described.withColumn("digest", identity), ["digest"], *_LINE).drop("digest")
 
-def _parity(quarter: int | None = None) -> Column:
-    """64 bits, of which each token flips one: all tokens, or only those whose hash lies in a given quarter."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
-        return flipped if quarter is None else F.when(token.bitwiseAND(192) == 64 * quarter, flipped).otherwise(bits)
+def _long_lists(firsts: DataFrame, lane_lines: int) -> np.ndarray:
+    """Flags, by the low bits of a token, that are set for every token in the prefixes of over ``lane_lines`` lines."""
 
-    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (unpack(batch["prefix"], np.int64) for batch in batches):
+            common = np.unique(tokens[tokens >> 56 >= _level(lane_lines)], return_counts=True)
+            yield pa.record_batch(list(common), ["token", "lines"])
 
+    lists = firsts.select("prefix").mapInArrow(count, "token long, lines long").groupBy("token")
+    long_lists = lists.agg(F.sum("lines").alias("lines")).where(F.col("lines") > lane_lines)
+    flags = np.zeros(_LONG_LIST_FLAGS, bool)
+    flags[long_lists.select(F.col("token") % len(flags)).distinct().toArrow()[0].to_numpy()] = True
+    return flags
 
-def _may_match(percent: int) -> Column:
-    """Whether the postings ``own`` and ``other`` pass all filters, as those of a match's rarest shared token do."""
-    size, other_size = F.col("own.size"), F.col("other.size")
 
-    def few_enough(differing_words: Column) -> Column:
-        return (100 + percent) * differing_words <= (100 - percent) * (size + other_size)
+def _suspects(firsts: DataFrame, long_lists: np.ndarray, percent: int) -> DataFrame:
+    """The postings that may match another. Those of long lists are scattered and pass unscreened."""
+    blocks = max(estimated_bytes(firsts) // _BYTES_PER_BLOCK, shuffle_width(firsts.sparkSession))
 
-    folded, *quarters = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in ("bits", *_QUARTERS))
-    remaining_quarter = reduce(lambda bits, quarter: bits.bitwiseXOR(quarter), quarters, folded)
-    by_bitmap = few_enough(F.bit_count(folded))
-    by_wide_bitmap = few_enough(F.zeroifnull(reduce(add, map(F.bit_count, [remaining_quarter, *quarters]))))
-    by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    most_shared = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    by_position = few_enough(size + other_size - 2 * most_shared)
-    return by_bitmap & by_length & by_position & by_wide_bitmap
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for postings in map(postings_of, batches):
+            scatter = long_lists[postings["token"] % len(long_lists)] * (postings["doc_id"] + postings["line_no"])
+            block = (postings["token"] + scatter) % blocks
+            order = np.argsort(block)
+            numbers, starts = np.unique(block[order], return_index=True)
+            packs = [postings.take(order[start:end]).tobytes() for start, end in pairwise([*starts, len(order)])]
+            yield pa.record_batch({"block": numbers, "postings": pa.array(packs, pa.binary())})
+
+    def screen_block(packs: pa.Table) -> pa.Table:
+        postings = unpack(packs["postings"], POSTING)
+        scattered = long_lists[postings["token"] % len(long_lists)]
+        passed = np.concatenate([postings.compress(scattered), screen(postings.compress(~scattered), percent)])
+        return pa.table({name: np.ascontiguousarray(passed[name]) for name in POSTING.names})
 
+    columns = ", ".join(f"{name} {'long' if POSTING[name].itemsize == 8 else 'int'}" for name in POSTING.names)
+    return firsts.mapInArrow(deal, "block long, postings binary").groupBy("block").applyInArrow(screen_block, columns)
 
-def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
-    """The postings that may match another. Those of long lists skip the join, so no task gets such a list whole."""
-    postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    common = postings.where(F.shiftright("token", 56) >= _commonness(F.lit(lane_lines)))
-    long_lists = store(common.groupBy("token").count().where(F.col("count") > lane_lines).select("token"))
-    short = lookup(postings, long_lists, ["token"], row_id="doc_id", how="left_anti").select(*postings.columns)
-    elsewhere = F.expr("own.token = other.token AND (own.doc_id <> other.doc_id OR own.line_no <> other.line_no)")
-    # The two sides are the same plan, so they share one shuffle.
-    screened = short.alias("own").join(short.alias("other").hint("merge"), _may_match(percent) & elsewhere, "left_semi")
-    return screened.unionByName(lookup(common, long_lists, ["token"], row_id="doc_id", how="left_semi"))
+
+def _may_match(percent: int) -> Column:
+    """Whether the postings ``own`` and ``other`` pass all filters, as those of a match's rarest shared token do."""
+    size, other_size = F.col("own.size").cast("long"), F.col("other.size").cast("long")
+    most_shared = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+    differing = sum(F.expr(f"bit_count(own.{name} ^ other.{name})") for name in BITMAP)
+    by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
+    by_position = (100 + percent) * most_shared >= percent * (size + other_size)
+    by_bitmap = (100 + percent) * differing <= (100 - percent) * (size + other_size)
+    return by_length & by_position & by_bitmap
 
 
 def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
@@ -172,10 +164,11 @@ def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, lane_line
         pairs = store(pairs.where(_may_match(percent) & earlier).select(*ends).toDF(*_LINE, *_OTHER_LINE).distinct())
         others = lines.toDF(*_OTHER_LINE, "other_line")
         pairs = lookup(pairs, others, _OTHER_LINE, row_id="doc_id", how="inner").join(lines, _LINE)
-        words, other_words = _words(), _words("other_line")
+        words, other_words = (F.regexp_extract_all(line, F.lit(WORD), 0) for line in ("line", "other_line"))
         shared = F.size(F.array_intersect(words, other_words)).cast("long")
         either = F.size(F.array_union(words, other_words)).cast("long")
-        return pairs.where(100 * shared >= percent * either).select(*_LINE).distinct()
+        judged = pairs.groupBy(*_LINE).agg(F.bool_or(100 * shared >= percent * either).alias("matches"))
+        return judged.where("matches").select(*_LINE)
 
     postings = suspects.select("token", *_LINE, F.struct(*_LINE, *suspects.drop("token", *_LINE).columns).alias("own"))
     lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")

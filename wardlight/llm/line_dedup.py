@@ -9,6 +9,7 @@ filter (Sandes et al., 2020). A line only needs *one* earlier match, so the pair
 4. The lines that are still unmatched are verified against every earlier line that passes the filters.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -30,6 +31,7 @@ _OTHER_LINE = ["other_doc_id", "other_line_no"]
 # Tokens are screened in blocks, one for so many bytes of described lines. That is about 100,000 postings.
 _BYTES_PER_BLOCK = 1 << 20
 _LONG_LIST_FLAGS = 1 << 22
+_COUNT_PAGES = 64
 
 
 def remove_repeated_lines(
@@ -88,13 +90,19 @@ def _commonness(docs: DataFrame, bits: int) -> np.ndarray:
         counts = np.zeros(1 << bits, np.int64)
         for texts in (batch[0][part] for batch in batches for part in slices(batch[0])):
             np.add.at(counts, Words(texts).hashes().view(np.int64) & len(counts) - 1, 1)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "words": counts[counts > 0]})
-
-    counted = docs.select(readable().alias("text")).mapInArrow(count, "bucket long, words long")
-    buckets, counts = counted.groupBy("bucket").sum("words").toArrow().columns
-    levels = np.zeros(1 << bits, np.int8)
-    levels[buckets.to_numpy()] = _level(counts.to_numpy())
-    return levels
+        pages = [page.tobytes() for page in np.array_split(counts, _COUNT_PAGES)]
+        yield pa.record_batch({"page": range(_COUNT_PAGES), "counts": pages})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["page"]] += np.frombuffer(row["counts"], np.int64)
+        for page, counts in sums.items():
+            yield pa.record_batch({"page": [page], "levels": [_level(np.maximum(counts, 1)).tobytes()]})
+
+    counted = docs.select(readable().alias("text")).mapInArrow(count, "page long, counts binary")
+    pages = counted.repartition("page").mapInArrow(add_up, "page long, levels binary").collect()
+    return np.frombuffer(b"".join(levels for _, levels in sorted(pages)) or bytes(1), np.int8)
 
 
 def _first_copies(lines: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:

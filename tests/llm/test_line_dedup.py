@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, words_of
 from tests.support import assert_same_rows
 from wardlight.llm.line_dedup import remove_repeated_lines
+from wardlight.llm.line_filters import BITMAP, POSTING, postings_of, screen, signatures
 from wardlight.llm.queries import run_line_dedup
 
 
@@ -40,6 +43,32 @@ def test_groups_chains_and_odd_rows_equal_brute_force(shuffling_spark, percent,
     assert_same_rows(result.collect(), [*brute_force(rows, percent), (None, "one\none", 2, 0)])
 
 
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_the_screen_keeps_exactly_the_postings_that_pass_all_filters_with_another(percent):
+    bases = [prose(size, size, vocabulary=400) for size in (1, 3, 10, 11, 12, 40, 45, 150)]
+    lines = [" ".join(edited(base, seed, seed % (2 + len(base) // 2))) for base in bases for seed in range(6)]
+    lines += lines[:9]
+    described = pa.RecordBatch.from_struct_array(signatures(pa.array(lines), np.zeros(1, np.int8), percent))
+    numbers = pa.array(range(len(lines)))
+    postings = postings_of(described.append_column("doc_id", numbers).append_column("line_no", numbers))
+    records = [dict(zip(POSTING.names, posting)) for posting in postings.tolist()]
+
+    def passes(own, other):
+        together = own["size"] + other["size"]
+        most_shared = min(side["size"] - side["position"] for side in (own, other))
+        differing = sum(((own[name] ^ other[name]) % 2**64).bit_count() for name in BITMAP)
+        return (100 + percent) * max(differing, together - 2 * most_shared) <= (100 - percent) * together
+
+    expected = [
+        tuple(own.values())
+        for own in records
+        if any(other["token"] == own["token"] and other is not own and passes(own, other) for other in records)
+    ]
+    assert 0 < len(expected) < len(records)
+    assert sorted(screen(postings, percent).tolist()) == sorted(expected)
+    assert len(screen(postings[:0], percent)) == 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=10).collect() == []
 

@@ -60,23 +60,34 @@ def postings_of(lines: pa.RecordBatch) -> np.ndarray:
 def screen(postings: np.ndarray, percent: int) -> np.ndarray:
     """The postings for which another of the same token passes the length, positional and bitmap filters.
 
-    Each token's postings are sorted by size, and all are held against their next, then their second next, and so
-    on. A posting drops out at the first one that is too large for the tokens it has left.
+    Each token's postings are sorted by size, so those that are not too large for the tokens a posting has left
+    come right after it. All are held against their next, then their second next, and so on, as far as they reach.
+    Bitmaps folded into 64 bits rule out nearly all of these, and only the rest meet the full filters.
     """
-    order = np.lexsort((postings["size"], postings["token"]))
-    tokens, sizes, positions, *bitmap = (postings[name][order] for name in ("token", "size", "position", *BITMAP))
-    tokens, sizes = np.append(tokens, -1), np.append(sizes.astype(np.int64), 0)
-    most_together = (sizes[:-1] - positions) * (100 + percent) // percent
-    passed, own = np.zeros(len(order), bool), np.arange(len(order))
-    other = own + 1
-    while len(own):
+    order, places = _by_token_and_size(postings)
+    sizes = postings["size"][order].astype(np.int64)
+    bitmaps = np.stack([postings[name][order] for name in BITMAP]).view(np.uint64)
+    folded = np.bitwise_xor.reduce(bitmaps)
+    most_together = (sizes - postings["position"][order]) * (100 + percent) // percent
+    reach = places.searchsorted(places + most_together - 2 * sizes, "right") - np.arange(len(order)) - 1
+
+    farthest = np.argsort(-reach)
+    own_folded, most_differing = folded[farthest], most_together[farthest] * (100 - percent) // (100 + percent)
+    reaching = np.searchsorted(-reach[farthest], -np.arange(reach.max(initial=0)))
+    passed = np.zeros(len(order), bool)
+    for distance, count in enumerate(reaching, start=1):
+        own = farthest[:count]
+        own = own[np.bitwise_count(own_folded[:count] ^ folded[distance:].take(own)) <= most_differing[:count]]
+        other = own + distance
         together = sizes[own] + sizes[other]
-        within_reach = (tokens[own] == tokens[other]) & (together <= most_together[own])
-        own, other, together = own[within_reach], other[within_reach], together[within_reach]
-        mutual = np.flatnonzero(together <= most_together[other])
-        first, second = own[mutual], other[mutual]
-        differing = sum(np.bitwise_count((bits[first] ^ bits[second]).view(np.uint64)).astype(int) for bits in bitmap)
-        alike = (100 + percent) * differing <= (100 - percent) * together[mutual]
-        passed[first[alike]] = passed[second[alike]] = True
-        other = other + 1
+        differing = np.bitwise_count(bitmaps.take(own, 1) ^ bitmaps.take(other, 1)).sum(axis=0, dtype=np.int64)
+        alike = (together <= most_together[other]) & ((100 + percent) * differing <= (100 - percent) * together)
+        passed[own[alike]] = passed[other[alike]] = True
     return postings[order[passed]]
+
+
+def _by_token_and_size(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the postings, and in that order the number of each one's token followed by 32 bits of its size."""
+    places = np.unique(postings["token"], return_inverse=True)[1] << 32 | postings["size"]
+    order = np.argsort(places)
+    return order, places[order]

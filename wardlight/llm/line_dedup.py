@@ -114,12 +114,23 @@ def _first_copies(lines: DataFrame, commonness: np.ndarray, percent: int) -> Dat
 
 
 def _long_lists(firsts: DataFrame, lane_lines: int) -> np.ndarray:
-    """Flags, by the low bits of a token, that are set for every token in the prefixes of over ``lane_lines`` lines."""
+    """Flags, by the low bits of a token, that are set for every token in the prefixes of over twice ``lane_lines``.
+
+    A task reports only the tokens of which it holds more than its share of ``lane_lines``. So few counts are
+    shuffled, and a token's sum falls short by ``lane_lines`` at most.
+    """
+    all_lines = firsts.count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in (unpack(batch["prefix"], np.int64) for batch in batches):
+        totals, share = pa.schema({"token": pa.int64(), "lines": pa.int64()}).empty_table(), 0
+        for batch in batches:
+            tokens = unpack(batch["prefix"], np.int64)
             common = np.unique(tokens[tokens >> 56 >= _level(lane_lines)], return_counts=True)
-            yield pa.record_batch(list(common), ["token", "lines"])
+            counts = pa.concat_tables([totals, pa.table(list(common), schema=totals.schema)])
+            sums = counts.group_by("token", use_threads=False).aggregate([("lines", "sum")])
+            totals = sums.select(["token", "lines_sum"]).rename_columns(totals.column_names)
+            share += len(batch) / all_lines
+        yield from totals.filter(totals["lines"].to_numpy() > share * lane_lines).to_batches()
 
     lists = firsts.select("prefix").mapInArrow(count, "token long, lines long").groupBy("token")
     long_lists = lists.agg(F.sum("lines").alias("lines")).where(F.col("lines") > lane_lines)

@@ -5,9 +5,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
+from wardlight import workspace
+from wardlight.llm import line_dedup
 from wardlight.llm.line_dedup import remove_repeated_lines
 from wardlight.llm.line_filters import BITMAP, POSTING, postings_of, screen, signatures
 from wardlight.llm.queries import run_line_dedup
@@ -69,6 +72,41 @@ def test_the_screen_keeps_exactly_the_postings_that_pass_all_filters_with_anothe
     assert len(screen(postings[:0], percent)) == 0
 
 
+@pytest.mark.parametrize("percent", [20, 80, 100])
+def test_lines_at_the_threshold_match_across_sizes_when_their_rarest_words_differ(spark, percent):
+    rows = []
+    for size in [*range(1, 45), 74, 75, 80, 155, 170, 4095, 4096, 4500]:
+        for smaller in {size, -(-size * percent // 100), -(-size * (100 + percent) // 200)}:
+            enough = -(-percent * (size + smaller) // (100 + percent))
+            for shared in (enough, enough - 1):
+                first = [f"{len(rows)}a{place}" for place in range(size)]
+                second = [*first[:shared], *(f"{len(rows)}b{place}" for place in range(smaller - shared))]
+                rows.append((len(rows), f"{' '.join(first)}\n{' '.join(second)}"))
+    result = remove_repeated_lines(documents(spark, rows), percent).select("doc_id", "n_removed")
+    assert_same_rows(result.collect(), [(doc_id, 1 - doc_id % 2) for doc_id, _ in rows])
+
+
+def test_unrelated_lines_seldom_share_a_key_although_no_word_is_rare(spark):
+    draw, vocabulary = random.Random(0), [f"w{number}" for number in range(2000)]
+    docs = documents(spark, [(doc_id, " ".join(draw.sample(vocabulary, 40))) for doc_id in range(4000)])
+    firsts = line_dedup._first_copies(line_dedup._lines(docs), line_dedup._ranking(docs, 12), 80)
+    lists = line_dedup._postings(workspace.stored_once(firsts), 80).groupBy("key").count()
+    assert lists.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] < 50 * 4000
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    plans, write = [], workspace.write_table
+
+    def note_and_write(rows, path):
+        plans.append(physical_plan(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "write_table", note_and_write)
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("the same line").alias("text"))
+    plans.append(physical_plan(remove_repeated_lines(docs)))
+    assert len(plans) > 1 and not [plan for plan in plans if "Python" in plan or "Arrow" in plan]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=10).collect() == []
 

@@ -1,37 +1,44 @@
-"""Removing lines that repeat or nearly repeat an earlier line anywhere in the corpus.
+"""Removing lines that repeat or nearly repeat an earlier line anywhere in the corpus, in Spark expressions only.
 
 This is an exact set-similarity join with prefix, positional and length filters (Xiao et al., WWW 2008) and a bitmap
-filter (Sandes et al., 2020). A line only needs *one* earlier match, so the pairs of a group are never listed:
+filter (Sandes et al., 2020). In a large corpus even rare words are in thousands of lines, so lines are listed under
+*pairs* of prefix words (Wang et al., SIGMOD 2016): words are hashed into ``g`` groups, and of the ``g + 1`` rarest
+words that two lines share, two are in the same group.
+
+A line only needs *one* earlier match, so the matches among many near copies are never listed:
 
 1. Copies of a line collapse into the first. Its distinct words are sorted by rarity, and the rarest are its prefix.
-2. A screen keeps the prefix words under which some other line passes all filters. Few do.
-3. Those lines are verified against the first line under each such word, which settles groups of near copies.
+2. A semi-join keeps the keys, made of prefix words, under which some other line passes all filters. Few do.
+3. Those lines are verified against the first line under each such key, which settles groups of near copies.
 4. The lines that are still unmatched are verified against every earlier line that passes the filters.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Words, map_texts, slices
-from wardlight.llm.corpus import WORD, one_row_per_id, readable
-from wardlight.llm.line_filters import BITMAP, POSTING, SIGNATURE, postings_of, screen, signatures, unpack
-from wardlight.llm.runtime import Store, ship_package, steps
+from wardlight.llm.corpus import WORD, one_row_per_id
+from wardlight.llm.runtime import Store, shuffling_into, steps
 from wardlight.operators.dedup import keep_first
+from wardlight.operators.shape import stack
 from wardlight.operators.skew import estimated_bytes, lookup, narrow_to, shuffle_width
 from wardlight.workspace import stored_once
 
 _LINE = ["doc_id", "line_no"]
 _OTHER_LINE = ["other_doc_id", "other_line_no"]
-# Tokens are screened in blocks, one for so many bytes of described lines. That is about 100,000 postings.
-_BYTES_PER_BLOCK = 1 << 20
-_LONG_LIST_FLAGS = 1 << 22
-_COUNT_PAGES = 64
+# A line with more distinct words than this gets a bitmap of 256 bits rather than 64.
+_LONG_LINE = 70
+_QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
+# From this many distinct words on, trying all pairs of a prefix costs more than it spares, and keys are single words.
+_HUGE_LINE = 4096
+# Keys are screened in so many passes, each of which gives its shuffle files back before the next begins.
+_PASSES = 3
+# A task screens the keys of so many bytes of described lines. That is about 250,000 postings.
+_BYTES_PER_TASK = 2 << 20
+# How many lines of a list of ``lane_lines`` are expected among those from which list lengths are estimated.
+_SIGHTINGS = 16
 
 
 def remove_repeated_lines(
@@ -44,7 +51,7 @@ def remove_repeated_lines(
     lines without a word always stay. Copies are recognised by a 128-bit hash, and all other matches by their words.
 
     Words are counted in ``2 ** rarity_bits`` buckets, by default one per 8 KB of the corpus and at most a million.
-    The lines under one word are split into lanes of about ``lane_lines``. Both affect only the cost.
+    The lines under one key are split into lanes of about ``lane_lines``. Both affect only the cost.
 
     A null text stays null and has no lines. A row without an id is left as it is, and removes nothing. Rows that
     share an id count once, with the text that sorts first.
@@ -53,11 +60,10 @@ def remove_repeated_lines(
         raise ValueError("The similarity must be above 0 percent, and at most 100.")
     rarity_bits = rarity_bits or min(max((estimated_bytes(docs) >> 13).bit_length(), 12), 20)
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    ship_package(docs.sparkSession)
     with steps(docs.sparkSession) as store:
-        firsts = store(_first_copies(_lines(docs), _commonness(docs, rarity_bits), percent))
-        suspects = store(_suspects(firsts, _long_lists(firsts, lane_lines), percent))
-        kept = firsts.join(_later_matches(suspects, docs, percent, lane_lines, store), _LINE, "left_anti")
+        firsts = store(_first_copies(_lines(docs), _ranking(docs, rarity_bits), percent))
+        suspects = _suspects(firsts, percent, lane_lines, store)
+        kept = firsts.join(_later_matches(suspects, docs, percent, store), _LINE, "left_anti")
         kept = stored_once(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
 
     remaining = F.transform(F.coalesce("kept", F.array()), lambda line_no: F.col("lines")[line_no])
@@ -79,103 +85,185 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", lines)
 
 
-def _level(count: np.ndarray | int) -> np.ndarray:
-    return np.minimum(3 * np.log2(count), 127).astype(np.int8)
+def _pieces(line: str) -> Column:
+    """A line's words, and empty strings between adjacent spaces. Splitting at a pattern would be much slower."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.col(line))
+    return F.split(spaced, " ")
+
+
+def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
+    """Count all words in buckets, and return the function that turns a word's hash into its token.
+
+    A token is the commonness of the word's bucket followed by 56 bits of its hash, so tokens sort from rare to common.
+    Any order gives the same matches, so counting parts words only at spaces and line ends, which is much faster.
+    """
+    last = (1 << bits) - 1
+    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(last).alias("bucket")).count()
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    pages = counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(128 * F.col("bucket") + level))
+    known = dict(divmod(entry, 128) for _, entries in pages.collect() for entry in entries)
+    # Spark folds this into one array constant, which it could take from Python only element by element.
+    levels = F.split(F.lit(",".join(str(known.get(bucket, 0)) for bucket in range(last + 1))), ",").cast("array<long>")
+
+    def token(word_hash: Column) -> Column:
+        commonness = F.get(levels, word_hash.bitwiseAND(last).cast("int"))
+        # Arrays that cannot hold a null are sorted without boxing.
+        return F.coalesce(F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
+
+    return token
 
 
-def _commonness(docs: DataFrame, bits: int) -> np.ndarray:
-    """Per bucket of word hashes, a level that grows with the logarithm of its words in the whole corpus."""
+def _size_classes(percent: int) -> list[tuple[int, int]]:
+    """From which size on a line and its smaller matches split their tokens into how many groups.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.int64)
-        for texts in (batch[0][part] for batch in batches for part in slices(batch[0])):
-            np.add.at(counts, Words(texts).hashes().view(np.int64) & len(counts) - 1, 1)
-        pages = [page.tobytes() for page in np.array_split(counts, _COUNT_PAGES)]
-        yield pa.record_batch({"page": range(_COUNT_PAGES), "counts": pages})
+    There are fewer groups than tokens that such a match must share, and at most one more than it may lack. Their
+    number doubles, so two tokens of one group are also together in every earlier class. Huge lines have no groups.
+    """
+    classes = [(1, 1)]
+    for size in range(2, _HUGE_LINE):
+        spare, groups = size * (100 - percent) // 100, 2 * classes[-1][1]
+        if groups < size - spare and groups <= spare + 1:
+            classes.append((size, groups))
+    return [*classes, (_HUGE_LINE, 0)]
+
+
+def _groups(size: Column, percent: int) -> Column:
+    (first, groups), *smaller = reversed(_size_classes(percent))
+    return reduce(lambda case, step: case.when(size >= step[0], step[1]), smaller, F.when(size >= first, groups))
+
+
+def _prefix_length(size: Column, percent: int) -> Column:
+    """Enough tokens to hold one more shared token than there are groups, in the class of any match's larger line."""
+    own_class = F.floor(size * (100 - percent) / 100) + _groups(size, percent)
+    larger_classes = (
+        F.when(
+            (size < first) & (100 * size >= percent * first),
+            F.floor((100 * size - percent * first) / (100 + percent)) + groups,
+        )
+        for first, groups in _size_classes(percent)[1:]
+    )
+    return F.greatest(own_class, *larger_classes) + 1
+
+
+def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
+    """The first copy of each line, with the ``size``, the bitmaps and the ``prefix`` of its set of tokens.
+
+    Every line without a word is a first copy.
+    """
+    size = F.col("size")
+    content = F.when(F.col("line").rlike(WORD), F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
+    digests = {f"digest_{half}": F.xxhash64(F.lit(half), content) for half in (1, 2)}
+    hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
+    tokens = F.sort_array(F.transform("hashes", token))
+    return (
+        keep_first(lines.withColumns(digests), list(digests), *_LINE)
+        .withColumn("hashes", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+        .withColumn("size", F.size("hashes").cast("long"))
+        .select(
+            *_LINE,
+            "size",
+            _parity().alias("bits"),
+            *(F.when(size > _LONG_LINE, _parity(place)).alias(name) for place, name in enumerate(_QUARTERS, start=1)),
+            F.slice(tokens, 1, _prefix_length(size, percent).cast("int")).alias("prefix"),
+        )
+    )
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            sums[row["page"]] += np.frombuffer(row["counts"], np.int64)
-        for page, counts in sums.items():
-            yield pa.record_batch({"page": [page], "levels": [_level(np.maximum(counts, 1)).tobytes()]})
 
-    counted = docs.select(readable().alias("text")).mapInArrow(count, "page long, counts binary")
-    pages = counted.repartition("page").mapInArrow(add_up, "page long, levels binary").collect()
-    return np.frombuffer(b"".join(levels for _, levels in sorted(pages)) or bytes(1), np.int8)
+def _parity(quarter: int | None = None) -> Column:
+    """64 bits, of which each word flips one: all words, or only those whose hash lies in a given quarter."""
 
+    def flip(bits: Column, word: Column) -> Column:
+        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+        return flipped if quarter is None else F.when(word.bitwiseAND(192) == 64 * quarter, flipped).otherwise(bits)
 
-def _first_copies(lines: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
-    """The first copy of each line, with its signature. Every line without a word is a first copy."""
-    signature = map_texts(lambda texts: signatures(texts, commonness, percent), "line", SIGNATURE)
-    described = lines.withColumn("signature", signature).select(*_LINE, "signature.*")
-    identity = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.concat_ws(" ", *_LINE).cast("binary"))
-    return keep_first(described.withColumn("digest", identity), ["digest"], *_LINE).drop("digest")
+    return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
 
-def _long_lists(firsts: DataFrame, lane_lines: int) -> np.ndarray:
-    """Flags, by the low bits of a token, that are set for every token in the prefixes of over twice ``lane_lines``.
+def _postings(firsts: DataFrame, percent: int, wanted: Column | bool = True) -> DataFrame:
+    """Each line under a ``key`` for every ``wanted`` prefix ``token`` and rarer token of the same group.
 
-    A task reports only the tokens of which it holds more than its share of ``lane_lines``. So few counts are
-    shuffled, and a token's sum falls short by ``lane_lines`` at most.
+    ``position`` is that of the commoner one. A token is also paired with itself where a match may share just one
+    token, or be a huge line.
     """
-    all_lines = firsts.count()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, share = pa.schema({"token": pa.int64(), "lines": pa.int64()}).empty_table(), 0
-        for batch in batches:
-            tokens = unpack(batch["prefix"], np.int64)
-            common = np.unique(tokens[tokens >> 56 >= _level(lane_lines)], return_counts=True)
-            counts = pa.concat_tables([totals, pa.table(list(common), schema=totals.schema)])
-            sums = counts.group_by("token", use_threads=False).aggregate([("lines", "sum")])
-            totals = sums.select(["token", "lines_sum"]).rename_columns(totals.column_names)
-            share += len(batch) / all_lines
-        yield from totals.filter(totals["lines"].to_numpy() > share * lane_lines).to_batches()
-
-    lists = firsts.select("prefix").mapInArrow(count, "token long, lines long").groupBy("token")
-    long_lists = lists.agg(F.sum("lines").alias("lines")).where(F.col("lines") > lane_lines)
-    flags = np.zeros(_LONG_LIST_FLAGS, bool)
-    flags[long_lists.select(F.col("token") % len(flags)).distinct().toArrow()[0].to_numpy()] = True
-    return flags
-
-
-def _suspects(firsts: DataFrame, long_lists: np.ndarray, percent: int) -> DataFrame:
-    """The postings that may match another. Those of long lists are scattered and pass unscreened."""
-    blocks = max(estimated_bytes(firsts) // _BYTES_PER_BLOCK, shuffle_width(firsts.sparkSession))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in map(postings_of, batches):
-            scatter = long_lists[postings["token"] % len(long_lists)] * (postings["doc_id"] + postings["line_no"])
-            block = (postings["token"] + scatter) % blocks
-            order = np.argsort(block)
-            numbers, starts = np.unique(block[order], return_index=True)
-            packs = [postings.take(order[start:end]).tobytes() for start, end in pairwise([*starts, len(order)])]
-            yield pa.record_batch({"block": numbers, "postings": pa.array(packs, pa.binary())})
-
-    def screen_block(packs: pa.Table) -> pa.Table:
-        postings = unpack(packs["postings"], POSTING)
-        scattered = long_lists[postings["token"] % len(long_lists)]
-        passed = np.concatenate([postings.compress(scattered), screen(postings.compress(~scattered), percent)])
-        return pa.table({name: np.ascontiguousarray(passed[name]) for name in POSTING.names})
-
-    columns = ", ".join(f"{name} {'long' if POSTING[name].itemsize == 8 else 'int'}" for name in POSTING.names)
-    return firsts.mapInArrow(deal, "block long, postings binary").groupBy("block").applyInArrow(screen_block, columns)
+    size, position = F.col("size"), F.col("position")
+    alone = (percent * size <= 100) | (100 * size >= percent * _HUGE_LINE)
+    skipped = F.when(size >= _HUGE_LINE, position).otherwise(0)
+    partners = F.slice("prefix", skipped + 1, position - skipped + alone.cast("int"))
+    return (
+        firsts.withColumn("group_bits", _groups(size, percent) - 1)
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .where(F.lit(wanted))
+        .withColumn("partner", F.explode(partners))
+        .where(F.col("token").bitwiseXOR(F.col("partner")).bitwiseAND(F.col("group_bits")) == 0)
+        .select(F.xxhash64("token", "partner").alias("key"), *firsts.drop("prefix").columns, "position")
+    )
 
 
 def _may_match(percent: int) -> Column:
-    """Whether the postings ``own`` and ``other`` pass all filters, as those of a match's rarest shared token do."""
-    size, other_size = F.col("own.size").cast("long"), F.col("other.size").cast("long")
-    most_shared = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    differing = sum(F.expr(f"bit_count(own.{name} ^ other.{name})") for name in BITMAP)
-    by_length = 100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
-    by_position = (100 + percent) * most_shared >= percent * (size + other_size)
-    by_bitmap = (100 + percent) * differing <= (100 - percent) * (size + other_size)
-    return by_length & by_position & by_bitmap
+    """Whether the postings ``own`` and ``other`` pass all filters, as those of a match's first shared key do.
+
+    Before that key's position, the two lines share at most one token of each group.
+    """
+    size, other_size = F.col("own.size"), F.col("other.size")
+    larger = F.greatest(size, other_size)
+
+    def few_enough(differing_words: Column) -> Column:
+        return (100 + percent) * differing_words <= (100 - percent) * (size + other_size)
+
+    folded, *quarters = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in ("bits", *_QUARTERS))
+    remaining_quarter = reduce(lambda bits, quarter: bits.bitwiseXOR(quarter), quarters, folded)
+    by_bitmap = few_enough(F.bit_count(folded))
+    by_wide_bitmap = few_enough(F.zeroifnull(sum(map(F.bit_count, [remaining_quarter, *quarters]))))
+    by_length = 100 * F.least(size, other_size) >= percent * larger
+    left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+    by_position = few_enough(size + other_size - 2 * (left + _groups(larger, percent)))
+    return by_bitmap & by_length & by_wide_bitmap & by_position
+
 
+def _long_lists(firsts: DataFrame, percent: int, lane_lines: int) -> DataFrame:
+    """The keys of about ``lane_lines`` lines or more. This estimate only steers which join compares their lines."""
+    one_in = max(lane_lines // _SIGHTINGS, 1)
+    sighted = _postings(firsts.where(F.xxhash64(*_LINE) % one_in == 0), percent)
+    return sighted.groupBy("key").count().where(F.col("count") * one_in > lane_lines).select("key")
 
-def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
+
+def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
+    """Each posting that may match another as ``own``, with the first of its list as ``other`` and the list's ``lanes``.
+
+    Those of long lists pass unscreened, so no task gets such a list whole.
+    """
+    long_lists = store(_long_lists(firsts, percent, lane_lines))
+    any_long = not long_lists.isEmpty()
+    tasks = max(estimated_bytes(firsts) // (_PASSES * _BYTES_PER_TASK), shuffle_width(firsts.sparkSession))
+    elsewhere = F.expr("own.key = other.key AND (own.doc_id <> other.doc_id OR own.line_no <> other.line_no)")
+    alike = elsewhere & _may_match(percent)
+    columns = ["key", *_LINE, F.struct(*firsts.drop("prefix").columns, "position").alias("own")]
+
+    def screened(number: int) -> DataFrame:
+        postings = _postings(firsts, percent, F.col("token") % _PASSES == number)
+        if any_long:
+            postings = lookup(postings, long_lists, ["key"], row_id="doc_id", how="left_anti")
+        # The two sides share one shuffle. After a repartition they would not, as Spark moves a semi-join below it.
+        own, other = map(postings.alias, ("own", "other"))
+        passed = own.join(other.hint("shuffle_hash"), alike, "left_semi").select(*columns)
+        return passed.withColumns({"other": F.min("own").over(Window.partitionBy("key")), "lanes": F.lit(1)})
+
+    parts = [screened(number) for number in range(_PASSES)]
+    if any_long:
+        listed = lookup(_postings(firsts, percent), long_lists, ["key"], row_id="doc_id", how="left_semi")
+        listed = store(listed.select(*columns))
+        lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")
+        lists = store(listed.groupBy("key").agg(F.min("own").alias("other"), lanes))
+        parts.append(lookup(listed, lists, ["key"], row_id="doc_id", how="inner"))
+    with shuffling_into(firsts.sparkSession, tasks):
+        return stack(map(store, parts))
+
+
+def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, store: Store) -> DataFrame:
     """The lines among ``suspects`` that match an earlier one."""
-    lines = store(narrow_to(_lines(narrow_to(docs, suspects, ["doc_id"])), suspects, _LINE))
+    places = store(suspects.select(*_LINE).distinct())
+    lines = store(narrow_to(_lines(narrow_to(docs, places, ["doc_id"])), places, _LINE))
 
     def verified(pairs: DataFrame) -> DataFrame:
         earlier = F.expr("array(other.doc_id, other.line_no) < array(own.doc_id, own.line_no)")
@@ -183,20 +271,17 @@ def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, lane_line
         pairs = store(pairs.where(_may_match(percent) & earlier).select(*ends).toDF(*_LINE, *_OTHER_LINE).distinct())
         others = lines.toDF(*_OTHER_LINE, "other_line")
         pairs = lookup(pairs, others, _OTHER_LINE, row_id="doc_id", how="inner").join(lines, _LINE)
-        words, other_words = (F.regexp_extract_all(line, F.lit(WORD), 0) for line in ("line", "other_line"))
+        words, other_words = (F.array_remove(_pieces(line), "") for line in ("line", "other_line"))
         shared = F.size(F.array_intersect(words, other_words)).cast("long")
         either = F.size(F.array_union(words, other_words)).cast("long")
         judged = pairs.groupBy(*_LINE).agg(F.bool_or(100 * shared >= percent * either).alias("matches"))
         return judged.where("matches").select(*_LINE)
 
-    postings = suspects.select("token", *_LINE, F.struct(*_LINE, *suspects.drop("token", *_LINE).columns).alias("own"))
-    lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")
-    lists = store(postings.groupBy("token").agg(F.min("own").alias("other"), lanes))
-    listed = lookup(postings, lists, ["token"], row_id="doc_id", how="inner")
-    settled = store(verified(listed))
+    followers = suspects.where("other.doc_id <> doc_id OR other.line_no <> line_no")
+    settled = store(verified(followers))
 
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     own_lane = F.pmod(F.xxhash64(*_LINE), F.col("lanes")).alias("lane")
-    probes = listed.join(settled, _LINE, "left_anti").select("token", every_lane, "own")
-    indexed = listed.select("token", own_lane, F.col("own").alias("other"))
-    return settled.union(verified(probes.join(indexed, ["token", "lane"])))
+    probes = store(followers.join(settled, _LINE, "left_anti").select("key", "lanes", "own"))
+    indexed = narrow_to(suspects, probes, ["key"]).select("key", own_lane, F.col("own").alias("other"))
+    return settled.union(verified(probes.select("key", every_lane, "own").join(indexed, ["key", "lane"])))

@@ -96,3 +96,13 @@ def test_an_unfinished_batch_is_invisible_until_it_is_redone(table, rows, tmp_pa
 def test_totals_cover_only_the_keys_that_changed(table, rows):
     table.commit(0, rows(("a", 1), ("b", 1), (None, 1)))
     assert dict(tuples(table.totals_with(1, rows(("a", -1), (None, 2), ("c", 3))))) == {"a": 0, None: 3, "c": 3}
+
+
+def test_a_bulk_is_merged_without_searching_for_its_ranges(table, rows, monkeypatch):
+    table.merge(0, rows(*((f"K{number}", 5) for number in range(500)), (None, 5)), F.col("value"))
+    monkeypatch.setattr(JournalTable, "_near", lambda *_: pytest.fail("searched for the ranges of a bulk"))
+    table.merge(1, rows(*((f"K{number}", 7) for number in range(400, 900)), ("K1", 2), (None, 1)), F.col("value"))
+    kept = {f"K{number}": 5 if number < 500 else 7 for number in range(900)}
+    assert standing(table) == kept | {"K1": 2, None: 1}
+    assert set(tuples(table.changes(1).where(F.col("sign") == TAKE_BACK), "key", "value")) == {("K1", 5), (None, 5)}
+    assert not table.is_bulk(2, rows(("K2", 0)))

@@ -11,6 +11,7 @@ skipped, and nothing stored is ever rewritten.
 
 Files are sorted, by default in the order in which ids are issued, and a batch pushes the ranges of its own keys into
 the scan. So new records cost the same however long the history is, and late ones cost the stretches they fall into.
+A batch that is a large share of the table would fall into all of them, and takes one pass over the keys instead.
 """
 
 import logging
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from wardlight.functions.measures import total
 from wardlight.operators.pruning import covering, issue_number
 from wardlight.operators.shape import conform, stack
-from wardlight.operators.skew import is_small, narrow_to
+from wardlight.operators.skew import estimated_bytes, is_small, narrow_to
 from wardlight.schemas import BIGINT, INTEGER, schema_of
 from wardlight.sources.files import replacing
 from wardlight.sources.folders import SUCCESS_MARKER, exists, names_in, size_in_bytes
@@ -34,6 +35,9 @@ log = logging.getLogger(__name__)
 PUT = 1
 TAKE_BACK = -1
 
+# A batch with a row for every so many stored bytes is a bulk. That is about a tenth of the stored rows.
+_BULK_BYTES_PER_ROW = 256
+
 
 def signed_entries(*entries: tuple[Column, Column | int]) -> Column:
     """Generator of ``entry`` and ``sign``: one row for each given pair of a struct and its sign."""
@@ -95,6 +99,11 @@ class JournalTable:
         """Whether ``batch`` is committed."""
         return self._is_complete(f"batch-{batch}")
 
+    def is_bulk(self, batch: int, rows: DataFrame) -> bool:
+        """Whether ``rows`` are so many that reading all batches before ``batch`` costs less than searching them."""
+        stored = estimated_bytes(self._scan(self._parts_through(batch - 1), PUT))
+        return rows.count() * _BULK_BYTES_PER_ROW >= stored
+
     def next_batch(self) -> int:
         """The number after the last committed batch."""
         return next(self._complete("batch"), -1) + 1
@@ -133,6 +142,9 @@ class JournalTable:
         if is_small(stored) or self.has_batch(batch):
             self.commit(batch, self._displacements(stored, incoming, rank))
             return
+        if self.is_bulk(batch, incoming):
+            self.commit(batch, self._displacements(self._contested(stored, incoming), incoming, rank))
+            return
         key = F.struct(*self.keys)
         with scratch_tables(self.spark) as store:
             ranks = store(self._of_keys(stored, incoming).groupBy(key.alias("_key")).agg(F.min(rank).alias("_held")))
@@ -166,6 +178,13 @@ class JournalTable:
         entries = signed_entries((F.col("winner"), PUT), (F.col("holder"), TAKE_BACK))
         return contests.where("NOT held").select(entries).dropna(subset="entry").select("entry.*", "sign")
 
+    def _contested(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The stored rows whose keys come in again, and a few others, found by shuffling only the keys' hashes."""
+        stored, incoming = (rows.withColumn("_hash", F.xxhash64(*self.keys)) for rows in (stored, incoming))
+        in_both = F.bool_or(F.isnull("batch")) & F.bool_or(F.isnotnull("batch"))
+        again = stack([stored, incoming]).groupBy("_hash").agg(in_both.alias("again")).where("again")
+        return narrow_to(stored, again, ["_hash"]).drop("_hash")
+
     def _near(self, stored: DataFrame, wanted: DataFrame, spans: Mapping[str, tuple[Column, Column]]) -> DataFrame:
         """Of a small table, finding the ranges would cost more than it spares."""
         if not is_small(stored):

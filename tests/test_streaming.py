@@ -125,3 +125,22 @@ def test_a_stay_leaves_the_worklist_with_its_claim_and_returns_without_it(shuffl
     assert unbilled(1, 200) == ["short"]
     assert unbilled(2, 332, stay("endless", 333, 2**31 - 1)) == ["endless", "long"]
     assert unbilled(3, 900_000) == ["long", "short"]
+
+
+def test_a_bulk_reports_only_real_changes_without_searching_the_history(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(JournalTable, "entries_near", lambda *_, **__: pytest.fail("searched around a bulk"))
+    worklist = UnbilledStays(shuffling_spark, str(tmp_path))
+
+    def changes(batch, claimed, admitted):
+        claims = [
+            {"claim_id": f"C{number}", "patient_id": "P1", "claim_date": day(on), "ingest_seq": -batch}
+            for number, on in enumerate(claimed)
+        ]
+        feeds = {"raw_claims": claims, "raw_encounters": [stay(str(on), on, 0) for on in admitted]}
+        worklist.apply(batch, *(extract(shuffling_spark, *feed) for feed in feeds.items()))
+        entries = tuples(worklist.listed.changes(batch), "encounter_id", "sign")
+        return sorted((int(name), sign) for name, sign in entries)
+
+    assert changes(0, range(200), range(300)) == [(on, PUT) for on in range(200, 300)]
+    moved = [(on, PUT) for on in range(50)] + [(on, TAKE_BACK) for on in range(200, 250)]
+    assert changes(1, range(50, 250), range(300, 600)) == moved + [(on, PUT) for on in range(300, 600)]

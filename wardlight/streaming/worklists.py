@@ -34,6 +34,17 @@ def _period(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / _PERIOD_DAYS)
 
 
+def _calendar(marks: DataFrame, batch: int) -> DataFrame:
+    """One row per patient and ``day`` that was ever marked.
+
+    ``before`` and ``after`` repeat the day if it is marked without and with ``batch``, and are null if not.
+    """
+    return marks.groupBy("patient_id", "day").agg(
+        F.when(F.sum(F.when(F.col("batch") < batch, F.col("sign"))) > 0, F.col("day")).alias("before"),
+        F.when(F.sum("sign") > 0, F.col("day")).alias("after"),
+    )
+
+
 class StayWatch(ABC):
     """A stored list of stays that follows late, resent and corrected rows.
 
@@ -42,7 +53,8 @@ class StayWatch(ABC):
     ``listed.changes(batch)`` holds only real additions and withdrawals, and can drive notifications.
 
     The facts are sorted by id. So the marks and the stays are also stored by period and patient, where a batch
-    reads only around its own days.
+    reads only around its own days. A bulk, as when catching up, touches nearly all of them, and so judges every
+    stay in one pass instead.
     """
 
     def __init__(self, encounters: LiveFacts, markers: LiveFacts, path: str, schema: StructType):
@@ -83,9 +95,12 @@ class StayWatch(ABC):
         additions = {self.stays: changed, self.marks: marks}
         concurrently(self.listed.spark, lambda table: table.commit(batch, additions[table]), additions)
         with scratch_tables(self.listed.spark) as store:
-            calendar = store(self._calendar(batch, changed, marks))
-            flipped = calendar.where(F.isnull("before") != F.isnull("after"))
-            affected = stack([changed, self._stays_around(flipped, batch - 1)])
+            if self.stays.is_bulk(batch, changed) and self.marks.is_bulk(batch, marks):
+                calendar, affected = _calendar(self.marks.entries(batch), batch), stays(self.stays.entries(batch))
+            else:
+                calendar = store(_calendar(self._marks_around(batch, changed, marks), batch))
+                flipped = calendar.where(F.isnull("before") != F.isnull("after"))
+                affected = stack([changed, self._stays_around(flipped, batch - 1)])
             judged = as_of(
                 affected, calendar, "patient_id", row_id="encounter_id", row_day=last, event_day="day", skip_nulls=True
             )
@@ -98,23 +113,13 @@ class StayWatch(ABC):
             )
             self.listed.commit(batch, differences.where(sign != 0).select("entry.*", "sign"))
 
-    def _calendar(self, batch: int, changed_stays: DataFrame, new_marks: DataFrame) -> DataFrame:
-        """One row per patient and ``day`` that was ever marked, for all spans whose stays ``batch`` may affect.
-
-        ``before`` and ``after`` repeat the day if it is marked without and with the batch, and are null if not.
-        """
+    def _marks_around(self, batch: int, changed_stays: DataFrame, new_marks: DataFrame) -> DataFrame:
+        """Mark entries through ``batch``, including all in the spans of the stays that it may affect."""
         spans = stack([changed_stays, self._stays_around(new_marks, batch - 1)]).select("patient_id", *self._span())
         wanted = spans.union(new_marks.select("patient_id", "day", "day")).toDF("patient_id", "first", "last")
         old_marks = self.marks.entries_near(batch - 1, wanted, _period=(_period("first"), _period("last")))
         touched = stack(rows.select("patient_id") for rows in (changed_stays, new_marks))
-        return (
-            stack([narrow_if_large(old_marks, touched, ["patient_id"]), new_marks])
-            .groupBy("patient_id", "day")
-            .agg(
-                F.when(F.sum(F.when(F.col("batch") < batch, F.col("sign"))) > 0, F.col("day")).alias("before"),
-                F.when(F.sum("sign") > 0, F.col("day")).alias("after"),
-            )
-        )
+        return stack([narrow_if_large(old_marks, touched, ["patient_id"]), new_marks])
 
     def _stays_around(self, days: DataFrame, through: int) -> DataFrame:
         """Stay entries through a batch, including all whose span holds one of their patient's ``days``.

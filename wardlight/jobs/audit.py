@@ -5,20 +5,41 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.shape import stack
+from wardlight.operators.skew import is_small, narrow_to
 from wardlight.plans.quality import by_table
 from wardlight.plans.star import read_star
 from wardlight.schemas import AMOUNT_COLUMNS, ENTITIES, MONEY_TOTAL, Entity
 from wardlight.sources.files import write_table
 from wardlight.sources.folders import UnfinishedLoadError
 from wardlight.sources.loads import complete_loads
-from wardlight.workspace import output_path
+from wardlight.workspace import output_path, stored_once
+
+
+def _without_most_unchanged(earlier: DataFrame, later: DataFrame, entity: Entity) -> list[DataFrame]:
+    """Both tables, without most of the ids that each has once and with the same 64-bit checksum.
+
+    Only hashes are shuffled. A hash passes over nulls, so the checksum also covers which columns are null.
+    """
+    checksum = F.xxhash64(*map(F.isnull, entity.fields), *entity.fields).alias("checksum")
+    loads = [rows.withColumn("_id", F.xxhash64(entity.key)) for rows in (earlier, later)]
+    sightings = stack(
+        rows.select("_id", checksum, F.when(F.isnull(entity.key), 1).otherwise(side).alias("side"))
+        for rows, side in zip(loads, (-1, 1))
+    )
+    unchanged = (F.count("*") == 2) & (F.sum("side") == 0) & (F.bit_xor("checksum") == 0)
+    others = stored_once(sightings.groupBy("_id").agg(unchanged.alias("same")).where("NOT same").select("_id"))
+    return [narrow_to(rows, others, ["_id"]) for rows in loads]
 
 
 def record_changes(earlier: DataFrame, later: DataFrame, entity: Entity) -> DataFrame:
     """The records that were ``added``, ``removed`` or ``changed`` in any delivered column. Null equals only null.
 
     ``amount_change`` takes an absent record or amount as 0, so it adds up to the change of the table's total.
+    Large tables are compared by checksums first, which miss a change with a chance of one in 2 ** 64.
     """
+    if not (is_small(earlier) and is_small(later)):
+        earlier, later = _without_most_unchanged(earlier, later, entity)
     before, after = (
         rows.select(F.col(entity.key).alias("record_id"), F.struct(*entity.fields).alias(side))
         for rows, side in ((earlier, "old"), (later, "new"))

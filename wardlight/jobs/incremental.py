@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.dates import wall_clock
 from wardlight.operators.shape import conform, stack
-from wardlight.plans.star import MONTHLY_TOTALS, enrich, monthly_totals, read_claims, with_monthly_rates
+from wardlight.plans.star import MONTHLY_TOTALS, enrich, monthly_totals, read_curated, with_monthly_rates
 from wardlight.schemas import (
     BIGINT,
     CLAIMS,
@@ -155,6 +155,6 @@ def run_incremental_summary_refresh(
 def run_claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the payers' change log into the stored claims: update, insert, and remove voided ones."""
     claims = AdjudicatedClaims(spark, output_path(spark, output_dir, "adjudicated_claims"))
-    claims.add(read_claims(spark, data_dir))
+    claims.add(read_curated(spark, data_dir, CLAIMS, to_store=True))
     claims.apply(read_extract(spark, data_dir, "claim_changes"))
     return claims.read()

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlight.llm.corpus import WORD, readable
 from wardlight.llm.runtime import ship_package
+from wardlight.llm.worker_memory import release_memory
 
 # The constants of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -37,6 +38,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, resul
     ship_package(SparkSession.active())
 
     def per_batch(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([pa.array([], result), *(compute(texts[part]) for part in slices(texts))])
 
     return F.arrow_udf(per_batch, from_arrow_type(result))(readable(text))

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardlight.llm.batches import Words, offsets_of, runs, slices
 from wardlight.llm.corpus import TERM, readable
 from wardlight.llm.runtime import ship_package, steps
+from wardlight.llm.worker_memory import release_memory
 from wardlight.operators.skew import lookup, narrow_to
 from wardlight.workspace import stored_once
 
@@ -63,6 +64,7 @@ class PositionalIndex:
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segments = (batch[part] for batch in batches for part in slices(batch["text"], segment_bytes))
             for segment, rows in enumerate(segments, start=TaskContext.get().partitionId() << 32):
+                release_memory()
                 yield from _invert(segment, rows)
 
         texts = docs.select(F.col("doc_id").cast("long"), readable().alias("text"))

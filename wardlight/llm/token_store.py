@@ -25,6 +25,7 @@ from wardlight.llm.corpus import readable
 from wardlight.llm.runtime import ship_package, steps
 from wardlight.llm.seekable import ShardReader, ShardWriter
 from wardlight.llm.tokenizing import Encoder, shared_encoder
+from wardlight.llm.worker_memory import release_memory
 from wardlight.operators.ranking import rank_with_running_total
 from wardlight.operators.skew import shuffle_width
 from wardlight.sources.folders import exists, hadoop_path
@@ -61,6 +62,7 @@ def write_tokens(
     address, job = _address(spark, folder), uuid.uuid4().hex
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory(job)
         file_system, root = FileSystem.from_uri(address)
         pieces = (piece for batch in batches for piece in _encode(batch, shared_encoder(job, definition), end_id))
         for number, first in enumerate(pieces):
@@ -107,6 +109,7 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
         return wanted is None or low is not None and ((wanted >= low) & (wanted <= high)).any()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         file_system, root = FileSystem.from_uri(address)
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             if may_hold_any(shard["min_doc_id"], shard["max_doc_id"]):

@@ -1,7 +1,6 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library, inside Spark's tasks."""
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardlight.llm.batches import Words, offsets_of
+from wardlight.llm.worker_memory import held_for
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 36 << 20
@@ -84,8 +84,7 @@ class Encoder:
         return pa.ListArray.from_arrays(piece_bounds[pieces].astype(np.int32), ids)
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(job: str, definition: str) -> Encoder:
     """The encoder that a Python worker uses for all its tasks of one job. Spark gives a task one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return held_for(job, lambda: Encoder(definition))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,37 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
     assert len(plans) > 1 and not [plan for plan in plans if "Python" in plan or "Arrow" in plan]
 
 
+def test_bitmaps_count_every_word_once(spark):
+    docs = documents(spark, [(size, " ".join(map(str, range(size)))) for size in (1, 70, 71, 600)])
+    firsts = line_dedup._first_copies(line_dedup._lines(docs), line_dedup._ranking(docs, 12), 80)
+    hashed = docs.select("doc_id", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    expected = []
+    for size, hashes in hashed.collect():
+        quarters = np.zeros(4, np.int64)
+        for word in hashes:
+            quarters[(word >> 62) + 2] ^= np.int64(1) << (word & 63)
+        upper = quarters[1:].tolist() if size > 70 else [None] * 3
+        expected.append((size, int(np.bitwise_xor.reduce(quarters)), *upper))
+    assert_same_rows(firsts.select("size", "bits", *line_dedup._QUARTERS).collect(), expected)
+
+
+def test_hashes_get_no_dictionary_and_texts_are_rebuilt_unsorted(shuffling_spark, monkeypatch):
+    with_dictionary, write = [], workspace.write_table
+
+    def write_and_note(rows, path):
+        stored = write(rows, path)
+        for part in pq.ParquetDataset(path).fragments:
+            groups = map(part.metadata.row_group, range(part.num_row_groups))
+            with_dictionary.extend(group.column(0).has_dictionary_page for group in groups)
+        return stored
+
+    monkeypatch.setattr(workspace, "write_table", write_and_note)
+    result = remove_repeated_lines(documents(shuffling_spark, [(1, "\n".join(map(str, range(500))))]), rarity_bits=10)
+    assert with_dictionary and not any(with_dictionary)
+    assert shuffling_spark.conf.get("parquet.enable.dictionary", None) is None
+    assert "SortMergeJoin" not in physical_plan(result)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=10).collect() == []
 

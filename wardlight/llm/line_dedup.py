@@ -13,14 +13,16 @@ A line only needs *one* earlier match, so the matches among many near copies are
 4. The lines that are still unmatched are verified against every earlier line that passes the filters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.corpus import WORD, one_row_per_id
-from wardlight.llm.runtime import Store, shuffling_into, steps
+from wardlight.llm.corpus import one_row_per_id
+from wardlight.llm.runtime import Store, shuffling_into, steps, without_dictionaries
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.shape import stack
 from wardlight.operators.skew import estimated_bytes, lookup, narrow_to, shuffle_width
@@ -28,9 +30,11 @@ from wardlight.workspace import stored_once
 
 _LINE = ["doc_id", "line_no"]
 _OTHER_LINE = ["other_doc_id", "other_line_no"]
+_OTHER_SPACES = "\t\v\f\r"
 # A line with more distinct words than this gets a bitmap of 256 bits rather than 64.
 _LONG_LINE = 70
 _QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
+_QUARTER_STARTS = [-(1 << 62), 0, 1 << 62]
 # From this many distinct words on, trying all pairs of a prefix costs more than it spares, and keys are single words.
 _HUGE_LINE = 4096
 # Keys are screened in so many passes, each of which gives its shuffle files back before the next begins.
@@ -60,15 +64,14 @@ def remove_repeated_lines(
         raise ValueError("The similarity must be above 0 percent, and at most 100.")
     rarity_bits = rarity_bits or min(max((estimated_bytes(docs) >> 13).bit_length(), 12), 20)
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    with steps(docs.sparkSession) as store:
+    with steps(docs.sparkSession) as store, without_dictionaries(docs.sparkSession):
         firsts = store(_first_copies(_lines(docs), _ranking(docs, rarity_bits), percent))
         suspects = _suspects(firsts, percent, lane_lines, store)
-        kept = firsts.join(_later_matches(suspects, docs, percent, store), _LINE, "left_anti")
-        kept = stored_once(kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
+        kept = stored_once(_kept_lines(firsts, _later_matches(suspects, docs, percent, store)))
 
     remaining = F.transform(F.coalesce("kept", F.array()), lambda line_no: F.col("lines")[line_no])
     return (
-        docs.join(kept, "doc_id", "left")
+        docs.join(kept.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("remaining", F.when(F.col("doc_id").isNull(), F.col("lines")).otherwise(remaining))
         .select(
@@ -87,8 +90,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _pieces(line: str) -> Column:
     """A line's words, and empty strings between adjacent spaces. Splitting at a pattern would be much slower."""
-    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.col(line))
-    return F.split(spaced, " ")
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _OTHER_SPACES, F.col(line))
+    # Looking for a character is several times faster than a replacement that finds none.
+    needed = reduce(or_, map(F.col(line).contains, _OTHER_SPACES))
+    return F.split(F.when(needed, spaced).otherwise(F.col(line)), " ")
+
+
+def _constants(values: Iterable[int]) -> Column:
+    """Spark folds this into one array constant, which it could take from Python only element by element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
@@ -103,11 +113,10 @@ def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     pages = counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(128 * F.col("bucket") + level))
     known = dict(divmod(entry, 128) for _, entries in pages.collect() for entry in entries)
-    # Spark folds this into one array constant, which it could take from Python only element by element.
-    levels = F.split(F.lit(",".join(str(known.get(bucket, 0)) for bucket in range(last + 1))), ",").cast("array<long>")
+    levels = _constants(known.get(bucket, 0) for bucket in range(last + 1))
 
     def token(word_hash: Column) -> Column:
-        commonness = F.get(levels, word_hash.bitwiseAND(last).cast("int"))
+        commonness = levels[word_hash.bitwiseAND(last)]
         # Arrays that cannot hold a null are sorted without boxing.
         return F.coalesce(F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
@@ -152,36 +161,47 @@ def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent:
     Every line without a word is a first copy.
     """
     size = F.col("size")
-    content = F.when(F.col("line").rlike(WORD), F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
+    wordless = F.ltrim("line", F.lit(f" {_OTHER_SPACES}")) == ""
+    content = F.when(wordless, F.concat_ws("\n", *_LINE)).otherwise(F.col("line"))
     digests = {f"digest_{half}": F.xxhash64(F.lit(half), content) for half in (1, 2)}
     hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
     tokens = F.sort_array(F.transform("hashes", token))
+    prefix = F.slice(tokens, 1, _prefix_length(size, percent).cast("int"))
     return (
         keep_first(lines.withColumns(digests), list(digests), *_LINE)
         .withColumn("hashes", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
         .withColumn("size", F.size("hashes").cast("long"))
-        .select(
-            *_LINE,
-            "size",
-            _parity().alias("bits"),
-            *(F.when(size > _LONG_LINE, _parity(place)).alias(name) for place, name in enumerate(_QUARTERS, start=1)),
-            F.slice(tokens, 1, _prefix_length(size, percent).cast("int")).alias("prefix"),
-        )
+        .transform(_with_bitmaps)
+        .select(*_LINE, "size", "bits", *_QUARTERS, prefix.alias("prefix"))
     )
 
 
-def _parity(quarter: int | None = None) -> Column:
-    """64 bits, of which each word flips one: all words, or only those whose hash lies in a given quarter."""
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """Add the parity ``bits`` of all ``hashes``, and for a long line those of the upper quarters of their range.
 
-    def flip(bits: Column, word: Column) -> Column:
-        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
-        return flipped if quarter is None else F.when(word.bitwiseAND(192) == 64 * quarter, flipped).otherwise(bits)
+    A long line's hashes are sorted and cut at marks between the quarters, so that each is visited only once.
+    """
+    is_long = F.col("size") > _LONG_LINE
+    marks = [0, *(F.array_position("marked", start).cast("int") for start in _QUARTER_STARTS), F.size("marked") + 1]
+    lowest, *upper = (_parity(F.slice("marked", mark + 1, end - mark - 1)) for mark, end in pairwise(marks))
+    folded = reduce(lambda bits, name: bits.bitwiseXOR(F.col(name)), _QUARTERS, lowest)
+    return (
+        lines.withColumn("marked", F.when(is_long, F.sort_array(F.concat("hashes", F.lit(_QUARTER_STARTS)))))
+        .withColumns(dict(zip(_QUARTERS, upper)))
+        .withColumn("bits", F.when(is_long, folded).otherwise(_parity(F.col("hashes"))))
+    )
 
-    return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
+def _parity(hashes: Column) -> Column:
+    """64 bits, of which each hash flips one."""
+    masks = _constants([*(1 << place for place in range(63)), -(1 << 63)])
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(masks[word.bitwiseAND(63)]))
 
-def _postings(firsts: DataFrame, percent: int, wanted: Column | bool = True) -> DataFrame:
-    """Each line under a ``key`` for every ``wanted`` prefix ``token`` and rarer token of the same group.
+
+def _postings(
+    firsts: DataFrame, percent: int, wanted: Callable[[DataFrame], DataFrame] = lambda tokens: tokens
+) -> DataFrame:
+    """Each line under a ``key`` for every prefix ``token`` that ``wanted`` keeps and rarer token of the same group.
 
     ``position`` is that of the commoner one. A token is also paired with itself where a match may share just one
     token, or be a huge line.
@@ -193,10 +213,10 @@ def _postings(firsts: DataFrame, percent: int, wanted: Column | bool = True) ->
     return (
         firsts.withColumn("group_bits", _groups(size, percent) - 1)
         .select("*", F.posexplode("prefix").alias("position", "token"))
-        .where(F.lit(wanted))
+        .transform(wanted)
         .withColumn("partner", F.explode(partners))
         .where(F.col("token").bitwiseXOR(F.col("partner")).bitwiseAND(F.col("group_bits")) == 0)
-        .select(F.xxhash64("token", "partner").alias("key"), *firsts.drop("prefix").columns, "position")
+        .select(F.xxhash64("token", "partner").alias("key"), "token", *firsts.drop("prefix").columns, "position")
     )
 
 
@@ -222,10 +242,19 @@ def _may_match(percent: int) -> Column:
 
 
 def _long_lists(firsts: DataFrame, percent: int, lane_lines: int) -> DataFrame:
-    """The keys of about ``lane_lines`` lines or more. This estimate only steers which join compares their lines."""
+    """The ``key`` and ``token`` of the lists of about ``lane_lines`` lines or more.
+
+    This estimate only steers which join compares their lines.
+    """
     one_in = max(lane_lines // _SIGHTINGS, 1)
     sighted = _postings(firsts.where(F.xxhash64(*_LINE) % one_in == 0), percent)
-    return sighted.groupBy("key").count().where(F.col("count") * one_in > lane_lines).select("key")
+    return sighted.groupBy("key", "token").count().where(F.col("count") * one_in > lane_lines).drop("count")
+
+
+def _postings_in(lists: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The postings of the given ``lists``. Other tokens are dropped before they are paired."""
+    postings = _postings(firsts, percent, lambda tokens: narrow_to(tokens, lists, ["token"]))
+    return lookup(postings, lists, ["key"], row_id="doc_id", how="left_semi")
 
 
 def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
@@ -241,7 +270,7 @@ def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) ->
     columns = ["key", *_LINE, F.struct(*firsts.drop("prefix").columns, "position").alias("own")]
 
     def screened(number: int) -> DataFrame:
-        postings = _postings(firsts, percent, F.col("token") % _PASSES == number)
+        postings = _postings(firsts, percent, lambda tokens: tokens.where(F.col("token") % _PASSES == number))
         if any_long:
             postings = lookup(postings, long_lists, ["key"], row_id="doc_id", how="left_anti")
         # The two sides share one shuffle. After a repartition they would not, as Spark moves a semi-join below it.
@@ -251,8 +280,7 @@ def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) ->
 
     parts = [screened(number) for number in range(_PASSES)]
     if any_long:
-        listed = lookup(_postings(firsts, percent), long_lists, ["key"], row_id="doc_id", how="left_semi")
-        listed = store(listed.select(*columns))
+        listed = store(_postings_in(long_lists, firsts, percent).select(*columns))
         lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")
         lists = store(listed.groupBy("key").agg(F.min("own").alias("other"), lanes))
         parts.append(lookup(listed, lists, ["key"], row_id="doc_id", how="inner"))
@@ -285,3 +313,12 @@ def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, store: St
     probes = store(followers.join(settled, _LINE, "left_anti").select("key", "lanes", "own"))
     indexed = narrow_to(suspects, probes, ["key"]).select("key", own_lane, F.col("own").alias("other"))
     return settled.union(verified(probes.select("key", every_lane, "own").join(indexed, ["key", "lane"])))
+
+
+def _kept_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ascending numbers of its first copies that are not ``matched``, as ``kept``."""
+    matched = matched.withColumnRenamed("line_no", "matched")
+    numbers = firsts.select(*_LINE).unionByName(matched, allowMissingColumns=True)
+    kept = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_list("matched")))
+    # A document's lines are scattered, so collecting them before the shuffle would only wrap each in a list.
+    return numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept"))

@@ -15,6 +15,7 @@ from wardlight.llm import line_dedup
 from wardlight.llm.line_dedup import remove_repeated_lines
 from wardlight.llm.line_filters import BITMAP, POSTING, postings_of, screen, signatures
 from wardlight.llm.queries import run_line_dedup
+from wardlight.llm.runtime import packing_small_files
 
 
 def brute_force(rows, percent=80):
@@ -139,6 +140,39 @@ def test_hashes_get_no_dictionary_and_texts_are_rebuilt_unsorted(shuffling_spark
     assert "SortMergeJoin" not in physical_plan(result)
 
 
+def test_quarters_are_cut_outside_the_lambdas_and_groups_are_not_derived_per_pair(spark):
+    docs = documents(spark, [(1, " ".join(map(str, range(100))))])
+    firsts = line_dedup._first_copies(line_dedup._lines(docs), line_dedup._ranking(docs, 12), 80)
+    plan = physical_plan(firsts)
+    assert "aggregate(" in plan and "aggregate(slice(" not in plan
+    assert firsts.select("size", "group_bits").collect() == [(100, 15)]
+
+
+def test_near_copies_go_on_every_page_and_no_posting_is_stored_with_a_second_one(spark, monkeypatch):
+    schemas, write = [], workspace.write_table
+
+    def note_and_write(rows, path):
+        schemas.append(rows.schema.simpleString())
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "write_table", note_and_write)
+    near_copies = {0, 63, 64, *range(128, 192), 256}
+    lines = [f"a b c d e f g h {number}" if number in near_copies else str(number) for number in range(257)]
+    rows = [(1, "a b c d e f g h"), (2, "\n".join(lines))]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), rarity_bits=10).collect(), brute_force(rows))
+    assert max(schema.count("quarter_1") for schema in schemas) == 1
+
+
+def test_small_files_share_a_task_in_a_session_with_small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    files = workspace.stored_once(session.range(12, numPartitions=12)).inputFiles()
+    with packing_small_files(session):
+        assert session.read.parquet(*files).rdd.getNumPartitions() == 1
+    assert session.read.parquet(*files).rdd.getNumPartitions() == 12
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=10).collect() == []
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import one_row_per_id
-from wardlight.llm.runtime import Store, shuffling_into, steps, without_dictionaries
+from wardlight.llm.runtime import Store, packing_small_files, shuffling_into, steps, without_dictionaries
 from wardlight.operators.dedup import keep_first
 from wardlight.operators.shape import stack
 from wardlight.operators.skew import estimated_bytes, lookup, narrow_to, shuffle_width
@@ -35,6 +35,8 @@ _OTHER_SPACES = "\t\v\f\r"
 _LONG_LINE = 70
 _QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
 _QUARTER_STARTS = [-(1 << 62), 0, 1 << 62]
+# What a posting tells about its line.
+_TRAITS = [*_LINE, "size", "bits", *_QUARTERS]
 # From this many distinct words on, trying all pairs of a prefix costs more than it spares, and keys are single words.
 _HUGE_LINE = 4096
 # Keys are screened in so many passes, each of which gives its shuffle files back before the next begins.
@@ -64,7 +66,8 @@ def remove_repeated_lines(
         raise ValueError("The similarity must be above 0 percent, and at most 100.")
     rarity_bits = rarity_bits or min(max((estimated_bytes(docs) >> 13).bit_length(), 12), 20)
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    with steps(docs.sparkSession) as store, without_dictionaries(docs.sparkSession):
+    spark = docs.sparkSession
+    with steps(spark) as store, without_dictionaries(spark), packing_small_files(spark):
         firsts = store(_first_copies(_lines(docs), _ranking(docs, rarity_bits), percent))
         suspects = _suspects(firsts, percent, lane_lines, store)
         kept = stored_once(_kept_lines(firsts, _later_matches(suspects, docs, percent, store)))
@@ -108,7 +111,8 @@ def _ranking(docs: DataFrame, bits: int) -> Callable[[Column], Column]:
     Any order gives the same matches, so counting parts words only at spaces and line ends, which is much faster.
     """
     last = (1 << bits) - 1
-    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(last).alias("bucket")).count()
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     pages = counts.groupBy(F.shiftright("bucket", 8)).agg(F.collect_list(128 * F.col("bucket") + level))
@@ -158,7 +162,8 @@ def _prefix_length(size: Column, percent: int) -> Column:
 def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
     """The first copy of each line, with the ``size``, the bitmaps and the ``prefix`` of its set of tokens.
 
-    Every line without a word is a first copy.
+    Every line without a word is a first copy. ``group_bits`` masks a token's group; if it were derived only when the
+    tokens are paired, Spark would compute it anew for every pair that it tries.
     """
     size = F.col("size")
     wordless = F.ltrim("line", F.lit(f" {_OTHER_SPACES}")) == ""
@@ -169,26 +174,29 @@ def _first_copies(lines: DataFrame, token: Callable[[Column], Column], percent:
     prefix = F.slice(tokens, 1, _prefix_length(size, percent).cast("int"))
     return (
         keep_first(lines.withColumns(digests), list(digests), *_LINE)
-        .withColumn("hashes", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+        .withColumn("hashes", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))))
         .withColumn("size", F.size("hashes").cast("long"))
         .transform(_with_bitmaps)
-        .select(*_LINE, "size", "bits", *_QUARTERS, prefix.alias("prefix"))
+        .select(*_TRAITS, (_groups(size, percent) - 1).alias("group_bits"), prefix.alias("prefix"))
     )
 
 
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
     """Add the parity ``bits`` of all ``hashes``, and for a long line those of the upper quarters of their range.
 
-    A long line's hashes are sorted and cut at marks between the quarters, so that each is visited only once.
+    A long line's hashes are sorted and cut at marks between the quarters, so that each is visited only once. The cuts
+    are columns of their own, which Spark compiles; it interprets the arguments of a function that takes a lambda.
     """
     is_long = F.col("size") > _LONG_LINE
     marks = [0, *(F.array_position("marked", start).cast("int") for start in _QUARTER_STARTS), F.size("marked") + 1]
-    lowest, *upper = (_parity(F.slice("marked", mark + 1, end - mark - 1)) for mark, end in pairwise(marks))
-    folded = reduce(lambda bits, name: bits.bitwiseXOR(F.col(name)), _QUARTERS, lowest)
+    lowest, *upper = (F.slice("marked", mark + 1, end - mark - 1) for mark, end in pairwise(marks))
+    cuts = {"bits": F.coalesce(lowest, "hashes"), **dict(zip(_QUARTERS, upper))}
+    folded = reduce(lambda bits, name: bits.bitwiseXOR(F.zeroifnull(name)), _QUARTERS, F.col("bits"))
     return (
         lines.withColumn("marked", F.when(is_long, F.sort_array(F.concat("hashes", F.lit(_QUARTER_STARTS)))))
-        .withColumns(dict(zip(_QUARTERS, upper)))
-        .withColumn("bits", F.when(is_long, folded).otherwise(_parity(F.col("hashes"))))
+        .withColumns(cuts)
+        .withColumns({name: F.when(F.isnotnull(name), _parity(F.col(name))) for name in cuts})
+        .withColumn("bits", folded)
     )
 
 
@@ -211,12 +219,11 @@ def _postings(
     skipped = F.when(size >= _HUGE_LINE, position).otherwise(0)
     partners = F.slice("prefix", skipped + 1, position - skipped + alone.cast("int"))
     return (
-        firsts.withColumn("group_bits", _groups(size, percent) - 1)
-        .select("*", F.posexplode("prefix").alias("position", "token"))
+        firsts.select("*", F.posexplode("prefix").alias("position", "token"))
         .transform(wanted)
         .withColumn("partner", F.explode(partners))
         .where(F.col("token").bitwiseXOR(F.col("partner")).bitwiseAND(F.col("group_bits")) == 0)
-        .select(F.xxhash64("token", "partner").alias("key"), "token", *firsts.drop("prefix").columns, "position")
+        .select(F.xxhash64("token", "partner").alias("key"), "token", *_TRAITS, "position")
     )
 
 
@@ -258,16 +265,17 @@ def _postings_in(lists: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
 
 
 def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) -> DataFrame:
-    """Each posting that may match another as ``own``, with the first of its list as ``other`` and the list's ``lanes``.
+    """Each posting that may match another as ``own``, with its list's ``lanes`` and, as the other line, its first.
 
-    Those of long lists pass unscreened, so no task gets such a list whole.
+    ``alike`` tells whether it may match that first line. Those of long lists pass unscreened, so no task gets such a
+    list whole.
     """
     long_lists = store(_long_lists(firsts, percent, lane_lines))
     any_long = not long_lists.isEmpty()
     tasks = max(estimated_bytes(firsts) // (_PASSES * _BYTES_PER_TASK), shuffle_width(firsts.sparkSession))
     elsewhere = F.expr("own.key = other.key AND (own.doc_id <> other.doc_id OR own.line_no <> other.line_no)")
     alike = elsewhere & _may_match(percent)
-    columns = ["key", *_LINE, F.struct(*firsts.drop("prefix").columns, "position").alias("own")]
+    columns = ["key", *_LINE, F.struct(*_TRAITS, "position").alias("own")]
 
     def screened(number: int) -> DataFrame:
         postings = _postings(firsts, percent, lambda tokens: tokens.where(F.col("token") % _PASSES == number))
@@ -276,6 +284,8 @@ def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) ->
         # The two sides share one shuffle. After a repartition they would not, as Spark moves a semi-join below it.
         own, other = map(postings.alias, ("own", "other"))
         passed = own.join(other.hint("shuffle_hash"), alike, "left_semi").select(*columns)
+        # Few postings pass, and a file from every task would cost more to write and read than the rows in it.
+        passed = passed.hint("rebalance", "key")
         return passed.withColumns({"other": F.min("own").over(Window.partitionBy("key")), "lanes": F.lit(1)})
 
     parts = [screened(number) for number in range(_PASSES)]
@@ -284,41 +294,58 @@ def _suspects(firsts: DataFrame, percent: int, lane_lines: int, store: Store) ->
         lanes = F.ceil(F.count("*") / lane_lines).alias("lanes")
         lists = store(listed.groupBy("key").agg(F.min("own").alias("other"), lanes))
         parts.append(lookup(listed, lists, ["key"], row_id="doc_id", how="inner"))
+    first_line = [F.col(f"other.{name}").alias(alias) for name, alias in zip(_LINE, _OTHER_LINE)]
+    stored = ["key", *_LINE, "own", "lanes", *first_line, _may_match(percent).alias("alike")]
     with shuffling_into(firsts.sparkSession, tasks):
-        return stack(map(store, parts))
+        return stack(store(part.select(*stored)) for part in parts)
 
 
 def _later_matches(suspects: DataFrame, docs: DataFrame, percent: int, store: Store) -> DataFrame:
     """The lines among ``suspects`` that match an earlier one."""
-    places = store(suspects.select(*_LINE).distinct())
+    followers = suspects.where("other_doc_id <> doc_id OR other_line_no <> line_no")
+    # Near copies meet under nearly all of their keys, so there are far fewer of these pairs than postings.
+    leads = store(followers.groupBy(*_LINE, *_OTHER_LINE).agg(F.bool_or("alike").alias("alike")))
+    places = leads.select(*_LINE).union(leads.select(*_OTHER_LINE))
     lines = store(narrow_to(_lines(narrow_to(docs, places, ["doc_id"])), places, _LINE))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        earlier = F.expr("array(other.doc_id, other.line_no) < array(own.doc_id, own.line_no)")
-        ends = (f"{side}.{name}" for side in ("own", "other") for name in _LINE)
-        pairs = store(pairs.where(_may_match(percent) & earlier).select(*ends).toDF(*_LINE, *_OTHER_LINE).distinct())
         others = lines.toDF(*_OTHER_LINE, "other_line")
         pairs = lookup(pairs, others, _OTHER_LINE, row_id="doc_id", how="inner").join(lines, _LINE)
-        words, other_words = (F.array_remove(_pieces(line), "") for line in ("line", "other_line"))
-        shared = F.size(F.array_intersect(words, other_words)).cast("long")
-        either = F.size(F.array_union(words, other_words)).cast("long")
-        judged = pairs.groupBy(*_LINE).agg(F.bool_or(100 * shared >= percent * either).alias("matches"))
+        words, other_words = (F.array_except(_pieces(line), F.array(F.lit(""))) for line in ("line", "other_line"))
+        shared = F.size(words).cast("long") - F.size(F.array_except(words, other_words))
+        together = F.size(words).cast("long") + F.size(other_words)
+        judged = pairs.groupBy(*_LINE).agg(F.bool_or((100 + percent) * shared >= percent * together).alias("matches"))
         return judged.where("matches").select(*_LINE)
 
-    followers = suspects.where("other.doc_id <> doc_id OR other.line_no <> line_no")
-    settled = store(verified(followers))
+    settled = store(verified(leads.where("alike")))
 
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     own_lane = F.pmod(F.xxhash64(*_LINE), F.col("lanes")).alias("lane")
-    probes = store(followers.join(settled, _LINE, "left_anti").select("key", "lanes", "own"))
+    unsettled = leads.select(*_LINE).join(settled, _LINE, "left_anti")
+    probes = narrow_to(followers, unsettled, _LINE).join(settled, _LINE, "left_anti")
+    probes = store(probes.select("key", "lanes", "own"))
     indexed = narrow_to(suspects, probes, ["key"]).select("key", own_lane, F.col("own").alias("other"))
-    return settled.union(verified(probes.select("key", every_lane, "own").join(indexed, ["key", "lane"])))
+    earlier = F.expr("other.doc_id < own.doc_id OR other.doc_id = own.doc_id AND other.line_no < own.line_no")
+    pairs = probes.select("key", every_lane, "own").join(indexed, ["key", "lane"]).where(earlier & _may_match(percent))
+    ends = (f"{side}.{name}" for side in ("own", "other") for name in _LINE)
+    return settled.union(verified(store(pairs.select(*ends).toDF(*_LINE, *_OTHER_LINE).distinct())))
 
 
 def _kept_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the ascending numbers of its first copies that are not ``matched``, as ``kept``."""
-    matched = matched.withColumnRenamed("line_no", "matched")
-    numbers = firsts.select(*_LINE).unionByName(matched, allowMissingColumns=True)
-    kept = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_list("matched")))
-    # A document's lines are scattered, so collecting them before the shuffle would only wrap each in a list.
-    return numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept"))
+    """Per ``doc_id``, the ascending numbers of its first copies that are not ``matched``, as ``kept``.
+
+    Lines are gathered as the bits of pages of 64, which is much cheaper than collecting them one by one.
+    """
+    numbers = stack(lines.select(*_LINE, F.lit(lines is matched).alias("goes")) for lines in (firsts, matched))
+    place = F.col("line_no") % 64
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    staying = F.bit_or(bit).bitwiseXOR(F.bit_or(F.when(F.col("goes"), bit).otherwise(0)))
+    on_page = F.filter(F.sequence("start", "last"), lambda line_no: F.getbit("staying", line_no % 64) == 1)
+    # A document's lines are scattered, so gathering them before the shuffle would spare nothing.
+    return (
+        numbers.repartition("doc_id")
+        .groupBy("doc_id", (F.col("line_no") - place).alias("start"))
+        .agg(staying.alias("staying"), F.max("line_no").alias("last"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(on_page))).alias("kept"))
+    )
